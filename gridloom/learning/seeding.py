@@ -1,0 +1,17 @@
+"""The sample from which iterative models take their starting point."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from gridloom.kernels import arrays
+
+
+def seed_sample(rows: DataFrame, row_count: int, key: list[str], vector: str, size: int) -> np.ndarray:
+    """About ``size`` of the vectors, drawn and shuffled by a hash of their unique key.
+
+    The same rows give the same sample however they are partitioned.
+    """
+    drawn = rows.selectExpr(vector, f"xxhash64({', '.join(key)}) / {2.0**64}D + 0.5D AS lot")
+    return arrays.matrix(drawn.where(f"lot <= {size / max(row_count, 1)}D").toArrow().sort_by("lot")[vector])
