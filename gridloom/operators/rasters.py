@@ -242,6 +242,6 @@ def cut_large_blocks(blocks: DataFrame, largest_side: int, piece_side: int) -> D
                     "pixels": arrays.binary_column(pixels),
                 }
                 kept = {name: pa.repeat(batch[name][row], len(tops)) for name in batch.schema.names if name not in changed}
-                yield pa.record_batch(kept | changed).select(batch.schema.names)
+                yield pa.record_batch(kept | changed, batch.schema)
 
     return blocks.mapInArrow(cut, blocks.schema)

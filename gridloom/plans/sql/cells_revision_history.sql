@@ -14,6 +14,6 @@ SELECT bng_ref, year, revision::INTEGER AS revision,
     min(written_at) AS valid_from,
     lead(min(written_at)) OVER (PARTITION BY bng_ref, year ORDER BY revision) AS valid_to,
     count(*) AS write_count,
-    max(changed)::INTEGER AS bands_changed
+    first(changed ORDER BY written_at)::INTEGER AS bands_changed
 FROM numbered
 GROUP BY bng_ref, year, revision

@@ -5,11 +5,14 @@ WITH searchable AS MATERIALIZED (
     WHERE len(embedding) = 64
         AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
         AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+),
+vectors AS MATERIALIZED (
+    SELECT bng_ref, year, vector FROM complete_rows
 )
 SELECT probe_id, (row_number() OVER best_first)::INTEGER AS match_rank, bng_ref, year, similarity
 FROM searchable, LATERAL (
     SELECT bng_ref, year, list_cosine_similarity(embedding, vector) AS similarity
-    FROM complete_rows
+    FROM vectors
     ORDER BY similarity DESC, bng_ref, year
     LIMIT 20
 )
