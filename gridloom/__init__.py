@@ -5,9 +5,12 @@ import sys
 from pyspark import cloudpickle
 
 from gridloom.config import EXTENT, Bounds, RegridConfig
-from gridloom.operators.cells import complete_rows, current_rows, dequantise
+from gridloom.operators.cells import dequantise, pack_bands, unpack_bands
 from gridloom.operators.chunks import grid_squares, work_units
-from gridloom.run import ResumableRun, regrid, run_regrid
+from gridloom.operators.current import complete_rows, current_rows
+from gridloom.operators.zonal import rows_in_polygon
+from gridloom.resume import ResumableRun
+from gridloom.run import regrid, run_regrid
 from gridloom.session import session_builder
 from gridloom.sources.cell_table import CellTable
 from gridloom.sources.tables import RasterStore, read_table
@@ -23,10 +26,13 @@ __all__ = [
     "current_rows",
     "dequantise",
     "grid_squares",
+    "pack_bands",
     "read_table",
     "regrid",
+    "rows_in_polygon",
     "run_regrid",
     "session_builder",
+    "unpack_bands",
     "work_units",
 ]
 

@@ -1,68 +1,126 @@
-"""The regridding job as a command: ``python -m gridloom --help``."""
+"""The command line: ``python -m gridloom --help``."""
 
 from __future__ import annotations
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from gridloom import plans
 from gridloom.config import WRITE_MODES, RegridConfig, parse_integers
 from gridloom.constants import CHUNK_M, DEFAULT_RESAMPLING, RESAMPLING_REACH
-from gridloom.run import ResumableRun, run_regrid
-from gridloom.session import session_builder
+from gridloom.resume import ResumableRun
+from gridloom.run import fetch_rasters, run_regrid
+from gridloom.session import session_builder, tune
+from gridloom.sources.cell_table import CellTable
 from gridloom.sources.shift_grid import read_shift_grid
+from gridloom.sources.stac import as_tile_index
 from gridloom.sources.tables import RasterStore
 
+logger = logging.getLogger(__name__)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gridloom", description="Regrid UTM embedding rasters to the national grid.")
-    add = parser.add_argument
-    add("--data-dir", required=True, help="folder with the tables tile_index, tile_headers and raster_blocks")
+
+def _add_table_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--table-name", help="the cell table in the catalog")
+    command.add_argument("--output-path", help="its folder; with a name, the location of a new table")
+
+
+def _add_regrid_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
     add("--bounds", required=True, help="minx,miny,maxx,maxy in grid metres")
     add("--years", required=True, help="for example 2024,2025")
-    add("--table-name", help="catalog table to write to; it is created if absent")
-    add("--output-path", help="folder to write to, or the location of a new named table")
+    add("--data-dir", help="folder with the tables tile_index, tile_headers and raster_blocks")
+    add("--catalogue", help="in place of --data-dir: a STAC GeoParquet catalogue of GeoTIFF files")
+    add("--files", help="the folder or bucket in which the catalogue's object keys lie")
+    _add_table_options(command)
     add("--resampling", choices=RESAMPLING_REACH, default=DEFAULT_RESAMPLING)
     add("--chunk-size", type=int, default=CHUNK_M, help="the bounds grow to whole squares of this side in metres")
     add("--mode", choices=WRITE_MODES, default=WRITE_MODES[0], help="replace swaps the chunks that the run yields")
-    add("--coordinates", action="store_true", help="write easting and northing in place of geometry")
+    add("--no-geometry", action="store_true", help="leave out each cell's square as WKB")
     add("--shift-grid", help="CSV of datum shifts to use in place of the Helmert shift")
-    add("--ledger", help="folder that records finished chunks, so that a stopped run can go on; needs --mode replace")
-    add("--verbose", "-v", action="store_true", help="log progress")
+    add("--resumable", action="store_true", help="keep a ledger below --output-path, so that a stopped run can go on")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("gridloom", description="Satellite embeddings on the British National Grid.")
+    parser.add_argument("--verbose", "-v", action="store_true", help="log progress")
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_regrid_options(commands.add_parser("regrid", help="regrid UTM rasters to a table of 10 m cells"))
+    _add_table_options(commands.add_parser("compact", help="rewrite a cell table as few, ordered files"))
+    job = commands.add_parser("job", help="run one of the ready-made jobs")
+    job.add_argument("name", choices=sorted(plans.jobs()), metavar="name", help="one of: %(choices)s")
+    job.add_argument("--data-dir", required=True, help="folder with the input tables")
+    job.add_argument("--output-path", help="new folder for the result; without one, its first rows are shown")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job. Invalid arguments end it with status 2 before Spark starts; success simply returns."""
+def _regrid_config(options: argparse.Namespace) -> RegridConfig:
+    if bool(options.data_dir) == bool(options.catalogue) or bool(options.catalogue) != bool(options.files):
+        raise ValueError("give either --data-dir, or --catalogue and --files")
+    if options.resumable and (options.table_name or options.mode == "replace"):
+        raise ValueError("--resumable goes with neither --table-name nor --mode replace")
+    return RegridConfig(
+        years=parse_integers(options.years),
+        bounds=parse_integers(options.bounds),
+        chunk_size=options.chunk_size,
+        resampling=options.resampling,
+        table_name=options.table_name,
+        output_path=options.output_path,
+        mode=options.mode,
+        geometry=not options.no_geometry,
+    )
+
+
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if not (options.table_name or options.output_path):
+    if options.command != "job" and not (options.table_name or options.output_path):
         parser.error("give --table-name or --output-path")
-    if options.ledger and options.mode != "replace":
-        parser.error("--ledger needs --mode replace")
-    try:
-        config = RegridConfig(
-            years=parse_integers(options.years),
-            bounds=parse_integers(options.bounds),
-            chunk_size=options.chunk_size,
-            resampling=options.resampling,
-            table_name=options.table_name,
-            output_path=options.output_path,
-            mode=options.mode,
-            geometry=not options.coordinates,
-        )
-    except ValueError as problem:
-        parser.error(str(problem))
-    if options.verbose:
-        logging.basicConfig()
-        logging.getLogger(__package__).setLevel(logging.INFO)
+    if options.command == "regrid":
+        try:
+            options.config = _regrid_config(options)
+        except ValueError as problem:
+            parser.error(str(problem))
+    return options
+
 
-    spark = spark or session_builder().getOrCreate()
-    store = RasterStore.read(spark, options.data_dir)
+def _regrid(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.data_dir:
+        store = RasterStore.read(spark, options.data_dir)
+    else:
+        store = fetch_rasters(as_tile_index(spark.read.parquet(options.catalogue)), options.files, options.config)
     shift_grid = read_shift_grid(spark, options.shift_grid) if options.shift_grid else None
-    if options.ledger:
-        ResumableRun(store, config, options.ledger, shift_grid).finish()
+    if options.resumable:
+        ResumableRun(store, options.config, shift_grid).finish()
     else:
-        run_regrid(store, config, shift_grid)
+        run_regrid(store, options.config, shift_grid)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    CellTable(spark, options.output_path, options.table_name).compact()
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = plans.jobs()[options.name](spark, options.data_dir)
+    if options.output_path:
+        result.write.parquet(options.output_path)
+    else:
+        result.show()
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run a command. Invalid arguments end it with status 2 before Spark starts.
+
+    Success simply returns, because some job schedulers take any exit for a failure.
+    """
+    options = _parse(arguments)
+    if options.verbose:
+        logging.basicConfig()
+        logging.getLogger(__package__).setLevel(logging.INFO)
+    started, spark = time.monotonic(), spark or session_builder().getOrCreate()
+    tune(spark)
+    {"regrid": _regrid, "compact": _compact, "job": _job}[options.command](spark, options)
+    logger.info("%s took %.0f s", options.command, time.monotonic() - started)

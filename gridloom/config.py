@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -39,6 +40,11 @@ class Bounds(NamedTuple):
 
 EXTENT = Bounds(0, 0, EXTENT_EAST, EXTENT_NORTH)
 
+# The regions that the ready-made jobs use unless given others.
+LONDON = Bounds(520830, 170402, 542137, 187507)
+CENTRAL_LONDON = Bounds(530000, 180000, 540000, 190000)
+WALES = Bounds(153325, 157362, 381182, 400529)
+
 
 def parse_integers(text: str) -> tuple[int, ...]:
     """Read a job parameter such as ``"2024,2025,"``. Outer spaces and commas are ignored."""
@@ -62,7 +68,7 @@ class RegridConfig:
         output_path: The output folder, or the location of a named table that does not exist yet.
         mode: ``append`` adds rows. ``replace`` swaps the chunks and years that the run yields, so
             running it again changes nothing.
-        geometry: Give cells their square as WKB with its srid, or else plain corner coordinates.
+        geometry: Give cells their square as WKB with its srid, beside their corner coordinates.
     """
 
     years: tuple[int, ...]
@@ -81,7 +87,7 @@ class RegridConfig:
         object.__setattr__(self, "years", tuple(sorted(set(self.years))))
         object.__setattr__(self, "bounds", Bounds(*self.bounds))
 
-    def _problems(self):
+    def _problems(self) -> Iterator[str]:
         if not self.years or any(year not in CALENDAR_YEARS for year in self.years):
             yield f"years needs one or more calendar years, got {self.years!r}"
         if len(self.bounds) != len(Bounds._fields):

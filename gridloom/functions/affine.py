@@ -6,46 +6,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _to_world(affine: str, col: str, row: str) -> tuple[str, str]:
-    return (
-        f"{affine}.a * ({col}) + {affine}.b * ({row}) + {affine}.c",
-        f"{affine}.d * ({col}) + {affine}.e * ({row}) + {affine}.f",
-    )
-
-
-def _to_pixel(affine: str, x: str, y: str) -> tuple[str, str]:
-    east, north = f"({x} - {affine}.c)", f"({y} - {affine}.f)"
-    determinant = f"({affine}.a * {affine}.e - {affine}.b * {affine}.d)"
-    return (
-        f"({affine}.e * {east} - {affine}.b * {north}) / {determinant}",
-        f"({affine}.a * {north} - {affine}.d * {east}) / {determinant}",
-    )
-
-
 def pixel_to_world(affine: str, col: str, row: str) -> list[Column]:
     """The columns x and y of a fractional pixel position."""
-    x, y = _to_world(affine, col, row)
-    return [F.expr(f"{x} AS x"), F.expr(f"{y} AS y")]
+    return [
+        F.expr(f"{affine}.a * ({col}) + {affine}.b * ({row}) + {affine}.c AS x"),
+        F.expr(f"{affine}.d * ({col}) + {affine}.e * ({row}) + {affine}.f AS y"),
+    ]
 
 
-def raster_box(affine: str, width: str, height: str) -> Column:
-    """``struct<minx, miny, maxx, maxy>`` around a whole raster, in its own coordinates."""
-    corners = [_to_world(affine, col, row) for col in ("0", width) for row in ("0", height)]
-    xs, ys = (", ".join(values) for values in zip(*corners))
-    return F.expr(f"struct(least({xs}) AS minx, least({ys}) AS miny, greatest({xs}) AS maxx, greatest({ys}) AS maxy)")
+def inverse(affine: str) -> Column:
+    """The affine struct that leads back from coordinates to pixels."""
+    a, b, c, d, e, f = (f"{affine}.{name}" for name in "abcdef")
+    adjugate = {"a": e, "b": f"-{b}", "c": f"{b} * {f} - {e} * {c}", "d": f"-{d}", "e": a, "f": f"{d} * {c} - {a} * {f}"}
+    fields = (f"try_divide({value}, {a} * {e} - {b} * {d}) AS {name}" for name, value in adjugate.items())
+    return F.expr(f"struct({', '.join(fields)})")
 
 
-def pixel_window(box: str, affine: str, width: str, height: str, margin: int = 0) -> Column:
-    """``struct<col_start, col_stop, row_start, row_stop>``: the pixels that cover a box struct.
+def mapped_box(affine: str, minx: str, miny: str, maxx: str, maxy: str) -> Column:
+    """``struct<minx, miny, maxx, maxy>`` around all four corners of a box after an affine.
 
-    Stops are exclusive. The window grows by ``margin`` pixels and is then clamped to the raster, so
-    it is empty if the box misses. All four corners are mapped, which suits bottom-up, north-up and
-    turned rasters alike.
+    Taking the extreme of each term on its own suits bottom-up, north-up and turned rasters alike.
     """
-    corners = [_to_pixel(affine, f"{box}.{x}", f"{box}.{y}") for x in ("minx", "maxx") for y in ("miny", "maxy")]
-    fields = []
-    for axis, positions, size in zip(("col", "row"), zip(*corners), (width, height)):
-        listed = ", ".join(positions)
-        fields.append(f"int(floor(least(greatest(least({listed}) - {margin}, 0), {size}))) AS {axis}_start")
-        fields.append(f"int(ceil(least(greatest(greatest({listed}) + {margin}, 0), {size}))) AS {axis}_stop")
-    return F.expr(f"struct({', '.join(fields)})")
+
+    def side(extreme: str, coefficients: str) -> str:
+        by_x, by_y, offset = (f"{affine}.{name}" for name in coefficients)
+        return (
+            f"{extreme}({by_x} * ({minx}), {by_x} * ({maxx})) + "
+            f"{extreme}({by_y} * ({miny}), {by_y} * ({maxy})) + {offset}"
+        )
+
+    return F.expr(
+        f"""struct({side("least", "abc")} AS minx, {side("least", "def")} AS miny,
+        {side("greatest", "abc")} AS maxx, {side("greatest", "def")} AS maxy)"""
+    )

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from gridloom.constants import BAND_COUNT, BAND_NAMES, NODATA, QUANTISATION_SCALE, STEPS_PER_UNIT
 
 
-def packed_bands() -> Column:
-    """The columns a00 to a63 as one array."""
-    return F.expr(f"array({', '.join(BAND_NAMES)})")
-
-
 def is_damaged(bands: str) -> Column:
     """Whether some band is nodata."""
     return F.expr(f"array_contains({bands}, {NODATA}Y)")
@@ -35,16 +30,24 @@ def dequantised_sql(value: str) -> str:
     return f"CASE WHEN {value} != {NODATA} THEN {scaled} * abs({scaled}) END"
 
 
+def in_steps(bands: str) -> Column:
+    """The vector behind complete raw bands, as ``array<double>`` of whole steps."""
+    return F.expr(f"transform({bands}, value -> value * abs(double(value)))")
+
+
 def sum_in_steps(bands: str, weight: str | None = None) -> Column:
-    """Aggregate: the exact band-by-band sum of the vectors of a group, as ``array<bigint>`` of steps."""
-    factor = f"{weight} * " if weight else ""
-    sums = (f"sum({factor}{bands}[{band}] * abs(int({bands}[{band}])))" for band in range(BAND_COUNT))
-    return F.expr(f"array({', '.join(sums)})")
+    """Aggregate: the band-by-band sum of the vectors of a group, as ``array<double>`` of steps.
+
+    Doubles hold whole steps exactly for 500 billion rows, and spare 64 overflow checks on each.
+    """
+    factor = f" * {weight}" if weight else ""
+    values = (f"double(get({bands}, {band}))" for band in range(BAND_COUNT))
+    return F.expr(f"array({', '.join(f'sum({value} * abs({value}){factor})' for value in values)})")
 
 
 def sum_of_sums(sums: str) -> Column:
     """Aggregate: add up results of :func:`sum_in_steps`."""
-    return F.expr(f"array({', '.join(f'sum({sums}[{band}])' for band in range(BAND_COUNT))})")
+    return F.expr(f"array({', '.join(f'sum(get({sums}, {band}))' for band in range(BAND_COUNT))})")
 
 
 def mean_vector(sums: str, count: str) -> Column:

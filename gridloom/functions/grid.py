@@ -11,6 +11,8 @@ from gridloom.constants import CELL_M, EXTENT_EAST, EXTENT_NORTH, GRID_LETTERS,
 
 # Digits per axis in the reference of a square with this side.
 DIGITS_BY_SIDE = {LETTERED_SQUARE_M // 10**digits: digits for digits in range(6)}
+# A square of half such a side is named as a quadrant.
+QUADRANT_SIDES = [side // 2 for side in DIGITS_BY_SIDE if side > 1]
 
 
 def _in_extent(easting: str, northing: str) -> str:
@@ -27,10 +29,13 @@ def grid_ref(easting: str, northing: str, side: int = CELL_M) -> Column:
 
     The first letter names a 500 km square and the second a 100 km square within it, both counted
     row by row from the north-west of a 5 by 5 block. The position (532319, 181305) is ``TQ`` at
-    100 km, ``TQ38`` at 10 km and ``TQ32318130`` at 10 m.
+    100 km, ``TQ38`` at 10 km, ``TQ38SW`` at 5 km and ``TQ32318130`` at 10 m.
     """
+    if side in QUADRANT_SIDES:
+        quadrant = f"if(({northing}) % {2 * side} < {side}, 'S', 'N') || if(({easting}) % {2 * side} < {side}, 'W', 'E')"
+        return F.concat(grid_ref(easting, northing, 2 * side), F.expr(quadrant))
     if side not in DIGITS_BY_SIDE:
-        raise ValueError(f"squares of {side} m have no reference; use one of {list(DIGITS_BY_SIDE)}")
+        raise ValueError(f"squares of {side} m have no reference; use one of {[*DIGITS_BY_SIDE, *QUADRANT_SIDES]}")
     per_axis = LETTERED_SQUARE_M // side
     east, north = f"int({easting})", f"int({northing})"
     across, down = f"({east} div {LETTERED_SQUARE_M} + 10)", f"(19 - {north} div {LETTERED_SQUARE_M})"
@@ -43,6 +48,12 @@ def grid_ref(easting: str, northing: str, side: int = CELL_M) -> Column:
     )
 
 
+def coarser_ref(bng_ref: str, side: int) -> Column:
+    """The reference of the square of this side around the cell with a given reference."""
+    digits = DIGITS_BY_SIDE[side]
+    return F.expr(f"left({bng_ref}, {2 + digits}) || substr({bng_ref}, {3 + DIGITS_BY_SIDE[CELL_M]}, {digits})")
+
+
 def tidy_ref(typed: str) -> Column:
     """A typed reference without spaces and in upper case; null unless it has the form of one."""
     tidy = f"translate({typed}, '{string.ascii_lowercase} ', '{string.ascii_uppercase}')"
@@ -63,6 +74,10 @@ def square_of(ref: str) -> Column:
     )
 
 
-def each_between(first: str, last: str) -> Column:
-    """Generator: one row for each whole number from first to last, and none if last is smaller."""
-    return F.expr(f"explode(CASE WHEN {first} <= {last} THEN sequence(int({first}), int({last})) END)")
+def each_between(first: str, last: str, unit: int | str = 1) -> Column:
+    """Generator: one row for each whole number from first to last, and none if last is smaller.
+
+    With a unit, the rows number the stretches of that length which those numbers fall in.
+    """
+    numbers = f"sequence(int(({first}) div ({unit})), int(({last}) div ({unit})))"
+    return F.expr(f"explode(CASE WHEN {first} <= {last} THEN {numbers} END)")

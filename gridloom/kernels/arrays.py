@@ -14,9 +14,9 @@ def _whole(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def matrix(vectors: ArrowColumn) -> np.ndarray:
-    """A column of 64-element lists without nulls as an (n, 64) matrix."""
-    return _whole(vectors).flatten().to_numpy().reshape(-1, BAND_COUNT)
+def matrix(vectors: ArrowColumn, width: int = BAND_COUNT) -> np.ndarray:
+    """A column of equally long lists as the rows of a matrix. Null lists are left out."""
+    return _whole(vectors).flatten().to_numpy().reshape(-1, width)
 
 
 def list_column(rows: np.ndarray) -> pa.Array:
@@ -33,10 +33,11 @@ def signed_bytes(blobs: ArrowColumn) -> np.ndarray:
     return np.frombuffer(data, np.int8)[start:stop]
 
 
-def binary_column(rows: np.ndarray) -> pa.Array:
-    """The bytes of each row of a matrix as a binary column."""
-    fixed_size = pa.binary(rows.shape[1] * rows.itemsize)
-    return pa.Array.from_buffers(fixed_size, len(rows), [None, pa.py_buffer(rows.tobytes())]).cast(pa.binary())
+def binary_column(rows: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:
+    """The bytes of each row of a matrix, or of each run of rows from the given starts, as a binary column."""
+    bounds = np.arange(len(rows) + 1) if starts is None else np.append(starts, len(rows))
+    buffers = [None, pa.py_buffer(bounds * rows.shape[1] * rows.itemsize), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
 def struct_column(**fields) -> pa.StructArray:
@@ -95,8 +96,24 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def starts_run(sorted_values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    differs = np.ones(len(sorted_values), bool)
+    differs[1:] = sorted_values[1:] != sorted_values[:-1]
+    return differs
+
+
 def run_starts(sorted_values: np.ndarray) -> np.ndarray:
     """The places at which each run of equal values starts."""
-    starts_run = np.ones(len(sorted_values), bool)
-    starts_run[1:] = sorted_values[1:] != sorted_values[:-1]
-    return np.flatnonzero(starts_run)
+    return np.flatnonzero(starts_run(sorted_values))
+
+
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """Count from 0 through runs of these lengths, one after the other."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def find_sorted(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value, or -1 if it is absent."""
+    places = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return np.where(sorted_values[places] == wanted, places, -1)

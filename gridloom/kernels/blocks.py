@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from gridloom.constants import BAND_COUNT, NODATA
@@ -27,10 +26,13 @@ def pixel_rows(blocks: arrays.ArrowColumn) -> np.ndarray:
 
 def pixel_places(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row of :func:`pixel_rows`: which block it is from, and its row and column there."""
-    per_block = sides * sides
-    block = np.repeat(np.arange(len(sides)), per_block)
-    within = np.arange(len(block)) - (np.cumsum(per_block) - per_block)[block]
-    return block, *np.divmod(within.astype(np.int32), sides[block])
+    block = np.repeat(np.arange(len(sides)), sides * sides)
+    return block, *np.divmod(arrays.places_in_runs(sides * sides).astype(np.int32), sides[block])
+
+
+def is_valid(pixels: np.ndarray) -> np.ndarray:
+    """Which rows of :func:`pixel_rows` have any band that is not nodata, testing eight bands at a time."""
+    return (pixels.view(np.int64) != np.full(8, NODATA, np.int8).view(np.int64)).any(axis=1)
 
 
 def cut(pixels: bytes, piece_side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

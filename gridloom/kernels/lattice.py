@@ -1,8 +1,9 @@
-"""Algorithms on a bounded set of grid cells: neighbours, connected groups, hole filling and shortest paths."""
+"""Algorithms on the cells of a few tiles: neighbours, connected groups, hole filling and shortest paths."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,31 +17,34 @@ EDGE_AND_CORNER_PAIRS: list[Offset] = [*EDGE_PAIRS, (1, 1), (1, -1)]
 EDGE_NEIGHBOURS: list[Offset] = [*EDGE_PAIRS, (-1, 0), (0, -1)]
 ALL_NEIGHBOURS: list[Offset] = [*EDGE_NEIGHBOURS, (1, 1), (1, -1), (-1, 1), (-1, -1)]
 
+_PAIRS_IN_CACHE = 512
 
-class Lattice:
-    """Finds the neighbours, up to ``reach`` cells away, among distinct cells at whole x and y."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, reach: int = 1):
-        self.left, self.bottom = x.min() - reach, y.min() - reach
-        self.grid = np.full((y.max() + reach + 1 - self.bottom, x.max() + reach + 1 - self.left), -1, np.int32)
-        self._places = (y - self.bottom) * self.grid.shape[1] + x - self.left
-        self.grid.ravel()[self._places] = np.arange(len(x))
+class Lattice(NamedTuple):
+    """Cells as distinct ascending ``slots``. The next cell east is 1 slot on, the next north ``stride`` slots."""
 
-    def neighbours(self, dx: int, dy: int) -> np.ndarray:
-        """For each cell, which cell lies at this offset from it, or -1."""
-        return self.grid.ravel()[self._places + dy * self.grid.shape[1] + dx]
+    slots: np.ndarray
+    stride: int
+
+    def steps(self, offsets: list[Offset]) -> np.ndarray:
+        """The offsets in slots, as a column."""
+        return np.array([[north * self.stride + east] for east, north in offsets])
+
+    def neighbours(self, offsets: list[Offset]) -> np.ndarray:
+        """By offset and cell: which cell lies there, or -1."""
+        return arrays.find_sorted(self.slots, self.slots + self.steps(offsets))
 
     def pairs(self, offsets: list[Offset]) -> tuple[np.ndarray, np.ndarray]:
         """All cells that have a neighbour at one of the offsets, and those neighbours."""
-        found = np.array([self.neighbours(*offset) for offset in offsets])
+        found = self.neighbours(offsets)
         return np.nonzero(found >= 0)[1], found[found >= 0]
 
 
 def pair_dots(vectors: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Dot products of pairs of rows, taken a few at a time to stay in the processor's cache."""
+    """Dot products of pairs of rows."""
     dots = np.empty(len(first))
-    for start in range(0, len(first), 512):
-        some = slice(start, start + 512)
+    for start in range(0, len(first), _PAIRS_IN_CACHE):
+        some = slice(start, start + _PAIRS_IN_CACHE)
         dots[some] = arrays.row_dots(vectors[first[some]], vectors[second[some]])
     return dots
 
@@ -52,10 +56,17 @@ def pair_distances(bands: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     return 1 - pair_dots(steps, first, second) / np.sqrt(energy[first] * energy[second])
 
 
+def alike_pairs(lattice: Lattice, bands: np.ndarray, greatest_distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that share an edge and have nearly the same direction; the second lies east or north."""
+    first, second = lattice.pairs(EDGE_PAIRS)
+    alike = pair_distances(bands, first, second) <= greatest_distance
+    return first[alike], second[alike]
+
+
 def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For the nodes 0 to count - 1 and links between them: the smallest node that each is connected to.
 
-    Roots hook onto smaller linked roots and the chains are then flattened, so rounds are logarithmic.
+    Roots hook onto smaller linked roots and the chains are then flattened, so passes are logarithmic.
     """
     root = np.arange(count)
     while len(first):
@@ -69,30 +80,35 @@ def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.
 
 
 def fill_rounds(
-    x: np.ndarray, y: np.ndarray, bands: np.ndarray, filled: np.ndarray, least_neighbours: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Round by round, the absent cells with enough present neighbours: x, y, that number, and their mean.
+    lattice: Lattice, is_filled: np.ndarray, bands: np.ndarray, filled: np.ndarray, least_neighbours: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Again and again, the absent cells with enough present neighbours: their slots, that number, and the mean.
 
-    The given cells are those of the raw ``bands``, followed by those of the vectors ``filled`` earlier.
+    The cells marked ``is_filled`` have the vectors ``filled``, and the others the raw ``bands``, in order.
     """
-    lattice = Lattice(x, y)
-    grid, (height, width) = lattice.grid, lattice.grid.shape
-    dx, dy = np.array(ALL_NEIGHBOURS).T + 1
+    slots, steps = lattice.slots, lattice.steps(ALL_NEIGHBOURS)
+    sources = np.where(is_filled, len(bands) + np.cumsum(is_filled), np.cumsum(~is_filled)) - 1
+    newest = slots
     while True:
-        present = (grid >= 0).view(np.int8)
-        counts = sum(present[up : up + height - 2, right : right + width - 2] for right, up in zip(dx, dy))
-        rows, cols = np.nonzero((counts >= least_neighbours) & (grid[1:-1, 1:-1] < 0))
-        if not len(rows):
+        beside = newest + steps
+        holes = np.unique(beside[arrays.find_sorted(slots, beside) < 0])
+        around = arrays.find_sorted(slots, holes + steps)
+        counts = (around >= 0).sum(axis=0)
+        due = counts >= least_neighbours
+        if not due.any():
             return
-        around = grid[rows[:, None] + dy, cols[:, None] + dx]
-        was_filled, was_given = around >= len(bands), (around >= 0) & (around < len(bands))
-        values = np.zeros((*around.shape, bands.shape[1]))
-        values[was_given] = arrays.dequantised(bands[around[was_given]])
-        values[was_filled] = filled[around[was_filled] - len(bands)]
-        means = values.sum(axis=1) / counts[rows, cols, None]
-        grid[rows + 1, cols + 1] = len(bands) + len(filled) + np.arange(len(rows))
-        filled = np.vstack([filled, means])
-        yield lattice.left + 1 + cols, lattice.bottom + 1 + rows, counts[rows, cols], means
+        newest, totals = holes[due], np.zeros((due.sum(), bands.shape[1]))
+        for neighbour in around[:, due]:
+            source = np.where(neighbour >= 0, sources[neighbour], -1)
+            was_given, was_filled = (source >= 0) & (source < len(bands)), source >= len(bands)
+            totals[was_given] += arrays.dequantised(bands[source[was_given]])
+            totals[was_filled] += filled[source[was_filled] - len(bands)]
+        means = totals / counts[due, None]
+        yield newest, counts[due], means
+
+        places = np.searchsorted(slots, newest)
+        sources = np.insert(sources, places, len(sources) + np.arange(len(newest)))
+        slots, filled = np.insert(slots, places, newest), np.vstack([filled, means])
 
 
 def spread_costs(links: np.ndarray, costs: np.ndarray, step: int, unreached: int) -> np.ndarray:

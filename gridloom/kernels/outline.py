@@ -20,15 +20,18 @@ def trace(x: np.ndarray, y: np.ndarray) -> tuple[list[list[np.ndarray]], int]:
     """
     order = np.lexsort((x, y))
     x, y = x[order], y[order]
-    count, lattice = len(x), Lattice(x, y)
+    stride = x.max() + 2
+    count, lattice = len(x), Lattice(y * stride + x, stride)
     group = np.append(smallest_connected(count, *lattice.pairs(EDGE_PAIRS)), -1)
 
     open_sides, following = [], []
     for side, heading in enumerate(_HEADINGS):
         outwards = _HEADINGS[side - 1]
-        cells = np.flatnonzero(lattice.neighbours(*outwards) < 0)
-        ahead, diagonal = lattice.neighbours(*heading)[cells], lattice.neighbours(*(heading + outwards))[cells]
-        turn_right, go_on, turn_left = (side - 1) % 4 * count + diagonal, side * count + ahead, (side + 1) % 4 * count + cells
+        cells = np.flatnonzero(lattice.neighbours([outwards]) < 0)
+        ahead, diagonal = lattice.neighbours([heading, heading + outwards])[:, cells]
+        turn_right = (side - 1) % 4 * count + diagonal
+        go_on = side * count + ahead
+        turn_left = (side + 1) % 4 * count + cells
         open_sides.append(side * count + cells)
         following.append(np.select([group[diagonal] == group[cells], ahead >= 0], [turn_right, go_on], turn_left))
     open_sides, following = np.concatenate(open_sides), np.concatenate(following)

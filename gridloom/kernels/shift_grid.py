@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from gridloom.kernels.projection import NATIONAL_GRID, Coordinates, Ellipsoid, grid_to_wgs84, wgs84_to_grid
+from gridloom.kernels.projection import NATIONAL_GRID, Coordinates, Ellipsoid, wgs84_to_grid
 
 NODE_SPACING_M = 1000
 GRS80 = Ellipsoid(6378137.0, 6356752.314140356)
@@ -15,41 +15,38 @@ UNSHIFTED_PLANE = NATIONAL_GRID._replace(ellipsoid=GRS80)
 class ShiftGrid:
     """Shifts that lead from the unshifted plane to the grid, given at nodes and bilinear between them.
 
-    Where one of the four surrounding nodes is missing, the Helmert shift stands in.
-    ``largest_departure`` is how far, in metres, the two ways differ at most.
+    They are kept as departures from the Helmert shift, which stands in wherever one of the four
+    surrounding nodes is missing. Positions are complex numbers, east + i * north.
     """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, east_shift: np.ndarray, north_shift: np.ndarray):
         if not len(x):
             raise ValueError("a shift grid needs at least one node")
+        shifts = east_shift + 1j * north_shift
+        helmert_east, helmert_north = wgs84_to_grid(*UNSHIFTED_PLANE.unproject(x, y))
+        departures = helmert_east - x + 1j * (helmert_north - y) - shifts
+        self.largest_departure = float(np.abs(departures).max())
+
+        self._trend = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x, y]), shifts)[0]
         self._origin = complex(x.min(), y.min())
         columns, rows = (((axis - axis.min()) // NODE_SPACING_M).astype(int) for axis in (x, y))
-        self._shifts = np.full((rows.max() + 2, columns.max() + 2), np.nan, np.complex64)
-        self._shifts[rows, columns] = east_shift + 1j * north_shift
-        east, north = wgs84_to_grid(*UNSHIFTED_PLANE.unproject(x, y))
-        self.largest_departure = float(np.hypot(x + east_shift - east, y + north_shift - north).max())
-
-    def _shift_at(self, position: np.ndarray) -> np.ndarray:
-        nodes = (position - self._origin) / NODE_SPACING_M
-        height, width = self._shifts.shape
+        self._departures = np.full((rows.max() + 2, columns.max() + 2), np.nan, np.complex64)
+        self._departures[rows, columns] = departures
+
+    def departures(self, easting: np.ndarray, northing: np.ndarray) -> Coordinates:
+        """How far east and north to move grid positions for the Helmert shift to find the right ground.
+
+        Nodes are looked up in the unshifted plane. The trend of the shifts leads there to a few metres,
+        over which a departure changes by less than a millimetre.
+        """
+        rough_shift = self._trend[0] + self._trend[1] * easting + self._trend[2] * northing
+        nodes = (easting + 1j * northing - rough_shift - self._origin) / NODE_SPACING_M
+        height, width = self._departures.shape
         covered = (nodes.real >= 0) & (nodes.real < width - 1) & (nodes.imag >= 0) & (nodes.imag < height - 1)
         nodes = np.where(covered, nodes, 0)
         column, row = nodes.real.astype(int), nodes.imag.astype(int)
         east, north = nodes.real - column, nodes.imag - row
-        lower, upper = (self._shifts[at, column] * (1 - east) + self._shifts[at, column + 1] * east for at in (row, row + 1))
-        return np.where(covered, lower * (1 - north) + upper * north, np.nan)
-
-    def to_wgs84(self, easting: np.ndarray, northing: np.ndarray) -> Coordinates:
-        """Longitude and latitude of grid positions.
-
-        The shifts are indexed by the position sought. They change by centimetres per kilometre, so
-        two steps from the Helmert estimate settle it to well under a millimetre.
-        """
-        estimate = grid_to_wgs84(easting, northing)
-        x, y = UNSHIFTED_PLANE.project(*estimate)
-        position = x + 1j * y
-        with np.errstate(invalid="ignore"):
-            for _ in range(2):
-                position = easting + 1j * northing - self._shift_at(position)
-            lon, lat = np.where(np.isnan(position), estimate, UNSHIFTED_PLANE.unproject(position.real, position.imag))
-        return lon, lat
+        lower = self._departures[row, column] * (1 - east) + self._departures[row, column + 1] * east
+        upper = self._departures[row + 1, column] * (1 - east) + self._departures[row + 1, column + 1] * east
+        departures = np.nan_to_num(lower * (1 - north) + upper * north) * covered
+        return departures.real, departures.imag

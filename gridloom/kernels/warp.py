@@ -1,59 +1,45 @@
-"""Sampling raster blocks at the cell centres of one patch of the grid."""
+"""Sampling pieces of rasters at the centres of grid cells.
+
+A *mapping* leads from the metres east and north of a chunk's centre to a raster's column and row. The
+way is so smooth that a quadratic polynomial follows it to a fraction of a millimetre, which spares
+each cell the trigonometry of two projections and a datum shift.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from gridloom.constants import BAND_COUNT, CELL_M, NODATA, RESAMPLING_REACH, UTM_SRID_BASE
+from gridloom.constants import BAND_COUNT, CELL_M, CHUNK_M, GRID_SRID, NODATA, RESAMPLING_REACH
 from gridloom.kernels import arrays, blocks, projection
 from gridloom.kernels.shift_grid import ShiftGrid
 
-_CONTROL_POINTS = np.linspace(0, 1, 4)
-_CUBIC_THROUGH_CONTROL_POINTS = np.linalg.inv(np.vander(_CONTROL_POINTS))
-_CELLS_IN_CACHE = 2048
-
+_CELLS_IN_CACHE = 256
 
-class Patch:
-    """A rectangle of cells, at most a chunk large. Cell (x, y) counts from its south-west corner."""
 
-    def __init__(self, minx: int, miny: int, maxx: int, maxy: int, shift_grid: ShiftGrid | None = None):
-        self.minx, self.miny = minx, miny
-        self.width, self.height = (maxx - minx) // CELL_M, (maxy - miny) // CELL_M
-        self.slack_cells = 1 + (4 * shift_grid.largest_departure / CELL_M if shift_grid else 0)
-        self._shift_grid = shift_grid
-        self._control_points_by_zone = {}
+def _terms(east: np.ndarray, north: np.ndarray) -> np.ndarray:
+    return np.array([np.ones_like(east), east, north, east * east, east * north, north * north])
 
-    def _transform(self, xs: np.ndarray, ys: np.ndarray, zone: int) -> np.ndarray:
-        to_wgs84 = self._shift_grid.to_wgs84 if self._shift_grid else projection.grid_to_wgs84
-        eastings, northings = np.meshgrid(self.minx + CELL_M * xs, self.miny + CELL_M * ys)
-        return np.array(projection.utm(zone).project(*to_wgs84(eastings, northings)))
 
-    def to_utm(self, xs: np.ndarray, ys: np.ndarray, zone: int) -> np.ndarray:
-        """UTM coordinates, shaped (2, ys, xs), of a lattice of positions given in cells.
+_CONTROL_POINTS = 0.43 * CHUNK_M * np.mgrid[-1:2, -1:2].reshape(2, -1)
+_LEAST_SQUARES = np.linalg.pinv(_terms(*_CONTROL_POINTS / CHUNK_M)) / _terms(CHUNK_M, CHUNK_M)
 
-        The Helmert route is so smooth that a bicubic through 16 exact points matches it to a
-        micrometre across a chunk, which replaces the trigonometry per cell by two matrix products.
-        """
-        if self._shift_grid:
-            return self._transform(xs, ys, zone)
-        if zone not in self._control_points_by_zone:
-            exact = self._transform(_CONTROL_POINTS * self.width, _CONTROL_POINTS * self.height, zone)
-            self._control_points_by_zone[zone] = exact
-        across, up = (np.vander(share, 4) @ _CUBIC_THROUGH_CONTROL_POINTS for share in (xs / self.width, ys / self.height))
-        return up @ self._control_points_by_zone[zone] @ across.T
 
+def fit_mappings(chunk_x: np.ndarray, chunk_y: np.ndarray, srid: np.ndarray, affine: np.ndarray) -> np.ndarray:
+    """The coefficients, shaped (n, 2, 6), of the column and the row of rasters with (n, 2, 3) affines."""
+    east, north = _CONTROL_POINTS + CHUNK_M / 2
+    in_zone = np.stack(projection.transform(chunk_x[:, None] + east, chunk_y[:, None] + north, GRID_SRID, srid[:, None]), 1)
+    return np.linalg.solve(affine[..., :2], in_zone - affine[..., 2:]) @ _LEAST_SQUARES
 
-class Layer(NamedTuple):
-    """The cells of a patch that one raster offers, row by row from the south, and their bands."""
 
-    x: np.ndarray
-    y: np.ndarray
-    bands: np.ndarray
+def straightened(mappings: np.ndarray, chunk_x: np.ndarray, chunk_y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(n, 2, 3) affines from pixels to the grid, and by how many metres each can be off within its chunk."""
+    linear = np.linalg.inv(mappings[..., 1:3])
+    centres = np.column_stack([chunk_x, chunk_y])[..., None] + CHUNK_M / 2
+    error = np.abs(linear @ mappings[..., 3:]).sum(axis=2).max(axis=1) * (CHUNK_M / 2) ** 2
+    return np.concatenate([linear, centres - linear @ mappings[..., :1]], axis=2), error
 
 
 def _tap_weights(distances: np.ndarray, resampling: str) -> np.ndarray:
@@ -65,87 +51,94 @@ def _tap_weights(distances: np.ndarray, resampling: str) -> np.ndarray:
     return np.where(distances <= 1, near, far)
 
 
-class Raster:
-    """The delivered pieces of one raster. Of several deliveries of a piece, the latest is used."""
+def _piece_keys(layer: np.ndarray, top: np.ndarray, left: np.ndarray) -> np.ndarray:
+    return layer << 44 | top % 2**22 << 22 | left % 2**22
 
-    def __init__(self, pieces: pa.Table):
-        header = pieces.select(["path", "object_key", "srid", "width", "height", "block_size", "side", "affine"])
-        first = header.slice(0, 1).to_pylist()[0]
-        self.path, self.object_key, self.srid = first["path"], first["object_key"], first["srid"]
-        self._width, self._height = first["width"], first["height"]
-        self._block_size, self._side, self._affine = first["block_size"], first["side"], first["affine"]
 
-        top, left = pieces["top"].to_numpy(), pieces["left"].to_numpy()
-        keys = top * self._width + left
-        by_age = np.lexsort((-pieces["fetched_at"].cast(pa.int64()).to_numpy(), keys))
-        self._slots = by_age[arrays.run_starts(keys[by_age])]
-        self._keys = keys[self._slots]
-        self._col_span = left.min(), min(left.max() + self._side, self._width)
-        self._row_span = top.min(), min(top.max() + self._side, self._height)
+class Offers(NamedTuple):
+    """Cells (x, y), counted from the grid's origin, whose centre lies at (col, row) on a valid pixel of a piece."""
+
+    piece: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+    col: np.ndarray
+    row: np.ndarray
+
+    def take(self, places: np.ndarray) -> Offers:
+        return Offers(*(values[places] for values in self))
+
+
+class Mosaic:
+    """The pieces that reached some patches, sorted by patch, path, top and left, and then newest first.
+
+    The pieces of one raster in one patch make a *layer*. Only the newest delivery of a piece is used.
+    """
+
+    def __init__(self, pieces: pa.Table, shift_grid: ShiftGrid | None = None):
+        self.pieces, self._shift_grid = pieces, shift_grid
+        new_patch = arrays.starts_run(self["patch"])
+        self._patch = np.cumsum(new_patch)
+        self.layer = np.cumsum(new_patch | arrays.starts_run(self["path"]))
+        self._keys, self._newest = np.unique(_piece_keys(self.layer, self["top"], self["left"]), return_index=True)
+        self._first_pixel = np.cumsum(self["side"] ** 2) - self["side"] ** 2
         self._pixels = np.vstack([blocks.pixel_rows(pieces["pixels"]), np.full(BAND_COUNT, NODATA, np.int8)])
-        self._valid = self._pixels.max(axis=1) > NODATA
-
-    def _positions(self, patch: Patch, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
-        """Fractional (col, row) of a lattice of patch positions."""
-        a, b, c, d, e, f = (self._affine[name] for name in "abcdef")
-        x, y = patch.to_utm(xs, ys, self.srid - UTM_SRID_BASE)
-        return np.array([e * (x - c) - b * (y - f), a * (y - f) - d * (x - c)]) / (a * e - b * d)
-
-    def _cells_under_pieces(self, patch: Patch) -> tuple[np.ndarray, np.ndarray]:
-        """The patch's columns and rows that the pieces can reach, by a linear fit across the patch."""
-        size = np.array([patch.width, patch.height])
-        corners = self._positions(patch, np.array([0.0, patch.width]), np.array([0.0, patch.height]))
-        origin = corners[:, 0, :1]
-        pixels_per_cell = (np.column_stack([corners[:, 0, 1], corners[:, 1, 0]]) - origin) / size
-        extremes = np.array([(col, row) for col in self._col_span for row in self._row_span]).T
-        reached = np.linalg.solve(pixels_per_cell, extremes - origin)
-        start = np.clip(reached.min(axis=1) - patch.slack_cells, 0, size).astype(int)
-        stop = np.clip(reached.max(axis=1) + patch.slack_cells + 1, 0, size).astype(int)
-        return np.arange(start[0], stop[0]), np.arange(start[1], stop[1])
-
-    def _find(self, col: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """Where pixels stand in ``_pixels``. Absent ones get -1, the row of nodata at its end."""
-        inside = (col >= 0) & (col < self._width) & (row >= 0) & (row < self._height)
-        col, row = (np.where(inside, axis, 0).astype(np.int64) for axis in (col, row))
-        across, down = col % self._block_size % self._side, row % self._block_size % self._side
-        key = (row - down) * self._width + col - across
-        at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
-        place = (self._slots[at] * self._side + down) * self._side + across
-        return np.where(inside & (self._keys[at] == key), place, -1)
-
-    def _interpolate(self, col: np.ndarray, row: np.ndarray, nearest: np.ndarray, resampling: str) -> np.ndarray:
-        """Band by band, the weighted mean of the surrounding pixels that have the band."""
-        reach = RESAMPLING_REACH[resampling]
-        cols, rows = (np.floor(axis - 0.5) + np.arange(1 - reach, reach + 1)[:, None] for axis in (col, row))
-        total, weight_sum = np.zeros((2, len(col), BAND_COUNT), np.float32)
-        for tap_row, row_weight in zip(rows, _tap_weights(np.abs(rows + 0.5 - row), resampling)):
-            for tap_col, col_weight in zip(cols, _tap_weights(np.abs(cols + 0.5 - col), resampling)):
-                values = self._pixels[self._find(tap_col, tap_row)]
-                weight = (values != NODATA) * (row_weight * col_weight).astype(np.float32)[:, None]
-                weight_sum += weight
-                total += weight * values
-        present = nearest != NODATA
-        return np.where(present, arrays.rounded_to_bands(total / np.where(present, weight_sum, 1)), nearest)
-
-    def warp(self, patch: Patch, resampling: str = "nearest", taken: np.ndarray | None = None) -> Layer:
-        """The cells with a valid pixel under their centre, except those marked in ``taken[y, x]``."""
-        xs, ys = self._cells_under_pieces(patch)
-        col, row = self._positions(patch, xs + 0.5, ys + 0.5)
-        found = self._find(col, row)
-        offered = self._valid[found] if taken is None else self._valid[found] & ~taken[np.ix_(ys, xs)]
-        bands = self._pixels[found[offered]]
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        return self.pieces[column].to_numpy()
+
+    def _places(self, piece: np.ndarray, col: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Where pixels stand in ``_pixels``. Those outside their piece get -1, the nodata at its end."""
+        across, down = col - self["left"][piece], row - self["top"][piece]
+        inside = (across >= 0) & (down >= 0) & (col < self["right"][piece]) & (row < self["bottom"][piece])
+        places = self._first_pixel[piece] + down.astype(np.int64) * self["side"][piece] + across.astype(np.int64)
+        return np.where(inside, places, -1)
+
+    def offers(self) -> Offers:
+        """Try the cells from west to east and south to north of each piece. The result is ordered by layer."""
+        heights = (self["north"] - self["south"] + 1)[self._newest]
+        counts = (self["east"] - self["west"] + 1)[self._newest] * heights
+        piece = np.repeat(self._newest, counts)
+        across, up = np.divmod(arrays.places_in_runs(counts), np.repeat(heights, counts))
+        x, y = self["west"][piece] + across, self["south"][piece] + up
+
+        easting, northing = (x + 0.5) * CELL_M, (y + 0.5) * CELL_M
+        east, north = easting % CHUNK_M - CHUNK_M / 2, northing % CHUNK_M - CHUNK_M / 2
+        if self._shift_grid:
+            east, north = np.add((east, north), self._shift_grid.departures(easting, northing))
+        mappings = arrays.matrix(self.pieces["mapping"], 12).reshape(-1, 2, 6)
+        col, row = np.einsum("nak,kn->an", mappings[piece], _terms(east, north))
+        valid = blocks.is_valid(self._pixels)[self._places(piece, col, row)]
+        return Offers(piece, x, y, col, row).take(np.flatnonzero(valid))
+
+    def first_offers(self) -> Offers:
+        """For each cell of each patch, the offer with the smallest path."""
+        offers = self.offers()
+        _, first = np.unique(self._patch[offers.piece] << 40 | offers.x << 20 | offers.y, return_index=True)
+        return offers.take(first)
+
+    def bands(self, offers: Offers, resampling: str = "nearest") -> np.ndarray:
+        """The pixels under the offers, or band by band the weighted mean of those around that have the band."""
+        bands = self._pixels[self._places(offers.piece, offers.col, offers.row)]
         if RESAMPLING_REACH[resampling]:
-            col, row = col[offered], row[offered]
+            places, weights = self._taps(offers, resampling)
             for start in range(0, len(bands), _CELLS_IN_CACHE):
-                part = slice(start, start + _CELLS_IN_CACHE)
-                bands[part] = self._interpolate(col[part], row[part], bands[part], resampling)
-        y, x = np.nonzero(offered)
-        return Layer(xs[x], ys[y], bands)
-
-
-def rasters_by_path(pieces: pa.Table) -> Iterator[Raster]:
-    """The rasters that a group of pieces belongs to, in ascending order of their paths."""
-    rank = pc.rank(pieces["path"], tiebreaker="dense").to_numpy()
-    order = np.argsort(rank, kind="stable")
-    for rows in np.split(order, arrays.run_starts(rank[order])[1:]):
-        yield Raster(pieces if len(rows) == pieces.num_rows else pieces.take(rows))
+                some = slice(start, start + _CELLS_IN_CACHE)
+                values, present = self._pixels[places[some]], bands[some] != NODATA
+                lost = (weights[some] @ (values == NODATA).astype(np.float32))[:, 0]
+                total = (weights[some] @ values.astype(np.float32))[:, 0] - NODATA * lost
+                bands[some] = np.where(present, arrays.rounded_to_bands(total / (1 - lost * present)), NODATA)
+        return bands
+
+    def _taps(self, offers: Offers, resampling: str) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the pixels around each offer, in whichever piece of its layer, and their weights."""
+        reach = RESAMPLING_REACH[resampling]
+        piece, col, row = (values[:, None, None] for values in (offers.piece, offers.col, offers.row))
+        steps = np.arange(1 - reach, reach + 1)
+        cols, rows = np.floor(col - 0.5).astype(np.int64) + steps, np.floor(row - 0.5).astype(np.int64) + steps[:, None]
+        weights = _tap_weights(np.abs(cols + 0.5 - col), resampling) * _tap_weights(np.abs(rows + 0.5 - row), resampling)
+
+        block_size, side = self["block_size"][piece], self["side"][piece]
+        keys = _piece_keys(self.layer[piece], rows - rows % block_size % side, cols - cols % block_size % side)
+        found = arrays.find_sorted(self._keys, keys)
+        places = np.where(found >= 0, self._places(self._newest[found], cols, rows), -1)
+        return places.reshape(-1, len(steps) ** 2), weights.astype(np.float32).reshape(-1, 1, len(steps) ** 2)

@@ -54,9 +54,9 @@ def fit_heights(examples: DataFrame, penalty: float = 1.0) -> DataFrame:
 
 
 def predict_heights(complete: DataFrame, model: DataFrame) -> DataFrame:
-    """bng_ref, year and predicted_height of each row; no rows without a model."""
+    """Add each row's predicted_height. Without a model there are no rows."""
     fitted = model.first()
     if fitted is None:
-        return complete.where("false").selectExpr(*CELL_KEY, "0D AS predicted_height")
+        return complete.where("false").withColumn("predicted_height", F.lit(0.0))
     predicted = linear_map("bands", np.array([fitted.weights]), np.array([fitted.intercept]))
-    return complete.select(*CELL_KEY, predicted[0].alias("predicted_height"))
+    return complete.withColumn("predicted_height", predicted[0])

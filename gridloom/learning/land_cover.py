@@ -17,8 +17,8 @@ from gridloom.kernels import arrays
 from gridloom.learning.moments import moments_of
 from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.change import year_pairs
+from gridloom.operators.groups import pages
 from gridloom.operators.points import observations
-from gridloom.operators.scaling import pages
 from gridloom.workspace import materialise
 
 LABELS_PER_PASS = 1_024

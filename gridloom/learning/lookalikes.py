@@ -17,7 +17,8 @@ from gridloom.kernels import arrays
 from gridloom.kernels.nearest import Lists, best_matches
 from gridloom.learning.search import MOST_LISTS, SAMPLED_PER_LIST, THOROUGHNESS
 from gridloom.learning.seeding import seed_sample
-from gridloom.operators.scaling import salted_join, top_rows
+from gridloom.operators.groups import top_rows
+from gridloom.operators.joins import salted_join
 from gridloom.workspace import materialise, materialise_counting
 
 VECTORS_PER_BLOCK = 10_000

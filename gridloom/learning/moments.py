@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridloom.constants import BAND_COUNT, STEPS_PER_UNIT
 from gridloom.functions.vectors import linear_map
 from gridloom.kernels import arrays
-from gridloom.operators.scaling import top_rows
+from gridloom.operators.groups import top_rows
 from gridloom.workspace import materialise_measuring
 
 _UPPER_TRIANGLE = np.triu_indices(BAND_COUNT + 1)

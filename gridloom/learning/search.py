@@ -18,7 +18,8 @@ from gridloom.kernels import arrays
 from gridloom.kernels.nearest import Lists, best_matches
 from gridloom.learning.seeding import seed_sample
 from gridloom.operators.cells import CELL_KEY
-from gridloom.operators.scaling import is_one_of, pages, top_rows
+from gridloom.operators.groups import pages, top_rows
+from gridloom.operators.joins import is_one_of
 from gridloom.workspace import concurrently, materialise_counting
 
 MATCHES = 20

@@ -12,23 +12,30 @@ def rejects(entries: DataFrame, served: DataFrame, deliveries: DataFrame) -> Dat
     """One row per stage, subject and reason for which something is skipped, with its occurrences.
 
     Args:
-        entries: Normalised catalogue rows; the unusable ones make up the stage ``index``.
-        served: Serving entries with their headers; those not stored make up the stage ``tile``.
-        deliveries: The delivery log; the unsound deliveries make up the stage ``block``.
+        entries: Normalised entries; the unusable ones make up the stage ``index``.
+        served: Entries with the chunks they serve; those not stored make up the stage ``tile``.
+        deliveries: Checked deliveries; the unsound ones make up the stage ``block``.
     """
 
-    def faulty(rows: DataFrame, stage: str, subject: str) -> DataFrame:
-        return rows.where("problem IS NOT NULL").selectExpr(f"'{stage}' AS stage", f"{subject} AS subject", "problem AS reason")
+    def faults(rows: DataFrame, stage: str, subject: str, occasion: str = "NULL") -> DataFrame:
+        return rows.where("problem IS NOT NULL").selectExpr(
+            f"'{stage}' AS stage", f"{subject} AS subject", "problem AS reason", f"{occasion} AS occasion"
+        )
 
-    skipped_entries = faulty(entries, "index", "string(entry_id)").union(faulty(served, "tile", "string(entry_id)"))
-    skipped_blocks = faulty(deliveries, "block", f"concat_ws('#', {', '.join(POSITION)})")
-    counted_blocks = skipped_blocks.groupBy("stage", "subject", "reason").agg(F.expr("count(1) AS occurrences"))
-    return counted_blocks.union(skipped_entries.distinct().selectExpr("*", "1L AS occurrences"))
+    return (
+        faults(deliveries, "block", f"concat_ws('#', {', '.join(POSITION)})", "fetched_at")
+        .union(faults(entries, "index", "string(entry_id)"))
+        .union(faults(served, "tile", "string(entry_id)"))
+        .distinct()
+        .groupBy("stage", "subject", "reason")
+        .agg(F.count("*").alias("occurrences"))
+    )
 
 
 def reject_counts(rejected: DataFrame) -> DataFrame:
     """How many subjects and occurrences each stage and reason has."""
-    return rejected.groupBy("stage", "reason").agg(F.expr("count(1) AS subjects"), F.expr("sum(occurrences) AS occurrences"))
+    by_reason = rejected.groupBy("stage", "reason")
+    return by_reason.agg(F.count("*").alias("subjects"), F.sum("occurrences").alias("occurrences"))
 
 
 def reconcile(served: DataFrame, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -45,12 +52,13 @@ def reconcile(served: DataFrame, headers: DataFrame, deliveries: DataFrame) -> D
         .drop("block_row", "block_col")
     )
     facts = listed.unionByName(held, allowMissingColumns=True).unionByName(delivered, allowMissingColumns=True)
-    totals = facts.groupBy("object_key").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in facts.columns[1:]))
-    return totals.selectExpr(
-        "object_key",
-        "entries AS entry_count",
-        "deliveries AS delivery_count",
-        """CASE WHEN entries = 0 THEN 'unlisted' WHEN positions = 0 THEN 'no_header'
-            WHEN stored_entries = 0 THEN 'crs_mismatch' WHEN sound_positions = 0 THEN 'no_blocks'
-            WHEN sound_positions < positions THEN 'incomplete' ELSE 'ok' END AS status""",
-    )
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in facts.columns[1:])
+    status = """CASE
+        WHEN entries = 0 THEN 'unlisted'
+        WHEN positions = 0 THEN 'no_header'
+        WHEN stored_entries = 0 THEN 'crs_mismatch'
+        WHEN sound_positions = 0 THEN 'no_blocks'
+        WHEN sound_positions < positions THEN 'incomplete'
+        ELSE 'ok' END"""
+    totals = facts.groupBy("object_key").agg(*sums)
+    return totals.selectExpr("object_key", "entries AS entry_count", "deliveries AS delivery_count", f"{status} AS status")

@@ -20,7 +20,8 @@ from gridloom.functions.grid import each_between
 from gridloom.functions.times import in_utc_years, utc_year
 from gridloom.kernels import projection
 from gridloom.operators.chunks import grid_squares
-from gridloom.operators.scaling import is_one_of, with_rank
+from gridloom.operators.groups import with_rank
+from gridloom.operators.joins import is_one_of
 
 DegreeBox = tuple[float, float, float, float]
 
@@ -43,21 +44,33 @@ _PROBLEM = """CASE WHEN path IS NULL THEN 'no_path' WHEN crs IS NULL THEN 'no_cr
     WHEN year IS NULL THEN 'no_year' WHEN footprint IS NULL THEN 'no_footprint' END"""
 
 
-def normalise(index: DataFrame) -> DataFrame:
-    """Reduce each catalogue row to one path, object_key, crs, year and decoded footprint.
-
-    ``problem`` is null for a usable entry, else the first thing it lacks. Repeated rows stay, so
-    this works on a stream too.
-    """
+def _fields(index: DataFrame) -> DataFrame:
     fields = index.select(
         "entry_id",
         "published_at",
         F.expr(f"{_PATH} AS path"),
         F.expr(f"{_CRS} AS crs"),
         F.coalesce(utc_year("datetime"), "year").alias("year"),
-        read_shape("geometry_wkb").alias("footprint"),
+        "geometry_wkb",
     )
-    return fields.selectExpr("*", r"regexp_replace(path, r'\As3://[^/]*/?', '') AS object_key", f"{_PROBLEM} AS problem")
+    return fields.selectExpr("*", r"regexp_replace(path, r'\As3://[^/]*/?', '') AS object_key")
+
+
+def _with_footprints(fields: DataFrame) -> DataFrame:
+    decoded = fields.withColumn("footprint", read_shape("geometry_wkb"))
+    return decoded.selectExpr("* EXCEPT (geometry_wkb)", f"{_PROBLEM} AS problem")
+
+
+def normalise(index: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """Reduce each entry to one row with one path, object_key, crs, year and decoded footprint.
+
+    ``problem`` is null for a usable entry, else the first thing it lacks. Keeping copies saves a
+    shuffle, or a stream's state, where they do no harm.
+    """
+    fields = _fields(index)
+    if not keep_copies:
+        fields = fields.dropDuplicates(["entry_id"]) if index.isStreaming else fields.distinct()
+    return _with_footprints(fields)
 
 
 def search_box(bounds: Bounds, slack: float = 0.0) -> DegreeBox:
@@ -70,19 +83,22 @@ def _candidates(index: DataFrame, box: DegreeBox, years: Sequence[int] | None) -
     """Rows that their bbox and year do not rule out, by predicates that reach the Parquet scan."""
     west, south, east, north = box
     tests = {"xmax": f">= {west}D", "ymax": f">= {south}D", "xmin": f"<= {east}D", "ymin": f"<= {north}D"}
-    near = index.where(
-        " AND ".join(
-            f"(bbox.{side} {test} OR bbox.{side} IS NULL OR bbox.{side} = double('NaN'))" for side, test in tests.items()
-        )
+    may_overlap = (
+        f"(bbox.{side} {test} OR bbox.{side} IS NULL OR bbox.{side} = double('NaN'))" for side, test in tests.items()
     )
+    near = index.where(" AND ".join(may_overlap))
     if years is None:
         return near
     return near.where(in_utc_years("datetime", years) | (F.expr("datetime IS NULL") & is_one_of("year", years)))
 
 
+def _around_chunks(bounds: Bounds) -> DegreeBox:
+    return search_box(bounds.snapped(CHUNK_M), OUTLINE_SLACK_DEGREES)
+
+
 def entries_near(index: DataFrame, bounds: Bounds = EXTENT, years: Sequence[int] | None = None) -> DataFrame:
-    """Normalised rows of the years (default: all) that might serve a chunk of the bounds."""
-    return normalise(_candidates(index, search_box(bounds.snapped(CHUNK_M), OUTLINE_SLACK_DEGREES), years))
+    """The normalised entries of the years (default: all) that might serve a chunk of the bounds."""
+    return normalise(_candidates(index, _around_chunks(bounds), years))
 
 
 def entries_over(index: DataFrame, bounds: Bounds = EXTENT, years: Sequence[int] | None = None) -> DataFrame:
@@ -97,7 +113,6 @@ def entries_over(index: DataFrame, bounds: Bounds = EXTENT, years: Sequence[int]
         normalise(_candidates(index, box, years))
         .where(meets_box("footprint.edges", west, south, east, north))
         .selectExpr("entry_id", "year", "path", "crs", f"{inside} AS wholly_inside")
-        .distinct()
     )
 
 
@@ -116,7 +131,7 @@ def serving(entries: DataFrame, bounds: Bounds = EXTENT) -> DataFrame:
     the south-west corner of its overlap, so none appears twice and nothing is shuffled. The chunks
     are broadcast: the whole grid has 9,100.
     """
-    box = search_box(bounds.snapped(CHUNK_M), OUTLINE_SLACK_DEGREES)
+    box = _around_chunks(bounds)
     chunks = _in_bins(grid_squares(entries.sparkSession, bounds), ("west", "south", "east", "north"), box)
     footprint_sides = ("footprint.minx", "footprint.miny", "footprint.maxx", "footprint.maxy")
     first_common_bin = F.expr(
@@ -124,41 +139,44 @@ def serving(entries: DataFrame, bounds: Bounds = EXTENT) -> DataFrame:
         AND bin_x = floor(greatest(footprint.minx, west) * {BINS_PER_DEGREE})
         AND bin_y = floor(greatest(footprint.miny, south) * {BINS_PER_DEGREE})"""
     )
+    carried = [name for name in entries.columns if name not in ("footprint", "problem")]
     return (
         _in_bins(entries.where("problem IS NULL"), footprint_sides, box)
         .join(F.broadcast(chunks), ["bin_x", "bin_y"])
         .where(first_common_bin & meets_box("footprint.edges", "west", "south", "east", "north"))
-        .selectExpr(
-            *("entry_id", "published_at", "path", "object_key", "crs", "year"),
-            *("square_ref AS chunk_ref", "minx AS chunk_x", "miny AS chunk_y"),
-        )
+        .selectExpr(*carried, "square_ref AS chunk_ref", "minx AS chunk_x", "miny AS chunk_y")
     )
 
 
-def with_headers(served: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add each entry's header and srid. ``problem`` is null for a stored entry, else says why not."""
-    held = headers.select("object_key", "width", "height", "block_size", "affine", utm_srid("crs").alias("srid"))
-    problem = F.when(F.expr("width IS NULL"), "no_header").when(utm_srid("crs") == F.col("srid"), None)
-    return served.join(held, "object_key", "left").withColumn("problem", problem.otherwise("crs_mismatch"))
+def _placed(headers: DataFrame) -> DataFrame:
+    return headers.select("object_key", "width", "height", "block_size", "affine", utm_srid("crs").alias("srid"))
+
+
+def served_chunks(entries: DataFrame, headers: DataFrame, bounds: Bounds = EXTENT) -> DataFrame:
+    """:func:`serving`, with a ``problem`` that is null for a stored entry and else says why it is not."""
+    reason = F.when(F.expr("width IS NULL"), "no_header").when(utm_srid("crs") == F.col("srid"), None)
+    checked = entries.join(_placed(headers), "object_key", "left").withColumn("reason", reason.otherwise("crs_mismatch"))
+    return serving(checked, bounds).withColumnRenamed("reason", "problem")
 
 
 def stored_sources(
     index: DataFrame, headers: DataFrame, bounds: Bounds = EXTENT, years: Sequence[int] | None = None
 ) -> DataFrame:
-    """The rasters that can be read for each chunk and year: stored entries with their headers."""
-    return with_headers(serving(entries_near(index, bounds, years), bounds), headers).where("problem IS NULL")
+    """The rasters that can be read for each chunk and year: stored entries, copies too, with their headers.
+
+    Headers are joined first, so only the footprints of rasters that are held are ever decoded.
+    """
+    held = _fields(_candidates(index, _around_chunks(bounds), years)).join(_placed(headers), "object_key")
+    return serving(_with_footprints(held.where(utm_srid("crs") == F.col("srid"))), bounds)
 
 
 def merge_order(served: DataFrame) -> DataFrame:
     """One row per chunk, year and path, with the path's place in the first-valid merge."""
-    paths = (
-        served.select("chunk_ref", "year", "path", "crs", "entry_id")
-        .distinct()
-        .groupBy("chunk_ref", "year", "path")
-        .agg(F.expr("min_by(crs, entry_id) AS crs"), F.expr("count(1) AS entry_count"))
+    paths = served.groupBy("chunk_ref", "year", "path").agg(
+        F.min_by("crs", "entry_id").alias("crs"), F.count("*").alias("entry_count")
     )
     ranked = with_rank(paths, "merge_rank", ["chunk_ref", "year"], ["path"])
-    return ranked.withColumn("merge_rank", F.expr("int(merge_rank)"))
+    return ranked.withColumn("merge_rank", F.col("merge_rank").cast("int"))
 
 
 def published_boxes(index: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The cell table: its band columns, its current rows, and summaries of what is loaded.
-
-Runs append, so a cell and year may have several rows. The *current* row is the one written last. It
-is *complete* if no band is nodata and not all are 0; only complete rows have a usable vector.
-"""
+"""The cell table: its band columns, its geometry, and summaries of what is loaded."""
 
 from __future__ import annotations
 
@@ -12,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_NAMES, CELL_M, CHUNK_M, GRID_SRID, PUBLISHED_YEARS
-from gridloom.functions.bands import band_total, dequantised_sql, is_complete
+from gridloom.functions.bands import band_total, dequantised_sql
 from gridloom.functions.geometry import square_wkb, transformed_cell
 
 CELL_KEY = ["bng_ref", "year"]
@@ -29,7 +25,8 @@ def pack_bands(cells: DataFrame) -> DataFrame:
 def unpack_bands(cells: DataFrame) -> DataFrame:
     """Replace the array ``bands`` by the columns a00 to a63."""
     unpacked = [f"get(bands, {band}) AS {name}" for band, name in enumerate(BAND_NAMES)]
-    return cells.selectExpr(*(sql for name in cells.columns for sql in (unpacked if name == "bands" else [f"`{name}`"])))
+    columns, place = [f"`{name}`" for name in cells.columns], cells.columns.index("bands")
+    return cells.selectExpr(*columns[:place], *unpacked, *columns[place + 1 :])
 
 
 def check_schema(cells: DataFrame) -> None:
@@ -63,25 +60,6 @@ def dequantise(cells: DataFrame, *, skip_missing: bool = False, dtype: str = "do
     return cells.selectExpr(*(converted(name) if name.lower() in BAND_NAMES else f"`{name}`" for name in cells.columns))
 
 
-def latest(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """The row with the greatest ``time`` for each key. Rows that tie must be copies.
-
-    This is an aggregate, so every task thins out a much-repeated key before the shuffle.
-    """
-    newest = (F.expr(f"max_by(`{name}`, {time}) AS `{name}`") for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*newest)
-
-
-def current_rows(cells: DataFrame) -> DataFrame:
-    """The current row of each cell and year, with its bands packed."""
-    return latest(pack_bands(cells), CELL_KEY, "written_at")
-
-
-def complete_rows(cells: DataFrame) -> DataFrame:
-    """The current rows that are complete. An older row never stands in for one that is not."""
-    return current_rows(cells).where(is_complete("bands"))
-
-
 def unit_summary(cells: DataFrame, **extra: str) -> DataFrame:
     """row_count, band_sum and any further SQL aggregates for each year and chunk of a stored table."""
     further = (F.expr(aggregate).alias(name) for name, aggregate in extra.items())
@@ -91,12 +69,15 @@ def unit_summary(cells: DataFrame, **extra: str) -> DataFrame:
 
 
 def counts_by_year(cells: DataFrame) -> DataFrame:
-    """Rows, distinct cells, repeated cells and cells with conflicting rows for each year, in order."""
+    """Rows, distinct cells, repeated cells and cells with conflicting rows for each year, in order.
+
+    Rows are compared by a 64-bit hash of their bands, so that no bands are shuffled.
+    """
     check_schema(cells)
     per_cell = (
-        pack_bands(cells)
+        cells.selectExpr(*CELL_KEY, f"xxhash64({', '.join(BAND_NAMES)}) AS digest")
         .groupBy(*CELL_KEY)
-        .agg(F.expr("count(1) AS copies"), F.expr("min(bands) != max(bands) AS conflicting"))
+        .agg(F.expr("count(1) AS copies"), F.expr("min(digest) != max(digest) AS conflicting"))
     )
     per_year = per_cell.groupBy("year").agg(
         F.expr("sum(copies) AS row_count"),

@@ -1,4 +1,4 @@
-"""How each cell's vector moves over the years. All inputs are complete rows."""
+"""How each cell's vector moves over the years. All inputs are complete rows, best from ``complete_by_cell``."""
 
 from collections.abc import Callable
 
@@ -16,6 +16,8 @@ from gridloom.workspace import materialise
 
 HOTSPOT_SQUARE_M = 100
 HOT_Z_SCORE = 1.96
+# A standard deviation this small comes from rounding alone.
+ROUNDING_NOISE = 1e-14
 PERCENTS = (5, 25, 50, 75, 95, 99)
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
@@ -63,72 +65,80 @@ def change_quantiles(complete: DataFrame) -> DataFrame:
 
 def hotspots(complete: DataFrame) -> DataFrame:
     """The Getis-Ord Gi* score of the mean change in each 100 m square and the eight around it."""
-    square = (F.expr(f"{axis} div {HOTSPOT_SQUARE_M} AS {name}") for name, axis in (("x", "easting"), ("y", "northing")))
-    squares = materialise(yearly_distances(complete).groupBy("year", *square).agg(F.expr("avg(distance) AS change")))
+    side = HOTSPOT_SQUARE_M
+    squares = materialise(
+        yearly_distances(complete)
+        .groupBy("year", F.expr(f"easting div {side} AS x"), F.expr(f"northing div {side} AS y"))
+        .agg(F.avg("distance").alias("change"))
+    )
     one_row_a_year = squares.groupBy("year").agg(
-        F.expr("count(1) AS n"), F.expr("avg(change) AS mean"), F.expr("stddev_pop(change) AS deviation")
+        F.count("*").alias("n"), F.avg("change").alias("mean"), F.stddev_pop("change").alias("deviation")
     )
     around = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
     neighbourhoods = (
         squares.selectExpr("*", f"inline(array({around}))")
-        .groupBy("year", F.expr(f"(x + dx) * {HOTSPOT_SQUARE_M} AS minx"), F.expr(f"(y + dy) * {HOTSPOT_SQUARE_M} AS miny"))
+        .groupBy("year", F.expr(f"(x + dx) * {side} AS minx"), F.expr(f"(y + dy) * {side} AS miny"))
         .agg(
             F.expr("max(if(dx = 0 AND dy = 0, change, NULL)) AS mean_change"),
-            F.expr("count(1) AS w"),
-            F.expr("sum(change) AS total"),
+            F.count("*").alias("w"),
+            F.sum("change").alias("total"),
         )
         .where("mean_change IS NOT NULL")
     )
-    z_score = "CASE WHEN deviation > 1E-14 AND w < n THEN (total - w * mean) / (deviation * sqrt(w * (n - w) / (n - 1))) END"
+    z_score = F.expr("(total - w * mean) / (deviation * sqrt(w * (n - w) / (n - 1)))")
     return (
         neighbourhoods.join(F.broadcast(one_row_a_year), "year")
-        .select(grid_ref("minx", "miny", HOTSPOT_SQUARE_M).alias("square_ref"), "year", "mean_change", F.expr(f"{z_score} AS z_score"))
+        .select(
+            grid_ref("minx", "miny", side).alias("square_ref"),
+            "year",
+            "mean_change",
+            F.when(F.expr(f"deviation > {ROUNDING_NOISE} AND w < n"), z_score).alias("z_score"),
+        )
         .selectExpr("*", f"coalesce(z_score > {HOT_Z_SCORE}D, false) AS hot")
     )
 
 
 def fill_year_gaps(complete: DataFrame) -> DataFrame:
     """Interpolate each missing year of a cell between the nearest years on both sides."""
+    share = "(int(year) - year_before) / (int(year_after) - year_before)"
     return (
         with_previous(complete, "bands")
         .where("year_before < year - 1")
         .withColumnRenamed("year", "year_after")
         .selectExpr("*", "explode(sequence(year_before + 1S, year_after - 1S)) AS year")
-        .select(
-            *("bng_ref", "year", "year_before", "year_after"),
-            blend("bands_before", "bands", "(int(year) - year_before) / (int(year_after) - year_before)").alias("embedding"),
-        )
+        .select("bng_ref", "year", "year_before", "year_after", blend("bands_before", "bands", share).alias("embedding"))
     )
 
 
-def _judge_series(complete: DataFrame, judge: Callable[[np.ndarray], dict], measures: list[str], least_years: int) -> DataFrame:
-    """Let a function pick one year of each cell, as ``picked``, and report its ``verdict``.
+def _pick_year(
+    complete: DataFrame, pick: Callable[[np.ndarray], dict], measures: list[str], least_years: int
+) -> DataFrame:
+    """Let a function pick one year of each cell, as ``picked``, and report its ``choice``.
 
     It gets the vectors of all equally long series of a batch, shaped (cells, years, 64), and returns
     each cell's ``place`` among its years along with the measures.
     """
-    verdict_type = pa.struct({"place": pa.int32(), **dict.fromkeys(measures, pa.float64())})
+    choice_type = pa.struct({"place": pa.int32(), **dict.fromkeys(measures, pa.float64())})
 
-    @F.arrow_udf(from_arrow_type(verdict_type))
-    def judge_batch(series: pa.Array) -> pa.Array:
+    @F.arrow_udf(from_arrow_type(choice_type))
+    def pick_in_batch(series: pa.Array) -> pa.Array:
         lengths = series.value_lengths().to_numpy()
         bands, starts = arrays.matrix(series.flatten()), np.cumsum(lengths) - lengths
-        verdicts = {field.name: np.zeros(len(series), field.type.to_pandas_dtype()) for field in verdict_type}
+        choices = {field.name: np.zeros(len(series), field.type.to_pandas_dtype()) for field in choice_type}
         for length in np.unique(lengths):
             equally_long = np.flatnonzero(lengths == length)
             for cells in np.array_split(equally_long, len(equally_long) // 256 + 1):
-                for name, values in judge(arrays.dequantised(bands[starts[cells, None] + np.arange(length)])).items():
-                    verdicts[name][cells] = values
-        return arrays.struct_column(**verdicts)
+                for name, values in pick(arrays.dequantised(bands[starts[cells, None] + np.arange(length)])).items():
+                    choices[name][cells] = values
+        return arrays.struct_column(**choices)
 
     return (
         complete.select("bng_ref", "year", "bands")
-        .repartition("bng_ref")
         .groupBy("bng_ref")
         .agg(F.expr("sort_array(collect_list(struct(year, bands))) AS series"))
         .where(f"size(series) >= {least_years}")
-        .withColumn("verdict", judge_batch("series.bands"))
-        .selectExpr("bng_ref", "size(series) AS year_count", "series[verdict.place] AS picked", "verdict")
+        .withColumn("choice", pick_in_batch("series.bands"))
+        .selectExpr("bng_ref", "size(series) AS year_count", "series[choice.place] AS picked", "choice")
     )
 
 
@@ -139,13 +149,14 @@ def _best_split(vectors: np.ndarray) -> dict:
     gains = arrays.row_dots(earlier_sums, earlier_sums) * years / (earlier_years * (years - earlier_years))
     split = np.argmax(gains >= gains.max(axis=1, keepdims=True) - TIE, axis=1)
     gain = gains[np.arange(len(gains)), split]
-    return {"place": split + 1, "gain": gain, "residual": np.maximum(arrays.row_dots(centred, centred).sum(axis=1) - gain, 0)}
+    residual = np.maximum(arrays.row_dots(centred, centred).sum(axis=1) - gain, 0)
+    return {"place": split + 1, "gain": gain, "residual": residual}
 
 
 def breakpoints(complete: DataFrame, least_years: int = 4) -> DataFrame:
     """The year at which splitting each cell's series in two explains most of its variance."""
-    return _judge_series(complete, _best_split, ["gain", "residual"], least_years).selectExpr(
-        "bng_ref", "year_count", "picked.year AS break_year", "verdict.gain", "verdict.residual"
+    return _pick_year(complete, _best_split, ["gain", "residual"], least_years).selectExpr(
+        "bng_ref", "year_count", "picked.year AS break_year", "choice.gain", "choice.residual"
     )
 
 
@@ -159,6 +170,6 @@ def _most_typical(vectors: np.ndarray) -> dict:
 
 def medoids(complete: DataFrame) -> DataFrame:
     """Each cell's most typical year, with its bands whole: the one closest to all its other years."""
-    return _judge_series(complete, _most_typical, ["cost"], 1).selectExpr(
-        "bng_ref", "picked.year", "year_count", "picked.bands", "verdict.cost"
+    return _pick_year(complete, _most_typical, ["cost"], 1).selectExpr(
+        "bng_ref", "picked.year", "year_count", "picked.bands", "choice.cost"
     )

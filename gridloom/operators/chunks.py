@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gridloom.config import EXTENT, Bounds, RegridConfig
 from gridloom.constants import CELL_M, CHUNK_M, GRID_SRID, WGS84_SRID
 from gridloom.functions.crs import BOX, transform_box
-from gridloom.functions.grid import DIGITS_BY_SIDE, grid_ref
+from gridloom.functions.grid import DIGITS_BY_SIDE, QUADRANT_SIDES, grid_ref
+
+SQUARES_PER_TASK = 100_000
 
 
 def describe_squares(squares: DataFrame, side: int | str) -> DataFrame:
@@ -30,11 +32,11 @@ def grid_squares(spark: SparkSession, bounds: Bounds = EXTENT, side: int = CHUNK
     """The squares that share area with the bounds; square_ref is null for sides without references."""
     region = Bounds(*bounds).snapped(side)
     across, up = len(range(region.minx, region.maxx, side)), len(range(region.miny, region.maxy, side))
-    corners = spark.range(across * up, numPartitions=across * up // 100_000 + 1).selectExpr(
+    corners = spark.range(across * up, numPartitions=across * up // SQUARES_PER_TASK + 1).selectExpr(
         f"int({region.minx} + id % {max(across, 1)} * {side}) AS minx",
         f"int({region.miny} + id div {max(across, 1)} * {side}) AS miny",
     )
-    ref = grid_ref("minx", "miny", side) if side in DIGITS_BY_SIDE else F.expr("string(NULL)")
+    ref = grid_ref("minx", "miny", side) if side in (*DIGITS_BY_SIDE, *QUADRANT_SIDES) else F.expr("string(NULL)")
     return describe_squares(corners.select(ref.alias("square_ref"), "*"), side)
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.cells import CELL_KEY, latest, pack_bands
-from gridloom.operators.scaling import broadcast_if_small, with_rank
+from gridloom.operators.cells import CELL_KEY, pack_bands
+from gridloom.operators.current import has_pile_ups
+from gridloom.operators.groups import latest, with_rank
+from gridloom.operators.joins import broadcast_if_small
 from gridloom.workspace import materialise
 
 # A cell and year with more writes than this is not left to a single task.
-LONGEST_PLAIN_HISTORY = 100_000
+LONGEST_PLAIN_HISTORY = 2_000
 
 
 def keep_newer(stored: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -19,22 +23,23 @@ def keep_newer(stored: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge two tables with one row per cell and year. Fresh bands win whole, and ``action`` says what happened."""
-    place = [*CELL_KEY, "easting", "northing", "chunk_ref"]
-    both = stored.selectExpr(*place, "bands AS old").join(fresh.selectExpr(*place, "bands AS new"), place, "full")
-    return both.selectExpr(
-        *place,
-        "coalesce(new, old) AS bands",
-        """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-            WHEN old = new THEN 'unchanged' ELSE 'updated' END AS action""",
-    )
+    """Merge two tables with one row per cell and year. Fresh rows win whole, and ``action`` says what happened."""
+    values = F.struct(*(name for name in fresh.columns if name not in CELL_KEY))
+    old, new = stored.select(*CELL_KEY, values.alias("old")), fresh.select(*CELL_KEY, values.alias("new"))
+    action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
+        WHEN old.bands = new.bands THEN 'unchanged' ELSE 'updated' END"""
+    merged = old.join(new, CELL_KEY, "full").withColumn("merged", F.coalesce("new", "old"))
+    return merged.selectExpr(*CELL_KEY, "merged.*", f"{action} AS action")
 
 
 def _by_window(rows: DataFrame, place: str, before: str, after: str) -> DataFrame:
     """Number each cell and year's rows in time order, and add one value each of the rows around them."""
     in_order = "OVER (PARTITION BY bng_ref, year ORDER BY written_at)"
     return rows.selectExpr(
-        "*", f"row_number() {in_order} AS {place}", f"lag({before}) {in_order} AS before", f"lead({after}) {in_order} AS after"
+        "*",
+        f"row_number() {in_order} AS {place}",
+        f"lag({before}) {in_order} AS before",
+        f"lead({after}) {in_order} AS after",
     )
 
 
@@ -46,15 +51,16 @@ def _by_joins(rows: DataFrame, place: str, before: str, after: str) -> DataFrame
     return numbered.join(earlier, [*CELL_KEY, place], "left").join(later, [*CELL_KEY, place], "left")
 
 
-def _revisions(cells: DataFrame, in_sequence) -> DataFrame:
+def _revisions(rows: DataFrame, in_sequence: Callable[[DataFrame, str, str, str], DataFrame]) -> DataFrame:
     """Keep the writes that start a revision, and each history's last write, which shows where it ends."""
-    writes = pack_bands(cells).select(*CELL_KEY, "written_at", "bands").dropDuplicates([*CELL_KEY, "written_at"])
+    writes = rows.dropDuplicates([*CELL_KEY, "written_at"])
+    differences = "zip_with(bands, before, (new, old) -> int(new != old))"
     marks = (
         in_sequence(writes, "write", "bands", "written_at")
         .where("NOT bands <=> before OR after IS NULL")
         .selectExpr(
             *(*CELL_KEY, "written_at", "write", "NOT bands <=> before AS starts"),
-            "aggregate(zip_with(bands, before, (new, old) -> int(new != old)), 0, (n, one) -> n + one) AS bands_changed",
+            f"aggregate({differences}, 0, (total, one) -> total + one) AS bands_changed",
         )
     )
     return (
@@ -70,13 +76,10 @@ def _revisions(cells: DataFrame, in_sequence) -> DataFrame:
 
 
 def revision_history(cells: DataFrame) -> DataFrame:
-    """One row per stretch of time in which a cell and year kept the same bands.
-
-    No cell has more writes than the table has commit times, so counting those is usually enough to
-    show that every history is short.
-    """
-    if cells.selectExpr("approx_count_distinct(written_at)").first()[0] <= LONGEST_PLAIN_HISTORY:
-        return _revisions(cells, _by_window)
+    """One row per stretch of time in which a cell and year kept the same bands."""
+    rows = pack_bands(cells).select(*CELL_KEY, "written_at", "bands")
+    if not has_pile_ups(cells):
+        return _revisions(rows.repartition(*CELL_KEY), _by_window)
     busy = broadcast_if_small(cells.groupBy(*CELL_KEY).count().where(f"count > {LONGEST_PLAIN_HISTORY}"))
-    short, long = (cells.join(busy, CELL_KEY, how) for how in ("left_anti", "left_semi"))
-    return _revisions(short, _by_window).union(_revisions(long, _by_joins))
+    short, long = (rows.join(busy, CELL_KEY, how) for how in ("left_anti", "left_semi"))
+    return _revisions(short.repartition(*CELL_KEY), _by_window).union(_revisions(long, _by_joins))

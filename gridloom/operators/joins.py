@@ -1,20 +1,18 @@
-"""Joins and rankings that measure their input first, so that neither a large side nor a hot key hurts."""
+"""Joins that measure a side first, so that neither a large broadcast nor a hot key can hurt."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.workspace import materialise, materialise_counting, materialise_measuring
+from gridloom.workspace import materialise_measuring
 
 BROADCAST_BYTES = 64 * 2**20
 PUSHED_VALUES = 1_000
-ROWS_PER_SALT = 200_000
-ROWS_PER_RANKING_TASK = 1_000_000
+ROWS_PER_SALT = 20_000
 
 
 def _bytes_in(value: str, data_type: T.DataType) -> str:
@@ -30,7 +28,7 @@ def _bytes_in(value: str, data_type: T.DataType) -> str:
 
 
 def _materialise_sized(frame: DataFrame) -> tuple[DataFrame, int]:
-    row_bytes = " + ".join(_bytes_in(f"`{field.name}`", field.dataType) for field in frame.schema)
+    row_bytes = " + ".join(f"({_bytes_in(f'`{field.name}`', field.dataType)})" for field in frame.schema)
     kept, measured = materialise_measuring(frame, size=f"sum(16L + {row_bytes})")
     return kept, measured["size"] or 0
 
@@ -48,7 +46,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows that cannot match a later join with ``keys``, if that is possible without a shuffle."""
     wanted, size = _materialise_sized(keys.distinct())
-    return frame.join(F.broadcast(wanted), keys.columns, "left_semi") if size <= BROADCAST_BYTES else frame
+    if size > BROADCAST_BYTES:
+        return frame
+    return frame.join(F.broadcast(wanted), keys.columns, "left_semi")
 
 
 def is_one_of(column: str, values: Iterable[str | int]) -> Column:
@@ -63,7 +63,7 @@ def scan_filter(wanted: DataFrame, column: str) -> Column:
     It lists the values while they are few and is always true beyond that, so it never replaces the
     join that follows.
     """
-    values = [row[0] for row in wanted.select(column).distinct().take(PUSHED_VALUES + 1)]
+    values = [row[0] for row in wanted.select(column).distinct().orderBy(column).take(PUSHED_VALUES + 1)]
     return is_one_of(column, values) if len(values) <= PUSHED_VALUES else F.lit(True)
 
 
@@ -74,8 +74,8 @@ def salted_join(
 
     Only the partners of hot keys are copied, once for each share of that key's rows.
     """
-    counts = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(1) / {rows_per_salt or ROWS_PER_SALT})) AS salts"))
-    hot, size = _materialise_sized(counts.where("salts > 1"))
+    shares = F.expr(f"int(ceil(count(1) / {rows_per_salt or ROWS_PER_SALT})) AS salts")
+    hot, size = _materialise_sized(rows.groupBy(*keys).agg(shares).where("salts > 1"))
     if not size:
         return rows.join(partners, keys, how)
 
@@ -87,44 +87,3 @@ def salted_join(
     spread = with_salts(rows).selectExpr("*", f"int(pmod(xxhash64({row_id}), salts)) AS salt").drop("salts")
     copied = with_salts(partners).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").drop("salts")
     return spread.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
-
-
-def with_rank(frame: DataFrame, name: str, group: list[str], order: list[Column | str]) -> DataFrame:
-    """Number the rows of each group from 1, without sending a whole group to one task.
-
-    Many rows are cut into ranges of the ranking order. Each range is numbered on its own, starting
-    after the rows of its group in earlier ranges.
-    """
-    rows, count = materialise_counting(frame)
-    if count <= ROWS_PER_RANKING_TASK:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
-
-    range_count = max(-(-count // ROWS_PER_RANKING_TASK), frame.sparkSession.sparkContext.defaultParallelism)
-    in_ranges = rows.repartitionByRange(range_count, *group, *order)
-    ranges = materialise(in_ranges.withColumn("slice", F.struct(F.spark_partition_id().alias("number"), *group)))
-    earlier = Window.partitionBy(*(f"slice.{key}" for key in group)).orderBy("slice.number")
-    starts = ranges.groupBy("slice").count().select("slice", (F.sum("count").over(earlier) - F.col("count")).alias(name))
-    within = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
-    return ranges.join(starts, "slice").withColumn(name, F.col(name) + within).drop("slice")
-
-
-def top_rows(frame: DataFrame, count: int, name: str, group: list[str], order: list[Column | str]) -> DataFrame:
-    """The first rows of each group, numbered from 1. Spark trims every group before the shuffle too."""
-    ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(f"{name} <= {count}")
-
-
-def pages(frame: DataFrame, key: str, size: int) -> Iterator[pa.Table]:
-    """All rows of a frame as Arrow tables of at most ``size`` rows, ordered by a unique key.
-
-    This is how a usually small table, such as a model's classes, reaches tasks as a matrix without
-    trusting it to be small. An empty frame gives no page.
-    """
-    rest = frame
-    while True:
-        page = rest.orderBy(key).limit(size).toArrow()
-        if page.num_rows:
-            yield page
-        if page.num_rows < size:
-            return
-        rest = frame.where(F.col(key) > page[key][-1].as_py())

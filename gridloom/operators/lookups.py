@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M
-from gridloom.functions.bands import mean_vector
+from gridloom.functions.bands import in_steps, mean_vector
 from gridloom.functions.geometry import square_wkb
 from gridloom.functions.grid import grid_ref, square_of, tidy_ref
+from gridloom.operators.current import complete_rows
+from gridloom.operators.joins import prefilter, salted_join
 from gridloom.operators.pyramid import square_sums
-from gridloom.operators.scaling import broadcast_if_small, salted_join
-from gridloom.workspace import concurrently, materialise
+from gridloom.workspace import materialise
 
 
 def parse(lookups: DataFrame) -> DataFrame:
@@ -28,38 +29,34 @@ def boxes(lookups: DataFrame) -> DataFrame:
     """The bounds and polygon of each lookup's square; all null for a bad reference."""
     return parse(lookups).select(
         *("lookup_id", "square_ref", "side_m", "minx", "miny"),
-        *(F.expr("minx + side_m AS maxx"), F.expr("miny + side_m AS maxy")),
+        F.expr("minx + side_m AS maxx"),
+        F.expr("miny + side_m AS maxy"),
         square_wkb("minx", "miny", "side_m").alias("geometry_wkb"),
     )
 
 
-def mean_vectors(lookups: DataFrame, complete: DataFrame) -> DataFrame:
+def mean_vectors(lookups: DataFrame, cells: DataFrame) -> DataFrame:
     """The mean vector of each lookup's square in its year, or in the latest year with data if it gives none.
 
     Every square is added up once, however many lookups name it. A 1 m square is answered by its cell.
     """
     answered_by = F.when(F.expr(f"side_m < {CELL_M}"), grid_ref("minx", "miny")).otherwise(F.col("square_ref"))
-    asked, rows = concurrently(
-        lookups.sparkSession,
-        lambda: materialise(parse(lookups).select("lookup_id", "year", answered_by.alias("square_ref"))),
-        lambda: materialise(complete.select("bng_ref", "year", "easting", "northing", "bands")),
-    )
-    wanted = broadcast_if_small(asked.select("square_ref").distinct())
-    single_cells = rows.withColumnRenamed("bng_ref", "square_ref").join(wanted, "square_ref", "left_semi")
+    asked = materialise(parse(lookups).select("lookup_id", "year", answered_by.alias("square_ref")))
+    single_cells = complete_rows(prefilter(cells, asked.selectExpr("square_ref AS bng_ref")))
     histories = (
-        square_sums(rows)
-        .join(wanted, "square_ref", "left_semi")
+        square_sums(cells)
         .select("square_ref", "year", "cell_count", "sums")
-        .union(single_cells.selectExpr("square_ref", "year", "1L", "transform(bands, value -> value * abs(bigint(value)))"))
+        .union(single_cells.select("bng_ref", "year", F.lit(1), in_steps("bands")))
         .groupBy("square_ref")
         .agg(F.expr("collect_list(struct(year, cell_count, sums)) AS history"))
     )
+    status = "CASE WHEN square_ref IS NULL THEN 'bad_ref' WHEN found IS NULL THEN 'no_data' ELSE 'ok' END"
     return (
         salted_join(asked, histories, ["square_ref"], "lookup_id", "left")
         .selectExpr("*", "array_max(filter(history, row -> year IS NULL OR row.year = year)) AS found")
         .select(
             "lookup_id",
-            F.expr("CASE WHEN square_ref IS NULL THEN 'bad_ref' WHEN found IS NULL THEN 'no_data' ELSE 'ok' END AS status"),
+            F.expr(f"{status} AS status"),
             F.expr("found.year AS year_used"),
             F.expr("coalesce(found.cell_count, 0) AS cell_count"),
             mean_vector("found.sums", "found.cell_count").alias("mean_vector"),

@@ -2,33 +2,46 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_COUNT, CELL_M, CHUNK_M, NODATA
 from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays
-from gridloom.kernels.warp import Patch, Raster
-from gridloom.operators.regrid import PATCH_KEY, Regridder, all_paths, first_paths
-from gridloom.operators.scaling import salted_join
+from gridloom.kernels.warp import Mosaic, Offers
+from gridloom.operators.joins import salted_join
+from gridloom.operators.regrid import Regridder
+from gridloom.operators.routes import all_paths, first_paths
 from gridloom.workspace import materialise
 
-# Rasters are compared within squares of this many cells a side, which divide a patch.
-SQUARE_CELLS = 50
+# The cells of a square of this side fit the bits of one number. It divides a chunk.
+MASK_CELLS = 8
+# Rasters are compared within squares of this many cells a side.
+SEAM_CELLS = 50
 RASTERS_PER_SALT = 32
 
 
-def _offered_bits(patch: Patch, raster: Raster) -> dict:
-    layer = raster.warp(patch)
-    word, bit = np.divmod(layer.y * patch.width + layer.x, 64)
-    starts = arrays.run_starts(word)
-    return {
-        "minx": np.full(len(starts), patch.minx),
-        "miny": np.full(len(starts), patch.miny),
-        "word": word[starts],
-        "path": pa.repeat(raster.path, len(starts)),
-        "offered": np.bitwise_or.reduceat(1 << bit, starts),
-    }
+def _by_square(mosaic: Mosaic, side: int) -> tuple[Offers, np.ndarray, dict]:
+    """The offers sorted by layer and square, where each such run starts, and columns that describe the runs."""
+    offers = mosaic.offers()
+    runs = mosaic.layer[offers.piece] << 40 | offers.x // side << 20 | offers.y // side
+    order = np.argsort(runs, kind="stable")
+    starts = arrays.run_starts(runs[order])
+    first = offers.take(order[starts])
+    described = {name: mosaic.pieces[name].take(first.piece) for name in ("year", "path", "object_key", "srid")}
+    return offers.take(order), starts, described | {"square_x": first.x // side, "square_y": first.y // side}
+
+
+def _offered_masks(mosaic: Mosaic) -> dict:
+    offers, starts, described = _by_square(mosaic, MASK_CELLS)
+    bits = 1 << (offers.x % MASK_CELLS * MASK_CELLS + offers.y % MASK_CELLS)
+    return described | {"offered": np.bitwise_or.reduceat(bits, starts)}
+
+
+def _offered_before(order: Column) -> Column:
+    """The cells of a square that the paths before this one, in the given order, offer."""
+    rivals = Window.partitionBy("square_x", "square_y", "year").orderBy(order)
+    return F.coalesce(F.bit_or("offered").over(rivals.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def merge_provenance(sources: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -36,15 +49,12 @@ def merge_provenance(sources: DataFrame, blocks: DataFrame) -> DataFrame:
 
     Offers travel as bit masks of 64 cells, so the merge is replayed without any band values.
     """
-    schema = "minx long, miny long, word long, path string, offered long"
-    offers = Regridder(all_paths(sources)).map_rasters(blocks, _offered_bits, schema)
-    rivals = (
-        "coalesce(bit_or(offered) OVER (PARTITION BY word, minx, miny, year ORDER BY path {order} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS {name}"
-    )
+    schema = "year smallint, square_x int, square_y int, path string, offered long"
+    masks = Regridder(all_paths(sources)).sample(blocks, _offered_masks, schema).union()
+    chunk_ref = grid_ref(f"square_x * {MASK_CELLS * CELL_M}", f"square_y * {MASK_CELLS * CELL_M}", CHUNK_M)
     return (
-        offers.selectExpr("*", rivals.format(order="ASC", name="earlier"), rivals.format(order="DESC", name="later"))
-        .groupBy(grid_ref("minx", "miny", CHUNK_M).alias("chunk_ref"), "year", "path")
+        masks.withColumns({"earlier": _offered_before(F.asc("path")), "later": _offered_before(F.desc("path"))})
+        .groupBy(chunk_ref.alias("chunk_ref"), "year", "path")
         .agg(
             F.expr("sum(bit_count(offered)) AS offered_cells"),
             F.expr("sum(bit_count(offered & ~earlier)) AS won_cells"),
@@ -53,28 +63,21 @@ def merge_provenance(sources: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _offers_by_square(patch: Patch, raster: Raster) -> dict:
-    layer = raster.warp(patch)
-    square_x, x = np.divmod(patch.minx // CELL_M + layer.x, SQUARE_CELLS)
-    square_y, y = np.divmod(patch.miny // CELL_M + layer.y, SQUARE_CELLS)
-    square, place = square_y << 32 | square_x, (y * SQUARE_CELLS + x).astype(np.int16)
-    order = np.argsort(square, kind="stable")
-    starts = arrays.run_starts(square[order])
-    members = np.split(order, starts)[1:]
-    return {
-        "square": square[order[starts]],
-        "object_key": pa.repeat(raster.object_key, len(starts)),
-        "srid": np.full(len(starts), raster.srid),
-        "column_bits": np.bitwise_or.reduceat(1 << x[order], starts),
-        "row_bits": np.bitwise_or.reduceat(1 << y[order], starts),
-        "places": pa.array([place[cells].tobytes() for cells in members], pa.binary()),
-        "bands": pa.array([layer.bands[cells].tobytes() for cells in members], pa.binary()),
+def _offered_values(mosaic: Mosaic) -> dict:
+    offers, starts, described = _by_square(mosaic, SEAM_CELLS)
+    x, y = offers.x % SEAM_CELLS, offers.y % SEAM_CELLS
+    return described | {
+        "column_bits": np.bitwise_or.reduceat(1 << x, starts),
+        "row_bits": np.bitwise_or.reduceat(1 << y, starts),
+        "places": arrays.binary_column((y * SEAM_CELLS + x).astype(np.int16)[:, None], starts),
+        "bands": arrays.binary_column(mosaic.bands(offers), starts),
     }
 
 
 def _gaps(places_a: bytes, bands_a: bytes, places_b: bytes, bands_b: bytes) -> np.ndarray:
     """For each common cell, the largest difference over the bands that both rasters have."""
-    _, in_a, in_b = np.intersect1d(np.frombuffer(places_a, np.int16), np.frombuffer(places_b, np.int16), True, True)
+    places = np.frombuffer(places_a, np.int16), np.frombuffer(places_b, np.int16)
+    _, in_a, in_b = np.intersect1d(*places, assume_unique=True, return_indices=True)
     a = np.frombuffer(bands_a, np.int8).reshape(-1, BAND_COUNT)[in_a]
     b = np.frombuffer(bands_b, np.int8).reshape(-1, BAND_COUNT)[in_b]
     return (np.abs(a.astype(np.int16) - b) * ((a != NODATA) & (b != NODATA))).max(axis=1)
@@ -97,18 +100,20 @@ def seam_agreement(sources: DataFrame, blocks: DataFrame) -> DataFrame:
         )
 
     regridder = Regridder(first_paths(sources))
-    contested = regridder.routes.groupBy(*PATCH_KEY).agg(F.expr("min(path) != max(path) AS several")).where("several")
-    schema = "square long, object_key string, srid long, column_bits long, row_bits long, places binary, bands binary"
-    offers = materialise(regridder.restricted_to(contested).map_rasters(blocks, _offers_by_square, schema))
-    one, other = (offers.selectExpr("year", "square", f"struct(* EXCEPT (year, square)) AS {side}") for side in "ab")
+    several_paths = F.expr("min(path) != max(path) AS contested")
+    contested = regridder.reached_patches(blocks).groupBy("patch").agg(several_paths).where("contested")
+    schema = (
+        "square_x int, square_y int, year smallint, object_key string, srid int, "
+        "column_bits long, row_bits long, places binary, bands binary"
+    )
+    offers = materialise(regridder.restricted_to(contested).sample(blocks, _offered_values, schema).union())
+    square, offer = offers.columns[:3], offers.columns[3:]
+    one, other = (offers.select(*square, F.struct(*offer).alias(side)) for side in "ab")
     return (
-        salted_join(one, other.hint("merge"), ["square", "year"], "a.object_key", "inner", RASTERS_PER_SALT)
+        salted_join(one, other.hint("merge"), square, "a.object_key", "inner", RASTERS_PER_SALT)
         .where("a.object_key < b.object_key AND a.column_bits & b.column_bits != 0 AND a.row_bits & b.row_bits != 0")
-        .select(
-            "year",
-            *map(F.expr, ("a.object_key AS key_a", "b.object_key AS key_b", "a.srid != b.srid AS cross_zone")),
-            compare("a.places", "a.bands", "b.places", "b.bands").alias("seam"),
-        )
+        .withColumn("seam", compare("a.places", "a.bands", "b.places", "b.bands"))
+        .selectExpr("year", "a.object_key AS key_a", "b.object_key AS key_b", "a.srid != b.srid AS cross_zone", "seam")
         .groupBy("year", "key_a", "key_b", "cross_zone")
         .agg(
             F.expr("sum(seam.shared) AS shared_cells"),

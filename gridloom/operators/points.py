@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M, CHUNK_M, GRID_SRID, UTM_SRID_BASE, WGS84_SRID
-from gridloom.functions.bands import mean_vector, sum_in_steps
+from gridloom.functions.bands import dequantised_sql, mean_vector, sum_in_steps
 from gridloom.functions.crs import transform_point
-from gridloom.functions.grid import grid_ref, in_extent
+from gridloom.functions.grid import coarser_ref, each_between, grid_ref, in_extent
 from gridloom.functions.times import utc_year
-from gridloom.operators.cells import CELL_KEY, complete_rows
-from gridloom.operators.scaling import prefilter, salted_join
+from gridloom.operators.cells import CELL_KEY
+from gridloom.operators.current import complete_rows
+from gridloom.operators.joins import prefilter, salted_join
 from gridloom.workspace import materialise
 
 _REF_SIDES = {"ref_100km": 100_000, "ref_10km": 10_000, "ref_1km": 1_000, "ref_100m": 100}
@@ -36,24 +37,25 @@ def locate(points: DataFrame) -> DataFrame:
 
 
 def _located_once(points: DataFrame) -> DataFrame:
-    return locate(points.select("point_id", "x", "y", "srid", "observed_at").dropDuplicates(["point_id"]))
+    return locate(points.select("point_id", "x", "y", "srid", "observed_at").distinct())
 
 
 def observations(points: DataFrame) -> DataFrame:
     """Each placed and dated point once, with its cell, its year, its canopy_height and its tidied label."""
+    tidied = points.selectExpr(
+        "point_id", "x", "y", "srid", "observed_at", "canopy_height", "nullif(lower(trim(land_cover)), '') AS label"
+    )
     return (
-        locate(points)
-        .selectExpr(
-            *("point_id", "bng_ref", "try_cast(observed_year AS smallint) AS year", "easting", "northing"),
-            *("observed_at", "canopy_height", "nullif(lower(trim(land_cover)), '') AS label"),
-        )
-        .where("bng_ref IS NOT NULL AND year IS NOT NULL")
-        .dropDuplicates(["point_id"])
+        locate(tidied.dropDuplicates(["point_id"]) if points.isStreaming else tidied.distinct())
+        .withColumn("year", F.expr("try_cast(observed_year AS smallint)"))
+        .where("easting IS NOT NULL AND year IS NOT NULL")
+        .select("point_id", *CELL_KEY, "easting", "northing", "observed_at", "canopy_height", "label")
     )
 
 
-def with_bands(per_cell: DataFrame, complete: DataFrame) -> DataFrame:
-    """Match rows keyed by bng_ref and year to the bands of their complete row."""
+def with_bands(per_cell: DataFrame, cells: DataFrame) -> DataFrame:
+    """Match materialised rows keyed by bng_ref and year to the bands of their complete row in a cell table."""
+    complete = complete_rows(prefilter(cells, per_cell.select(*CELL_KEY)))
     return per_cell.join(complete.select(*CELL_KEY, "bands"), CELL_KEY)
 
 
@@ -76,7 +78,7 @@ def with_grid_refs(points: DataFrame) -> DataFrame:
     """Each point's references from 100 km down to its cell, and the cell's row and column in its chunk."""
     return _located_once(points).select(
         "point_id",
-        *(grid_ref("easting", "northing", side).alias(name) for name, side in _REF_SIDES.items()),
+        *(coarser_ref("bng_ref", side).alias(name) for name, side in _REF_SIDES.items()),
         *("bng_ref", "easting", "northing"),
         F.expr(f"int(({CHUNK_M - CELL_M} - northing % {CHUNK_M}) div {CELL_M}) AS chunk_row"),
         F.expr(f"int(easting % {CHUNK_M} div {CELL_M}) AS chunk_col"),
@@ -101,7 +103,7 @@ def attach_vectors(points: DataFrame, cells: DataFrame) -> DataFrame:
                 WHEN found IS NULL THEN 'no_cell' ELSE 'ok' END AS status"""
             ),
             *("bng_ref", "found.year", F.expr("observed_year - found.year AS lag_years")),
-            mean_vector("transform(found.bands, value -> value * abs(int(value)))", "1").alias("embedding"),
+            F.expr(f"transform(found.bands, value -> {dequantised_sql('value')}) AS embedding"),
         )
     )
 
@@ -109,25 +111,24 @@ def attach_vectors(points: DataFrame, cells: DataFrame) -> DataFrame:
 def buffer_means(points: DataFrame, cells: DataFrame, radius_m: int = 30) -> DataFrame:
     """The mean vector, in the year observed, of the cells whose centres lie within a radius of the point's cell.
 
-    Points that share a cell and year share one computation.
+    Points that share a cell and year share one *site*. Sites meet cells in an equi-join on bins as
+    wide as a buffer, of which each buffer touches at most four.
     """
-    site = ["easting", "northing", "observed_year"]
-    located = materialise(_located_once(points).select("point_id", *site).dropna())
-    steps = range(-(radius_m // CELL_M) * CELL_M, radius_m + 1, CELL_M)
-    offsets = [(east, north) for east in steps for north in steps if east**2 + north**2 <= radius_m**2]
-    around = ", ".join(f"struct({east} AS east, {north} AS north)" for east, north in offsets)
-    wanted = (
-        located.select(*site)
-        .distinct()
-        .selectExpr("*", f"inline(array({around}))")
-        .select(
-            *site,
-            grid_ref("easting + east", "northing + north").alias("bng_ref"),
-            F.expr("try_cast(observed_year AS smallint) AS year"),
-        )
+    site, bin_key, bin_m = ["site_x", "site_y", "year"], ["bin_x", "bin_y", "year"], 2 * radius_m + CELL_M
+    located = _located_once(points).selectExpr(
+        "point_id", "easting AS site_x", "northing AS site_y", "observed_year AS year"
     )
+    located = materialise(located.dropna())
+    sites = located.select(*site).distinct()
+    for axis in "xy":
+        first, last = f"greatest(site_{axis} - {radius_m}, 0)", f"site_{axis} + {radius_m}"
+        sites = sites.withColumn(f"bin_{axis}", each_between(first, last, unit=bin_m))
+
+    binned = cells.selectExpr("*", f"int(easting div {bin_m}) AS bin_x", f"int(northing div {bin_m}) AS bin_y")
     means = (
-        with_bands(wanted.hint("shuffle_hash"), complete_rows(prefilter(cells, wanted.select(*CELL_KEY))))
+        complete_rows(prefilter(binned, sites.select(*bin_key)))
+        .join(sites.hint("merge"), bin_key)
+        .where(f"pow(easting - site_x, 2) + pow(northing - site_y, 2) <= {radius_m**2}")
         .groupBy(*site)
         .agg(F.expr("int(count(1)) AS cell_count"), sum_in_steps("bands").alias("sums"))
         .select(*site, "cell_count", mean_vector("sums", "cell_count").alias("mean_vector"))

@@ -9,31 +9,38 @@ from pyspark.sql import functions as F
 
 from gridloom.constants import STEPS_PER_UNIT
 from gridloom.functions.bands import sum_in_steps, sum_of_sums
-from gridloom.functions.grid import grid_ref
+from gridloom.functions.grid import coarser_ref, grid_ref
 from gridloom.functions.vectors import direction
+from gridloom.operators.current import NEIGHBOURHOOD, complete_by_neighbourhood
 
 OVERVIEW_SIDES = (100, 1_000, 10_000, 100_000)
 
 
-def square_sums(complete: DataFrame, sides: Sequence[int] = OVERVIEW_SIDES) -> DataFrame:
-    """cell_count and the exact vector ``sums`` for each square_ref, side_m and year.
+def square_sums(cells: DataFrame, sides: Sequence[int] = OVERVIEW_SIDES) -> DataFrame:
+    """The cell_count and exact vector ``sums`` of the complete rows for each square_ref, side_m and year.
 
-    Cells are added up once, for the finest side; all other sides are sums of those sums.
+    Cells are added up once, for the finest side, where they were gathered. Only those sums move on.
     """
     finest = min(sides)
     corner = (F.expr(f"{axis} - {axis} % {finest} AS {axis}") for axis in ("easting", "northing"))
-    fine = complete.groupBy(*corner, "year").agg(F.expr("count(1) AS cell_count"), sum_in_steps("bands").alias("sums"))
+    fine = (
+        complete_by_neighbourhood(cells)
+        .groupBy(*NEIGHBOURHOOD, *corner)
+        .agg(F.count("*").alias("cell_count"), sum_in_steps("bands").alias("sums"))
+    )
     squares = (
-        F.struct(grid_ref("easting", "northing", side).alias("square_ref"), F.expr(f"{side} AS side_m")) for side in sides
+        F.struct(coarser_ref("bng_ref", side).alias("square_ref"), F.lit(side).alias("side_m")) for side in sides
     )
     return (
-        fine.select("*", F.inline(F.array(*squares)))
+        fine.withColumn("bng_ref", grid_ref("easting", "northing"))
+        .select("*", F.inline(F.array(*squares)))
         .groupBy("square_ref", "year", "side_m")
-        .agg(F.expr("sum(cell_count) AS cell_count"), sum_of_sums("sums").alias("sums"))
+        .agg(F.sum("cell_count").alias("cell_count"), sum_of_sums("sums").alias("sums"))
     )
 
 
-def overviews(complete: DataFrame, sides: Sequence[int] = OVERVIEW_SIDES) -> DataFrame:
+def overviews(cells: DataFrame, sides: Sequence[int] = OVERVIEW_SIDES) -> DataFrame:
     """Each square's mean direction as raw bands. mean_length falls as its cells disagree."""
-    directed = square_sums(complete, sides).withColumn("sums", direction("sums"))
-    return directed.selectExpr("* EXCEPT (sums)", "sums.bands", f"sums.length / (cell_count * {STEPS_PER_UNIT}D) AS mean_length")
+    directed = square_sums(cells, sides).withColumn("sums", direction("sums"))
+    mean_length = f"sums.length / (cell_count * {STEPS_PER_UNIT}D)"
+    return directed.selectExpr("* EXCEPT (sums)", "sums.bands", f"{mean_length} AS mean_length")

@@ -12,26 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.config import Bounds
-from gridloom.constants import BAND_COUNT, CELL_M, CHUNK_M, GRID_SRID, NODATA
-from gridloom.functions.affine import pixel_to_world, pixel_window
+from gridloom.constants import BAND_COUNT, CHUNK_M, GRID_SRID, NODATA
+from gridloom.functions.affine import inverse, mapped_box, pixel_to_world
 from gridloom.functions.crs import transform_box, utm_srid
 from gridloom.functions.grid import each_between
 from gridloom.functions.vectors import once
 from gridloom.kernels import arrays
 from gridloom.kernels import blocks as block_kernels
-from gridloom.operators.cells import UNIT_KEY, latest
-from gridloom.operators.scaling import broadcast_if_small, scan_filter
+from gridloom.operators.groups import latest
+from gridloom.operators.joins import broadcast_if_small, scan_filter
 
 POSITION = ["object_key", "block_row", "block_col"]
 BLOCKS_IN_RASTER = "((width - 1) div block_size + 1) * ((height - 1) div block_size + 1)"
 READ_PADDING_M = 500
 
+# Blocks wider than this are cut into pieces before a shuffle, rather than copied to every place they touch.
+LARGEST_WHOLE_BLOCK = 64
+PIECE_SIDE = 32
+
 # Windows and blocks are matched through squares of this many blocks a side.
 BLOCKS_PER_BIN = 64
 BIN_KEY = ["object_key", "bin_row", "bin_col"]
-BLOCK_IN_WINDOW = """block_row BETWEEN row_start div block_size AND (row_stop - 1) div block_size
-    AND block_col BETWEEN col_start div block_size AND (col_stop - 1) div block_size"""
 
+_BLOCK_IN_WINDOW = """block_row BETWEEN row_start div block_size AND (row_stop - 1) div block_size
+    AND block_col BETWEEN col_start div block_size AND (col_stop - 1) div block_size"""
 _PROBLEM = f"""CASE
     WHEN block_size IS NULL THEN 'no_header'
     WHEN block_row < 0 OR bigint(block_row) * block_size >= height
@@ -56,6 +60,35 @@ def current_blocks(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     return latest(blocks.join(headers, "object_key").where(f"{_PROBLEM} IS NULL"), POSITION, "fetched_at")
 
 
+def in_pieces(blocks: DataFrame, widest_block: int) -> DataFrame:
+    """Deliveries as pieces: piece_row, piece_col and piece_side within the block, and its whole byte_count.
+
+    Most blocks are their own single piece, with a null piece_side. Python only cuts them up if
+    ``widest_block`` says that there are large ones.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            large = batch["byte_count"].to_numpy() > BAND_COUNT * LARGEST_WHOLE_BLOCK**2
+            yield batch.filter(~large)
+            for row in np.flatnonzero(large):
+                tops, lefts, pixels = block_kernels.cut(batch["pixels"][row].as_buffer(), PIECE_SIDE)
+                repeated = batch.drop_columns("pixels").take(np.full(len(tops), row))
+                pieces = dict(zip(repeated.column_names, repeated.columns)) | {
+                    "piece_row": tops,
+                    "piece_col": lefts,
+                    "piece_side": np.full_like(tops, PIECE_SIDE),
+                    "pixels": arrays.binary_column(pixels),
+                }
+                yield pa.record_batch(pieces, batch.schema)
+
+    whole = blocks.where("pixels IS NOT NULL").selectExpr(
+        *(*POSITION, "fetched_at", "pixels", "length(pixels) AS byte_count"),
+        *("0 AS piece_row", "0 AS piece_col", "int(NULL) AS piece_side"),
+    )
+    return whole.mapInArrow(cut, whole.schema) if widest_block > LARGEST_WHOLE_BLOCK else whole
+
+
 def valid_pixels(blocks: DataFrame) -> DataFrame:
     """One row per valid pixel of current blocks: pixel_row, pixel_col, bands and its centre x, y."""
 
@@ -63,9 +96,10 @@ def valid_pixels(blocks: DataFrame) -> DataFrame:
     def unpack(pixels: pa.Array, sides: pa.Array, rows: pa.Array, cols: pa.Array) -> pa.Array:
         bands = block_kernels.pixel_rows(pixels)
         block, down, across = block_kernels.pixel_places(sides.to_numpy())
-        keep = (down < rows.to_numpy()[block]) & (across < cols.to_numpy()[block]) & (bands.max(axis=1) > NODATA)
+        keep = (down < rows.to_numpy()[block]) & (across < cols.to_numpy()[block]) & block_kernels.is_valid(bands)
         kept = arrays.struct_column(down=down[keep], across=across[keep], bands=arrays.list_column(bands[keep]))
-        return pa.ListArray.from_arrays(np.searchsorted(block[keep], np.arange(len(pixels) + 1)).astype(np.int32), kept)
+        offsets = np.searchsorted(block[keep], np.arange(len(pixels) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), kept)
 
     unpacked = once(unpack)("pixels", "block_size", F.expr(_ROWS_IN_BLOCK), F.expr(_COLS_IN_BLOCK))
     return (
@@ -77,7 +111,10 @@ def valid_pixels(blocks: DataFrame) -> DataFrame:
 
 
 def pixel_census(blocks: DataFrame, headers: DataFrame) -> DataFrame:
-    """For each header, how many pixels are full, damaged, nodata or not delivered."""
+    """For each header, how many pixels are full, damaged, nodata or not delivered.
+
+    Every sound delivery is counted where it is read, so only its three counts are shuffled.
+    """
 
     @F.arrow_udf("full long, damaged long, nodata long")
     def census(pixels: pa.Array, sides: pa.Array, rows: pa.Array, cols: pa.Array) -> pa.Array:
@@ -88,14 +125,14 @@ def pixel_census(blocks: DataFrame, headers: DataFrame) -> DataFrame:
         full, damaged, nodata = np.bincount(tally[inside], minlength=3 * len(pixels)).reshape(-1, 3).T
         return arrays.struct_column(full=full, damaged=damaged, nodata=nodata)
 
-    counted = census("pixels", "block_size", F.expr(_ROWS_IN_BLOCK), F.expr(_COLS_IN_BLOCK))
-    kinds = ("full", "damaged", "nodata")
-    delivered = (
-        current_blocks(blocks, headers)
-        .select("object_key", counted.alias("counted"))
-        .groupBy("object_key")
-        .agg(*(F.expr(f"sum(counted.{kind}) AS {kind}_pixels") for kind in kinds))
+    counted = (
+        blocks.join(headers, "object_key")
+        .where(f"{_PROBLEM} IS NULL")
+        .withColumn("counts", census("pixels", "block_size", F.expr(_ROWS_IN_BLOCK), F.expr(_COLS_IN_BLOCK)))
+        .select(*POSITION, "fetched_at", "counts.*")
     )
+    totals = (F.sum(kind).alias(f"{kind}_pixels") for kind in ("full", "damaged", "nodata"))
+    delivered = latest(counted, POSITION, "fetched_at").groupBy("object_key").agg(*totals)
     return (
         headers.selectExpr("object_key", "bigint(width) * height AS total")
         .join(delivered, "object_key", "left")
@@ -108,35 +145,51 @@ def pixel_census(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def with_windows(rasters: DataFrame, grid_box: tuple, padding_m: float = 0, margin_pixels: int = 0) -> DataFrame:
-    """Add the pixel window that covers a box of the grid, dropping the rasters that it misses.
+def with_windows(rasters: DataFrame, affine: str, box: tuple[str, str, str, str], margin_pixels: int = 0) -> DataFrame:
+    """Add col_start, col_stop, row_start and row_stop: the pixels that an affine puts over a box.
 
-    ``box`` is the padded envelope of the box's corners in the raster's zone (the column srid), and
-    col_start, col_stop, row_start and row_stop give the window.
+    Stops are exclusive. The window grows by the margin and is then clamped to the raster. Rasters
+    that it misses are dropped.
     """
-    padded = (
-        f"struct(box.minx - {padding_m}D AS minx, box.miny - {padding_m}D AS miny, "
-        f"box.maxx + {padding_m}D AS maxx, box.maxy + {padding_m}D AS maxy)"
-    )
+    sides = []
+    for name, axis, size in (("col", "x", "width"), ("row", "y", "height")):
+        sides.append(f"int(floor(least(greatest(span.min{axis} - {margin_pixels}, 0), {size}))) AS {name}_start")
+        sides.append(f"int(ceil(least(greatest(span.max{axis} + {margin_pixels}, 0), {size}))) AS {name}_stop")
     return (
-        rasters.withColumn("box", transform_box(grid_box, GRID_SRID, "srid", "four_corners"))
-        .withColumn("box", F.expr(padded))
-        .select("*", F.inline(F.array(pixel_window("box", "affine", "width", "height", margin_pixels))))
+        rasters.withColumn("to_pixels", F.explode(F.array(inverse(affine))))  # A generator is computed only once.
+        .withColumn("span", mapped_box("to_pixels", *box))
+        .selectExpr("* EXCEPT (to_pixels, span)", *sides)
         .where("col_start < col_stop AND row_start < row_stop")
     )
 
 
+def with_grid_windows(
+    rasters: DataFrame, grid_box: tuple, padding_m: float = 0, method: str = "four_corners"
+) -> DataFrame:
+    """:func:`with_windows` for a box of the grid.
+
+    minx, miny, maxx and maxy are its padded envelope in the raster's zone, the column srid.
+    """
+    padded = rasters.withColumn("box", transform_box(grid_box, GRID_SRID, "srid", method)).selectExpr(
+        "* EXCEPT (box)",
+        *(f"box.{side} - {padding_m}D AS {side}" for side in ("minx", "miny")),
+        *(f"box.{side} + {padding_m}D AS {side}" for side in ("maxx", "maxy")),
+    )
+    return with_windows(padded, "affine", ("minx", "miny", "maxx", "maxy"))
+
+
 def windows_in_bins(windows: DataFrame) -> DataFrame:
     """One row per window and bin it touches, to equi-join with :func:`blocks_in_bins` on ``BIN_KEY``."""
     for axis in ("row", "col"):
-        first, last = (f"{pixel} div block_size div {BLOCKS_PER_BIN}" for pixel in (f"{axis}_start", f"({axis}_stop - 1)"))
-        windows = windows.withColumn(f"bin_{axis}", each_between(first, last))
+        bins = each_between(f"{axis}_start", f"{axis}_stop - 1", unit=f"{BLOCKS_PER_BIN}L * block_size")
+        windows = windows.withColumn(f"bin_{axis}", bins)
     return windows
 
 
 def blocks_in_bins(blocks: DataFrame) -> DataFrame:
     """Add each block's bin."""
-    return blocks.selectExpr("*", *(f"int(block_{axis} div {BLOCKS_PER_BIN}) AS bin_{axis}" for axis in ("row", "col")))
+    bins = (f"int(block_{axis} div {BLOCKS_PER_BIN}) AS bin_{axis}" for axis in ("row", "col"))
+    return blocks.selectExpr("*", *bins)
 
 
 def scan_window(blocks: DataFrame, headers: DataFrame, bounds: Bounds, padding_m: float = 0) -> DataFrame:
@@ -145,103 +198,46 @@ def scan_window(blocks: DataFrame, headers: DataFrame, bounds: Bounds, padding_m
     Blocks outside the windows are dropped before anything is shuffled or unpacked.
     """
     in_utm = headers.withColumn("srid", utm_srid("crs")).where("srid IS NOT NULL")
-    windows = broadcast_if_small(with_windows(in_utm, tuple(bounds), padding_m))
+    windows = broadcast_if_small(with_grid_windows(in_utm, tuple(bounds), padding_m))
     needed = blocks.where(scan_filter(windows, "object_key")).join(windows, "object_key")
-    current = latest(needed.where(f"{BLOCK_IN_WINDOW} AND {_PROBLEM} IS NULL"), POSITION, "fetched_at")
+    current = latest(needed.where(f"{_BLOCK_IN_WINDOW} AND {_PROBLEM} IS NULL"), POSITION, "fetched_at")
     return (
         valid_pixels(current)
         .where("pixel_row >= row_start AND pixel_row < row_stop AND pixel_col >= col_start AND pixel_col < col_stop")
         .selectExpr(
-            *("object_key", "pixel_row", "pixel_col"),
-            *("pixel_row - row_start AS window_row", "pixel_col - col_start AS window_col", "bands"),
+            "object_key",
+            "pixel_row",
+            "pixel_col",
+            "pixel_row - row_start AS window_row",
+            "pixel_col - col_start AS window_col",
+            "bands",
         )
     )
 
 
-def read_windows(sources: DataFrame, blocks: DataFrame, headers: DataFrame, padding_m: float = READ_PADDING_M) -> DataFrame:
+def read_windows(
+    sources: DataFrame, blocks: DataFrame, headers: DataFrame, padding_m: float = READ_PADDING_M
+) -> DataFrame:
     """For each chunk and raster that serves it: the window to read, and how many of its blocks are there."""
     pairs = sources.select(
         "chunk_ref", "chunk_x", "chunk_y", "object_key", "srid", "width", "height", "block_size", "affine"
     ).distinct()
-    windows = with_windows(pairs, ("chunk_x", "chunk_y", f"chunk_x + {CHUNK_M}", f"chunk_y + {CHUNK_M}"), padding_m)
-    present = checked_deliveries(blocks, headers).where("problem IS NULL").select(*POSITION).distinct()
-    in_window = F.expr(" AND ".join([*(f"wanted.{key} = held.{key}" for key in BIN_KEY), BLOCK_IN_WINDOW]))
-    blocks_across = (f"(({axis}_stop - 1) div block_size - {axis}_start div block_size + 1)" for axis in ("row", "col"))
+    chunk = "chunk_x", "chunk_y", f"chunk_x + {CHUNK_M}", f"chunk_y + {CHUNK_M}"
+    wanted = windows_in_bins(with_grid_windows(pairs, chunk, padding_m))
+    held = blocks_in_bins(checked_deliveries(blocks, headers).where("problem IS NULL").select(*POSITION).distinct())
+    in_window = F.expr(" AND ".join([*(f"wanted.{key} = held.{key}" for key in BIN_KEY), _BLOCK_IN_WINDOW]))
+    down, across = (f"(({axis}_stop - 1) div block_size - {axis}_start div block_size + 1)" for axis in ("row", "col"))
     matches = (
-        windows_in_bins(windows)
-        .alias("wanted")
-        .join(blocks_in_bins(present).alias("held"), in_window, "left")
+        wanted.alias("wanted")
+        .join(held.alias("held"), in_window, "left")
         .selectExpr(
-            *("chunk_ref", "wanted.object_key", "box.*", "col_start AS col_off", "row_start AS row_off"),
-            *("col_stop - col_start AS width", "row_stop - row_start AS height"),
-            *(f"{' * '.join(blocks_across)} AS blocks_needed", "block_row"),
+            *("chunk_ref", "wanted.object_key", "minx", "miny", "maxx", "maxy"),
+            "col_start AS col_off",
+            "row_start AS row_off",
+            "col_stop - col_start AS width",
+            "row_stop - row_start AS height",
+            f"{down} * {across} AS blocks_needed",
+            "block_row",
         )
     )
-    return matches.groupBy(*matches.columns[:-1]).agg(F.expr("count(block_row) AS blocks_present"))
-
-
-def chunk_blocks(rows: DataFrame, block_size: int) -> DataFrame:
-    """Turn one row per cell and year into blocks of a north-up raster for each chunk and year."""
-    blocks_per_group = max(1, 200 // block_size)
-
-    def assemble(key: tuple, cells: pa.Table) -> pa.Table:
-        (block_row, down), (block_col, across) = (np.divmod(cells[axis].to_numpy(), block_size) for axis in ("row", "col"))
-        _, first, block, counts = np.unique(block_row * CHUNK_M + block_col, True, True, True)
-        pixels = np.full((len(first), block_size**2, BAND_COUNT), NODATA, np.int8)
-        pixels[block, down * block_size + across] = arrays.matrix(cells["bands"])
-        return pa.table(
-            {
-                "chunk_ref": pa.repeat(key[0], len(first)),
-                "year": pa.repeat(key[1], len(first)),
-                "block_row": block_row[first],
-                "block_col": block_col[first],
-                "cell_count": counts.astype(np.int32),
-                "pixels": arrays.binary_column(pixels.transpose(0, 2, 1).reshape(len(first), -1)),
-            }
-        )
-
-    placed = rows.selectExpr(
-        *UNIT_KEY,
-        "bands",
-        f"int(({CHUNK_M - CELL_M} - northing % {CHUNK_M}) div {CELL_M}) AS row",
-        f"int(easting % {CHUNK_M} div {CELL_M}) AS col",
-    ).selectExpr("*", *(f"int({axis} div {blocks_per_group * block_size}) AS group_{axis}" for axis in ("row", "col")))
-    schema = "chunk_ref string, year smallint, block_row int, block_col int, cell_count int, pixels binary"
-    return placed.groupBy(*UNIT_KEY, "group_row", "group_col").applyInArrow(assemble, schema)
-
-
-def chunk_headers(cells: DataFrame, block_size: int) -> DataFrame:
-    """The size, CRS and affine of the raster that :func:`chunk_blocks` makes of each chunk and year."""
-    corners = cells.selectExpr(
-        *UNIT_KEY, f"easting div {CHUNK_M} * {CHUNK_M}D AS west", f"(northing div {CHUNK_M} + 1) * {CHUNK_M}D AS north"
-    )
-    return corners.distinct().selectExpr(
-        *UNIT_KEY,
-        f"'EPSG:{GRID_SRID}' AS crs",
-        *(f"{CHUNK_M // CELL_M} AS width", f"{CHUNK_M // CELL_M} AS height", f"{block_size} AS block_size"),
-        f"struct({CELL_M}D AS a, 0D AS b, west AS c, 0D AS d, -{CELL_M}D AS e, north AS f) AS affine",
-    )
-
-
-def cut_large_blocks(blocks: DataFrame, largest_side: int, piece_side: int) -> DataFrame:
-    """Cut blocks wider than ``largest_side`` into pieces, so that each piece goes only where it is needed.
-
-    The input has the columns piece_row, piece_col (0 for a whole block) and side, which pieces get anew.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            large = batch["side"].fill_null(0).to_numpy() > largest_side
-            yield batch.filter(~large)
-            for row in np.flatnonzero(large):
-                tops, lefts, pixels = block_kernels.cut(batch["pixels"][row].as_buffer(), piece_side)
-                changed = {
-                    "piece_row": tops,
-                    "piece_col": lefts,
-                    "side": np.full_like(tops, piece_side),
-                    "pixels": arrays.binary_column(pixels),
-                }
-                kept = {name: pa.repeat(batch[name][row], len(tops)) for name in batch.schema.names if name not in changed}
-                yield pa.record_batch(kept | changed, batch.schema)
-
-    return blocks.mapInArrow(cut, blocks.schema)
+    return matches.groupBy(*matches.columns[:-1]).agg(F.count("block_row").alias("blocks_present"))

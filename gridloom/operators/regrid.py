@@ -1,12 +1,19 @@
 """Regridding UTM rasters to the cells of the national grid.
 
-The grid is cut into patches. A small table of *routes* says which window of which raster each patch
-needs. Joined to it, every block learns its patches and is shuffled there once, as compact bytes.
-Each patch then samples its rasters in path order and keeps the first valid pixel for every cell.
+Blocks are joined to their routes and shuffled once, as compact bytes, to the patches that need them.
+Each patch samples its rasters in path order and keeps the first valid pixel for every cell.
+
+A first pass over the block positions, which reads no pixels, weighs the patches. Neighbouring ones
+then share a task, so tasks are equally large and each output file covers one stretch of ground. A
+*crowded* patch, under a deep stack of rasters or of repeated deliveries, is not left to one task: its
+rasters are sampled apart and merged by an aggregate.
 """
 
+from __future__ import annotations
+
 import copy
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,78 +22,70 @@ from pyspark.sql import functions as F
 
 from gridloom.config import EXTENT, Bounds
 from gridloom.constants import BAND_COUNT, CELL_M, CHUNK_M, DEFAULT_RESAMPLING, GRID_SRID, RESAMPLING_REACH
-from gridloom.functions.affine import raster_box
-from gridloom.functions.crs import BOX, transform_box, utm_srid
 from gridloom.functions.geometry import square_wkb
-from gridloom.functions.grid import each_between, grid_ref
+from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays
 from gridloom.kernels.shift_grid import ShiftGrid
-from gridloom.kernels.warp import Patch, Raster, rasters_by_path
+from gridloom.kernels.warp import Mosaic
 from gridloom.operators import rasters
-from gridloom.operators.cells import latest
-from gridloom.operators.scaling import PUSHED_VALUES, broadcast_if_small, is_one_of
+from gridloom.operators.groups import latest, map_groups
+from gridloom.operators.joins import broadcast_if_small, scan_filter
+from gridloom.operators.routes import into_patches, patch_number, routes
 from gridloom.workspace import concurrently
 
-PATCH_M = 5_000
-PATCH_KEY = ["year", *BOX]
-# Blocks wider than this are cut into pieces before the shuffle, rather than copied to every patch they touch.
-LARGEST_WHOLE_BLOCK = 64
-PIECE_SIDE = 32
-# A patch that would receive more pixels than this (96 MB, six full layers) is not merged in one task.
-CROWDED_PIXELS = 1_500_000
-PIXELS_PER_TASK = 2_000_000
+# Loads count pixels. One raster over a whole patch is about 300,000.
+SMALLEST_TASK_LOAD = 20_000
+LARGEST_TASK_LOAD = 2_000_000
+# A patch is crowded above this share of the whole run, kept within this range of loads.
+CROWDED_SHARE = 0.2
+CROWDED_LOADS = (50_000, 1_500_000)
 
-_RASTER = ["object_key", "srid", "width", "height", "block_size", "affine"]
-_SOURCE_KEY = ["chunk_ref", "year", "chunk_x", "chunk_y", *_RASTER]
+_PIECE_KEY = ["patch", "path", "top", "left"]
+_PIECE = [
+    *(*_PIECE_KEY, "bottom", "right", "side", "block_size", "fetched_at", "pixels"),
+    *("object_key", "srid", "year", "mapping", "west", "south", "east", "north", "load"),
+]
 
+MosaicFunction = Callable[[Mosaic], dict]
 
-def first_paths(sources: DataFrame) -> DataFrame:
-    """One source per raster, chunk and year. Of several paths to a raster only the first can win a cell."""
-    return sources.groupBy(*_SOURCE_KEY).agg(F.expr("min(path) AS path"))
 
+class Sampled(NamedTuple):
+    """What a function made of whole patches, and of each raster on its own in the crowded ones, if any."""
 
-def all_paths(sources: DataFrame) -> DataFrame:
-    """One source per path, chunk and year."""
-    return sources.select(*_SOURCE_KEY, "path").distinct()
+    whole: DataFrame
+    by_raster: DataFrame | None
 
+    def union(self) -> DataFrame:
+        return self.whole if self.by_raster is None else self.whole.union(self.by_raster)
 
-def uncatalogued_sources(headers: DataFrame) -> DataFrame:
-    """Sources for headers with a year: each raster serves the chunks under it, with its key as path."""
-    placed = headers.withColumn("srid", utm_srid("crs")).where("srid IS NOT NULL AND year IS NOT NULL")
-    boxes = placed.withColumns(
-        {"own": raster_box("affine", "width", "height"), "extent": transform_box(tuple(EXTENT), GRID_SRID, "srid")}
-    )
-    slack_m = 200
-    on_grid = (
-        *(f"greatest(own.{side}, extent.{side} - {slack_m})" for side in ("minx", "miny")),
-        *(f"least(own.{side}, extent.{side} + {slack_m})" for side in ("maxx", "maxy")),
-    )
-    chunks = boxes.where(f"{on_grid[0]} < {on_grid[2]} AND {on_grid[1]} < {on_grid[3]}").withColumn(
-        "reach", transform_box(on_grid, "srid", GRID_SRID)
+
+def stored_form(cells: DataFrame, geometry: bool, *further: str) -> DataFrame:
+    """The columns of a cell table, with the time of writing and, if wanted, each square as WKB with its srid."""
+    square = [square_wkb("easting", "northing").alias("geometry_wkb"), F.lit(GRID_SRID).alias("srid")]
+    return cells.select(
+        *("bng_ref", "year", "bands", "easting", "northing", "chunk_ref"),
+        F.current_timestamp().alias("written_at"),
+        *(square if geometry else []),
+        *further,
     )
-    for axis, limit in (("x", EXTENT.maxx), ("y", EXTENT.maxy)):
-        first = f"floor(greatest(reach.min{axis} - {slack_m}, 0) / {CHUNK_M})"
-        last = f"floor(least(reach.max{axis} + {slack_m}, {limit - 1}) / {CHUNK_M})"
-        chunks = chunks.withColumn(axis, each_between(first, last))
-    return chunks.selectExpr("year", f"x * {CHUNK_M} AS chunk_x", f"y * {CHUNK_M} AS chunk_y", *_RASTER, "object_key AS path")
 
 
-def stored_form(cells: DataFrame, geometry: bool, *further: str) -> DataFrame:
-    """The columns of a cell table: either each cell's square as WKB with its srid, or its corner."""
-    square = [square_wkb("easting", "northing").alias("geometry_wkb"), F.expr(f"{GRID_SRID} AS srid")]
-    place = square if geometry else ["easting", "northing"]
-    return cells.select("bng_ref", "year", "bands", *place, "chunk_ref", *further)
+def _share_out(loads: np.ndarray, cores: int) -> pa.Array:
+    """Task numbers that cut a row of patches into stretches of equal load; null for the crowded patches."""
+    crowded = loads > np.clip(CROWDED_SHARE * loads.sum(), *CROWDED_LOADS)
+    calm = loads * ~crowded
+    per_task = np.clip(calm.sum() / cores, SMALLEST_TASK_LOAD, LARGEST_TASK_LOAD)
+    return pa.array(((np.cumsum(calm) - calm / 2) // per_task).astype(np.int32), mask=crowded)
 
 
 class Regridder:
-    """Works out once which raster windows each patch needs, and regrids blocks accordingly.
+    """Works out once which raster windows each chunk needs, and regrids blocks accordingly.
 
     Args:
-        sources: Distinct rasters for each chunk and year, as from :func:`first_paths`.
+        sources: Distinct rasters for each chunk and year, as from :func:`routes.first_paths`.
         region: The cells to produce; its sides are multiples of 10 m.
         resampling: ``nearest``, ``bilinear`` or ``cubic``.
         shift_grid: Used in place of the Helmert shift. Its size is bounded by the extent.
-        patch_m: Side of a patch; it divides a chunk.
     """
 
     def __init__(
@@ -95,138 +94,81 @@ class Regridder:
         region: Bounds = EXTENT,
         resampling: str = DEFAULT_RESAMPLING,
         shift_grid: ShiftGrid | None = None,
-        patch_m: int = PATCH_M,
     ):
-        if CHUNK_M % patch_m or patch_m % CELL_M:
-            raise ValueError(f"a patch must be whole cells and divide a chunk, got {patch_m} m")
-        self._spark = sources.sparkSession
-        self._resampling = resampling
-        self._shift_grid = shift_grid
-        patches = (
-            sources.selectExpr("*", f"explode(sequence(chunk_x, chunk_x + {CHUNK_M - 1}, {patch_m})) AS patch_x")
-            .selectExpr("*", f"explode(sequence(chunk_y, chunk_y + {CHUNK_M - 1}, {patch_m})) AS patch_y")
-            .selectExpr(
-                *("smallint(year) AS year", "path", *_RASTER),
-                *(f"greatest(patch_x, {region.minx}) AS minx", f"greatest(patch_y, {region.miny}) AS miny"),
-                f"least(patch_x + {patch_m}, {region.maxx}) AS maxx",
-                f"least(patch_y + {patch_m}, {region.maxy}) AS maxy",
-            )
-            .where("minx < maxx AND miny < maxy")
-        )
-        padding_m = 2 * shift_grid.largest_departure if shift_grid else 0
-        windows = rasters.with_windows(patches, BOX, padding_m, RESAMPLING_REACH[resampling])
-        self.routes = broadcast_if_small(rasters.windows_in_bins(windows.drop("box")))
+        self._spark, self._resampling, self._shift_grid = sources.sparkSession, resampling, shift_grid
+        slack_m = shift_grid.largest_departure if shift_grid else 0
+        self._routes = broadcast_if_small(routes(sources, region, slack_m, RESAMPLING_REACH[resampling]))
+        self._only_patches = None
 
-    def restricted_to(self, patches: DataFrame) -> "Regridder":
-        """The same regridder for only the patches listed by ``PATCH_KEY``."""
+    def restricted_to(self, patches: DataFrame) -> Regridder:
+        """The same regridder for only some distinct patches. The grid has 36,400 a year, so they are broadcast."""
         restricted = copy.copy(self)
-        restricted.routes = broadcast_if_small(self.routes.join(patches, PATCH_KEY, "left_semi"))
+        restricted._only_patches = F.broadcast(patches.select("patch"))
         return restricted
 
-    def patch_loads(self, blocks: DataFrame) -> DataFrame:
-        """The patches that the blocks reach, with about how many pixels each gets. Reads no pixel data."""
-        spans = (
-            f"(least((block_{axis} + 1L) * block_size, {axis}_stop + {LARGEST_WHOLE_BLOCK}L)"
-            f" - greatest(bigint(block_{axis}) * block_size, {axis}_start - {LARGEST_WHOLE_BLOCK}))"
-            for axis in ("row", "col")
+    def reached_patches(self, blocks: DataFrame) -> DataFrame:
+        """One row per delivery and patch that it bears on, as by :func:`routes.into_patches`, without pixels."""
+        positions = blocks.selectExpr(*rasters.POSITION, "0 AS piece_row", "0 AS piece_col", "int(NULL) AS piece_side")
+        reached = into_patches(positions, self._routes)
+        return reached if self._only_patches is None else reached.join(self._only_patches, "patch", "left_semi")
+
+    def _routes_in_use(self) -> DataFrame:
+        if self._only_patches is None:
+            return self._routes
+        same_chunk = F.shiftright(patch_number("year", "minx", "miny"), 2) == F.shiftright("patch", 2)
+        return self._routes.join(self._only_patches, same_chunk, "left_semi")
+
+    def sample(self, blocks: DataFrame, function: MosaicFunction, schema: str) -> Sampled:
+        """Gather the sound deliveries by patch, and apply a function that gives columns of this schema."""
+        weighed = self.reached_patches(blocks).groupBy("patch").agg({"load": "sum", "block_size": "max"})
+        patches, of_routed_rasters = concurrently(
+            self._spark,
+            lambda: weighed.toArrow().sort_by("patch"),  # Three numbers for at most 36,400 patches a year.
+            lambda: scan_filter(self._routes_in_use(), "object_key"),
         )
-        return (
-            rasters.blocks_in_bins(blocks.select(*rasters.POSITION))
-            .join(self.routes, rasters.BIN_KEY)
-            .where(rasters.BLOCK_IN_WINDOW)
-            .groupBy(*PATCH_KEY)
-            .agg(F.expr(f"sum({' * '.join(spans)}) AS load"))
+        tasks = _share_out(patches["sum(load)"].to_numpy(), self._spark.sparkContext.defaultParallelism)
+        task_table = self._spark.createDataFrame(pa.table({"patch": patches["patch"], "task": tasks}))
+        widest_block = patches["max(block_size)"].to_numpy().max(initial=0)
+        pieces = (
+            into_patches(rasters.in_pieces(blocks.where(of_routed_rasters), widest_block), self._routes)
+            .where(f"byte_count = {BAND_COUNT}D * block_size * block_size")
+            .selectExpr(*_PIECE)
+            .join(F.broadcast(task_table), "patch")
         )
 
-    def _routed_pieces(self, blocks: DataFrame) -> DataFrame:
-        """Sound deliveries, or pieces of them, once for each route whose window they overlap."""
-        widest_first = self.routes.select("object_key", "block_size").distinct().orderBy(F.desc("block_size"))
-        needed = widest_first.take(PUSHED_VALUES + 1)
-        if len(needed) <= PUSHED_VALUES:
-            blocks = blocks.where(is_one_of("object_key", [raster.object_key for raster in needed]))
-        pieces = blocks.selectExpr(
-            *(*rasters.POSITION, "fetched_at", "pixels", "length(pixels) AS byte_count"),
-            *("0 AS piece_row", "0 AS piece_col", f"int(sqrt(length(pixels) div {BAND_COUNT})) AS side"),
-        )
-        if needed and needed[0].block_size > LARGEST_WHOLE_BLOCK:
-            pieces = rasters.cut_large_blocks(pieces, LARGEST_WHOLE_BLOCK, PIECE_SIDE)
-        top, left = (f"bigint(block_{axis}) * block_size + piece_{axis}" for axis in ("row", "col"))
-        return (
-            rasters.blocks_in_bins(pieces)
-            .join(self.routes, rasters.BIN_KEY)
-            .where(
-                f"""byte_count = {BAND_COUNT}D * block_size * block_size AND block_row >= 0 AND block_col >= 0
-                AND {top} < row_stop AND {top} + side > row_start AND {left} < col_stop AND {left} + side > col_start"""
-            )
-            .selectExpr(*PATCH_KEY, "path", *_RASTER, f"{top} AS top", f"{left} AS left", "side", "fetched_at", "pixels")
-        )
+        task_count = int(tasks.drop_null().to_numpy().max(initial=0)) + 1
+        calm = pieces.where("task IS NOT NULL").repartitionById(task_count, "task")
+        whole = self._map_mosaics(calm, "patch", function, schema)
+        if not tasks.null_count:
+            return Sampled(whole, None)
+        crowded = latest(pieces.where("task IS NULL"), _PIECE_KEY, "fetched_at")
+        layers = crowded.withColumn("layer", F.xxhash64("patch", "path")).repartition("layer")
+        return Sampled(whole, self._map_mosaics(layers, "layer", function, schema))
 
-    def _patch_reader(self) -> Callable[[tuple], Patch]:
+    def _map_mosaics(self, pieces: DataFrame, group: str, function: MosaicFunction, schema: str) -> DataFrame:
         shift_grid = self._shift_grid
-        return lambda key: Patch(*(side.as_py() for side in key[1:5]), shift_grid)
-
-    @staticmethod
-    def _by_raster(pieces: DataFrame):
-        """Group by patch and path, after an aggregate has thinned out repeated deliveries."""
-        return latest(pieces, [*PATCH_KEY, "path", "top", "left"], "fetched_at").groupBy(*PATCH_KEY, "path")
-
-    def map_rasters(self, blocks: DataFrame, function: Callable[[Patch, Raster], dict], schema: str) -> DataFrame:
-        """Apply a function to each raster of each patch on its own. Its columns follow ``year``."""
-        read_patch = self._patch_reader()
-
-        def apply(key: tuple, pieces: pa.Table) -> pa.Table:
-            rows = pa.table(function(read_patch(key), Raster(pieces)))
-            return rows.add_column(0, "year", pa.repeat(key[0], rows.num_rows))
-
-        return self._by_raster(self._routed_pieces(blocks)).applyInArrow(apply, f"year smallint, {schema}")
-
-    def _first_valid(self, groups, with_path: bool) -> DataFrame:
-        read_patch, resampling = self._patch_reader(), self._resampling
-
-        def merge(key: tuple, pieces: pa.Table) -> pa.Table:
-            patch = read_patch(key)
-            taken = np.zeros((patch.height, patch.width), bool)
-            won = []
-            for raster in rasters_by_path(pieces):
-                x, y, bands = raster.warp(patch, resampling, taken)
-                taken[y, x] = True
-                cells = {
-                    "year": pa.repeat(key[0], len(x)),
-                    "easting": (patch.minx + CELL_M * x).astype(np.int32),
-                    "northing": (patch.miny + CELL_M * y).astype(np.int32),
-                    "bands": arrays.list_column(bands),
-                }
-                won.append(pa.table(cells | {"path": pa.repeat(raster.path, len(x))} if with_path else cells))
-            return pa.concat_tables(won).combine_chunks()
-
-        schema = "year smallint, easting int, northing int, bands array<tinyint>"
-        return groups.applyInArrow(merge, f"{schema}, path string" if with_path else schema)
-
-    def cells(self, blocks: DataFrame, with_path: bool = False) -> DataFrame:
-        """One row per cell and year with a valid pixel: bng_ref, chunk_ref, easting, northing and bands.
-
-        ``with_path`` adds the path of the supplying raster. Patches that are crowded, by stacked
-        rasters or by repeated deliveries, are sampled raster by raster and merged by an aggregate.
-        """
-        loads = self.patch_loads(blocks)
-        pieces, (total, largest) = concurrently(
-            self._spark, lambda: self._routed_pieces(blocks), loads.selectExpr("sum(load)", "max(load)").first
-        )
-        task_count = max(self._spark.sparkContext.defaultParallelism, (total or 0) // PIXELS_PER_TASK)
-
-        def merged_in_one_task(calm: DataFrame) -> DataFrame:
-            return self._first_valid(calm.repartition(task_count, *PATCH_KEY).groupBy(*PATCH_KEY), with_path)
-
-        if (largest or 0) <= CROWDED_PIXELS:
-            cells = merged_in_one_task(pieces)
-        else:
-            crowded = broadcast_if_small(loads.where(f"load > {CROWDED_PIXELS}").select(*PATCH_KEY))
-            offers = self._first_valid(self._by_raster(pieces.join(crowded, PATCH_KEY, "left_semi")), with_path=True)
-            winners = offers.groupBy("year", "easting", "northing").agg(
-                F.expr("min_by(bands, path) AS bands"), F.expr("min(path) AS path")
-            )
-            cells = merged_in_one_task(pieces.join(crowded, PATCH_KEY, "left_anti"))
-            cells = cells.union(winners.select(*cells.columns))
+        in_order = pieces.sortWithinPartitions(group, *_PIECE_KEY, F.desc("fetched_at"))
+        return map_groups(in_order, group, lambda rows: function(Mosaic(rows, shift_grid)), schema, weight="load")
+
+    def cells(self, blocks: DataFrame) -> DataFrame:
+        """One row per cell and year with a valid pixel: its references, corner, bands and the supplying path."""
+        resampling = self._resampling
+
+        def first_valid(mosaic: Mosaic) -> dict:
+            won = mosaic.first_offers()
+            return {
+                "year": mosaic["year"][won.piece],
+                "easting": won.x * CELL_M,
+                "northing": won.y * CELL_M,
+                "bands": arrays.list_column(mosaic.bands(won, resampling)),
+                "path": mosaic.pieces["path"].take(won.piece),
+            }
+
+        schema = "year smallint, easting int, northing int, bands array<tinyint>, path string"
+        cells, offers = self.sample(blocks, first_valid, schema)
+        if offers is not None:
+            winners = offers.groupBy("year", "easting", "northing").agg(F.min_by("bands", "path"), F.min("path"))
+            cells = cells.union(winners)
         return cells.withColumns(
             {"bng_ref": grid_ref("easting", "northing"), "chunk_ref": grid_ref("easting", "northing", CHUNK_M)}
         )

@@ -20,7 +20,7 @@ from gridloom.functions.crs import BOX, transform_box
 from gridloom.functions.grid import DIGITS_BY_SIDE, grid_ref
 from gridloom.kernels.projection import ENVELOPE_METHODS
 from gridloom.operators.chunks import describe_squares
-from gridloom.operators.scaling import broadcast_if_small
+from gridloom.operators.joins import broadcast_if_small
 
 SIDES_WITH_REFS = [side for side in DIGITS_BY_SIDE if side % CHUNK_SIZE_STEP == 0]
 # What can be said of a chunk and year, best first.
@@ -32,8 +32,9 @@ _SQUARE_COUNT = f"if({_HAS_AREA}, (last_x - first_x + 1L) * (last_y - first_y +
 
 def _integers(text: str) -> str:
     """SQL for a comma-separated parameter as an array; null if any piece is not a whole number."""
-    pieces = f"split(trim(BOTH ',' FROM trim({text})), ',')"
-    return rf"CASE WHEN forall({pieces}, piece -> piece RLIKE r'\A{LIST_PIECE}\z') THEN cast({pieces} AS array<int>) END"
+    bare = f"trim(BOTH ',' FROM trim({text}))"
+    whole_numbers = rf"r'\A{LIST_PIECE}(?:,{LIST_PIECE})*+\z'"
+    return f"CASE WHEN {bare} RLIKE {whole_numbers} THEN cast(split({bare}, ',') AS array<int>) END"
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -42,11 +43,11 @@ def validate(requests: DataFrame) -> DataFrame:
     An unknown resampling name does not refuse a request: it becomes nearest, and ``fallback`` says so.
     """
     known = f"resampling IN ({', '.join(map(repr, RESAMPLING_REACH))})"
+    lists = f"struct({_integers('bounds')} AS bounds, sort_array(array_distinct({_integers('years')})) AS years)"
     parsed = requests.selectExpr(
         "request_id",
         "table_name",
-        f"{_integers('bounds')} AS bounds",
-        f"sort_array(array_distinct({_integers('years')})) AS years",
+        f"inline(array({lists}))",  # A generator is computed once, however many filters use its columns.
         f"coalesce(chunk_size, {CHUNK_M}) AS chunk_size",
         f"if({known}, resampling, '{DEFAULT_RESAMPLING}') AS resampling",
         f"coalesce(NOT {known}, false) AS fallback",
@@ -68,8 +69,11 @@ def accepted(requests: DataFrame) -> DataFrame:
         validate(requests)
         .where("status = 'ok'")
         .selectExpr(
-            *("request_id", "years", "chunk_size", "greatest(bounds[0], 0) AS minx", "greatest(bounds[1], 0) AS miny"),
-            *(f"least(bounds[2], {EXTENT_EAST}) AS maxx", f"least(bounds[3], {EXTENT_NORTH}) AS maxy"),
+            *("request_id", "years", "chunk_size"),
+            "greatest(get(bounds, 0), 0) AS minx",
+            "greatest(get(bounds, 1), 0) AS miny",
+            f"least(get(bounds, 2), {EXTENT_EAST}) AS maxx",
+            f"least(get(bounds, 3), {EXTENT_NORTH}) AS maxy",
         )
     )
 
@@ -83,13 +87,14 @@ def _with_square_range(boxes: DataFrame, side: int | str) -> DataFrame:
 
 def work_estimate(requests: DataFrame) -> DataFrame:
     """The squares, years, tasks and greatest possible number of rows of each accepted request."""
+    cells_per_square = f"(chunk_size div {CELL_M}) * (chunk_size div {CELL_M})"
     return (
         _with_square_range(accepted(requests), "chunk_size")
         .selectExpr("request_id", "chunk_size", f"{_SQUARE_COUNT} AS square_count", "size(years) AS year_count")
         .selectExpr(
             "* EXCEPT (chunk_size)",
             "square_count * year_count AS task_count",
-            f"try_multiply(square_count * year_count, (chunk_size div {CELL_M}) * (chunk_size div {CELL_M})) AS max_rows",
+            f"try_multiply(square_count * year_count, {cells_per_square}) AS max_rows",
         )
     )
 
@@ -113,7 +118,7 @@ def work_queue(requests: DataFrame) -> DataFrame:
         .groupBy("chunk_size", "year", F.expr("x * chunk_size AS minx"), F.expr("y * chunk_size AS miny"))
         .agg(F.expr("sum(count) AS request_count"))
     )
-    ref = F.coalesce(*(F.when(F.expr(f"chunk_size = {side}"), grid_ref("minx", "miny", side)) for side in SIDES_WITH_REFS))
+    ref = F.coalesce(*(F.when(F.col("chunk_size") == side, grid_ref("minx", "miny", side)) for side in SIDES_WITH_REFS))
     return describe_squares(squares, "chunk_size").select(
         ref.alias("square_ref"), "year", *BOX, "pixels_per_side", "west", "south", "east", "north", "request_count"
     )
@@ -130,7 +135,7 @@ def envelopes(requests: DataFrame) -> DataFrame:
 
 def _units_to_the_south_west(cells: DataFrame, served: DataFrame) -> DataFrame:
     """A summed-area table: for each year and chunk (x, y), the units of each state up to that column and row."""
-    loaded = cells.selectExpr("int(year) AS year", f"easting div {CHUNK_M} AS x", f"northing div {CHUNK_M} AS y", "0 AS state")
+    loaded = cells.selectExpr("year", f"easting div {CHUNK_M} AS x", f"northing div {CHUNK_M} AS y", "0 AS state")
     listed = served.selectExpr("year", f"chunk_x div {CHUNK_M}", f"chunk_y div {CHUNK_M}", "if(problem IS NULL, 1, 2)")
     units = loaded.union(listed).groupBy("year", "x", "y").agg(F.expr("min(state) AS state"))
     along_rows = (
@@ -153,7 +158,7 @@ def backlog(requests: DataFrame, cells: DataFrame, served: DataFrame) -> DataFra
     Args:
         requests: The submitted requests.
         cells: The cell table.
-        served: Serving catalogue entries with their headers.
+        served: Entries with the chunks they serve, from :func:`catalogue.served_chunks`.
     """
     corners = "last_x, last_y, 1, first_x - 1, last_y, -1, last_x, first_y - 1, -1, first_x - 1, first_y - 1, 1"
     lookups = (

@@ -2,47 +2,84 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.constants import NODATA, STEPS_PER_UNIT
+from gridloom.constants import BAND_COUNT, NODATA, STEPS_PER_UNIT
 from gridloom.functions.bands import dequantised_sql
+from gridloom.kernels import arrays
 
 # 2^14 registers: 8 kB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 TOTAL = "ALL"
 
+_BAND_VALUES = 256
+
+
+def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each band takes each value in each year, over all rows of a task."""
+    counts = defaultdict(int)
+    first_bins = np.arange(BAND_COUNT) * _BAND_VALUES - NODATA
+    for batch in batches:
+        years, bands = batch["year"].to_numpy(), arrays.matrix(batch["bands"])
+        for year in np.unique(years):
+            counts[year] += np.bincount((bands[years == year] + first_bins).ravel(), minlength=BAND_COUNT * _BAND_VALUES)
+    for year, by_band in counts.items():
+        yield pa.record_batch(
+            {
+                "year": np.full(BAND_COUNT, year),
+                "band": np.arange(BAND_COUNT, dtype=np.int32),
+                "counts": arrays.list_column(by_band.reshape(BAND_COUNT, -1)),
+            }
+        )
+
 
 def band_profiles(current: DataFrame) -> DataFrame:
     """Counts, range, mean, standard deviation and exact median of each band in each year.
 
-    A band has only 256 possible values, so everything follows from a histogram, and nothing but
-    histograms is shuffled.
+    A band has only 256 possible values, so everything follows from histograms, one from each task.
     """
-    histogram = current.selectExpr("year", "posexplode(bands) AS (band, raw)").groupBy("year", "band", "raw").count()
+    histogram = (
+        current.select("year", "bands")
+        .mapInArrow(_histograms, "year smallint, band int, counts array<long>")
+        .repartition("year", "band")
+        .selectExpr("year", "band", "posexplode(counts) AS (place, count)")
+        .groupBy("year", "band", F.expr(f"place + {NODATA} AS raw"))
+        .agg(F.sum("count").alias("count"))
+        .where("count > 0")
+    )
     weighted = histogram.selectExpr(
         "*",
         f"if(raw = {NODATA}, 0, count) AS n",
-        "cast(raw * abs(int(raw)) AS decimal(5)) AS steps",
+        "cast(raw * abs(raw) AS decimal(5)) AS steps",
         f"{dequantised_sql('raw')} AS value",
     )
     per_band = "PARTITION BY year, band"
-    ranked = weighted.selectExpr("*", f"2 * sum(n) OVER ({per_band} ORDER BY raw) >= sum(n) OVER ({per_band}) AS upper_half")
+    upper_half = f"2 * sum(n) OVER ({per_band} ORDER BY raw) >= sum(n) OVER ({per_band})"
+    scatter = "sum(n) * sum(n * steps * steps) - sum(n * steps) * sum(n * steps)"
     in_units = f"sum(n) * {STEPS_PER_UNIT}D"
-    measures = (
-        "sum(n) AS value_count",
-        "sum(count - n) AS nodata_count",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        f"try_divide(sum(n * steps), {in_units}) AS mean_value",
-        f"try_divide(sqrt(sum(n) * sum(n * steps * steps) - sum(n * steps) * sum(n * steps)), {in_units}) AS stddev_value",
-        "min(if(upper_half, value, NULL)) AS median_value",
+    return (
+        weighted.selectExpr("*", f"{upper_half} AS upper_half")
+        .groupBy("year", "band")
+        .agg(
+            F.expr("sum(n) AS value_count"),
+            F.expr("sum(count - n) AS nodata_count"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            F.expr(f"try_divide(sum(n * steps), {in_units}) AS mean_value"),
+            F.expr(f"try_divide(sqrt({scatter}), {in_units}) AS stddev_value"),
+            F.expr("min(if(upper_half, value, NULL)) AS median_value"),
+        )
     )
-    return ranked.groupBy("year", "band").agg(*map(F.expr, measures))
 
 
 def ground_sketches(cells: DataFrame) -> DataFrame:
-    """For each 100 km square and year: its row_count, and a sketch of its cells that later loads can be appended to."""
+    """For each 100 km square and year: its row_count and a sketch of its cells. Later loads simply add rows."""
     return cells.groupBy(F.expr("left(bng_ref, 2) AS square_ref"), "year").agg(
         F.expr("count(1) AS row_count"), F.expr(f"hll_sketch_agg(bng_ref, {SKETCH_PRECISION}) AS sketch")
     )

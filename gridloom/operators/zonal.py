@@ -20,9 +20,10 @@ from gridloom.functions.grid import each_between
 from gridloom.functions.vectors import squared_length
 from gridloom.kernels import wkb
 from gridloom.operators import areas as area_shapes
-from gridloom.operators.cells import complete_rows
 from gridloom.operators.change import yearly_distances
-from gridloom.operators.scaling import broadcast_if_small, with_rank
+from gridloom.operators.current import complete_by_cell, complete_by_neighbourhood
+from gridloom.operators.groups import with_rank
+from gridloom.operators.joins import broadcast_if_small
 
 STRETCH_M = 64 * CELL_M
 WORD_M = 64 * STRETCH_M
@@ -61,7 +62,8 @@ def _slices(edges: DataFrame, cells: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"y * {CELL_M} AS northing", f"y * {CELL_M} div {STRETCH_M} AS band")
     )
-    first, last = f"greatest(first_easting div {STRETCH_M}, word * 64)", f"least(last_easting div {STRETCH_M}, word * 64 + 63)"
+    first = f"greatest(first_easting div {STRETCH_M}, word * 64)"
+    last = f"least(last_easting div {STRETCH_M}, word * 64 + 63)"
     stretch = (f"stretch * {STRETCH_M}", "northing", f"(stretch + 1) * {STRETCH_M}", f"northing + {CELL_M}")
     return broadcast_if_small(
         rows.withColumn("word", each_between(f"first_easting div {WORD_M}", f"last_easting div {WORD_M}"))
@@ -116,11 +118,15 @@ def cells_in_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:
 
 def mean_vectors(cells: DataFrame, areas: DataFrame) -> DataFrame:
     """For each area and year, over the cells whose centres it holds: their number, mean vector and spread."""
-    rows = complete_rows(cells).select("year", "easting", "northing", "bands", squared_length("bands").alias("squared_length"))
+    rows = complete_by_neighbourhood(cells).withColumn("squared_length", squared_length("bands"))
     return (
         _centred_in(rows, _area_slices(areas, cells))
         .groupBy("area_id", "year")
-        .agg(F.expr("count(1) AS cell_count"), sum_in_steps("bands").alias("sums"), F.expr("avg(squared_length) AS energy"))
+        .agg(
+            F.count("*").alias("cell_count"),
+            sum_in_steps("bands").alias("sums"),
+            F.avg("squared_length").alias("energy"),
+        )
         .select("area_id", "year", "cell_count", mean_vector("sums", "cell_count").alias("mean_vector"), "energy")
         .selectExpr(
             "* EXCEPT (energy)",
@@ -151,7 +157,7 @@ def change_ranking(cells: DataFrame, areas: DataFrame, year: int) -> DataFrame:
     """Rank the areas of each kind by how many of their cells changed from the year before to this one."""
     both_years = cells.where(f"year IN ({year - 1}, {year})")
     totals = (
-        _centred_in(yearly_distances(complete_rows(both_years)), _area_slices(areas, both_years))
+        _centred_in(yearly_distances(complete_by_cell(both_years)), _area_slices(areas, both_years))
         .groupBy("area_id")
         .agg(
             F.expr("count(1) AS paired_cells"),

@@ -3,3 +3,23 @@
 Jobs that store something take an optional ``output_dir`` that does not exist yet. Without one they
 use a new folder below ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the modules in this package."""
+    names = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.ispkg]
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

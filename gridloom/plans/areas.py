@@ -8,19 +8,16 @@ from gridloom.constants import PUBLISHED_YEARS
 from gridloom.learning.lookalikes import lookalikes
 from gridloom.operators import areas, zonal
 from gridloom.operators.cells import CELL_KEY, pack_bands
-from gridloom.sources.tables import read_cells, read_table
+from gridloom.sources.tables import open_tables
 from gridloom.workspace import concurrently, materialise, new_folder
 
 WESTMINSTER = "POLYGON ((532322 176872, 532322 181313, 526975 181313, 526975 176872, 532322 176872))"
 
 
-def _read_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "study_areas")
-
-
 def areas_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import polygons into a geometry table; those without a known system or readable shape are quarantined."""
-    checked, output_dir = materialise(areas.check(_read_areas(spark, data_dir))), output_dir or new_folder(spark, "areas")
+    output_dir = output_dir or new_folder(spark, "areas")
+    checked = materialise(areas.check(open_tables(spark, data_dir)["study_areas"]))
     refused = checked.where("status != 'ok'").select("area_id", "name", "kind", "status")
     concurrently(
         spark,
@@ -32,36 +29,41 @@ def areas_import(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def areas_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring polygons from WGS84 and UTM onto the national grid."""
-    return areas.reproject(_read_areas(spark, data_dir))
+    return areas.reproject(open_tables(spark, data_dir)["study_areas"])
 
 
 def cells_in_polygon(spark: SparkSession, data_dir: str, wkt: str = WESTMINSTER) -> DataFrame:
     """The rows of the cell table whose squares touch any polygon given as WKT."""
-    rows = zonal.rows_in_polygon(pack_bands(read_cells(spark, data_dir)), wkt)
+    rows = zonal.rows_in_polygon(pack_bands(open_tables(spark, data_dir).cells), wkt)
     return rows.select(*CELL_KEY, "easting", "northing", "written_at", "bands")
 
 
 def cells_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join all polygons to the loaded cells that they touch."""
-    return zonal.cells_in_areas(read_cells(spark, data_dir), _read_areas(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return zonal.cells_in_areas(tables.cells, tables["study_areas"])
 
 
 def area_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's mean embedding in each year, and how far its cells spread around that."""
-    return zonal.mean_vectors(read_cells(spark, data_dir), _read_areas(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return zonal.mean_vectors(tables.cells, tables["study_areas"])
 
 
 def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how much of each polygon the loaded cells cover in each year."""
-    return zonal.coverage(read_cells(spark, data_dir), _read_areas(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return zonal.coverage(tables.cells, tables["study_areas"])
 
 
 def area_change_ranking(spark: SparkSession, data_dir: str, year: int = PUBLISHED_YEARS[-1]) -> DataFrame:
     """Rank the polygons of each kind by how much of their ground changed since the year before."""
-    return zonal.change_ranking(read_cells(spark, data_dir), _read_areas(spark, data_dir), year)
+    tables = open_tables(spark, data_dir)
+    return zonal.change_ranking(tables.cells, tables["study_areas"], year)
 
 
 def area_lookalikes(spark: SparkSession, data_dir: str, year: int = PUBLISHED_YEARS[-1]) -> DataFrame:
     """For every polygon, the five others whose mean embedding is most like its own."""
-    cells = read_cells(spark, data_dir).where(f"year = {year}")
-    return lookalikes(zonal.mean_vectors(cells, _read_areas(spark, data_dir)))
+    tables = open_tables(spark, data_dir)
+    cells = tables.cells.where(f"year = {year}")
+    return lookalikes(zonal.mean_vectors(cells, tables["study_areas"]))

@@ -9,32 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.constants import PUBLISHED_YEARS
 from gridloom.operators import audit, catalogue
 from gridloom.operators.rasters import delivery_log
-from gridloom.sources.tables import RasterStore, read_table
+from gridloom.sources.tables import open_tables
 
 
 def index_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """One path, object key, CRS and year for each entry, whichever of the catalogue's fields supplies them."""
-    entries = catalogue.normalise(read_table(spark, data_dir, "tile_index"))
-    return entries.selectExpr("entry_id", "path", "object_key", "crs", "year", "problem IS NULL AS usable").distinct()
+    entries = catalogue.normalise(open_tables(spark, data_dir)["tile_index"])
+    return entries.selectExpr("entry_id", "path", "object_key", "crs", "year", "problem IS NULL AS usable")
 
 
 def index_scan_extent(spark: SparkSession, data_dir: str, years: Sequence[int] = PUBLISHED_YEARS[-2:]) -> DataFrame:
     """The entries of some years whose footprint lies over the grid."""
-    return catalogue.entries_over(read_table(spark, data_dir, "tile_index"), years=years)
+    return catalogue.entries_over(open_tables(spark, data_dir)["tile_index"], years=years)
 
 
 def index_box_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's bounding box as GeoJSON and as a WKB polygon."""
-    return catalogue.published_boxes(read_table(spark, data_dir, "tile_index"))
+    return catalogue.published_boxes(open_tables(spark, data_dir)["tile_index"])
 
 
 def chunk_tile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rasters that overlap each chunk in each year, in the order in which they are merged."""
-    return catalogue.merge_order(catalogue.serving(catalogue.entries_near(read_table(spark, data_dir, "tile_index"))))
+    return catalogue.merge_order(catalogue.serving(catalogue.entries_near(open_tables(spark, data_dir)["tile_index"])))
 
 
 def index_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the catalogue with the headers and blocks held, to find missing and orphaned rasters."""
-    store = RasterStore.read(spark, data_dir)
-    served = catalogue.with_headers(catalogue.serving(catalogue.entries_near(store.index)), store.headers)
+    store = open_tables(spark, data_dir).rasters
+    served = catalogue.served_chunks(catalogue.entries_near(store.index), store.headers)
     return audit.reconcile(served, store.headers, delivery_log(store.blocks, store.headers))

@@ -6,94 +6,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.constants import WGS84_SRID
 from gridloom.functions.vectors import float_vector
-from gridloom.operators import cells, history, pyramid, rasters, statistics
-from gridloom.operators.cells import CELL_KEY, complete_rows, current_rows, pack_bands
-from gridloom.session import split_long_generated_code
-from gridloom.sources.cell_table import BY_CHUNK, CellTable, clustered
-from gridloom.sources.tables import read_cells, table_path, write_and_read
+from gridloom.operators import cells, history, pyramid, statistics
+from gridloom.operators.cells import CELL_KEY, pack_bands
+from gridloom.operators.current import current_rows
+from gridloom.sources.cell_table import CellTable
+from gridloom.sources.tables import open_tables, write_and_read
+from gridloom.spatial import chunk_rasters
 from gridloom.workspace import concurrently, new_folder
 
 EXPORT_BLOCK_SIZE = 20
 NEWER_LOAD = "written_at >= TIMESTAMP '2026-03-01 00:00:00Z'"
 
 
-def _as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell table with the schema found in its files, for the jobs that check it."""
-    return spark.read.parquet(table_path(data_dir, "grid_cells"))
-
-
 def cells_verify_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify a loaded table: its schema, and its rows, cells, repeats and conflicts by year."""
-    return cells.counts_by_year(_as_stored(spark, data_dir))
+    return cells.counts_by_year(open_tables(spark, data_dir).cells_as_stored)
 
 
 def cells_dequantise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its bands as the numbers they stand for; nodata becomes null."""
-    split_long_generated_code(spark)
-    converted = pack_bands(cells.dequantise(_as_stored(spark, data_dir)))
+    converted = pack_bands(cells.dequantise(open_tables(spark, data_dir).cells_as_stored))
     return converted.select(*CELL_KEY, "bands", "easting", "northing", "chunk_ref", "written_at")
 
 
 def cells_float_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current row as one single-precision vector, with its length and number of missing bands."""
-    current = current_rows(read_cells(spark, data_dir))
+    current = current_rows(open_tables(spark, data_dir).cells)
     return current.withColumn("vector", float_vector("bands")).select(*CELL_KEY, "vector.*")
 
 
 def cells_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One geometry table for all loaded cells, shared by all years."""
-    return cells.geometry_table(read_cells(spark, data_dir))
+    return cells.geometry_table(open_tables(spark, data_dir).cells)
 
 
 def cells_export_wgs84(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the current rows to a folder with their centres and outlines in WGS84, for mapping tools."""
-    moved = cells.in_system(current_rows(read_cells(spark, data_dir)), WGS84_SRID)
+    moved = cells.in_system(current_rows(open_tables(spark, data_dir).cells), WGS84_SRID)
     export = moved.selectExpr(*CELL_KEY, "bands", "srid", "x AS lon", "y AS lat", "geometry_wkb")
     return pack_bands(write_and_read(cells.unpack_bands(export), output_dir or new_folder(spark, "export")))
 
 
 def cells_keep_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold two loads, the newer one first, into a table with the current row of each cell and year."""
-    rows = read_cells(spark, data_dir)
-    target = CellTable(spark, output_dir or new_folder(spark, "latest"), partitioning=BY_CHUNK)
-    target.append(clustered(current_rows(rows.where(NEWER_LOAD))))
+    rows, output_dir = open_tables(spark, data_dir).cells, output_dir or new_folder(spark, "latest")
+    target = CellTable.create(current_rows(rows.where(NEWER_LOAD)), output_dir, rows.count())
     target.merge(pack_bands(rows.where(f"NOT {NEWER_LOAD}")), history.keep_newer)
     return pack_bands(target.read()).select(*CELL_KEY, "bands", "written_at")
 
 
 def cells_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that re-runs gave each cell and when each held, so the table can be read as of any time."""
-    return history.revision_history(read_cells(spark, data_dir))
+    return history.revision_history(open_tables(spark, data_dir).cells)
 
 
 def cells_to_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the current rows back into north-up raster blocks, with a header for each chunk and year."""
-    rows, output_dir = read_cells(spark, data_dir), output_dir or new_folder(spark, "blocks")
+    rows, output_dir = open_tables(spark, data_dir).cells, output_dir or new_folder(spark, "blocks")
     blocks, _ = concurrently(
         spark,
-        lambda: write_and_read(rasters.chunk_blocks(current_rows(rows), EXPORT_BLOCK_SIZE), f"{output_dir}/blocks"),
-        lambda: rasters.chunk_headers(rows, EXPORT_BLOCK_SIZE).write.parquet(f"{output_dir}/headers"),
+        lambda: write_and_read(chunk_rasters.blocks(rows, EXPORT_BLOCK_SIZE), f"{output_dir}/blocks"),
+        lambda: chunk_rasters.headers(rows, EXPORT_BLOCK_SIZE).write.parquet(f"{output_dir}/headers"),
     )
     return blocks
 
 
 def chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fully each chunk is loaded in each year, and how many cells came or went."""
-    return cells.coverage_by_chunk(read_cells(spark, data_dir))
+    return cells.coverage_by_chunk(open_tables(spark, data_dir).cells)
 
 
 def overview_pyramid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Embedding tables at 100 m, 1 km, 10 km and 100 km in the same signed-byte form, one folder for each."""
-    levels = pyramid.overviews(complete_rows(read_cells(spark, data_dir)))
+    levels = pyramid.overviews(open_tables(spark, data_dir).cells)
     return write_and_read(levels, output_dir or new_folder(spark, "overviews"), "side_m")
 
 
 def band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each band in each year, to spot drift and damaged bands."""
-    return statistics.band_profiles(current_rows(read_cells(spark, data_dir)))
+    return statistics.band_profiles(current_rows(open_tables(spark, data_dir).cells))
 
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the distinct ground loaded per 100 km square and year, from stored sketches that can be merged."""
-    sketches = statistics.ground_sketches(read_cells(spark, data_dir))
+    sketches = statistics.ground_sketches(open_tables(spark, data_dir).cells)
     return statistics.distinct_ground(write_and_read(sketches, output_dir or new_folder(spark, "sketches")))

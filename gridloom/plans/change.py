@@ -5,41 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import change
-from gridloom.operators.cells import complete_rows
-from gridloom.sources.tables import read_cells
+from gridloom.operators.current import complete_by_cell
+from gridloom.sources.tables import open_tables
 from gridloom.spatial import segments
 
 
 def year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each cell changed from one year to the next."""
-    return change.year_change(complete_rows(read_cells(spark, data_dir)))
+    return change.year_change(complete_by_cell(open_tables(spark, data_dir).cells))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each year's change, to choose alert thresholds."""
-    return change.change_quantiles(complete_rows(read_cells(spark, data_dir)))
+    return change.change_quantiles(complete_by_cell(open_tables(spark, data_dir).cells))
 
 
 def change_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhoods in which change is concentrated more than chance would explain."""
-    return change.hotspots(complete_rows(read_cells(spark, data_dir)))
+    return change.hotspots(complete_by_cell(open_tables(spark, data_dir).cells))
 
 
 def change_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed cells grouped into connected sites, such as new roads or felled woods."""
-    return segments.change_patches(complete_rows(read_cells(spark, data_dir)))
+    return segments.change_patches(open_tables(spark, data_dir).cells)
 
 
 def change_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year in which each cell's embedding shifted for good."""
-    return change.breakpoints(complete_rows(read_cells(spark, data_dir)))
+    return change.breakpoints(complete_by_cell(open_tables(spark, data_dir).cells))
 
 
 def year_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing years of each cell, interpolated from the years before and after."""
-    return change.fill_year_gaps(complete_rows(read_cells(spark, data_dir)))
+    return change.fill_year_gaps(complete_by_cell(open_tables(spark, data_dir).cells))
 
 
 def medoid_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mosaic of all years, made of each cell's most typical year."""
-    return change.medoids(complete_rows(read_cells(spark, data_dir)))
+    return change.medoids(complete_by_cell(open_tables(spark, data_dir).cells))

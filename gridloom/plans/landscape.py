@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.learning.land_cover import majority_labels
-from gridloom.operators.cells import complete_rows
-from gridloom.sources.tables import read_cells, read_table
+from gridloom.sources.tables import open_tables
 from gridloom.spatial import holes, outlines, segments, spread, texture
 
 
 def focal_texture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell smoothed with its neighbours, and its contrast to them, which reveals field boundaries."""
-    return texture.focal_texture(complete_rows(read_cells(spark, data_dir)))
+    return texture.focal_texture(open_tables(spark, data_dir).cells)
 
 
 def spatial_variogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly embeddings grow apart with ground distance in each chunk."""
-    return texture.variogram(complete_rows(read_cells(spark, data_dir)))
+    return texture.variogram(open_tables(spark, data_dir).cells)
 
 
 def segment_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landscape cut into fields: connected stretches of cells with similar embeddings."""
-    return segments.segment(complete_rows(read_cells(spark, data_dir)))
+    return segments.segment(open_tables(spark, data_dir).cells)
 
 
 def coverage_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded cells of each chunk and year dissolved into polygons, for a coverage map."""
-    return outlines.coverage_outlines(read_cells(spark, data_dir))
+    return outlines.coverage_outlines(open_tables(spark, data_dir).cells)
 
 
 def hole_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for small holes and streaks, worked inwards from the cells around them."""
-    return holes.fill_holes(complete_rows(read_cells(spark, data_dir)))
+    return holes.fill_holes(open_tables(spark, data_dir).cells)
 
 
 def label_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveyed land-cover labels grown outwards through similar neighbouring cells."""
-    sources = majority_labels(read_table(spark, data_dir, "survey_points"))
-    return spread.spread_labels(sources, complete_rows(read_cells(spark, data_dir)))
+    tables = open_tables(spark, data_dir)
+    sources = majority_labels(tables["survey_points"])
+    return spread.spread_labels(sources, tables.cells)

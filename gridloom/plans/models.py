@@ -6,47 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.learning import canopy, land_cover, moments
 from gridloom.learning.clusters import fit_clusters
+from gridloom.learning.land_cover import HELD_OUT
 from gridloom.learning.search import SearchIndex, exact_search
-from gridloom.operators.cells import CELL_KEY, complete_rows
+from gridloom.operators.cells import CELL_KEY
+from gridloom.operators.current import complete_rows
 from gridloom.operators.points import with_bands
-from gridloom.sources.tables import read_cells, read_table, write_and_read
+from gridloom.sources.tables import InputTables, open_tables, write_and_read
 from gridloom.workspace import concurrently, materialise, materialise_counting, new_folder
 
 
-def _vectors(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
-    return complete_rows(read_cells(spark, data_dir)).selectExpr(*CELL_KEY, "bands", *further)
+def _vectors(tables: InputTables, *further: str) -> DataFrame:
+    return complete_rows(tables.cells).selectExpr(*CELL_KEY, "bands", *further)
 
 
-def _both_materialised(spark: SparkSession, one: DataFrame, other: DataFrame) -> list[DataFrame]:
-    return concurrently(spark, lambda: materialise(one), lambda: materialise(other))
+def _labelled_examples(tables: InputTables) -> DataFrame:
+    return with_bands(materialise(land_cover.label_counts(tables["survey_points"])), tables.cells)
 
 
 def band_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the 64 bands vary together over the whole table."""
-    return moments.correlation_table(spark, moments.moments_of(_vectors(spark, data_dir)))
+    return moments.correlation_table(spark, moments.moments_of(_vectors(open_tables(spark, data_dir))))
 
 
 def pca_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The eight main directions along which the embeddings vary, stored with the band means for reuse."""
-    components = moments.component_table(spark, moments.moments_of(_vectors(spark, data_dir)))
+    components = moments.component_table(spark, moments.moments_of(_vectors(open_tables(spark, data_dir))))
     return write_and_read(components.coalesce(1), output_dir or new_folder(spark, "components")).drop("band_means")
 
 
 def pca_rgb_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell coloured by its three leading components, with one stretch for all years."""
-    vectors = materialise(_vectors(spark, data_dir))
+    vectors = materialise(_vectors(open_tables(spark, data_dir)))
     return moments.false_colours(vectors, moments.moments_of(vectors))
 
 
 def cell_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's hundred most unusual cells, for review."""
-    vectors = materialise(_vectors(spark, data_dir))
+    """Each year's hundred most unusual cells, to be looked at by hand."""
+    vectors = materialise(_vectors(open_tables(spark, data_dir)))
     return moments.outliers(vectors, moments.moments_of(vectors))
 
 
 def land_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All cells divided into eight land types without labels. The clusters are stored for reuse."""
-    vectors, row_count = materialise_counting(_vectors(spark, data_dir))
+    vectors, row_count = materialise_counting(_vectors(open_tables(spark, data_dir)))
     clusters = fit_clusters(vectors, row_count)
     clusters.table(spark).coalesce(1).write.parquet(output_dir or new_folder(spark, "clusters"))
     return clusters.assign(vectors).drop("bands")
@@ -54,47 +56,43 @@ def land_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def land_cover_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a land-cover classifier on field observations, store it, test it on held-out ground and map every cell."""
-    output_dir = output_dir or new_folder(spark, "land_cover")
-    vectors, labels = _both_materialised(
-        spark,
-        _vectors(spark, data_dir, f"{land_cover.HELD_OUT} AS held_out"),
-        land_cover.label_counts(read_table(spark, data_dir, "survey_points")),
-    )
-    examples = materialise(with_bands(labels, vectors))
-    model = write_and_read(land_cover.discriminant_model(examples.where(f"NOT {land_cover.HELD_OUT}")), f"{output_dir}/model")
+    tables, output_dir = open_tables(spark, data_dir), output_dir or new_folder(spark, "land_cover")
+    examples = materialise(_labelled_examples(tables))
+    model = write_and_read(land_cover.discriminant_model(examples.where(f"NOT {HELD_OUT}")), f"{output_dir}/model")
     mapped, _ = concurrently(
         spark,
-        lambda: land_cover.classify(vectors, model),
-        lambda: land_cover.confusion(examples.where(land_cover.HELD_OUT), model).write.parquet(f"{output_dir}/confusion"),
+        lambda: land_cover.classify(_vectors(tables, f"{HELD_OUT} AS held_out"), model),
+        lambda: land_cover.confusion(examples.where(HELD_OUT), model).write.parquet(f"{output_dir}/confusion"),
     )
     return mapped.drop("bands")
 
 
 def land_cover_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all cells their nearest surveyed class, and total the hectares that move between classes each year."""
-    vectors, labels = _both_materialised(
-        spark, _vectors(spark, data_dir), land_cover.label_counts(read_table(spark, data_dir, "survey_points"))
-    )
-    return land_cover.transitions(land_cover.classify(vectors, land_cover.nearest_mean_model(with_bands(labels, vectors))))
+    """Give all cells their nearest observed class, and total the hectares that move between classes each year."""
+    tables = open_tables(spark, data_dir)
+    model = land_cover.nearest_mean_model(_labelled_examples(tables))
+    return land_cover.transitions(land_cover.classify(_vectors(tables), model))
 
 
 def canopy_height_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn vegetation height from field measurements, store the model with its error, and predict every cell."""
-    vectors, measured = _both_materialised(
-        spark, _vectors(spark, data_dir), canopy.measured_heights(read_table(spark, data_dir, "survey_points"))
-    )
-    model = canopy.fit_heights(materialise(with_bands(measured, vectors)))
+    tables = open_tables(spark, data_dir)
+    measured = materialise(canopy.measured_heights(tables["survey_points"]))
+    model = canopy.fit_heights(materialise(with_bands(measured, tables.cells)))
     model.write.parquet(output_dir or new_folder(spark, "canopy"))
     heights = measured.selectExpr(*CELL_KEY, "height AS measured_height")
-    return canopy.predict_heights(vectors, model).join(heights, CELL_KEY, "left")
+    rows = _vectors(tables).join(heights, CELL_KEY, "left")
+    return canopy.predict_heights(rows, model).select(*CELL_KEY, "predicted_height", "measured_height")
 
 
 def similar_cells_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty places that look most like each example vector."""
-    return exact_search(read_table(spark, data_dir, "probe_vectors"), _vectors(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return exact_search(tables["probe_vectors"], _vectors(tables))
 
 
 def similar_cells_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store a search index of all cells, and answer the example vectors from it."""
-    index = SearchIndex.build(_vectors(spark, data_dir), output_dir or new_folder(spark, "search_index"))
-    return index.search(read_table(spark, data_dir, "probe_vectors"))
+    tables = open_tables(spark, data_dir)
+    index = SearchIndex.build(_vectors(tables), output_dir or new_folder(spark, "search_index"))
+    return index.search(tables["probe_vectors"])

@@ -5,35 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import lookups, points
-from gridloom.operators.cells import complete_rows
-from gridloom.sources.tables import read_cells, read_table
+from gridloom.sources.tables import open_tables
 
 
 def points_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express points given in mixed systems in grid, WGS84 and UTM coordinates."""
-    return points.in_all_systems(read_table(spark, data_dir, "survey_points"))
+    return points.in_all_systems(open_tables(spark, data_dir)["survey_points"])
 
 
 def points_grid_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's grid references from 100 km down to 10 m, and its place in its chunk's raster."""
-    return points.with_grid_refs(read_table(spark, data_dir, "survey_points"))
+    return points.with_grid_refs(open_tables(spark, data_dir)["survey_points"])
 
 
 def points_attach_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation with the embedding of its cell as of the year it was observed."""
-    return points.attach_vectors(read_table(spark, data_dir, "survey_points"), read_cells(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return points.attach_vectors(tables["survey_points"], tables.cells)
 
 
 def points_buffer_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surroundings of each observation, as the mean embedding within 30 m."""
-    return points.buffer_means(read_table(spark, data_dir, "survey_points"), read_cells(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return points.buffer_means(tables["survey_points"], tables.cells)
 
 
 def refs_to_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse typed grid references of any resolution into boxes and polygons."""
-    return lookups.boxes(read_table(spark, data_dir, "ref_lookups"))
+    return lookups.boxes(open_tables(spark, data_dir)["ref_lookups"])
 
 
 def refs_lookup_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer lookups by grid reference, at any resolution, with the mean embedding of the square."""
-    return lookups.mean_vectors(read_table(spark, data_dir, "ref_lookups"), complete_rows(read_cells(spark, data_dir)))
+    tables = open_tables(spark, data_dir)
+    return lookups.mean_vectors(tables["ref_lookups"], tables.cells)

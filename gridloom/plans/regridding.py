@@ -8,32 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom import cli
-from gridloom.config import Bounds, RegridConfig
-from gridloom.constants import PUBLISHED_YEARS
+from gridloom.config import LONDON, WALES, Bounds, RegridConfig
+from gridloom.constants import DEFAULT_RESAMPLING, PUBLISHED_YEARS
 from gridloom.operators import audit, catalogue, history, overlaps
-from gridloom.operators.cells import CELL_KEY, current_rows, pack_bands, unit_summary
-from gridloom.operators.rasters import delivery_log
-from gridloom.operators.regrid import Regridder, stored_form, uncatalogued_sources
-from gridloom.plans.rasters import ingest_tile_files
-from gridloom.run import regrid, run_regrid
-from gridloom.sources.cell_table import BY_CHUNK, CellTable, clustered
-from gridloom.sources.tables import RasterStore, read_table, write_and_read
+from gridloom.operators.cells import CELL_KEY, pack_bands, unit_summary
+from gridloom.operators.current import current_rows
+from gridloom.operators.rasters import checked_deliveries
+from gridloom.run import regrid, regrid_files, run_regrid
+from gridloom.sources import geotiff
+from gridloom.sources.cell_table import CellTable
+from gridloom.sources.tables import open_tables, write_and_read
 from gridloom.workspace import concurrently, materialise, new_folder, unique_name
 
-LONDON = Bounds(520830, 170402, 542137, 187507)
-WALES = Bounds(153325, 157362, 381182, 400529)
 RECENT_YEARS = PUBLISHED_YEARS[-2:]
 _WITH_GEOMETRY = [*CELL_KEY, "bands", "geometry_wkb", "srid"]
 
 
-def _national_run(spark: SparkSession, output_dir: str | None, **settings) -> RegridConfig:
+def _national_run(spark: SparkSession, output_dir: str | None, resampling: str = DEFAULT_RESAMPLING) -> RegridConfig:
     """The whole extent and all years, into a new named table."""
     location = f"{output_dir or new_folder(spark, 'regrid')}/cells"
-    return RegridConfig(PUBLISHED_YEARS, table_name=unique_name("cells"), output_path=location, **settings)
+    return RegridConfig(PUBLISHED_YEARS, resampling=resampling, table_name=unique_name("cells"), output_path=location)
 
 
 def _run_and_read(spark: SparkSession, data_dir: str, config: RegridConfig) -> DataFrame:
-    return pack_bands(run_regrid(RasterStore.read(spark, data_dir), config).read())
+    return pack_bands(run_regrid(open_tables(spark, data_dir).rasters, config).read())
 
 
 def regrid_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,24 +45,24 @@ def regrid_to_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def regrid_bilinear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job with each band interpolated from the 2 by 2 pixels around the cell's centre."""
-    return _run_and_read(spark, data_dir, _national_run(spark, output_dir, resampling="bilinear")).select(*CELL_KEY, "bands")
+    return _run_and_read(spark, data_dir, _national_run(spark, output_dir, "bilinear")).select(*CELL_KEY, "bands")
 
 
 def regrid_cubic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job with each band interpolated from the 4 by 4 pixels around the cell's centre."""
-    return _run_and_read(spark, data_dir, _national_run(spark, output_dir, resampling="cubic")).select(*CELL_KEY, "bands")
+    return _run_and_read(spark, data_dir, _national_run(spark, output_dir, "cubic")).select(*CELL_KEY, "bands")
 
 
 def regrid_command_line(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Regrid London for the last two years through the command line, as a scheduled job would."""
     name, location = unique_name("london"), f"{output_dir or new_folder(spark, 'regrid')}/cells"
     places = ["--data-dir", str(data_dir), "--table-name", name, "--output-path", location]
-    cli.main(["--bounds", "520830,170402,542137,187507,", "--years", "2024,2025", *places], spark)
+    cli.main(["regrid", "--bounds", "520830,170402,542137,187507,", "--years", "2024,2025", *places], spark)
     return pack_bands(spark.table(name)).select(*_WITH_GEOMETRY)
 
 
 def regrid_to_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Regrid Wales for the last year into a folder, with plain coordinates in place of geometry."""
+    """Regrid Wales for the last year into a folder, with plain coordinates and no geometry."""
     location = f"{output_dir or new_folder(spark, 'regrid')}/cells"
     config = RegridConfig(PUBLISHED_YEARS[-1:], WALES, output_path=location, geometry=False)
     return _run_and_read(spark, data_dir, config).select(*CELL_KEY, "bands", "easting", "northing")
@@ -72,7 +70,7 @@ def regrid_to_folder(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def regrid_append_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all years but the last, append the last two, and summarise the table. The shared year is there twice."""
-    store, config = RasterStore.read(spark, data_dir), _national_run(spark, output_dir)
+    store, config = open_tables(spark, data_dir).rasters, _national_run(spark, output_dir)
     run_regrid(store, replace(config, years=PUBLISHED_YEARS[:-1]))
     table = run_regrid(store, replace(config, years=RECENT_YEARS))
     return unit_summary(table.read(), cell_count="count(DISTINCT bng_ref)")
@@ -83,46 +81,63 @@ def regrid_replace_chunks(spark: SparkSession, data_dir: str, output_dir: str |
 
     Chunks and years with new cells lose their old rows, so the second time changes nothing.
     """
-    target = CellTable(spark, output_dir or new_folder(spark, "replace"), partitioning=BY_CHUNK)
-    existing = pack_bands(read_table(spark, data_dir, "grid_cells")).selectExpr("*", "false AS replaced")
-    config = RegridConfig(RECENT_YEARS, LONDON, geometry=False)
-    fresh, _ = concurrently(
-        spark, lambda: materialise(regrid(RasterStore.read(spark, data_dir), config)), lambda: target.append(clustered(existing))
+    tables, output_dir = open_tables(spark, data_dir), output_dir or new_folder(spark, "replace")
+    existing = pack_bands(tables.cells).withColumn("replaced", F.lit(False))
+    fresh, target = concurrently(
+        spark,
+        lambda: materialise(regrid(tables.rasters, RegridConfig(RECENT_YEARS, LONDON, geometry=False))),
+        lambda: CellTable.create(existing, output_dir, tables.cells.count()),
     )
     for _ in range(2):
-        target.replace_chunks(fresh.selectExpr("*", "current_timestamp() AS written_at", "true AS replaced"))
+        target.replace_chunks(fresh.withColumn("replaced", F.lit(True)))
     summary = unit_summary(target.read(), replaced="bool_or(replaced)")
     return summary.select("year", "chunk_ref", "replaced", "row_count", "band_sum")
 
 
 def regrid_merge_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert freshly regridded cells into the current rows of the cell table, telling what happened to each."""
-    target = CellTable(spark, output_dir or new_folder(spark, "merge"), partitioning=BY_CHUNK)
-    existing = current_rows(read_table(spark, data_dir, "grid_cells")).drop("written_at").withColumn("action", F.lit("kept"))
-    config = RegridConfig(PUBLISHED_YEARS, geometry=False)
-    fresh, _ = concurrently(
-        spark, lambda: regrid(RasterStore.read(spark, data_dir), config), lambda: target.append(clustered(existing))
+    tables, output_dir = open_tables(spark, data_dir), output_dir or new_folder(spark, "merge")
+    existing = current_rows(tables.cells).withColumn("action", F.lit("kept"))
+    fresh, target = concurrently(
+        spark,
+        lambda: materialise(regrid(tables.rasters, RegridConfig(PUBLISHED_YEARS, geometry=False))),
+        lambda: CellTable.create(existing, output_dir, tables.cells.count()),
     )
     target.merge(fresh, history.upsert)
     return pack_bands(target.read()).select(*CELL_KEY, "bands", "action")
 
 
-def regrid_tiff_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Regrid a folder of GeoTIFF files that no catalogue lists. The first valid file by object key wins a cell."""
+def _regrid_tile_files(spark: SparkSession, data_dir: str, output_dir: str | None, bounds: Bounds | None) -> DataFrame:
     output_dir = output_dir or new_folder(spark, "regrid_files")
-    files = ingest_tile_files(spark, data_dir, output_dir)
-    sources = uncatalogued_sources(files.headers.join(files.manifest.select("object_key", "year"), "object_key"))
-    cells = Regridder(sources).cells(files.blocks, with_path=True).withColumnRenamed("path", "object_key")
+    listing = geotiff.export_files(open_tables(spark, data_dir)["tile_files"], f"{output_dir}/files")
     table = CellTable(spark, f"{output_dir}/cells", unique_name("cells"))
-    table.append(stored_form(cells, True, "object_key"))
+    table.append(regrid_files(f"{output_dir}/files", listing, f"{output_dir}/tables", bounds))
     return pack_bands(table.read()).select(*CELL_KEY, "bands", "object_key")
 
 
+def regrid_tiff_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Regrid a folder of GeoTIFF files that no catalogue lists. The first valid file by object key wins a cell."""
+    return _regrid_tile_files(spark, data_dir, output_dir, None)
+
+
+def regrid_tiff_window(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bounds: Bounds = WALES
+) -> DataFrame:
+    """Regrid one region from a folder of GeoTIFF files, reading from each file only the tiles over that region.
+
+    No file is checked whole, so a broken tile costs just its own pixels.
+    """
+    return _regrid_tile_files(spark, data_dir, output_dir, bounds)
+
+
 def regrid_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every entry and delivery that regridding has to skip, and count them by stage and reason."""
-    store, output_dir = RasterStore.read(spark, data_dir), output_dir or new_folder(spark, "rejects")
-    served = catalogue.with_headers(catalogue.serving(catalogue.entries_near(store.index)), store.headers)
-    rejected = audit.rejects(catalogue.normalise(store.index), served, delivery_log(store.blocks, store.headers))
+    store, output_dir = open_tables(spark, data_dir).rasters, output_dir or new_folder(spark, "rejects")
+    rejected = audit.rejects(
+        catalogue.normalise(store.index, keep_copies=True),
+        catalogue.served_chunks(catalogue.entries_near(store.index), store.headers),
+        checked_deliveries(store.blocks, store.headers),
+    )
     quarantine = write_and_read(rejected, f"{output_dir}/quarantine")
     audit.reject_counts(quarantine).write.parquet(f"{output_dir}/counts")
     return quarantine
@@ -130,11 +145,13 @@ def regrid_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def merge_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells each raster offers, wins and alone supplies in each chunk and year."""
-    store = RasterStore.read(spark, data_dir)
-    return overlaps.merge_provenance(catalogue.stored_sources(store.index, store.headers, years=PUBLISHED_YEARS), store.blocks)
+    store = open_tables(spark, data_dir).rasters
+    sources = catalogue.stored_sources(store.index, store.headers, years=PUBLISHED_YEARS)
+    return overlaps.merge_provenance(sources, store.blocks)
 
 
 def seam_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely overlapping rasters agree on their common cells, above all across UTM zones."""
-    store = RasterStore.read(spark, data_dir)
-    return overlaps.seam_agreement(catalogue.stored_sources(store.index, store.headers, years=PUBLISHED_YEARS), store.blocks)
+    store = open_tables(spark, data_dir).rasters
+    sources = catalogue.stored_sources(store.index, store.headers, years=PUBLISHED_YEARS)
+    return overlaps.seam_agreement(sources, store.blocks)

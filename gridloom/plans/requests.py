@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import catalogue, requests
-from gridloom.sources.tables import read_table
+from gridloom.sources.tables import open_tables
 from gridloom.workspace import concurrently, materialise, new_folder
 
 
 def request_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every request before any run starts; store the accepted as typed settings and quarantine the rest."""
-    submitted, output_dir = read_table(spark, data_dir, "run_requests"), output_dir or new_folder(spark, "requests")
+    submitted, output_dir = open_tables(spark, data_dir)["run_requests"], output_dir or new_folder(spark, "requests")
     checked = materialise(requests.validate(submitted))
     refused = submitted.join(checked.where("status != 'ok'").select("request_id", "status"), "request_id")
     concurrently(
@@ -24,22 +24,21 @@ def request_validate(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def request_work_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview how many squares, tasks and rows each requested run can produce."""
-    return requests.work_estimate(read_table(spark, data_dir, "run_requests"))
+    return requests.work_estimate(open_tables(spark, data_dir)["run_requests"])
 
 
 def request_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One queue of the squares and years that all requests ask for, with bounds in both coordinate systems."""
-    return requests.work_queue(read_table(spark, data_dir, "run_requests"))
+    return requests.work_queue(open_tables(spark, data_dir)["run_requests"])
 
 
 def request_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's bounds in WGS84 by two corners, four corners and densified edges."""
-    return requests.envelopes(read_table(spark, data_dir, "run_requests"))
+    return requests.envelopes(open_tables(spark, data_dir)["run_requests"])
 
 
 def request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each request is loaded already, can be run now, is only listed, or has no raster."""
-    submitted, cells, index, headers = (
-        read_table(spark, data_dir, name) for name in ("run_requests", "grid_cells", "tile_index", "tile_headers")
-    )
-    return requests.backlog(submitted, cells, catalogue.with_headers(catalogue.serving(catalogue.entries_near(index)), headers))
+    tables = open_tables(spark, data_dir)
+    served = catalogue.served_chunks(catalogue.entries_near(tables["tile_index"]), tables["tile_headers"])
+    return requests.backlog(tables["run_requests"], tables.cells, served)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.config import RegridConfig
 from gridloom.constants import PUBLISHED_YEARS
-from gridloom.sources.tables import read_cells, read_table
+from gridloom.sources.tables import open_tables
 from gridloom.streaming.blocks import LiveRegrid, TileCompletion
 from gridloom.streaming.catalogue import ChunkQueue, CleanCatalogue
 from gridloom.streaming.cells import ChangeAlerts, LoadProgress
@@ -17,38 +17,38 @@ from gridloom.workspace import new_folder
 
 def stream_regrid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the cell table up to date as raster blocks arrive, are corrected or are blanked."""
-    index, headers = read_table(spark, data_dir, "tile_index"), read_table(spark, data_dir, "tile_headers")
-    folder = output_dir or new_folder(spark, "live_regrid")
-    return replay(LiveRegrid(spark, folder, index, headers, RegridConfig(PUBLISHED_YEARS)), data_dir)
+    tables, folder = open_tables(spark, data_dir), output_dir or new_folder(spark, "live_regrid")
+    job = LiveRegrid(spark, folder, tables["tile_index"], tables["tile_headers"], RegridConfig(PUBLISHED_YEARS))
+    return replay(job, tables)
 
 
 def stream_tile_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track arriving blocks and tell when each raster has been delivered in full."""
-    headers = read_table(spark, data_dir, "tile_headers")
-    return replay(TileCompletion(spark, output_dir or new_folder(spark, "completion"), headers), data_dir)
+    tables, folder = open_tables(spark, data_dir), output_dir or new_folder(spark, "completion")
+    return replay(TileCompletion(spark, folder, tables["tile_headers"]), tables)
 
 
 def stream_index_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain a clean catalogue with the newest entry for each raster."""
-    return replay(CleanCatalogue(spark, output_dir or new_folder(spark, "catalogue")), data_dir)
+    return replay(CleanCatalogue(spark, output_dir or new_folder(spark, "catalogue")), open_tables(spark, data_dir))
 
 
 def stream_chunk_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn newly published entries into a daily queue of chunks that need regridding."""
-    return replay(ChunkQueue(spark, output_dir or new_folder(spark, "queue")), data_dir)
+    return replay(ChunkQueue(spark, output_dir or new_folder(spark, "queue")), open_tables(spark, data_dir))
 
 
 def stream_load_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor appends to the cell table hour by hour."""
-    return replay(LoadProgress(spark, output_dir or new_folder(spark, "progress")), data_dir)
+    return replay(LoadProgress(spark, output_dir or new_folder(spark, "progress")), open_tables(spark, data_dir))
 
 
 def stream_change_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise and withdraw land-change alerts as cells of any year are loaded or reloaded."""
-    return replay(ChangeAlerts(spark, output_dir or new_folder(spark, "alerts")), data_dir)
+    return replay(ChangeAlerts(spark, output_dir or new_folder(spark, "alerts")), open_tables(spark, data_dir))
 
 
 def stream_class_signatures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a running mean embedding for each land-cover class as field observations come in."""
-    folder = output_dir or new_folder(spark, "signatures")
-    return replay(ClassSignatures(spark, folder, read_cells(spark, data_dir)), data_dir)
+    tables, folder = open_tables(spark, data_dir), output_dir or new_folder(spark, "signatures")
+    return replay(ClassSignatures(spark, folder, tables.cells), tables)

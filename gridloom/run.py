@@ -1,67 +1,66 @@
-"""Running the regridding job: in one go, or in resumable waves."""
+"""The regridding job, from a configuration to a written table."""
 
 from __future__ import annotations
 
 import logging
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.config import RegridConfig
+from gridloom.config import EXTENT, Bounds, RegridConfig
+from gridloom.constants import CHUNK_M
 from gridloom.kernels.shift_grid import ShiftGrid
 from gridloom.operators import audit, catalogue
-from gridloom.operators.cells import UNIT_KEY, unit_summary
-from gridloom.operators.rasters import delivery_log
-from gridloom.operators.regrid import Regridder, first_paths, stored_form
-from gridloom.operators.scaling import broadcast_if_small, scan_filter
-from gridloom.sources import folders
+from gridloom.operators.joins import scan_filter
+from gridloom.operators.rasters import checked_deliveries
+from gridloom.operators.regrid import Regridder, stored_form
+from gridloom.operators.routes import first_paths, uncatalogued_sources
+from gridloom.sources import geotiff
 from gridloom.sources.cell_table import BY_CHUNK, BY_YEAR, CellTable
 from gridloom.sources.tables import RasterStore
-from gridloom.workspace import concurrently, materialise, materialise_counting
+from gridloom.workspace import concurrently, materialise, new_folder
 
 logger = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = "chunk_ref string, year smallint, status string, cell_count bigint, band_sum bigint, attempt int"
-UNITS_PER_WAVE = 5_000
 
-
-def _sources(store: RasterStore, config: RegridConfig) -> DataFrame:
-    return first_paths(catalogue.stored_sources(store.index, store.headers, config.region, config.years))
-
-
-def _output_table(store: RasterStore, config: RegridConfig) -> CellTable:
-    partitioning = BY_CHUNK if config.mode == "replace" else BY_YEAR
-    return CellTable(store.blocks.sparkSession, config.output_path, config.table_name, partitioning)
+def sources_of(index: DataFrame, headers: DataFrame, config: RegridConfig) -> DataFrame:
+    """The rasters that a run reads for each of its chunks and years."""
+    return first_paths(catalogue.stored_sources(index, headers, config.region, config.years))
 
 
 def regrid(store: RasterStore, config: RegridConfig, shift_grid: ShiftGrid | None = None) -> DataFrame:
     """The cells of a run, with their bands packed, without writing them."""
-    regridder = Regridder(_sources(store, config), config.region, config.resampling, shift_grid)
+    regridder = Regridder(sources_of(store.index, store.headers, config), config.region, config.resampling, shift_grid)
     return stored_form(regridder.cells(store.blocks), config.geometry)
 
 
 def skipped_inputs(store: RasterStore, config: RegridConfig) -> DataFrame:
-    """What a run has to skip, with reasons: entries near its region, and deliveries of the rasters it lists."""
-    entries = catalogue.entries_near(store.index, config.region).where(
-        F.expr("year IS NULL") | F.col("year").isin(*config.years)
+    """What a run has to skip, with reasons: entries near its region, and deliveries of the rasters they list."""
+    in_years = F.col("year").isNull() | F.col("year").isin(*config.years)
+    entries = materialise(catalogue.entries_near(store.index, config.region).where(in_years))
+    listed = entries.where("problem IS NULL").select("object_key")
+    deliveries = checked_deliveries(store.blocks.where(scan_filter(listed, "object_key")), store.headers)
+    return audit.rejects(
+        entries,
+        catalogue.served_chunks(entries, store.headers, config.region),
+        deliveries.join(listed.distinct(), "object_key"),
     )
-    served = materialise(catalogue.with_headers(catalogue.serving(entries, config.region), store.headers))
-    listed = broadcast_if_small(served.select("object_key").distinct())
-    blocks = store.blocks.where(scan_filter(listed, "object_key")).join(listed, "object_key", "left_semi")
-    return audit.rejects(entries, served, delivery_log(blocks, store.headers))
 
 
 def run_regrid(store: RasterStore, config: RegridConfig, shift_grid: ShiftGrid | None = None) -> CellTable:
     """Regrid, and write the cells to the configured table or folder.
 
-    Skipped inputs are appended beside the output, under its name or path with the suffix ``_rejects``.
+    Skipped inputs are appended beside the output, under its path or name with the suffix ``_rejects``.
     """
-    table = _output_table(store, config)
+    spark, replacing = store.blocks.sparkSession, config.mode == "replace"
+    table = CellTable(spark, config.output_path, config.table_name, BY_CHUNK if replacing else BY_YEAR)
 
     def write_cells() -> None:
-        write = table.replace_chunks if config.mode == "replace" else table.append
-        write(regrid(store, config, shift_grid))
+        cells = regrid(store, config, shift_grid)
+        if replacing:
+            table.replace_chunks(cells if table.partitioning == BY_CHUNK else materialise(cells))
+        else:
+            table.append(cells)
 
     def write_rejects() -> None:
         writer = skipped_inputs(store, config).withColumn("run_at", F.current_timestamp()).write.mode("append")
@@ -72,65 +71,34 @@ def run_regrid(store: RasterStore, config: RegridConfig, shift_grid: ShiftGrid |
             writer.saveAsTable(f"{name}_rejects{closing_quote}", "parquet")
 
     logger.info("regridding %s for %s into %s", config.region, config.years, table.name or table.path)
-    concurrently(table.spark, write_cells, write_rejects)
+    concurrently(spark, write_cells, write_rejects)
     return table
 
 
-class ResumableRun:
-    """A run that can be stopped at any point and started again.
+def fetch_rasters(index: DataFrame, folder: str, config: RegridConfig, output_dir: str | None = None) -> RasterStore:
+    """Make the store for a run from the GeoTIFF files that a catalogue lists, reading only the windows it needs.
 
-    A *unit* is a chunk and year that some stored entry serves. Units are written in waves, and each
-    wave is then recorded in a ledger. Writing replaces a unit's rows, so a unit that was written
-    but not recorded is simply written again. All state lies in the table and the ledger.
+    Args:
+        index: The catalogue.
+        folder: The folder or bucket in which its object keys lie.
+        config: The run.
+        output_dir: A new folder for the decoded blocks and for the list of files that could not be read.
     """
+    keys = catalogue.entries_near(index, config.region, config.years).where("problem IS NULL AND object_key != ''")
+    listing = keys.selectExpr("object_key AS file", "object_key", "current_timestamp() AS modified_at").distinct()
+    output_dir = output_dir or new_folder(index.sparkSession, "fetched")
+    fetched = geotiff.ingest(folder, listing, output_dir, config.region, extended=True)
+    return RasterStore(index, fetched.headers, fetched.blocks)
 
-    def __init__(self, store: RasterStore, config: RegridConfig, ledger_path: str, shift_grid: ShiftGrid | None = None):
-        if config.mode != "replace":
-            raise ValueError("a resumable run needs the mode replace")
-        self._store, self._config, self._ledger_path, self._shift_grid = store, config, ledger_path, shift_grid
-        self.table = _output_table(store, config)
-
-    @cached_property
-    def _sources(self) -> DataFrame:
-        return materialise(_sources(self._store, self._config))
-
-    def ledger(self) -> DataFrame:
-        """One row per finished unit: its status, cell_count, band_sum and the attempt that finished it."""
-        folders.create(self.table.spark, self._ledger_path)
-        return self.table.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path)
-
-    def pending_units(self) -> DataFrame:
-        """The units that the ledger lacks."""
-        units = self._sources.selectExpr("chunk_ref", "smallint(year) AS year").distinct()
-        return units.join(self.ledger(), UNIT_KEY, "left_anti")
-
-    def write(self, units: DataFrame) -> None:
-        """Regrid some units into the table. There are at most 9,100 units a year, so they are broadcast."""
-        sources = self._sources.join(F.broadcast(units), UNIT_KEY, "left_semi")
-        regridder = Regridder(sources, self._config.region, self._config.resampling, self._shift_grid)
-        self.table.replace_chunks(stored_form(regridder.cells(self._store.blocks), self._config.geometry))
-
-    def record(self, units: DataFrame, attempt: int) -> None:
-        """Enter written units in the ledger, with totals read back from the table, as a single file."""
-        written = unit_summary(self.table.read_partitions_of(units))
-        entries = units.join(written, UNIT_KEY, "left").selectExpr(
-            *UNIT_KEY,
-            "if(row_count IS NULL, 'empty', 'written') AS status",
-            "coalesce(row_count, 0) AS cell_count",
-            "coalesce(band_sum, 0) AS band_sum",
-            f"{attempt} AS attempt",
-        )
-        entries.repartition(1).write.mode("append").parquet(self._ledger_path)
-
-    def finish(self, units_per_wave: int = UNITS_PER_WAVE) -> int:
-        """Make an attempt at all pending units, and return how many there were."""
-        pending, count = materialise_counting(self.pending_units())
-        if count:
-            attempt = (self.ledger().agg(F.max("attempt")).first()[0] or 0) + 1
-            numbered = pending.selectExpr("*", f"(row_number() OVER (ORDER BY year, chunk_ref) - 1) div {units_per_wave} AS wave")
-            for wave in range(-(-count // units_per_wave)):
-                logger.info("attempt %d: wave %d of %d pending units", attempt, wave + 1, count)
-                units = numbered.where(f"wave = {wave}").drop("wave")
-                self.write(units)
-                self.record(units, attempt)
-        return count
+
+def regrid_files(folder: str, listing: DataFrame, output_dir: str, bounds: Bounds | None = None) -> DataFrame:
+    """The cells of GeoTIFF files that no catalogue lists, with the object_key of the file that supplies each.
+
+    With bounds, only the chunks that share area with them are read and regridded. The other arguments
+    are those of :func:`geotiff.ingest`.
+    """
+    region = bounds and bounds.snapped(CHUNK_M)
+    files = geotiff.ingest(folder, listing, output_dir, region)
+    sources = uncatalogued_sources(files.headers.join(files.manifest.select("object_key", "year"), "object_key"))
+    cells = Regridder(sources, region or EXTENT).cells(files.blocks)
+    return stored_form(cells.withColumnRenamed("path", "object_key"), True, "object_key")

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
-RECOMMENDED_SETTINGS = {
-    _METHOD_LIMIT: "8000",
+QUERY_SETTINGS = {
+    # Whole-stage code over 64 bands is one long method, which the JVM compiles late or never. Below
+    # these limits Spark generates many short methods instead, and scans run two to seven times faster.
+    "spark.sql.codegen.maxFields": "60",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Footprints, polygons and bit masks are few bytes but much work, so small shuffles should stay spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# These only take effect when a session starts.
+START_UP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def session_builder(app_name: str = "gridloom") -> SparkSession.Builder:
     """A session builder with the recommended settings; the master comes from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
-
+    return SparkSession.builder.appName(app_name).config(map=QUERY_SETTINGS | START_UP_SETTINGS)
 
-def split_long_generated_code(spark: SparkSession) -> None:
-    """Have Spark split generated methods above 8000 bytes, unless the session has a limit of its own.
 
-    The JVM never compiles longer methods. One formula for each of 64 bands is longer, and runs about
-    seven times slower in one piece.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, RECOMMENDED_SETTINGS[_METHOD_LIMIT])
+def tune(spark: SparkSession) -> None:
+    """Give a running session those of the query settings that it has no value of its own for."""
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -9,23 +9,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from gridloom.operators.cells import UNIT_KEY, pack_bands, unpack_bands
-from gridloom.operators.scaling import is_one_of
+from gridloom.operators.joins import is_one_of
 from gridloom.sources import folders
-from gridloom.workspace import materialise
 
-# Few large partitions suit a table that is only appended to. One partition per chunk and year, of
-# up to a million rows, lets a re-run or a merge rewrite just what it touches.
+# Few partitions suit a table that is small or only appended to. One for each chunk and year, of up
+# to a million rows, lets a re-run or a merge of a large table rewrite just what it touches.
 BY_YEAR = ("year",)
 BY_CHUNK = ("chunk_ref", "year")
+# About 3 GB. Below this, rewriting a year costs less than keeping thousands of small files.
+MOST_ROWS_BY_YEAR = 40_000_000
 TARGET_FILE_BYTES = 128 * 2**20
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-def clustered(cells: DataFrame) -> DataFrame:
-    """Gather rows by chunk and year, so that they land in few files. Spark splits oversized groups."""
-    return cells.hint("rebalance", *UNIT_KEY)
+
+def _swap_units(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return stored.join(fresh.select(UNIT_KEY).distinct(), UNIT_KEY, "left_anti").unionByName(fresh)
 
 
 class CellTable:
@@ -34,22 +35,39 @@ class CellTable:
     ``partitioning`` applies when the table is created; an existing table keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, name: str | None = None, partitioning=BY_YEAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        name: str | None = None,
+        partitioning: tuple[str, ...] = BY_YEAR,
+    ):
         if not (path or name):
             raise ValueError("a cell table needs a name or a path")
-        self.spark, self.path, self.name, self.partitioning = spark, path, name, tuple(partitioning)
+        self.spark, self.path, self.name, self.partitioning = spark, path, name, partitioning
         self._schema = None
         if name and spark.catalog.tableExists(name):
             self._describe()
-        elif not name and (entries := folders.entry_names(spark, path)):
+        elif path and (entries := folders.entry_names(spark, path)):
             self.partitioning = next((by for by in (BY_CHUNK, BY_YEAR) if entries[0].startswith(f"{by[0]}=")), ())
 
+    @classmethod
+    def create(cls, cells: DataFrame, path: str, expected_rows: int) -> CellTable:
+        """Start a table that later runs will change, partitioned to suit its size."""
+        table = cls(cells.sparkSession, path, partitioning=BY_YEAR if expected_rows <= MOST_ROWS_BY_YEAR else BY_CHUNK)
+        table.append(table._gathered(cells))
+        return table
+
     def _describe(self) -> None:
         details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
         wanted = "from_json(json_metadata, 'location string, partition_columns array<string>')"
         location, partition_columns = details.selectExpr(wanted).first()[0]
         self.path, self.partitioning = location, tuple(partition_columns or ())
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return self.spark.catalog.tableExists(self.name) if self.name else bool(folders.entry_names(self.spark, self.path))
+
     def read(self) -> DataFrame:
         """All rows, starting with bng_ref, year and the 64 bands."""
         if self.name:
@@ -58,45 +76,42 @@ class CellTable:
             stored = (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(self.path)
         return stored.selectExpr("bng_ref", "smallint(year) AS year", "* EXCEPT (bng_ref, year)")
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+    def _read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that some rows fall in, of which the grid has at most 9,100 a year."""
         partition = f"concat_ws('/', {', '.join(self.partitioning)})"
         touched = [row[0] for row in rows.selectExpr(partition).distinct().collect()]
         return self.read().where(is_one_of(partition, touched))
 
+    def _gathered(self, cells: DataFrame) -> DataFrame:
+        """Keep every task from writing to every one of many partitions. Spark splits oversized groups."""
+        return cells.hint("rebalance", *BY_CHUNK) if self.partitioning == BY_CHUNK else cells
+
     def _writer(self, cells: DataFrame) -> DataFrameWriter:
         stored = unpack_bands(cells.sortWithinPartitions(*self.partitioning, "bng_ref"))
         self._schema = stored.schema
         return stored.write.format("parquet").partitionBy(*self.partitioning)
 
-    def _keep_readable(self) -> None:
-        """A partitioned write of no rows leaves no file, and so no schema. Store one without rows."""
-        if not folders.entry_names(self.spark, self.path):
-            placeholder = "/".join(f"{name}={'0' if name == 'year' else 'none'}" for name in self.partitioning)
-            no_rows = self.spark.createDataFrame([], self._schema).drop(*self.partitioning)
-            no_rows.write.parquet(f"{self.path}/{placeholder}")
+    def _save(self, cells: DataFrame, mode: str, **options: str) -> None:
+        """Write to the folder. No rows would leave no file and so no schema, hence the empty stand-in."""
+        self._writer(cells).save(self.path, mode=mode, **options)
+        if not self.name and not self.exists():
+            partition = "/".join(f"{name}={'0' if name == 'year' else 'none'}" for name in self.partitioning)
+            unpack_bands(cells).drop(*self.partitioning).limit(0).write.parquet(f"{self.path}/{partition}")
 
     def append(self, cells: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        writer = self._writer(cells).mode("append")
         if not self.name:
-            writer.save(self.path)
-            self._keep_readable()
+            self._save(cells, "append")
         elif self.path:
-            writer.saveAsTable(self.name, path=self.path)
+            self._writer(cells).saveAsTable(self.name, mode="append", path=self.path)
         else:
-            writer.saveAsTable(self.name)
+            self._writer(cells).saveAsTable(self.name, mode="append")
             self._describe()
 
     def _overwrite_partitions(self, cells: DataFrame) -> None:
-        if self.name and not self.spark.catalog.tableExists(self.name):
-            self.append(cells)
-            return
-        self._writer(cells).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._save(cells, "overwrite", partitionOverwriteMode="dynamic")
         if self.name:
             self.spark.catalog.recoverPartitions(self.name)
-        else:
-            self._keep_readable()
 
     def _require_partitions(self) -> None:
         if not self.partitioning:
@@ -104,17 +119,21 @@ class CellTable:
 
     def replace_chunks(self, cells: DataFrame) -> None:
         """Make these the only rows of each chunk and year that they occur in. Other rows stay."""
-        if self.partitioning == BY_CHUNK:
+        if not self.exists():
+            self.append(cells)
+        elif self.partitioning == BY_CHUNK:
             self._overwrite_partitions(cells)
         else:
-            self.merge(cells, lambda old, new: old.join(new.select(UNIT_KEY).distinct(), UNIT_KEY, "anti").unionByName(new))
+            self.merge(cells, _swap_units)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
+        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
+
+        The changes are read more than once, so they should be stored or materialised.
+        """
         self._require_partitions()
-        changes = materialise(changes)
-        stored = pack_bands(self.read_partitions_of(changes))
-        self._overwrite_partitions(clustered(combine(stored, changes).select(*stored.columns)))
+        stored = pack_bands(self._read_partitions_of(changes))
+        self._overwrite_partitions(self._gathered(combine(stored, changes).select(*stored.columns)))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the table as few files, each with its own range of year and bng_ref, and refresh its statistics.
@@ -128,7 +147,7 @@ class CellTable:
         spare_files = len(files) - len({file.rsplit("/", 1)[0] for file in files})
         by_size = folders.size_of(self.spark, self.path) // target_file_bytes + 1
         range_count = max(by_size, min(self.spark.sparkContext.defaultParallelism, spare_files // 4))
-        rows = pack_bands(stored.withColumn("tie", F.expr("xxhash64(_metadata.file_path, _metadata.row_index)")))
+        rows = pack_bands(stored.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS tie"))
         ranges = rows.repartitionByRange(range_count, *self.partitioning, "bng_ref", "tie")
         self._overwrite_partitions(ranges.drop("tie"))
         if self.name:

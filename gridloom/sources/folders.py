@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -31,11 +33,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-def create(spark: SparkSession, folder: str) -> str:
-    """Make a folder and return its full URI."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Arrow's file systems know it, for tasks that read or write files themselves."""
+    file_system, resolved = _resolve(spark, path)
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(resolved).toUri().toASCIIString())
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Make a folder, unless it is there."""
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

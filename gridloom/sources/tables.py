@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.constants import BAND_NAMES
+from gridloom.session import tune
 
 SCHEMAS = {
     "tile_index": (
@@ -49,11 +50,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the cell table that earlier runs appended to."""
-    return read_table(spark, data_dir, "grid_cells")
-
-
 def write_and_read(frame: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write a new Parquet table and return it as read back, with the same columns and types."""
     frame.write.partitionBy(*partition_columns).parquet(path)
@@ -72,3 +68,34 @@ class RasterStore:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RasterStore:
         return cls(*(read_table(spark, data_dir, name) for name in ("tile_index", "tile_headers", "raster_blocks")))
+
+
+@dataclass(frozen=True)
+class InputTables:
+    """The input tables in one folder. Only those that a job asks for need be there."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @property
+    def cells(self) -> DataFrame:
+        """The cell table that earlier runs appended to."""
+        return self["grid_cells"]
+
+    @property
+    def cells_as_stored(self) -> DataFrame:
+        """The cell table with the schema found in its files, for the jobs that check it."""
+        return self.spark.read.parquet(table_path(self.data_dir, "grid_cells"))
+
+    @property
+    def rasters(self) -> RasterStore:
+        return RasterStore.read(self.spark, self.data_dir)
+
+
+def open_tables(spark: SparkSession, data_dir: str) -> InputTables:
+    """How every ready-made job begins: tune the session for wide tables, and find the inputs."""
+    tune(spark)
+    return InputTables(spark, data_dir)

@@ -2,65 +2,65 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridloom.constants import BAND_COUNT, CELL_M
+from gridloom.constants import BAND_COUNT
 from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays, lattice
-from gridloom.operators.scaling import broadcast_if_small
-from gridloom.spatial.tiles import CELL_SCHEMA, TILE_CELLS, TILE_KEY, Tile, into_tiles, map_tiles
-from gridloom.workspace import materialise, materialise_measuring
+from gridloom.operators.joins import broadcast_if_small
+from gridloom.spatial.tiles import TILE_CELLS, Tiling
+from gridloom.workspace import materialise_measuring
 
 LEAST_NEIGHBOURS = 5
 FIRST_HALO = 16
-_SCHEMA = f"{CELL_SCHEMA}, fill_round int, neighbour_count int, embedding array<double>"
 
 
-def _fill_tile(tile: Tile, rounds_done: int, rounds: int) -> pa.Table:
-    given_first = np.argsort(tile.rows["bands"].is_null().to_numpy(), kind="stable")
-    filled_before = arrays.matrix(tile.rows["embedding"])
-    each_round = lattice.fill_rounds(tile.x[given_first], tile.y[given_first], tile.bands, filled_before, LEAST_NEIGHBOURS)
-    no_cells = (*np.empty((3, 0), np.int32), np.empty((0, BAND_COUNT)))
-    found = [no_cells, *islice(each_round, rounds)]
-    x, y, counts, means = map(np.concatenate, zip(*found))
-    fills = tile.table(
-        easting=(x * CELL_M).astype(np.int32),
-        northing=(y * CELL_M).astype(np.int32),
-        fill_round=np.repeat(rounds_done + np.arange(len(found), dtype=np.int32), [len(cells[0]) for cells in found]),
-        neighbour_count=counts.astype(np.int32),
-        embedding=arrays.list_column(means),
-    )
-    return fills.filter(tile.depth(x, y) >= 0)
+def _fill_pass(tiling: Tiling, present: DataFrame, rounds_done: int) -> tuple[DataFrame, int]:
+    """Play as many rounds as the halo is wide. Gives the cells filled, and the last round that filled any."""
 
+    def fill(rows: pa.Table) -> dict:
+        is_filled = rows["bands"].is_null().to_numpy()
+        vectors = arrays.matrix(rows["bands"]), arrays.matrix(rows["embedding"])
+        each_round = lattice.fill_rounds(tiling.lattice(rows), is_filled, *vectors, LEAST_NEIGHBOURS)
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, BAND_COUNT))
+        slots, counts, means = zip(nothing, *islice(each_round, tiling.halo))
+        return {
+            "slot": np.concatenate(slots),
+            "fill_round": rounds_done + np.repeat(np.arange(len(slots)), list(map(len, slots))),
+            "neighbour_count": np.concatenate(counts),
+            "embedding": arrays.list_column(np.concatenate(means)),
+        }
 
-def fill_holes(complete: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+    fills = tiling.map(present, fill, "slot long, fill_round int, neighbour_count int, embedding array<double>")
+    own = tiling.located(fills).where("depth >= 0").drop("slot", "depth")
+    kept, measured = materialise_measuring(own, last_round=f"coalesce(max(fill_round), {rounds_done})")
+    return kept, measured["last_round"]
+
+
+def fill_holes(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     """Fill, round by round, every absent cell with five or more of its eight neighbours present, by their mean.
 
-    A round looks one cell far, so a tile with a halo of n cells can play n rounds on its own. If the
-    last of them still fills something, another pass continues, for the tiles near those cells only
-    and with a wider halo.
+    The complete rows are present at the start. A round looks one cell far, so a tile with a halo of n
+    cells can play n rounds on its own. If the last of them still fills something, another pass
+    continues, for the tiles near those cells only and with a wider halo.
     """
-    given = complete.selectExpr("year", "easting", "northing", "bands", "cast(NULL AS array<double>) AS embedding")
-    passes, rounds_done, halo = [], 0, min(FIRST_HALO, tile_cells)
-    tiled = into_tiles(given, tile_cells, halo)
-    while True:
-        fills, measured = materialise_measuring(
-            map_tiles(tiled, partial(_fill_tile, rounds_done=rounds_done, rounds=halo), _SCHEMA, tile_cells).drop("tile_x", "tile_y"),
-            last_round="max(fill_round)",
-        )
-        passes.append(fills)
-        filled = reduce(DataFrame.union, passes)
-        if measured["last_round"] != rounds_done + halo:
-            return filled.select(
-                grid_ref("easting", "northing").alias("bng_ref"), "year", "fill_round", "neighbour_count", "embedding"
-            )
-        given = given if rounds_done else materialise(given)
-        rounds_done, halo = rounds_done + halo, min(4 * halo, tile_cells)
-        unsettled = into_tiles(fills.where(f"fill_round = {rounds_done}"), tile_cells, halo).select(*TILE_KEY).distinct()
-        present = given.union(filled.selectExpr("year", "easting", "northing", "NULL", "embedding"))
-        tiled = into_tiles(present, tile_cells, halo).join(broadcast_if_small(unsettled), TILE_KEY, "left_semi")
+
+    def given(tiling: Tiling) -> DataFrame:
+        return tiling.complete_rows(cells).selectExpr("*", "cast(NULL AS array<double>) AS embedding")
+
+    tiling = Tiling(tile_cells, min(FIRST_HALO, tile_cells))
+    filled, last_round = _fill_pass(tiling, given(tiling), 0)
+    rounds_done = tiling.halo
+    while last_round == rounds_done:
+        tiling = Tiling(tile_cells, min(4 * tiling.halo, tile_cells))
+        newest = tiling.placed(filled.where(f"fill_round = {rounds_done}"))
+        unsettled = broadcast_if_small(newest.select("tile").distinct())
+        present = given(tiling).unionByName(tiling.placed(filled, "embedding"), allowMissingColumns=True)
+        more, last_round = _fill_pass(tiling, present.join(unsettled, "tile", "left_semi"), rounds_done)
+        filled, rounds_done = filled.union(more), rounds_done + tiling.halo
+    ref = grid_ref("easting", "northing").alias("bng_ref")
+    return filled.select(ref, "year", "fill_round", "neighbour_count", "embedding")

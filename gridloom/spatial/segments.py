@@ -4,97 +4,99 @@ Each tile first joins its own cells into *pieces*. Pieces of different tiles tha
 belong together, so only the small graph of pieces is left to be connected across the cluster.
 """
 
-from collections.abc import Callable
+from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import ALIKE_DISTANCE, CELL_M, CHANGE_DISTANCE
 from gridloom.functions.grid import grid_ref
-from gridloom.kernels import lattice
+from gridloom.kernels import arrays, lattice
 from gridloom.operators.change import yearly_distances
-from gridloom.operators.scaling import broadcast_if_small
+from gridloom.operators.current import complete_by_cell
+from gridloom.operators.joins import broadcast_if_small
 from gridloom.spatial.components import component_roots, links_through
-from gridloom.spatial.tiles import CELL_SCHEMA, TILE_CELLS, TILE_KEY, Tile, into_tiles, map_tiles, vector_tiles
+from gridloom.spatial.tiles import TILE_CELLS, Tiling
 from gridloom.workspace import materialise
 
 
-def alike_pairs(tile: Tile, greatest_distance: float) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of a tile that share an edge and have nearly the same direction."""
-    first, second = tile.pairs(lattice.EDGE_PAIRS)
-    alike = lattice.pair_distances(tile.bands, first, second) <= greatest_distance
-    return first[alike], second[alike]
+def _with_roots(pieces: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each piece's ``root``, which is the same for all pieces that the located rows connect."""
+    links = links_through(rows.where("depth <= 0"), ["year", "easting", "northing"], "piece")
+    roots = component_roots(links).withColumnRenamed("node", "piece")
+    return pieces.join(roots.hint("merge"), "piece", "left").withColumn("root", F.coalesce("root", "piece"))
 
 
-def _pieces(tiled: DataFrame, pairs: Callable[[Tile], tuple], tile_cells: int, **carried: str) -> tuple[DataFrame, DataFrame]:
-    """The tiles' rows with ``own`` and ``piece``, and the ``root`` of each piece that is joined to others.
-
-    A piece is numbered after one of its cells, so equal numbers in two tiles mean the same group anyway.
-    """
-
-    def number(tile: Tile) -> pa.Table:
-        member = lattice.smallest_connected(len(tile.x), *pairs(tile))
-        cell_numbers = (tile.key["year"].as_py() << 40) + (tile.x.astype(np.int64) << 20) + tile.y
-        kept = {name: tile.rows[name] for name in carried}
-        return tile.cell_table(np.ones(len(member), bool), own=tile.own, shared=tile.shared, piece=cell_numbers[member], **kept)
-
-    schema = ", ".join([CELL_SCHEMA, "own boolean, shared boolean, piece long", *map(" ".join, carried.items())])
-    rows = materialise(map_tiles(tiled, number, schema, tile_cells))
-    links = links_through(rows.where("shared"), ["year", "easting", "northing"], "piece")
-    return rows, broadcast_if_small(component_roots(links).withColumnRenamed("node", "piece"))
-
-
-def change_patches(complete: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def change_patches(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     """One row per year and group of changed cells that touch at an edge or a corner."""
-    changed = yearly_distances(complete).where(f"distance > {CHANGE_DISTANCE}D")
-    tiled = into_tiles(changed.select("year", "easting", "northing", "distance"), tile_cells, halo=1)
-    rows, roots = _pieces(tiled, lambda tile: tile.pairs(lattice.EDGE_AND_CORNER_PAIRS), tile_cells, distance="double")
+    tiling = Tiling(tile_cells)
+
+    def connect(rows: pa.Table) -> dict:
+        grid = tiling.lattice(rows)
+        smallest = lattice.smallest_connected(len(rows), *grid.pairs(lattice.EDGE_AND_CORNER_PAIRS))
+        return {"slot": grid.slots, "piece": grid.slots[smallest], "distance": rows["distance"]}
+
+    changed = yearly_distances(complete_by_cell(cells)).where(f"distance > {CHANGE_DISTANCE}D")
+    connected = tiling.map(tiling.placed(changed, "distance"), connect, "slot long, piece long, distance double")
+    rows = tiling.located(materialise(connected))
+    pieces = (
+        rows.where("depth >= 0")
+        .groupBy("piece", "year")
+        .agg(
+            F.min(grid_ref("easting", "northing")).alias("first_ref"),
+            F.count("*").alias("cells"),
+            F.sum("distance").alias("distances"),
+            F.min("easting").alias("minx"),
+            F.min("northing").alias("miny"),
+            F.max("easting").alias("maxx"),
+            F.max("northing").alias("maxy"),
+        )
+    )
     return (
-        rows.where("own")
-        .join(roots, "piece", "left")
-        .groupBy("year", F.expr("coalesce(root, piece) AS patch"))
+        _with_roots(pieces, rows)
+        .groupBy("year", "root")
         .agg(
-            F.min(grid_ref("easting", "northing")).alias("patch_ref"),
-            *map(F.expr, ("count(1) AS cell_count", "avg(distance) AS mean_distance")),
-            *map(F.expr, ("min(easting) AS minx", "min(northing) AS miny")),
-            *map(F.expr, (f"max(easting) + {CELL_M} AS maxx", f"max(northing) + {CELL_M} AS maxy")),
+            F.expr("min(first_ref) AS patch_ref"),
+            F.expr("sum(cells) AS cell_count"),
+            F.expr("sum(distances) / sum(cells) AS mean_distance"),
+            F.expr("min(minx) AS minx"),
+            F.expr("min(miny) AS miny"),
+            F.expr(f"max(maxx) + {CELL_M} AS maxx"),
+            F.expr(f"max(maxy) + {CELL_M} AS maxy"),
         )
-        .drop("patch")
+        .drop("root")
     )
 
 
-def segment(complete: DataFrame, greatest_distance: float = ALIKE_DISTANCE, tile_cells: int = TILE_CELLS) -> DataFrame:
-    """Give each row its segment: all cells of its year that a chain of alike edge neighbours leads to."""
+def segment(cells: DataFrame, greatest_distance: float = ALIKE_DISTANCE, tile_cells: int = TILE_CELLS) -> DataFrame:
+    """Give each complete row its segment: all cells of its year that a chain of alike edge neighbours leads to.
+
+    Rows learn their segment through their piece, so a vast segment is no hot key for them.
+    """
+    tiling = Tiling(tile_cells)
+
+    def connect(rows: pa.Table) -> dict:
+        grid = tiling.lattice(rows)
+        links = lattice.alike_pairs(grid, arrays.matrix(rows["bands"]), greatest_distance)
+        return {"slot": grid.slots, "piece": grid.slots[lattice.smallest_connected(len(rows), *links)]}
 
-    def describe(key: tuple, cells: pa.Table, pieces: pa.Table) -> pa.Table:
-        tile = Tile(key, cells, tile_cells)
-        segments = pieces.take(pc.index_in(cells["piece"], pieces["number"]))
-        root = segments["root"].to_numpy()
-        around = np.array([tile.neighbours(*offset) for offset in lattice.EDGE_NEIGHBOURS])
+    def mark_borders(rows: pa.Table) -> dict:
+        root, around = rows["root"].to_numpy(), tiling.lattice(rows).neighbours(lattice.EDGE_NEIGHBOURS)
         on_border = ((around < 0) | (root[around] != root)).any(axis=0)
-        return tile.cell_table(
-            tile.own, segment_ref=segments["segment_ref"], segment_cells=segments["segment_cells"], on_border=on_border
-        )
+        return dict(zip(rows.column_names, rows.columns), on_border=on_border)
 
-    rows, roots = _pieces(vector_tiles(complete, tile_cells), lambda tile: alike_pairs(tile, greatest_distance), tile_cells)
-    pieces = materialise(
-        rows.groupBy("piece", *TILE_KEY)
-        .agg(F.min(grid_ref("easting", "northing")).alias("first_ref"), F.expr("count_if(own) AS cells"))
-        .join(roots, "piece", "left")
-        .withColumn("root", F.expr("coalesce(root, piece)"))
-    )
-    totals = pieces.groupBy("root").agg(F.expr("min(first_ref) AS segment_ref"), F.expr("sum(cells) AS segment_cells"))
-    # Both sides of the cogroup stem from the same rows, so one of them needs its columns named anew.
-    described = pieces.join(totals, "root").selectExpr(
-        *(f"{name} AS {name}" for name in TILE_KEY), "piece AS number", "root", "segment_ref", "segment_cells"
+    connected = materialise(tiling.map(tiling.complete_rows(cells), connect, "slot long, piece long"))
+    rows = tiling.located(connected)
+    pieces = rows.groupBy("piece").agg(
+        F.min(grid_ref("easting", "northing")).alias("first_ref"), F.expr("count_if(depth >= 0) AS cells")
     )
-    return (
-        rows.select(*TILE_KEY, "easting", "northing", "piece")
-        .groupBy(*TILE_KEY)
-        .cogroup(described.groupBy(*TILE_KEY))
-        .applyInArrow(describe, f"{CELL_SCHEMA}, segment_ref string, segment_cells long, on_border boolean")
-        .select(grid_ref("easting", "northing").alias("bng_ref"), "year", "segment_ref", "segment_cells", "on_border")
+    rooted = materialise(_with_roots(pieces, rows))
+    totals = rooted.groupBy("root").agg(F.min("first_ref").alias("segment_ref"), F.sum("cells").alias("segment_cells"))
+    segments = broadcast_if_small(rooted.select("piece", "root").join(totals, "root"))
+
+    schema = "slot long, segment_ref string, segment_cells long, on_border boolean"
+    marked = tiling.located(tiling.map(tiling.with_tile(connected.join(segments, "piece")), mark_borders, schema))
+    return marked.where("depth >= 0").select(
+        grid_ref("easting", "northing").alias("bng_ref"), "year", "segment_ref", "segment_cells", "on_border"
     )

@@ -1,11 +1,12 @@
 """Growing labels outwards through alike neighbours: shortest paths from many sources at once.
 
-Each tile spreads the labels it knows as far as they go. What reaches its rim is passed on to the
-tiles around it, which run again only if they get such news. So the number of Spark rounds follows
+Each tile spreads the labels it knows as far as they go. Tiles then compare the cells along their
+common edges, and those that learn of a better way run again. So the number of Spark passes follows
 the tiles that a path crosses, not its length in cells.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
+
 from functools import reduce
 
 import numpy as np
@@ -16,97 +17,97 @@ from pyspark.sql import functions as F
 
 from gridloom.constants import ALIKE_DISTANCE
 from gridloom.functions.grid import grid_ref
-from gridloom.kernels import lattice
-from gridloom.spatial.segments import alike_pairs
-from gridloom.spatial.tiles import CELL_SCHEMA, TILE_CELLS, TILE_KEY, TILE_SCHEMA, Tile, into_tiles, map_tiles, vector_tiles
-from gridloom.workspace import concurrently, materialise, materialise_measuring
-
-_GRAPH = ("easting", "northing", "first", "second")
-_REACHED = ["year", "easting", "northing", "hops", "label"]
-_UNREACHED = 2**62
-
-
-def _graph(tile: Tile, greatest_distance: float) -> pa.Table:
-    """A tile as a single row: where its cells are, and which are linked."""
-    arrays = (tile.rows["easting"].to_numpy(), tile.rows["northing"].to_numpy(), *alike_pairs(tile, greatest_distance))
-    return tile.table(**{name: [values.astype(np.int32).tobytes()] for name, values in zip(_GRAPH, arrays)})
-
+from gridloom.kernels import arrays, lattice
+from gridloom.operators.joins import broadcast_if_small
+from gridloom.spatial.tiles import TILE_CELLS, Tiling
+from gridloom.workspace import materialise, materialise_measuring
 
-def _spread_in_tile(tile: Tile, first: np.ndarray, second: np.ndarray, seeds: pa.Table) -> pa.Table:
-    """The cells for which a seed that is news to this tile beats all that it knew before.
+# Any halo gives the same result. This one lets most paths that stray over a tile's edge finish in one pass.
+HALO = 12
 
-    A cost holds the hops, then the label's rank, then whether the seed is news, so that the smallest
-    cost settles all three ties in that order.
-    """
-    links = np.full((len(tile.x), 4), -1)
-    vertical = (tile.x[first] == tile.x[second]).astype(int)
-    links[first, vertical], links[second, 2 + vertical] = second, first
-
-    cells = tile.rows.append_column("cell", pa.array(np.arange(len(tile.x))))
-    seeds = seeds.join(cells, ["easting", "northing"], join_type="inner", use_threads=False)
-    labels = pc.unique(seeds["label"]).sort()
-    step = 2 * max(len(labels), 1)
-    ranks = pc.index_in(seeds["label"], labels).to_numpy()
-    start = np.full(len(tile.x), _UNREACHED)
-    np.minimum.at(
-        start, seeds["cell"].to_numpy(), seeds["hops"].to_numpy().astype(np.int64) * step + 2 * ranks + seeds["news"].to_numpy()
+_CELL = ["year", "easting", "northing"]
+_UNREACHED = 2**62
+_DIRECTION_BITS = 1 << np.arange(len(lattice.EDGE_NEIGHBOURS))[:, None]
+
+
+def _linked_cells(tiling: Tiling, cells: DataFrame, greatest_distance: float) -> DataFrame:
+    """The slot of each complete row, and as ``links`` one bit for each edge neighbour that is alike."""
+
+    def link(rows: pa.Table) -> dict:
+        grid = tiling.lattice(rows)
+        first, second = lattice.alike_pairs(grid, arrays.matrix(rows["bands"]), greatest_distance)
+        direction = (grid.slots[second] - grid.slots[first] > 1).astype(int)
+        linked = np.zeros((len(_DIRECTION_BITS), len(rows)), bool)
+        linked[direction, first] = linked[direction + 2, second] = True
+        return {"slot": grid.slots, "links": (linked * _DIRECTION_BITS).sum(axis=0)}
+
+    return tiling.map(tiling.complete_rows(cells), link, "slot long, links tinyint")
+
+
+def _spread_in_tiles(tiling: Tiling, linked: DataFrame, starts: DataFrame) -> DataFrame:
+    """The linked cells with the ``best`` way (hops, label) that their own tile offers them, or null."""
+
+    def spread(rows: pa.Table) -> dict:
+        grid, links = tiling.lattice(rows), rows["links"].to_numpy()
+        neighbours = np.where(links & _DIRECTION_BITS, grid.neighbours(lattice.EDGE_NEIGHBOURS), -1)
+        labels = pc.unique(rows["label"].drop_null()).sort()
+        # A cost is the hops and then the label's rank, so the smallest cost settles ties too.
+        step = max(len(labels), 1)
+        known = pc.add(pc.multiply(rows["hops"].cast(pa.int64()), step), pc.index_in(rows["label"], labels))
+        costs = lattice.spread_costs(neighbours.T, known.fill_null(_UNREACHED).to_numpy(), step, _UNREACHED)
+        hops, rank = (pa.array(part, mask=costs == _UNREACHED) for part in np.divmod(costs, step))
+        return {"slot": grid.slots, "links": links, "hops": hops, "label": labels.take(rank)}
+
+    rows = (
+        tiling.with_tile(linked.unionByName(starts, allowMissingColumns=True))
+        .repartition("tile")
+        .groupBy("slot", "tile")
+        .agg(F.max("links").alias("links"), F.min("best").alias("best"))
+        .where("links IS NOT NULL")
+        .select("tile", "slot", "links", "best.*")
+    )
+    reached = tiling.map(rows, spread, "slot long, links tinyint, hops int, label string")
+    return materialise(reached.selectExpr("slot", "links", "if(hops IS NULL, NULL, struct(hops, label)) AS best"))
+
+
+def _compare_edges(tiling: Tiling, reached: DataFrame) -> tuple[DataFrame, int]:
+    """The slots on both sides of each tile's edge with the best way that any tile has, and to how many it is news."""
+    compared = (
+        tiling.located(reached)
+        .where("depth IN (-1, 0)")
+        .repartition(*_CELL)
+        .groupBy(*_CELL, "slot")
+        .agg(F.min("best").alias("own"))
+        .selectExpr("slot", "own", f"min(own) OVER (PARTITION BY {', '.join(_CELL)}) AS best")
+        .selectExpr("slot", "best", "NOT best <=> own AS news")
     )
-    hops, tie_breaks = np.divmod(costs := lattice.spread_costs(links, start, step, _UNREACHED), step)
-    improved = costs % 2 == 1
-    label = labels.take(pa.array(tie_breaks // 2, mask=~improved))
-    return tile.cell_table(improved, hops=hops.astype(np.int32), label=label, passed_on=tile.shared & (costs < start))
+    edges, measured = materialise_measuring(compared, news="count_if(news)")
+    return edges, measured["news"]
 
 
 def spread_labels(
-    sources: DataFrame, complete: DataFrame, greatest_distance: float = ALIKE_DISTANCE, tile_cells: int = TILE_CELLS
+    sources: DataFrame, cells: DataFrame, greatest_distance: float = ALIKE_DISTANCE, tile_cells: int = TILE_CELLS
 ) -> DataFrame:
-    """Give every row that a source can reach the fewest ``hops`` from one, and the smallest label that near.
+    """Give every complete row that a source can reach the fewest ``hops`` from one, and the smallest label that near.
 
     Args:
         sources: One label for each year, easting and northing; those without a complete row are ignored.
-        complete: The rows to spread over.
+        cells: The cell table.
         greatest_distance: Edge neighbours at most this far apart are linked.
         tile_cells: Side of a tile.
     """
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                easting, northing, first, second = (np.frombuffer(batch[name][row].as_buffer(), np.int32) for name in _GRAPH)
-                key = tuple(batch[name][row] for name in TILE_KEY)
-                tile = Tile(key, pa.table({"easting": easting, "northing": northing}), tile_cells)
-                seeds = pa.Table.from_struct_array(batch["seeds"][row].values)
-                yield from _spread_in_tile(tile, first, second, seeds).to_batches()
-
-    graph_schema = ", ".join([TILE_SCHEMA, *(f"{name} binary" for name in _GRAPH)])
-    tiles = map_tiles(vector_tiles(complete, tile_cells), lambda tile: _graph(tile, greatest_distance), graph_schema, tile_cells)
-    graphs, news = concurrently(
-        complete.sparkSession,
-        lambda: materialise(tiles),
-        lambda: materialise(sources.selectExpr("year", "easting", "northing", "0 AS hops", "label")),
-    )
-    known, rounds = [], []
-    while True:
-        seeds = reduce(DataFrame.union, known, news.selectExpr("*", "true AS news"))
-        best_seeds = seeds.groupBy("year", "easting", "northing").agg(F.expr("min(struct(hops, label, news)) AS best"))
-        inboxes = (
-            into_tiles(best_seeds, tile_cells, halo=1)
-            .groupBy(*TILE_KEY)
-            .agg(F.expr("collect_list(struct(easting, northing, best.*)) AS seeds"))
-            .where("array_contains(seeds.news, true)")
-        )
-        improved, measured = materialise_measuring(
-            graphs.join(inboxes, TILE_KEY).mapInArrow(spread, f"{CELL_SCHEMA}, hops int, label string, passed_on boolean"),
-            passed_on="count_if(passed_on)",
-        )
-        rounds.append(improved.select(*_REACHED))
-        if not measured["passed_on"]:
-            break
-        known.append(news.selectExpr("*", "false"))
-        news = improved.where("passed_on").select(*_REACHED)
-    return (
-        reduce(DataFrame.union, rounds)
-        .groupBy("easting", "northing", "year")
-        .agg(F.expr("min(struct(hops, label)) AS best"))
-        .select(grid_ref("easting", "northing").alias("bng_ref"), "year", "best.label", "best.hops")
-    )
+    tiling = Tiling(tile_cells, min(HALO, tile_cells // 4 + 1))
+    starts = tiling.placed(sources, "struct(0 AS hops, label) AS best").drop("tile")
+    first = _spread_in_tiles(tiling, _linked_cells(tiling, cells, greatest_distance), starts)
+    passes = [first]
+    edges, news = _compare_edges(tiling, first)
+    while news:
+        stirred = broadcast_if_small(tiling.with_tile(edges.where("news")).select("tile").distinct())
+        linked, starts = (tiling.with_tile(rows).join(stirred, "tile", "left_semi") for rows in (first, edges))
+        passes.append(_spread_in_tiles(tiling, linked, starts))
+        edges, news = _compare_edges(tiling, edges.drop("news").union(passes[-1].drop("links")))
+
+    reached = tiling.located(reduce(DataFrame.union, passes)).where("depth >= 0 AND best IS NOT NULL")
+    if len(passes) > 1:
+        reached = reached.groupBy("slot", *_CELL).agg(F.min("best").alias("best"))
+    return reached.select(grid_ref("easting", "northing").alias("bng_ref"), "year", "best.label", "best.hops")

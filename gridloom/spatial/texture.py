@@ -1,4 +1,4 @@
-"""How vectors vary from place to place."""
+"""How the vectors of a cell table's complete rows vary from place to place."""
 
 from __future__ import annotations
 
@@ -12,75 +12,79 @@ from pyspark.sql import functions as F
 from gridloom.constants import BAND_COUNT, CELL_M, CHUNK_M, STEPS_PER_UNIT
 from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays, lattice
-from gridloom.spatial.tiles import CELL_SCHEMA, TILE_CELLS, Tile, map_tiles, vector_tiles
+from gridloom.spatial.tiles import TILE_CELLS, Tiling
 
 LAGS_M = (10, 20, 40, 80, 160, 320)
+# Tiles of the variogram divide a chunk, and are large against its longest lag.
+VARIOGRAM_TILE_CELLS = 500
 
 
-def _focal(tile: Tile) -> pa.Table:
-    first, second = tile.pairs(lattice.EDGE_AND_CORNER_PAIRS)
-    ends, distances = np.concatenate([first, second]), np.tile(lattice.pair_distances(tile.bands, first, second), 2)
-    counts = np.bincount(ends, minlength=len(tile.x))
-    farthest = np.zeros(len(counts))
-    np.maximum.at(farthest, ends, distances)
+def focal_texture(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+    """Each row's mean and greatest distance to the eight cells around it, and their common mean vector."""
+    tiling = Tiling(tile_cells)
 
-    raw = np.vstack([tile.bands, np.zeros(BAND_COUNT, np.int16)])
-    steps = raw * np.abs(raw)
-    totals = steps[:-1].astype(np.int32)
-    for offset in lattice.ALL_NEIGHBOURS:
-        totals += steps[tile.neighbours(*offset)]
-    return tile.cell_table(
-        tile.own,
-        neighbour_count=counts.astype(np.int32),
-        mean_distance=pa.array(np.bincount(ends, distances, len(counts)) / np.maximum(counts, 1), mask=counts == 0),
-        max_distance=pa.array(farthest, mask=counts == 0),
-        smoothed=arrays.list_column(totals / ((counts + 1) * STEPS_PER_UNIT)[:, None]),
-    )
+    def measure(rows: pa.Table) -> dict:
+        grid, bands = tiling.lattice(rows), arrays.matrix(rows["bands"])
+        first, second = grid.pairs(lattice.EDGE_AND_CORNER_PAIRS)
+        ends, distances = np.concatenate([first, second]), np.tile(lattice.pair_distances(bands, first, second), 2)
+        counts = np.bincount(ends, minlength=len(rows))
+        farthest = np.zeros(len(rows))
+        np.maximum.at(farthest, ends, distances)
 
+        raw = np.vstack([bands, np.zeros(BAND_COUNT, np.int16)])  # An absent neighbour, -1, finds the zeros.
+        steps = raw * np.abs(raw)
+        totals = steps[:-1].astype(np.int32)
+        for neighbour in grid.neighbours(lattice.ALL_NEIGHBOURS):
+            totals += steps[neighbour]
+        return {
+            "slot": grid.slots,
+            "neighbour_count": counts,
+            "distance_sum": np.bincount(ends, distances, len(rows)),
+            "max_distance": pa.array(farthest, mask=counts == 0),
+            "smoothed": arrays.list_column(totals / ((counts + 1) * STEPS_PER_UNIT)[:, None]),
+        }
 
-def focal_texture(complete: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
-    """Each row's mean and greatest distance to the eight cells around it, and their common mean vector."""
-    measures = "neighbour_count int, mean_distance double, max_distance double, smoothed array<double>"
-    focal = map_tiles(vector_tiles(complete, tile_cells), _focal, f"{CELL_SCHEMA}, {measures}", tile_cells)
-    return focal.select(
-        grid_ref("easting", "northing").alias("bng_ref"), "year", "neighbour_count", "mean_distance", "max_distance", "smoothed"
+    schema = "slot long, neighbour_count int, distance_sum double, max_distance double, smoothed array<double>"
+    measured = tiling.located(tiling.map(tiling.complete_rows(cells), measure, schema))
+    return measured.where("depth >= 0").select(
+        grid_ref("easting", "northing").alias("bng_ref"),
+        "year",
+        "neighbour_count",
+        F.try_divide("distance_sum", "neighbour_count").alias("mean_distance"),
+        "max_distance",
+        "smoothed",
     )
 
 
-def variogram(complete: DataFrame, lags_m: Sequence[int] = LAGS_M, tile_cells: int = TILE_CELLS) -> DataFrame:
+def variogram(cells: DataFrame, lags_m: Sequence[int] = LAGS_M) -> DataFrame:
     """For each chunk, year and lag: half the mean squared difference of vectors that far apart, east or north.
 
     A pair belongs to the chunk of its western or southern cell.
     """
     if any(lag <= 0 or lag % CELL_M for lag in lags_m):
         raise ValueError(f"lags must be positive multiples of {CELL_M} m, got {lags_m}")
-    reach = max(lags_m) // CELL_M
+    tiling = Tiling(VARIOGRAM_TILE_CELLS, halo=max(lags_m) // CELL_M)
 
-    def sum_pairs(tile: Tile) -> pa.Table:
-        steps = arrays.in_steps(tile.bands)
+    def sum_pairs(rows: pa.Table) -> dict:
+        grid, tiles, own = tiling.lattice(rows), rows["tile"].to_numpy(), rows["depth"].to_numpy() >= 0
+        steps = arrays.in_steps(arrays.matrix(rows["bands"]))
         energy = arrays.row_dots(steps, steps)
-        cells_per_chunk = CHUNK_M // CELL_M
-        chunk_numbers = tile.x // cells_per_chunk << 16 | tile.y // cells_per_chunk
-        _, member, chunk = np.unique(chunk_numbers, return_index=True, return_inverse=True)
-        pairs, squares = [], []
+        by_lag = []
         for lag in lags_m:
-            first, second = tile.pairs([(lag // CELL_M, 0), (0, lag // CELL_M)])
-            first, second = first[tile.own[first]], second[tile.own[first]]
-            squared_differences = energy[first] + energy[second] - 2 * lattice.pair_dots(steps, first, second)
-            pairs.append(np.bincount(chunk[first], minlength=len(member)))
-            squares.append(np.bincount(chunk[first], squared_differences, len(member)) / STEPS_PER_UNIT**2)
-        return tile.table(
-            easting=np.tile(tile.x[member] * CELL_M, len(lags_m)),
-            northing=np.tile(tile.y[member] * CELL_M, len(lags_m)),
-            lag_m=np.repeat(np.array(lags_m, np.int32), len(member)),
-            pairs=np.concatenate(pairs),
-            squares=np.concatenate(squares),
-        )
+            first, second = grid.pairs([(lag // CELL_M, 0), (0, lag // CELL_M)])
+            first, second = first[own[first]], second[own[first]]
+            squares = energy[first] + energy[second] - 2 * lattice.pair_dots(steps, first, second)
+            _, example, tile = np.unique(tiles[first], return_index=True, return_inverse=True)
+            slots = grid.slots[first[example]]
+            by_lag.append((slots, np.full(len(slots), lag), np.bincount(tile), np.bincount(tile, squares)))
+        return dict(zip(("slot", "lag_m", "pairs", "squares"), map(np.concatenate, zip(*by_lag))))
 
-    schema = f"{CELL_SCHEMA}, lag_m int, pairs long, squares double"
+    rows = tiling.located(tiling.complete_rows(cells)).select("tile", "slot", "depth", "bands")
     return (
-        map_tiles(vector_tiles(complete, tile_cells, reach, halo_south_west=0), sum_pairs, schema, tile_cells, reach)
-        .where("pairs > 0")
+        tiling.located(tiling.map(rows, sum_pairs, "slot long, lag_m int, pairs long, squares double"))
         .groupBy(grid_ref("easting", "northing", CHUNK_M).alias("chunk_ref"), "year", "lag_m")
-        .agg(F.expr("sum(pairs) AS pair_count"), F.expr("sum(squares) / sum(pairs) / 2 AS semivariance"))
+        .agg(
+            F.expr("sum(pairs) AS pair_count"),
+            F.expr(f"sum(squares) / sum(pairs) / {2 * STEPS_PER_UNIT**2}D AS semivariance"),
+        )
     )

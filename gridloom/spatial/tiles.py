@@ -4,77 +4,91 @@ One shuffle brings every cell together with its neighbours, where a self-join wo
 vector once per direction. A tile's size is fixed by the grid, so no group can grow with the data.
 """
 
-from collections.abc import Callable
-from functools import cached_property
+from __future__ import annotations
+
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridloom.constants import CELL_M
-from gridloom.kernels import arrays
+from gridloom.constants import CELL_M, EXTENT_EAST, EXTENT_NORTH
+from gridloom.functions.bands import is_complete
 from gridloom.kernels.lattice import Lattice
+from gridloom.operators.current import current_in_groups, thinned
+from gridloom.operators.groups import GroupFunction, map_groups
 
 TILE_CELLS = 256
-TILE_KEY = ["tile_x", "tile_y", "year"]
-
-
-def into_tiles(cells: DataFrame, side: int, halo: int, halo_south_west: int | None = None) -> DataFrame:
-    """Repeat each row for every tile (tile_x, tile_y) that holds its cell or has it in its halo."""
-    behind = halo if halo_south_west is None else halo_south_west
-    for name, axis in (("tile_x", "easting"), ("tile_y", "northing")):
-        first, last = f"greatest({axis} div {CELL_M} - {halo}, 0)", f"({axis} div {CELL_M} + {behind})"
-        cells = cells.selectExpr("*", f"explode(sequence(int({first} div {side}), int({last} div {side}))) AS {name}")
-    return cells
-
-
-class Tile(Lattice):
-    """The rows of one tile. ``x`` and ``y`` count cells from the grid's origin; ``own`` excludes the halo."""
-
-    def __init__(self, key: tuple, rows: pa.Table, side: int, reach: int = 1):
-        self.key, self.rows = dict(zip(TILE_KEY, key)), rows
-        self.x, self.y = (rows[axis].to_numpy() // CELL_M for axis in ("easting", "northing"))
-        self._west, self._south, self._side = key[0].as_py() * side, key[1].as_py() * side, side
-        self.own = self.depth(self.x, self.y) >= 0
-        super().__init__(self.x, self.y, reach)
-
-    def depth(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """How far inside the tile cells lie: 0 in its outermost ring, and negative in its halo."""
-        x, y = x - self._west, y - self._south
-        return np.minimum(np.minimum(x, y), self._side - 1 - np.maximum(x, y))
-
-    @cached_property
-    def shared(self) -> np.ndarray:
-        """Which cells another tile sees too, given a halo of one cell."""
-        return self.depth(self.x, self.y) <= 0
-
-    @cached_property
-    def bands(self) -> np.ndarray:
-        return arrays.matrix(self.rows["bands"])
-
-    def table(self, **columns) -> pa.Table:
-        """Output rows: the tile's key, followed by these columns."""
-        length = len(next(iter(columns.values())))
-        return pa.table({name: pa.repeat(value, length) for name, value in self.key.items()} | columns)
-
-    def cell_table(self, keep: np.ndarray, **columns) -> pa.Table:
-        """Like :meth:`table` with easting and northing first, for the cells to keep; columns cover all cells."""
-        return self.table(easting=self.x * CELL_M, northing=self.y * CELL_M, **columns).filter(keep)
-
-
-TILE_SCHEMA = "tile_x int, tile_y int, year smallint"
-CELL_SCHEMA = f"{TILE_SCHEMA}, easting int, northing int"
-
-
-def map_tiles(tiled: DataFrame, function: Callable[[Tile], pa.Table], schema: str, side: int, reach: int = 1) -> DataFrame:
-    """Apply a function to each tile of the result of :func:`into_tiles`."""
-
-    def apply(key: tuple, rows: pa.Table) -> pa.Table:
-        return function(Tile(key, rows, side, reach))
-
-    return tiled.groupBy(*TILE_KEY).applyInArrow(apply, schema)
 
 
-def vector_tiles(complete: DataFrame, side: int, halo: int = 1, halo_south_west: int | None = None) -> DataFrame:
-    """:func:`into_tiles` for just the year, position and bands of complete rows."""
-    return into_tiles(complete.select("year", "easting", "northing", "bands"), side, halo, halo_south_west)
+@dataclass(frozen=True)
+class Tiling:
+    """Tiles of ``side`` cells with a ``halo`` of cells all round.
+
+    A row in a tile is known by a single number, its ``slot``. Slots run through each tile row by row,
+    so a neighbour's slot is a fixed step away, and the slot alone tells the tile, year and cell.
+    """
+
+    side: int = TILE_CELLS
+    halo: int = 1
+
+    @property
+    def _border(self) -> int:
+        """The halo, and one ring of empty slots that keeps rows and tiles apart."""
+        return self.halo + 1
+
+    @property
+    def _stride(self) -> int:
+        return self.side + 2 * self._border
+
+    def _tiles_along(self, metres: int) -> int:
+        return (metres // CELL_M + self.halo) // self.side + 1
+
+    def placed(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """tile, slot and some columns of each row, once for every tile that holds its cell or has it in its halo."""
+        for name, axis in (("x", "easting"), ("y", "northing")):
+            cell = f"{axis} div {CELL_M}"
+            first, last = f"greatest({cell} - {self.halo}, 0) div {self.side}", f"({cell} + {self.halo}) div {self.side}"
+            rows = rows.selectExpr("*", f"{cell} AS cell_{name}", f"explode(sequence({first}, {last})) AS tile_{name}")
+        tile = f"(bigint(year) * {self._tiles_along(EXTENT_NORTH)} + tile_y) * {self._tiles_along(EXTENT_EAST)} + tile_x"
+        across, up = (f"cell_{name} - tile_{name} * {self.side} + {self._border}" for name in "xy")
+        slot = f"(({tile}) * {self._stride} + {up}) * {self._stride} + {across}"
+        return rows.selectExpr(f"{tile} AS tile", f"{slot} AS slot", *columns)
+
+    def with_tile(self, rows: DataFrame) -> DataFrame:
+        """Add the tile of each row's slot."""
+        return rows.withColumn("tile", F.expr(f"slot div {self._stride**2}"))
+
+    def located(self, rows: DataFrame) -> DataFrame:
+        """Add the year, easting and northing of each row's slot, and its ``depth`` in the tile.
+
+        Depth is 0 in the outermost ring of the tile's own cells, and negative in its halo.
+        """
+        tiles_across, tiles_up = self._tiles_along(EXTENT_EAST), self._tiles_along(EXTENT_NORTH)
+        tile = f"slot div {self._stride**2}"
+        across = f"(slot % {self._stride} - {self._border})"
+        up = f"(slot div {self._stride} % {self._stride} - {self._border})"
+        return rows.selectExpr(
+            "*",
+            f"smallint({tile} div {tiles_across * tiles_up}) AS year",
+            f"int({tile} % {tiles_across} * {self.side} + {across}) * {CELL_M} AS easting",
+            f"int({tile} div {tiles_across} % {tiles_up} * {self.side} + {up}) * {CELL_M} AS northing",
+            f"least({across}, {up}, {self.side - 1} - greatest({across}, {up})) AS depth",
+        )
+
+    def current_rows(self, cells: DataFrame) -> DataFrame:
+        """tile, slot and bands of the current rows of a cell table, chosen in the shuffle that gathers the tiles."""
+        placed = self.placed(thinned(cells), "bands", "written_at")
+        return current_in_groups(placed, ["tile"], ["slot"]).drop("written_at")
+
+    def complete_rows(self, cells: DataFrame) -> DataFrame:
+        """Those of :meth:`current_rows` that are complete."""
+        return self.current_rows(cells).where(is_complete("bands"))
+
+    def map(self, rows: DataFrame, function: GroupFunction, schema: str) -> DataFrame:
+        """Apply a function to whole tiles, sorted by slot. Rows that are gathered by tile already do not move."""
+        return map_groups(rows.repartition("tile").sortWithinPartitions("slot"), "tile", function, schema)
+
+    def lattice(self, rows: pa.Table) -> Lattice:
+        """Within :meth:`map`: the neighbours among the rows."""
+        return Lattice(rows["slot"].to_numpy(), self._stride)

@@ -9,18 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridloom.config import RegridConfig
 from gridloom.constants import CHUNK_M
 from gridloom.functions.grid import grid_ref
-from gridloom.operators import catalogue
 from gridloom.operators.cells import CELL_KEY
+from gridloom.operators.joins import is_one_of
 from gridloom.operators.rasters import BLOCKS_IN_RASTER, POSITION, checked_deliveries
-from gridloom.operators.regrid import Regridder, first_paths
-from gridloom.operators.scaling import scan_filter
+from gridloom.operators.regrid import Regridder
+from gridloom.operators.routes import patch_number
+from gridloom.run import sources_of
 from gridloom.sources.tables import SCHEMAS
 from gridloom.streaming.job import StreamingJob
 from gridloom.streaming.tables import AppendTable, UpsertTable
-from gridloom.workspace import concurrently
+from gridloom.workspace import concurrently, materialise_measuring
 
-# Small patches keep a single corrected block from causing much work.
-LIVE_PATCH_M = 1_000
+_UNSOUND_SCHEMA = "object_key string, block_row int, block_col int, fetched_at timestamp, problem string"
+_CELL_SCHEMA = (
+    "chunk_ref string, year smallint, bng_ref string, easting int, northing int, bands array<tinyint>, path string"
+)
 
 
 class LiveRegrid(StreamingJob):
@@ -35,32 +38,30 @@ class LiveRegrid(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, index: DataFrame, headers: DataFrame, config: RegridConfig):
         super().__init__(spark, folder)
         self._headers = headers
-        sources = first_paths(catalogue.stored_sources(index, headers, config.region, config.years))
-        self._regridder = Regridder(sources, config.region, config.resampling, patch_m=LIVE_PATCH_M)
+        self._regridder = Regridder(sources_of(index, headers, config), config.region, config.resampling)
         self._blocks = AppendTable(spark, f"{folder}/blocks", SCHEMAS["raster_blocks"], POSITION)
-        quarantine_schema = "object_key string, block_row int, block_col int, fetched_at timestamp, problem string"
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", quarantine_schema, POSITION)
-        cell_schema = "chunk_ref string, year smallint, bng_ref string, easting int, northing int, bands array<tinyint>, path string"
-        self._cells = UpsertTable(spark, f"{folder}/cells", cell_schema, ["chunk_ref", "year", "bng_ref"])
+        self._cells = UpsertTable(spark, f"{folder}/cells", _CELL_SCHEMA, [*CELL_KEY, "chunk_ref"])
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _UNSOUND_SCHEMA, POSITION)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         checked = checked_deliveries(batch, self._headers)
         sound = checked.where("problem IS NULL").select(*batch.columns)
         unsound = checked.where("problem IS NOT NULL").select(*POSITION, "fetched_at", "problem")
-        regridder, *_ = concurrently(
+        reached = self._regridder.reached_patches(batch).select("patch", grid_ref("minx", "miny", CHUNK_M).alias("chunk"))
+        (patches, touched), _, _ = concurrently(
             self.spark,
-            lambda: self._regridder.restricted_to(self._regridder.patch_loads(batch)),
+            lambda: materialise_measuring(reached.distinct(), chunks="collect_set(chunk)"),
             lambda: self._blocks.write(sound, batch_id),
             lambda: self.quarantine.write(unsound, batch_id),
         )
-        patches = regridder.routes.select("year", "minx", "miny")
-        in_chunks = scan_filter(patches.withColumn("chunk_ref", grid_ref("minx", "miny", CHUNK_M)), "chunk_ref")
 
         def in_touched_patches(cells: DataFrame) -> DataFrame:
-            corner = (f"{axis} - {axis} % {LIVE_PATCH_M} AS {name}" for name, axis in (("minx", "easting"), ("miny", "northing")))
-            return cells.where(in_chunks).selectExpr("*", *corner).join(patches, patches.columns, "left_semi").drop("minx", "miny")
+            """The grid bounds both the list of chunks and the broadcast patches."""
+            near = cells.where(is_one_of("chunk_ref", touched["chunks"]))
+            return near.join(F.broadcast(patches), patch_number("year", "easting", "northing") == F.col("patch"), "semi")
 
-        self._cells.replace(in_touched_patches, regridder.cells(self._blocks.read(), with_path=True), batch_id)
+        cells = self._regridder.restricted_to(patches).cells(self._blocks.read())
+        self._cells.replace(in_touched_patches, cells, batch_id)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"cells": stream.writeStream.foreachBatch(self._apply)}

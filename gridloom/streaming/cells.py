@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.constants import CELL_M, CHANGE_DISTANCE
-from gridloom.functions.bands import is_damaged
+from gridloom.functions.bands import is_complete, is_damaged
 from gridloom.functions.times import utc_hour
-from gridloom.operators.cells import CELL_KEY, complete_rows, pack_bands
+from gridloom.operators.cells import CELL_KEY, pack_bands
 from gridloom.operators.change import yearly_distances
-from gridloom.operators.scaling import broadcast_if_small, scan_filter
+from gridloom.operators.current import current_in_groups, current_rows
+from gridloom.operators.joins import scan_filter
 from gridloom.streaming.job import StreamingJob
 from gridloom.streaming.tables import AppendTable, UpsertTable
-from gridloom.workspace import concurrently
 
 
 class LoadProgress(StreamingJob):
@@ -35,11 +35,16 @@ class LoadProgress(StreamingJob):
         masks = (
             pack_bands(stream)
             .selectExpr(
-                *("*", f"easting div {8 * CELL_M} AS x", f"northing div {8 * CELL_M} AS y"),
+                "*",
+                f"easting div {8 * CELL_M} AS x",
+                f"northing div {8 * CELL_M} AS y",
                 f"shiftleft(1L, int(northing div {CELL_M} % 8 * 8 + easting div {CELL_M} % 8)) AS bit",
             )
             .groupBy(*self._masks.key)
-            .agg(F.expr("bit_or(bit) AS loaded"), F.bit_or(F.when(is_damaged("bands"), F.col("bit")).otherwise(0)).alias("damaged"))
+            .agg(
+                F.bit_or("bit").alias("loaded"),
+                F.bit_or(F.when(is_damaged("bands"), F.col("bit")).otherwise(0)).alias("damaged"),
+            )
         )
         return {"masks": masks.writeStream.outputMode("update").foreachBatch(self._masks.upsert)}
 
@@ -60,33 +65,33 @@ class LoadProgress(StreamingJob):
 class ChangeAlerts(StreamingJob):
     """An alert for each cell and year that differs much from the year before, withdrawn if a reload ends that.
 
-    The cells are far too many for a state store, so they are kept as a table. Each batch reads back
-    the years of just the cells that it touches.
+    The cells are far too many for a state store, so each batch adds its current rows to a table. It
+    then reads back the years of just the cells that it touches.
     """
 
     source_table = "grid_cells"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        key, key_schema = ["chunk_ref", *CELL_KEY], "chunk_ref string, bng_ref string, year smallint"
-        self._cells = AppendTable(spark, f"{folder}/cells", f"{key_schema}, bands array<tinyint>, written_at timestamp", key)
-        self._alerts = UpsertTable(spark, f"{folder}/alerts", f"{key_schema}, distance double, raised_at timestamp", key)
+        key, key_schema = [*CELL_KEY, "chunk_ref"], "bng_ref string, year smallint, chunk_ref string"
+        cell_schema = f"{key_schema}, bands array<tinyint>, written_at timestamp"
+        alert_schema = f"{key_schema}, distance double, raised_at timestamp"
+        self._cells = AppendTable(spark, f"{folder}/cells", cell_schema, CELL_KEY)
+        self._alerts = UpsertTable(spark, f"{folder}/alerts", alert_schema, key)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        in_chunks, touched, _ = concurrently(
-            self.spark,
-            lambda: scan_filter(batch, "chunk_ref"),
-            lambda: broadcast_if_small(batch.select("bng_ref").distinct()),
-            lambda: self._cells.write(pack_bands(batch).drop("easting", "northing"), batch_id),
-        )
+        self._cells.write(current_rows(batch).drop("easting", "northing"), batch_id)
+        arrived = self._cells.read([batch_id])
+        in_chunks = scan_filter(arrived, "chunk_ref")
 
         def of_touched_cells(rows: DataFrame) -> DataFrame:
-            return rows.where(in_chunks).join(touched, "bng_ref", "left_semi")
+            return rows.where(in_chunks).join(arrived.select("bng_ref"), "bng_ref", "left_semi")
 
+        current = current_in_groups(of_touched_cells(self._cells.read()), ["bng_ref"], CELL_KEY)
         alerts = (
-            yearly_distances(complete_rows(of_touched_cells(self._cells.read())), "written_at")
+            yearly_distances(current.where(is_complete("bands")), "written_at")
             .where(f"distance > {CHANGE_DISTANCE}D")
-            .withColumn("raised_at", F.expr("greatest(written_at, written_at_before)"))
+            .withColumn("raised_at", F.greatest("written_at", "written_at_before"))
         )
         self._alerts.replace(of_touched_cells, alerts, batch_id)
 

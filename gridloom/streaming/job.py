@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridloom.sources.tables import SCHEMAS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its progress in one shared folder, and goes on from there when restarted."""
@@ -27,21 +29,33 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, inbox: str, files_per_batch: int | None = None, **trigger) -> list[StreamingQuery]:
+    def start(
+        self, inbox: str, files_per_batch: int | None = None, partitions: int | None = None, **trigger: Any
+    ) -> list[StreamingQuery]:
         """Follow the Parquet files that land in a folder or glob.
 
-        Without arguments for ``DataStreamWriter.trigger``, the job works off what is there and stops.
+        Args:
+            inbox: The folder or glob.
+            files_per_batch: The most files that one batch takes.
+            partitions: Shuffle partitions, if not the session's. State keeps those of its first start.
+            **trigger: For ``DataStreamWriter.trigger``. Without any, the job works off what is there and stops.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
         stream = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
-        return [
-            writer.trigger(**trigger or {"availableNow": True}).start(checkpointLocation=f"{self.folder}/progress/{name}")
-            for name, writer in self.writers(stream).items()
-        ]
+        writers, trigger = self.writers(stream), trigger or {"availableNow": True}
+        usual_partitions = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, partitions or usual_partitions)  # A query copies the settings as it starts.
+        try:
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
+                for name, writer in writers.items()
+            ]
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual_partitions)
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int | None = None, partitions: int | None = None) -> None:
         """Work off the files not yet seen, and return when that is done."""
-        queries = self.start(inbox, files_per_batch)
+        queries = self.start(inbox, files_per_batch, partitions)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridloom.constants import CHUNK_M
 from gridloom.functions.bands import mean_vector, sum_in_steps
 from gridloom.functions.grid import grid_ref
-from gridloom.operators.cells import CELL_KEY, complete_rows
+from gridloom.operators.cells import CELL_KEY
+from gridloom.operators.current import complete_rows
+from gridloom.operators.joins import broadcast_if_small, scan_filter
 from gridloom.operators.points import observations
-from gridloom.operators.scaling import broadcast_if_small, scan_filter
 from gridloom.streaming.job import StreamingJob
 from gridloom.streaming.tables import UpsertTable
 
@@ -28,7 +29,7 @@ class ClassSignatures(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         super().__init__(spark, folder)
         self._cells = cells
-        schema = "label string, year smallint, point_count bigint, sums array<bigint>, last_observed_at timestamp"
+        schema = "label string, year smallint, point_count bigint, sums array<double>, last_observed_at timestamp"
         self._totals = UpsertTable(spark, f"{folder}/totals", schema, ["label", "year"])
 
     def _apply(self, new_points: DataFrame, batch_id: int) -> None:
@@ -42,7 +43,11 @@ class ClassSignatures(StreamingJob):
             complete_rows(under_sites)
             .join(sites, CELL_KEY)
             .groupBy(*self._totals.key)
-            .agg(F.expr("sum(points) AS points"), sum_in_steps("bands", "points").alias("more"), F.expr("max(observed_at) AS observed_at"))
+            .agg(
+                F.sum("points").alias("points"),
+                sum_in_steps("bands", "points").alias("more"),
+                F.max("observed_at").alias("observed_at"),
+            )
         )
         totals = added.join(self._totals.read(batch_id - 1), self._totals.key, "left").selectExpr(
             *self._totals.key,
@@ -53,7 +58,8 @@ class ClassSignatures(StreamingJob):
         self._totals.upsert(totals, batch_id)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": observations(stream.where("trim(land_cover) != ''")).writeStream.foreachBatch(self._apply)}
+        labelled = observations(stream.where("trim(land_cover) != ''"))
+        return {"totals": labelled.writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
         mean = mean_vector("sums", "point_count").alias("mean_vector")

@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridloom.sources import folders
-from gridloom.sources.tables import read_table, table_path
+from gridloom.sources.tables import InputTables, table_path
 from gridloom.streaming.job import StreamingJob
 
 # The table arrives in three instalments. The job takes two, is stopped, and is started again for the last.
 INSTALMENTS_BY_RUN = ((0, 1), (2,))
 FILE_BYTES = 128 * 2**20
+# A stream's tasks each keep files of their own, so a small table is not spread over every core.
+SMALLEST_TASK_BYTES = 2**20
 
 
-def replay(job: StreamingJob, data_dir: str) -> DataFrame:
+def replay(job: StreamingJob, tables: InputTables) -> DataFrame:
     """Feed every row of the job's source table through it, in no particular order, and return its result."""
     spark, instalments = job.spark, sum(map(len, INSTALMENTS_BY_RUN))
-    wanted_files = max(spark.sparkContext.defaultParallelism, folders.size_of(spark, table_path(data_dir, job.source_table)) // FILE_BYTES)
-    files_each = max(wanted_files // instalments, 1)
+    size = folders.size_of(spark, table_path(tables.data_dir, job.source_table))
+    tasks = max(min(size // SMALLEST_TASK_BYTES + 2, spark.sparkContext.defaultParallelism), size // FILE_BYTES)
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
 
-    dealt = read_table(spark, data_dir, job.source_table).repartition(instalments * files_each)
-    dealt.selectExpr("*", f"spark_partition_id() div {files_each} AS instalment").write.partitionBy("instalment").parquet(waiting)
+    dealt = tables[job.source_table].repartition(instalments * tasks)
+    dealt.selectExpr("*", f"spark_partition_id() div {tasks} AS part").write.partitionBy("part").parquet(waiting)
     written = folders.entry_names(spark, waiting)
     folders.create(spark, inbox)
     for run in INSTALMENTS_BY_RUN:
         for number in run:
-            if f"instalment={number}" in written:
-                folders.move(spark, f"{waiting}/instalment={number}", f"{inbox}/{number}")
-        job.catch_up(f"{inbox}/*", files_each)
+            if f"part={number}" in written:
+                folders.move(spark, f"{waiting}/part={number}", f"{inbox}/{number}")
+        job.catch_up(f"{inbox}/*", files_per_batch=tasks, partitions=tasks)
     return job.result()

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.operators.cells import latest
+from gridloom.operators.groups import latest
 from gridloom.sources import folders
 
 BATCHES_PER_SNAPSHOT = 32
@@ -57,8 +57,9 @@ class UpsertTable:
         """Make the table's rows within a scope equal these, storing only what differs."""
         stored = self.read(batch_id - 1, scope)
         values = f"struct({', '.join(name for name in stored.columns if name not in self.key)})"
-        both = stored.selectExpr(*self.key, f"{values} AS old").join(rows.selectExpr(*self.key, f"{values} AS new"), self.key, "full")
-        self.upsert(both.where("NOT old <=> new").selectExpr(*self.key, "new.*", "new IS NULL AS deleted"), batch_id)
+        old, new = stored.selectExpr(*self.key, f"{values} AS old"), rows.selectExpr(*self.key, f"{values} AS new")
+        differing = old.join(new, self.key, "full").where("NOT old <=> new")
+        self.upsert(differing.selectExpr(*self.key, "new.*", "new IS NULL AS deleted"), batch_id)
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
