@@ -17,8 +17,8 @@ def pixel_to_world(affine: str, col: str, row: str) -> list[Column]:
 def inverse(affine: str) -> Column:
     """The affine struct that leads back from coordinates to pixels."""
     a, b, c, d, e, f = (f"{affine}.{name}" for name in "abcdef")
-    adjugate = {"a": e, "b": f"-{b}", "c": f"{b} * {f} - {e} * {c}", "d": f"-{d}", "e": a, "f": f"{d} * {c} - {a} * {f}"}
-    fields = (f"try_divide({value}, {a} * {e} - {b} * {d}) AS {name}" for name, value in adjugate.items())
+    adjugate = e, f"-{b}", f"{b} * {f} - {e} * {c}", f"-{d}", a, f"{d} * {c} - {a} * {f}"
+    fields = (f"try_divide({value}, {a} * {e} - {b} * {d}) AS {name}" for name, value in zip("abcdef", adjugate))
     return F.expr(f"struct({', '.join(fields)})")
 
 

@@ -35,21 +35,6 @@ def in_steps(bands: str) -> Column:
     return F.expr(f"transform({bands}, value -> value * abs(double(value)))")
 
 
-def sum_in_steps(bands: str, weight: str | None = None) -> Column:
-    """Aggregate: the band-by-band sum of the vectors of a group, as ``array<double>`` of steps.
-
-    Doubles hold whole steps exactly for 500 billion rows, and spare 64 overflow checks on each.
-    """
-    factor = f" * {weight}" if weight else ""
-    values = (f"double(get({bands}, {band}))" for band in range(BAND_COUNT))
-    return F.expr(f"array({', '.join(f'sum({value} * abs({value}){factor})' for value in values)})")
-
-
-def sum_of_sums(sums: str) -> Column:
-    """Aggregate: add up results of :func:`sum_in_steps`."""
-    return F.expr(f"array({', '.join(f'sum(get({sums}, {band}))' for band in range(BAND_COUNT))})")
-
-
 def mean_vector(sums: str, count: str) -> Column:
     """The mean of ``count`` vectors from their sum in steps."""
     return F.expr(f"transform({sums}, total -> total / ({count} * {STEPS_PER_UNIT}D))")

@@ -6,7 +6,7 @@ decodes WKB into an array of directed edges; every spatial test on those edges r
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M, GRID_SRID
@@ -15,29 +15,35 @@ from gridloom.functions.vectors import once
 from gridloom.kernels import arrays, projection, wkb
 
 _MEASURES = "minx double, miny double, maxx double, maxy double, area double"
+_ALL_BYTES = f"X'{bytes(range(256)).hex()}'"
 
 
-def _double_bytes(metres: str) -> str:
-    """SQL for the little-endian double of a whole number from 0 to 2^21, which covers the grid.
-
-    Such a number only fills the upper 32 bits. Swapping the two digits of each byte and then
-    reversing the hexadecimal text turns the byte order round.
-    """
+def _upper_double_bits(metres: str) -> str:
+    """SQL for the upper 32 bits of the double of a whole number below 2^21, as all on the grid are. The rest are 0."""
     exponent = f"int(log2({metres} + 0.5D))"
-    bits = f"(least({metres}, 1) * (shiftleft(1022L + {exponent}, 20) + shiftleft({metres}, 20 - {exponent})))"
-    swapped = f"shiftleft({bits} & {0x0F0F0F0F}, 4) | (shiftright({bits}, 4) & {0x0F0F0F0F})"
-    return f"unhex(reverse(lpad(hex(shiftleft({swapped}, 32)), 16, '0')))"
+    return f"if({metres} = 0, 0, shiftleft(1022 + {exponent}, 20) + shiftleft({metres}, 20 - {exponent}))"
+
 
+def _little_endian(upper_bits: str) -> str:
+    """SQL for the eight bytes of such a double, each cut from a table of all bytes."""
+    upper_bytes = (f"substr({_ALL_BYTES}, shiftright({upper_bits}, {shift}) % 256 + 1, 1)" for shift in (0, 8, 16, 24))
+    return f"concat(X'00000000', {', '.join(upper_bytes)})"
 
-def square_wkb(minx: str, miny: str, side: int | str = CELL_M) -> Column:
-    """A square of whole grid metres as a 93-byte WKB polygon with the ring SW, SE, NE, NW, SW."""
-    west, south, east, north = map(_double_bytes, (minx, miny, f"{minx} + {side}", f"{miny} + {side}"))
-    ring = ", ".join([west, south, east, south, east, north, west, north, west, south])
-    return F.expr(f"concat(X'{wkb.QUADRILATERAL_HEADER.hex()}', {ring})")
+
+def with_square_wkb(squares: DataFrame, minx: str, miny: str, side: int | str = CELL_M) -> DataFrame:
+    """Add geometry_wkb: a square of whole grid metres as a 93-byte polygon with the ring SW, SE, NE, NW, SW."""
+    sides = {"_west": minx, "_south": miny, "_east": f"{minx} + {side}", "_north": f"{miny} + {side}"}
+    ring = "_west, _south, _east, _south, _east, _north, _west, _north, _west, _south"
+    return (
+        squares.withColumns({name: F.expr(_upper_double_bits(metres)) for name, metres in sides.items()})
+        .withColumns({name: F.expr(_little_endian(name)) for name in sides})
+        .withColumn("geometry_wkb", F.expr(f"concat(X'{wkb.QUADRILATERAL_HEADER.hex()}', {ring})"))
+        .drop(*sides)
+    )
 
 
 def box_wkb(minx: str, miny: str, maxx: str, maxy: str) -> Column:
-    """Like :func:`square_wkb` for a box of any doubles."""
+    """The polygon of :func:`with_square_wkb` for a box of any doubles."""
 
     @F.arrow_udf("binary")
     def encode(*sides: pa.Array) -> pa.Array:

@@ -32,7 +32,8 @@ def grid_ref(easting: str, northing: str, side: int = CELL_M) -> Column:
     100 km, ``TQ38`` at 10 km, ``TQ38SW`` at 5 km and ``TQ32318130`` at 10 m.
     """
     if side in QUADRANT_SIDES:
-        quadrant = f"if(({northing}) % {2 * side} < {side}, 'S', 'N') || if(({easting}) % {2 * side} < {side}, 'W', 'E')"
+        half = f"if(({northing}) % {2 * side} < {side}, 'S', 'N')"
+        quadrant = f"{half} || if(({easting}) % {2 * side} < {side}, 'W', 'E')"
         return F.concat(grid_ref(easting, northing, 2 * side), F.expr(quadrant))
     if side not in DIGITS_BY_SIDE:
         raise ValueError(f"squares of {side} m have no reference; use one of {[*DIGITS_BY_SIDE, *QUADRANT_SIDES]}")

@@ -36,7 +36,8 @@ def in_utc_years(timestamp: str, years: Iterable[int]) -> Column:
     firsts = sorted(year for year in years if year - 1 not in years)
     ends = sorted(year + 1 for year in years if year + 1 not in years)
     ranges = (
-        f"{timestamp} >= TIMESTAMP '{first:04d}-01-01 00:00:00Z' AND {timestamp} < TIMESTAMP '{end:04d}-01-01 00:00:00Z'"
+        f"{timestamp} >= TIMESTAMP '{first:04d}-01-01 00:00:00Z' AND "
+        f"{timestamp} < TIMESTAMP '{end:04d}-01-01 00:00:00Z'"
         for first, end in zip(firsts, ends)
     )
     return F.expr(" OR ".join(ranges) or "false")

@@ -38,17 +38,6 @@ def difference(bands: str, other_bands: str) -> Column:
     return vector_difference(bands, other_bands)
 
 
-def squared_length(bands: str) -> Column:
-    """The squared length of the vector behind complete raw bands."""
-
-    @F.arrow_udf("double")
-    def measure(column: pa.Array) -> pa.Array:
-        steps = arrays.in_steps(arrays.matrix(column))
-        return pa.array(arrays.row_dots(steps, steps) / STEPS_PER_UNIT**2)
-
-    return measure(bands)
-
-
 def unit_bands(bands: str) -> Column:
     """The raw bands of the same vector scaled to length 1."""
 

@@ -26,8 +26,7 @@ def sums_by_centre(vectors: np.ndarray, nearest: np.ndarray) -> tuple[np.ndarray
     """The centres that have vectors, how many each has, and their sums."""
     order = np.argsort(nearest, kind="stable")
     starts = arrays.run_starts(nearest[order])
-    members = np.split(vectors[order], starts[1:])
-    return nearest[order[starts]], np.array([len(rows) for rows in members]), np.array([rows.sum(axis=0) for rows in members])
+    return nearest[order[starts]], np.diff(starts, append=len(order)), np.add.reduceat(vectors[order], starts)
 
 
 def refine(vectors: np.ndarray, centres: np.ndarray, rounds: int) -> np.ndarray:

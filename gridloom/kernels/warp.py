@@ -30,7 +30,8 @@ _LEAST_SQUARES = np.linalg.pinv(_terms(*_CONTROL_POINTS / CHUNK_M)) / _terms(CHU
 def fit_mappings(chunk_x: np.ndarray, chunk_y: np.ndarray, srid: np.ndarray, affine: np.ndarray) -> np.ndarray:
     """The coefficients, shaped (n, 2, 6), of the column and the row of rasters with (n, 2, 3) affines."""
     east, north = _CONTROL_POINTS + CHUNK_M / 2
-    in_zone = np.stack(projection.transform(chunk_x[:, None] + east, chunk_y[:, None] + north, GRID_SRID, srid[:, None]), 1)
+    x, y = projection.transform(chunk_x[:, None] + east, chunk_y[:, None] + north, GRID_SRID, srid[:, None])
+    in_zone = np.stack([x, y], axis=1)
     return np.linalg.solve(affine[..., :2], in_zone - affine[..., 2:]) @ _LEAST_SQUARES
 
 
@@ -42,8 +43,9 @@ def straightened(mappings: np.ndarray, chunk_x: np.ndarray, chunk_y: np.ndarray)
     return np.concatenate([linear, centres - linear @ mappings[..., :1]], axis=2), error
 
 
-def _tap_weights(distances: np.ndarray, resampling: str) -> np.ndarray:
-    """The tent, or the cubic convolution kernel with a = -0.5, at distances within its reach."""
+def _tap_weights(offsets: np.ndarray, resampling: str) -> np.ndarray:
+    """The tent, or the cubic convolution kernel with a = -0.5, at offsets within its reach."""
+    distances = np.abs(offsets)
     if resampling == "bilinear":
         return 1 - distances
     near = (1.5 * distances - 2.5) * distances**2 + 1
@@ -135,7 +137,7 @@ class Mosaic:
         piece, col, row = (values[:, None, None] for values in (offers.piece, offers.col, offers.row))
         steps = np.arange(1 - reach, reach + 1)
         cols, rows = np.floor(col - 0.5).astype(np.int64) + steps, np.floor(row - 0.5).astype(np.int64) + steps[:, None]
-        weights = _tap_weights(np.abs(cols + 0.5 - col), resampling) * _tap_weights(np.abs(rows + 0.5 - row), resampling)
+        weights = _tap_weights(cols + 0.5 - col, resampling) * _tap_weights(rows + 0.5 - row, resampling)
 
         block_size, side = self["block_size"][piece], self["side"][piece]
         keys = _piece_keys(self.layer[piece], rows - rows % block_size % side, cols - cols % block_size % side)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_COUNT, STEPS_PER_UNIT
-from gridloom.functions.bands import sum_in_steps
 from gridloom.functions.vectors import linear_map
 from gridloom.learning.moments import moments_of
 from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.points import observations
+from gridloom.operators.sums import vector_sums
 from gridloom.workspace import concurrently
 
 _MODEL = pa.schema(
@@ -24,7 +24,9 @@ def measured_heights(points: DataFrame) -> DataFrame:
     """For each cell and year with finite measurements: how many points, their mean and their variance."""
     measured = observations(points).where("abs(canopy_height) < double('Infinity')")
     return measured.groupBy(*CELL_KEY).agg(
-        F.expr("count(1) AS points"), F.expr("avg(canopy_height) AS height"), F.expr("var_pop(canopy_height) AS variance")
+        F.count("*").alias("points"),
+        F.avg("canopy_height").alias("height"),
+        F.var_pop("canopy_height").alias("variance"),
     )
 
 
@@ -34,14 +36,16 @@ def fit_heights(examples: DataFrame, penalty: float = 1.0) -> DataFrame:
     It minimises the squared errors of all points plus ``penalty`` times the squared weights, by
     solving the normal equations. Centring leaves the intercept unpenalised.
     """
-    height_sums = examples.agg(
-        F.expr("sum(points * height)"), F.expr("sum(points * (variance + height * height))"), sum_in_steps("bands", "points * height")
-    )
     spark = examples.sparkSession
-    moments, (total, squares, products) = concurrently(spark, lambda: moments_of(examples, "points"), height_sums.first)
+    moments, (total, squares), products = concurrently(
+        spark,
+        lambda: moments_of(examples, "points"),
+        examples.selectExpr("sum(points * height)", "sum(points * (variance + height * height))").first,
+        vector_sums(examples.selectExpr("0 AS everything", "points * height AS weight", "bands"), ["everything"]).first,
+    )
     if not moments.count:
         return spark.createDataFrame(_MODEL.empty_table())
-    with_height = np.array(products) / STEPS_PER_UNIT - total * moments.mean
+    with_height = np.array(products.sums) / STEPS_PER_UNIT - total * moments.mean
     weights = np.linalg.solve(moments.scatter + penalty * np.eye(BAND_COUNT), with_height)
     errors = squares - total * total / moments.count - 2 * weights @ with_height + weights @ moments.scatter @ weights
     model = {

@@ -61,11 +61,13 @@ def _gather(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple
         for batch in batches:
             steps = arrays.in_steps(arrays.matrix(batch["bands"]))
             cluster = _nearest(steps, centres)
-            found, sizes, sums = clustering.sums_by_centre(np.column_stack([steps, cluster != _nearest(steps, previous)]), cluster)
+            has_moved = cluster != _nearest(steps, previous)
+            found, sizes, sums = clustering.sums_by_centre(np.column_stack([steps, has_moved]), cluster)
             totals[found] += np.column_stack([sums, sizes]).astype(np.int64)
         yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
 
-    added = dict(rows.select("bands").mapInArrow(tally, "place long, total long").groupBy("place").sum("total").collect())
+    tallies = rows.select("bands").mapInArrow(tally, "place long, total long")
+    added = dict(tallies.groupBy("place").sum("total").collect())
     totals = np.array([added[place] for place in sorted(added)]).reshape(len(centres), -1)
     sums, moved, sizes = totals[:, :BAND_COUNT], totals[:, -2], totals[:, -1]
     used = sizes > 0

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_COUNT, CELL_M
-from gridloom.functions.bands import mean_vector, sum_in_steps
 from gridloom.functions.vectors import unit_bands
 from gridloom.kernels import arrays
 from gridloom.learning.moments import moments_of
@@ -19,7 +18,8 @@ from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.change import year_pairs
 from gridloom.operators.groups import pages
 from gridloom.operators.points import observations
-from gridloom.workspace import materialise
+from gridloom.operators.sums import vector_means
+from gridloom.workspace import concurrently, materialise
 
 LABELS_PER_PASS = 1_024
 CELLS_PER_HECTARE = 10_000 // CELL_M**2
@@ -41,16 +41,16 @@ def majority_labels(points: DataFrame) -> DataFrame:
 
 def class_means(examples: DataFrame) -> DataFrame:
     """Each label's number of points and mean vector, from label counts with bands."""
-    totals = examples.groupBy("label").agg(F.expr("sum(points) AS points"), sum_in_steps("bands", "points").alias("sums"))
-    return totals.select("label", "points", mean_vector("sums", "points").alias("mean"))
+    means = vector_means(examples.withColumnRenamed("points", "weight"), ["label"])
+    return means.selectExpr("label", "count AS points", "mean_vector AS mean")
 
 
 def nearest_mean_model(examples: DataFrame) -> DataFrame:
     """The model that picks the label whose mean vector has the greatest cosine."""
     return (
         class_means(examples)
+        .where("exists(mean, x -> x != 0)")
         .selectExpr("*", "sqrt(aggregate(mean, 0D, (total, x) -> total + x * x)) AS length")
-        .where("length > 0")
         .selectExpr("label", "transform(mean, x -> x / length) AS weights", "0D AS intercept")
     )
 
@@ -61,7 +61,9 @@ def discriminant_model(examples: DataFrame) -> DataFrame:
     The covariance within classes is shrunk towards a sphere, the more so the fewer examples there are.
     """
     directions = materialise(examples.select("label", "points", unit_bands("bands").alias("bands")))
-    overall, means = moments_of(directions, "points"), materialise(class_means(directions))
+    overall, means = concurrently(
+        examples.sparkSession, lambda: moments_of(directions, "points"), lambda: materialise(class_means(directions))
+    )
     within = overall.scatter.copy()
     for page in pages(means, "label", LABELS_PER_PASS):
         deviations = arrays.matrix(page["mean"]) - overall.mean
@@ -81,7 +83,9 @@ def discriminant_model(examples: DataFrame) -> DataFrame:
 
 
 def _best_so_far(page: pa.Table) -> Column:
-    labels, weights, intercepts = page["label"].combine_chunks(), arrays.matrix(page["weights"]), page["intercept"].to_numpy()
+    """The struct ``best`` after one more page of labels has been scored."""
+    labels = page["label"].combine_chunks()
+    weights, intercepts = arrays.matrix(page["weights"]), page["intercept"].to_numpy()
 
     @F.arrow_udf("label string, score double, log_total double")
     def improve(bands: pa.Array, label: pa.Array, score: pa.Array, log_total: pa.Array) -> pa.Array:
@@ -102,7 +106,8 @@ def classify(complete: DataFrame, model: DataFrame) -> DataFrame:
     rows, passes = complete.selectExpr("*", f"{nothing_yet} AS best"), 0
     for passes, page in enumerate(pages(model, "label", LABELS_PER_PASS), start=1):
         rows = (materialise(rows) if passes > 1 else rows).withColumn("best", _best_so_far(page))
-    return rows.where(F.lit(passes > 0)).selectExpr("* EXCEPT (best)", "best.label", "exp(best.score - best.log_total) AS confidence")
+    confidence = "exp(best.score - best.log_total)"
+    return rows.where(F.lit(passes > 0)).selectExpr("* EXCEPT (best)", "best.label", f"{confidence} AS confidence")
 
 
 def confusion(examples: DataFrame, model: DataFrame) -> DataFrame:

@@ -30,19 +30,8 @@ def _visits(lists: Lists, vectors: np.ndarray, count: int, thoroughness: float)
     return np.vstack([lists.worth_visiting(part, count, thoroughness) for part in parts])
 
 
-def _nearest_signatures(signatures: DataFrame, row_count: int, count: int, thoroughness: float) -> DataFrame:
-    """For each signature_id, the area_ids and similarity of its best matches in each block that it visits."""
-    list_count = min(math.isqrt(row_count) // 4 + 1, MOST_LISTS)
-    sample = arrays.unit_rows(seed_sample(signatures, row_count, ["signature_id"], "signature", 2 * SAMPLED_PER_LIST * list_count))
-    lists = Lists.train(sample, list_count)
-    blocks_per_sampled = row_count / max(len(sample), 1) / VECTORS_PER_BLOCK
-    one_row_a_list = pa.table(
-        {
-            "list_id": np.arange(len(lists.seen), dtype=np.int32),
-            "member_blocks": (lists.seen * blocks_per_sampled).astype(np.int64) + 1,
-            "visitor_blocks": (_visits(lists, sample, count, thoroughness).sum(axis=0) * blocks_per_sampled).astype(np.int64) + 1,
-        }
-    )
+def _with_lists(signatures: DataFrame, lists: Lists, count: int, thoroughness: float) -> DataFrame:
+    """Repeat each signature for the list_id that it is a member of, and for each one that it visits."""
 
     @F.arrow_udf("member array<int>, visitor array<int>")
     def lists_of(column: pa.Array) -> pa.Array:
@@ -54,22 +43,51 @@ def _nearest_signatures(signatures: DataFrame, row_count: int, count: int, thoro
             visitor=pa.ListArray.from_arrays(offsets, visited.astype(np.int32)),
         )
 
+    return (
+        signatures.withColumn("lists", once(lists_of)("signature"))
+        .selectExpr("* EXCEPT (lists)", "stack(2, true, lists.member, false, lists.visitor) AS (is_member, list_ids)")
+        .selectExpr("* EXCEPT (list_ids)", "explode(list_ids) AS list_id")
+    )
+
+
+def _into_blocks(listed: DataFrame, members: np.ndarray, visitors: np.ndarray) -> DataFrame:
+    """Cut the lists, whose expected sizes are given, so that each block of visitors meets each block of members."""
+    one_row_a_list = {
+        "list_id": np.arange(len(members), dtype=np.int32),
+        "member_blocks": members.astype(np.int64) // VECTORS_PER_BLOCK + 1,
+        "visitor_blocks": visitors.astype(np.int64) // VECTORS_PER_BLOCK + 1,
+    }
+    blocked = listed.join(F.broadcast(listed.sparkSession.createDataFrame(pa.table(one_row_a_list))), "list_id")
+    for role, has_role in (("member", "is_member"), ("visitor", "NOT is_member")):
+        own_block, all_blocks = f"array(pmod(xxhash64(signature_id), {role}_blocks))", f"sequence(0, {role}_blocks - 1)"
+        blocked = blocked.selectExpr("*", f"explode(if({has_role}, {own_block}, {all_blocks})) AS {role}_block")
+    return blocked
+
+
+def _nearest_signatures(signatures: DataFrame, row_count: int, count: int, thoroughness: float) -> DataFrame:
+    """For each signature_id, the area_ids and similarity of its best matches in each block that it visits."""
+
     def compare(block: pa.Table) -> pa.Table:
         is_member = block["is_member"].to_numpy()
         members, visitors = block.filter(is_member).sort_by("signature_id"), block.filter(~is_member)
         queries, items = (arrays.unit_rows(arrays.matrix(side["signature"])) for side in (visitors, members))
         visitor, member, cosines = best_matches(queries, items, count, np.inner)
-        area_ids = members["area_ids"].take(member).cast(pa.list_(pa.int64()))
-        return pa.table({"signature_id": visitors["signature_id"].take(visitor), "area_ids": area_ids, "similarity": cosines})
+        return pa.table(
+            {
+                "signature_id": visitors["signature_id"].take(visitor),
+                "area_ids": members["area_ids"].take(member).cast(pa.list_(pa.int64())),
+                "similarity": cosines,
+            }
+        )
 
-    own_block, all_blocks = "array(pmod(xxhash64(signature_id), {}_blocks))", "sequence(0, {}_blocks - 1)"
+    list_count = min(math.isqrt(row_count) // 4 + 1, MOST_LISTS)
+    sample = seed_sample(signatures, row_count, ["signature_id"], "signature", 2 * SAMPLED_PER_LIST * list_count)
+    sample, rows_per_sampled = arrays.unit_rows(sample), row_count / max(len(sample), 1)
+    lists = Lists.train(sample, list_count)
+    sampled_visitors = _visits(lists, sample, count, thoroughness).sum(axis=0)
+    listed = _with_lists(signatures, lists, count, thoroughness)
     return (
-        signatures.withColumn("lists", once(lists_of)("signature"))
-        .selectExpr("* EXCEPT (lists)", "stack(2, true, lists.member, false, lists.visitor) AS (is_member, list_ids)")
-        .selectExpr("* EXCEPT (list_ids)", "explode(list_ids) AS list_id")
-        .join(F.broadcast(signatures.sparkSession.createDataFrame(one_row_a_list)), "list_id")
-        .selectExpr("*", f"explode(if(is_member, {own_block.format('member')}, {all_blocks.format('member')})) AS member_block")
-        .selectExpr("*", f"explode(if(is_member, {all_blocks.format('visitor')}, {own_block.format('visitor')})) AS visitor_block")
+        _into_blocks(listed, lists.seen * rows_per_sampled, sampled_visitors * rows_per_sampled)
         .groupBy("list_id", "member_block", "visitor_block")
         .applyInArrow(compare, "signature_id long, area_ids array<long>, similarity double")
     )
@@ -80,7 +98,8 @@ def lookalikes(mean_vectors: DataFrame, count: int = 5, thoroughness: float = TH
 
     One match more than asked is searched for, because an area finds itself too.
     """
-    areas = materialise(mean_vectors.selectExpr("area_id", "mean_vector AS signature")).where("exists(signature, x -> x != 0)")
+    areas = materialise(mean_vectors.selectExpr("area_id", "mean_vector AS signature"))
+    areas = areas.where("exists(signature, x -> x != 0)")
     signatures, signature_count = materialise_counting(
         top_rows(areas, count + 1, "twin", ["signature"], ["area_id"])
         .groupBy("signature")

@@ -111,7 +111,7 @@ def false_colours(complete: DataFrame, moments: Moments) -> DataFrame:
         for score in channels
     }
     scores, measured = materialise_measuring(
-        projected.selectExpr("bng_ref", "year", *(f"scores[{at}] AS {score}" for at, score in enumerate(channels))), **ranges
+        projected.selectExpr("bng_ref", "year", "scores[0] AS pc1", "scores[1] AS pc2", "scores[2] AS pc3"), **ranges
     )
 
     def stretched(score: str) -> str:

@@ -48,8 +48,8 @@ def _directions(bands: np.ndarray) -> np.ndarray:
     return arrays.unit_rows(arrays.in_steps(bands.reshape(-1, BAND_COUNT)))
 
 
-def _candidates(probe_ids: np.ndarray, rows: pa.RecordBatch, row_numbers: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
-    found = {name: rows[name].take(row_numbers) for name in CELL_KEY}
+def _candidates(probe_ids: np.ndarray, rows: pa.RecordBatch, places: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
+    found = {name: rows[name].take(places) for name in CELL_KEY}
     return pa.record_batch({"probe_id": probe_ids, **found, "similarity": cosines})
 
 
@@ -128,6 +128,7 @@ class SearchIndex:
                         query, row, cosines = best_matches(queries[visitors], in_list, count)
                         yield _candidates(probe_ids[visitors][query], rows, start + row, cosines)
 
-            return members.where(is_one_of("list_id", np.flatnonzero(visits.any(axis=0)))).mapInArrow(best_in, _CANDIDATE)
+            visited = is_one_of("list_id", np.flatnonzero(visits.any(axis=0)))
+            return members.where(visited).mapInArrow(best_in, _CANDIDATE)
 
         return _ranked(self._spark, [scan(*page) for page in _probe_pages(probes)], count)

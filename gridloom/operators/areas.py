@@ -35,7 +35,11 @@ def reproject(areas: DataFrame, target_srid: int = GRID_SRID) -> DataFrame:
         .withColumn("shape", transform_shape("geometry_wkb", "srid", target_srid))
         .where("shape IS NOT NULL")
         .selectExpr(
-            "area_id", "srid AS source_srid", "shape.geometry_wkb", *(f"shape.{side}" for side in BOX), "shape.area AS area_m2"
+            "area_id",
+            "srid AS source_srid",
+            "shape.geometry_wkb",
+            *(f"shape.{side}" for side in BOX),
+            "shape.area AS area_m2",
         )
     )
 

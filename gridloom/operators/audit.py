@@ -61,4 +61,6 @@ def reconcile(served: DataFrame, headers: DataFrame, deliveries: DataFrame) -> D
         WHEN sound_positions < positions THEN 'incomplete'
         ELSE 'ok' END"""
     totals = facts.groupBy("object_key").agg(*sums)
-    return totals.selectExpr("object_key", "entries AS entry_count", "deliveries AS delivery_count", f"{status} AS status")
+    return totals.selectExpr(
+        "object_key", "entries AS entry_count", "deliveries AS delivery_count", f"{status} AS status"
+    )

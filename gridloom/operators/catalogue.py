@@ -155,7 +155,8 @@ def _placed(headers: DataFrame) -> DataFrame:
 def served_chunks(entries: DataFrame, headers: DataFrame, bounds: Bounds = EXTENT) -> DataFrame:
     """:func:`serving`, with a ``problem`` that is null for a stored entry and else says why it is not."""
     reason = F.when(F.expr("width IS NULL"), "no_header").when(utm_srid("crs") == F.col("srid"), None)
-    checked = entries.join(_placed(headers), "object_key", "left").withColumn("reason", reason.otherwise("crs_mismatch"))
+    with_headers = entries.join(_placed(headers), "object_key", "left")
+    checked = with_headers.withColumn("reason", reason.otherwise("crs_mismatch"))
     return serving(checked, bounds).withColumnRenamed("reason", "problem")
 
 

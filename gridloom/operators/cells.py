@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_NAMES, CELL_M, CHUNK_M, GRID_SRID, PUBLISHED_YEARS
 from gridloom.functions.bands import band_total, dequantised_sql
-from gridloom.functions.geometry import square_wkb, transformed_cell
+from gridloom.functions.geometry import transformed_cell, with_square_wkb
 
 CELL_KEY = ["bng_ref", "year"]
 UNIT_KEY = ["chunk_ref", "year"]
@@ -115,16 +115,13 @@ def coverage_by_chunk(cells: DataFrame, years: Sequence[int] = PUBLISHED_YEARS)
 
 def geometry_table(cells: DataFrame) -> DataFrame:
     """One row per loaded cell, shared by all years: its square as WKB, and its centre."""
-    return (
-        cells.select("bng_ref", "easting", "northing")
-        .distinct()
-        .select(
-            "bng_ref",
-            square_wkb("easting", "northing").alias("geometry_wkb"),
-            F.expr(f"{GRID_SRID} AS srid"),
-            F.expr(f"easting + {CELL_M // 2} AS centre_easting"),
-            F.expr(f"northing + {CELL_M // 2} AS centre_northing"),
-        )
+    loaded = cells.select("bng_ref", "easting", "northing").distinct()
+    return with_square_wkb(loaded, "easting", "northing").selectExpr(
+        "bng_ref",
+        "geometry_wkb",
+        f"{GRID_SRID} AS srid",
+        f"easting + {CELL_M // 2} AS centre_easting",
+        f"northing + {CELL_M // 2} AS centre_northing",
     )
 
 

@@ -106,7 +106,8 @@ def fill_year_gaps(complete: DataFrame) -> DataFrame:
         .where("year_before < year - 1")
         .withColumnRenamed("year", "year_after")
         .selectExpr("*", "explode(sequence(year_before + 1S, year_after - 1S)) AS year")
-        .select("bng_ref", "year", "year_before", "year_after", blend("bands_before", "bands", share).alias("embedding"))
+        .withColumn("embedding", blend("bands_before", "bands", share))
+        .select("bng_ref", "year", "year_before", "year_after", "embedding")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M
 from gridloom.functions.bands import in_steps, mean_vector
-from gridloom.functions.geometry import square_wkb
+from gridloom.functions.geometry import with_square_wkb
 from gridloom.functions.grid import grid_ref, square_of, tidy_ref
 from gridloom.operators.current import complete_rows
 from gridloom.operators.joins import prefilter, salted_join
@@ -27,12 +27,8 @@ def parse(lookups: DataFrame) -> DataFrame:
 
 def boxes(lookups: DataFrame) -> DataFrame:
     """The bounds and polygon of each lookup's square; all null for a bad reference."""
-    return parse(lookups).select(
-        *("lookup_id", "square_ref", "side_m", "minx", "miny"),
-        F.expr("minx + side_m AS maxx"),
-        F.expr("miny + side_m AS maxy"),
-        square_wkb("minx", "miny", "side_m").alias("geometry_wkb"),
-    )
+    squares = parse(lookups).selectExpr("* EXCEPT (year)", "minx + side_m AS maxx", "miny + side_m AS maxy")
+    return with_square_wkb(squares, "minx", "miny", "side_m")
 
 
 def mean_vectors(lookups: DataFrame, cells: DataFrame) -> DataFrame:

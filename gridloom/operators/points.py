@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M, CHUNK_M, GRID_SRID, UTM_SRID_BASE, WGS84_SRID
-from gridloom.functions.bands import dequantised_sql, mean_vector, sum_in_steps
+from gridloom.functions.bands import dequantised_sql, is_complete
 from gridloom.functions.crs import transform_point
 from gridloom.functions.grid import coarser_ref, each_between, grid_ref, in_extent
 from gridloom.functions.times import utc_year
 from gridloom.operators.cells import CELL_KEY
-from gridloom.operators.current import complete_rows
+from gridloom.operators.current import complete_rows, current_in_groups, thinned
 from gridloom.operators.joins import prefilter, salted_join
-from gridloom.workspace import materialise
+from gridloom.operators.sums import vector_means
+from gridloom.workspace import concurrently, materialise
 
 _REF_SIDES = {"ref_100km": 100_000, "ref_10km": 10_000, "ref_1km": 1_000, "ref_100m": 100}
 
@@ -114,25 +115,24 @@ def buffer_means(points: DataFrame, cells: DataFrame, radius_m: int = 30) -> Dat
     Points that share a cell and year share one *site*. Sites meet cells in an equi-join on bins as
     wide as a buffer, of which each buffer touches at most four.
     """
-    site, bin_key, bin_m = ["site_x", "site_y", "year"], ["bin_x", "bin_y", "year"], 2 * radius_m + CELL_M
-    located = _located_once(points).selectExpr(
-        "point_id", "easting AS site_x", "northing AS site_y", "observed_year AS year"
-    )
-    located = materialise(located.dropna())
+    site, bin_key, bin_m = ["site_x", "site_y", "site_year"], ["bin_x", "bin_y", "site_year"], 2 * radius_m + CELL_M
+    placed = _located_once(points).select("point_id", "easting", "northing", "observed_year").toDF("point_id", *site)
+    located, rows = concurrently(points.sparkSession, lambda: materialise(placed.dropna()), lambda: thinned(cells))
     sites = located.select(*site).distinct()
     for axis in "xy":
         first, last = f"greatest(site_{axis} - {radius_m}, 0)", f"site_{axis} + {radius_m}"
         sites = sites.withColumn(f"bin_{axis}", each_between(first, last, unit=bin_m))
 
-    binned = cells.selectExpr("*", f"int(easting div {bin_m}) AS bin_x", f"int(northing div {bin_m}) AS bin_y")
-    means = (
-        complete_rows(prefilter(binned, sites.select(*bin_key)))
+    binned = rows.selectExpr(
+        "*", f"int(easting div {bin_m}) AS bin_x", f"int(northing div {bin_m}) AS bin_y", "int(year) AS site_year"
+    )
+    surroundings = (
+        current_in_groups(prefilter(binned, sites.select(*bin_key)), bin_key, [*bin_key, "easting", "northing"])
+        .where(is_complete("bands"))
         .join(sites.hint("merge"), bin_key)
-        .where(f"pow(easting - site_x, 2) + pow(northing - site_y, 2) <= {radius_m**2}")
-        .groupBy(*site)
-        .agg(F.expr("int(count(1)) AS cell_count"), sum_in_steps("bands").alias("sums"))
-        .select(*site, "cell_count", mean_vector("sums", "cell_count").alias("mean_vector"))
+        .selectExpr("*", "easting - site_x AS east", "northing - site_y AS north")
+        .where(f"east * east + north * north <= {radius_m**2}")
     )
-    return salted_join(located, means, site, "point_id", "left").selectExpr(
-        "point_id", "coalesce(cell_count, 0) AS cell_count", "mean_vector"
+    return salted_join(located, vector_means(surroundings, site), site, "point_id", "left").selectExpr(
+        "point_id", "int(coalesce(count, 0)) AS cell_count", "mean_vector"
     )

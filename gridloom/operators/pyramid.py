@@ -7,36 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.constants import STEPS_PER_UNIT
-from gridloom.functions.bands import sum_in_steps, sum_of_sums
+from gridloom.constants import CHUNK_M, STEPS_PER_UNIT
 from gridloom.functions.grid import coarser_ref, grid_ref
 from gridloom.functions.vectors import direction
-from gridloom.operators.current import NEIGHBOURHOOD, complete_by_neighbourhood
+from gridloom.operators.current import complete_by_neighbourhood
+from gridloom.operators.sums import sums_within_tasks, vector_sums
 
 OVERVIEW_SIDES = (100, 1_000, 10_000, 100_000)
 
 
 def square_sums(cells: DataFrame, sides: Sequence[int] = OVERVIEW_SIDES) -> DataFrame:
-    """The cell_count and exact vector ``sums`` of the complete rows for each square_ref, side_m and year.
+    """The cell_count and exact vector ``sums`` of the complete rows for each square_ref, year and side_m.
 
-    Cells are added up once, for the finest side, where they were gathered. Only those sums move on.
+    Cells are added up once, for the finest side, where they were gathered. Only those sums move on,
+    chunk by chunk, to be added up for all sides.
     """
-    finest = min(sides)
-    corner = (F.expr(f"{axis} - {axis} % {finest} AS {axis}") for axis in ("easting", "northing"))
-    fine = (
-        complete_by_neighbourhood(cells)
-        .groupBy(*NEIGHBOURHOOD, *corner)
-        .agg(F.count("*").alias("cell_count"), sum_in_steps("bands").alias("sums"))
-    )
-    squares = (
-        F.struct(coarser_ref("bng_ref", side).alias("square_ref"), F.lit(side).alias("side_m")) for side in sides
-    )
-    return (
-        fine.withColumn("bng_ref", grid_ref("easting", "northing"))
-        .select("*", F.inline(F.array(*squares)))
-        .groupBy("square_ref", "year", "side_m")
-        .agg(F.sum("cell_count").alias("cell_count"), sum_of_sums("sums").alias("sums"))
-    )
+    corner = (f"{axis} - {axis} % {min(sides)} AS {axis}" for axis in ("easting", "northing"))
+    rows = complete_by_neighbourhood(cells).selectExpr(*corner, "year", "bands")
+    finest = sums_within_tasks(rows, ["easting", "northing", "year"]).withColumn("ref", grid_ref("easting", "northing"))
+    squares = (F.struct(coarser_ref("ref", side).alias("square_ref"), F.lit(side).alias("side_m")) for side in sides)
+    on_all_levels = finest.repartition(coarser_ref("ref", CHUNK_M), "year").select("*", F.inline(F.array(*squares)))
+    sums = vector_sums(on_all_levels, ["square_ref", "year", "side_m"])
+    return sums.drop("energy").withColumnRenamed("count", "cell_count")
 
 
 def overviews(cells: DataFrame, sides: Sequence[int] = OVERVIEW_SIDES) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridloom.config import EXTENT, Bounds
 from gridloom.constants import BAND_COUNT, CELL_M, CHUNK_M, DEFAULT_RESAMPLING, GRID_SRID, RESAMPLING_REACH
-from gridloom.functions.geometry import square_wkb
+from gridloom.functions.geometry import with_square_wkb
 from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays
 from gridloom.kernels.shift_grid import ShiftGrid
@@ -61,13 +61,10 @@ class Sampled(NamedTuple):
 
 def stored_form(cells: DataFrame, geometry: bool, *further: str) -> DataFrame:
     """The columns of a cell table, with the time of writing and, if wanted, each square as WKB with its srid."""
-    square = [square_wkb("easting", "northing").alias("geometry_wkb"), F.lit(GRID_SRID).alias("srid")]
-    return cells.select(
-        *("bng_ref", "year", "bands", "easting", "northing", "chunk_ref"),
-        F.current_timestamp().alias("written_at"),
-        *(square if geometry else []),
-        *further,
+    rows = cells.selectExpr(
+        "bng_ref", "year", "bands", "easting", "northing", "chunk_ref", "current_timestamp() AS written_at", *further
     )
+    return with_square_wkb(rows, "easting", "northing").withColumn("srid", F.lit(GRID_SRID)) if geometry else rows
 
 
 def _share_out(loads: np.ndarray, cores: int) -> pa.Array:
@@ -147,7 +144,7 @@ class Regridder:
 
     def _map_mosaics(self, pieces: DataFrame, group: str, function: MosaicFunction, schema: str) -> DataFrame:
         shift_grid = self._shift_grid
-        in_order = pieces.sortWithinPartitions(group, *_PIECE_KEY, F.desc("fetched_at"))
+        in_order = pieces.sortWithinPartitions(*_PIECE_KEY, F.desc("fetched_at"))
         return map_groups(in_order, group, lambda rows: function(Mosaic(rows, shift_grid)), schema, weight="load")
 
     def cells(self, blocks: DataFrame) -> DataFrame:

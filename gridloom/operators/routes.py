@@ -121,6 +121,7 @@ def into_patches(pieces: DataFrame, known_routes: DataFrame) -> DataFrame:
     * patch, and west, south, east and north: the first and last cells there that it may bear on;
     * load: about how many pixels or cells that is.
     """
+    with_margin = "left - margin", "top - margin", "right + margin", "bottom + margin"
     routed = (
         rasters.blocks_in_bins(pieces.where("block_row >= 0 AND block_col >= 0"))
         .join(known_routes, rasters.BIN_KEY)
@@ -132,7 +133,7 @@ def into_patches(pieces: DataFrame, known_routes: DataFrame) -> DataFrame:
             "least(top + side, top - piece_row + block_size, height) AS bottom",
             "least(left + side, left - piece_col + block_size, width) AS right",
         )
-        .withColumn("reach", mapped_box("on_grid", "left - margin", "top - margin", "right + margin", "bottom + margin"))
+        .withColumn("reach", mapped_box("on_grid", *with_margin))
         .where("top < height AND left < width")
     )
     for axis, first, last in (("x", "west", "east"), ("y", "south", "north")):

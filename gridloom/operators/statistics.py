@@ -28,7 +28,8 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         years, bands = batch["year"].to_numpy(), arrays.matrix(batch["bands"])
         for year in np.unique(years):
-            counts[year] += np.bincount((bands[years == year] + first_bins).ravel(), minlength=BAND_COUNT * _BAND_VALUES)
+            bins = bands[years == year] + first_bins
+            counts[year] += np.bincount(bins.ravel(), minlength=BAND_COUNT * _BAND_VALUES)
     for year, by_band in counts.items():
         yield pa.record_batch(
             {

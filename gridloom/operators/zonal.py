@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M, CHANGE_DISTANCE, EXTENT_EAST, EXTENT_NORTH
-from gridloom.functions.bands import mean_vector, sum_in_steps
 from gridloom.functions.geometry import area_in_cell, holds_point, meets_box
 from gridloom.functions.grid import each_between
-from gridloom.functions.vectors import squared_length
 from gridloom.kernels import wkb
 from gridloom.operators import areas as area_shapes
 from gridloom.operators.change import yearly_distances
 from gridloom.operators.current import complete_by_cell, complete_by_neighbourhood
 from gridloom.operators.groups import with_rank
 from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.sums import vector_means
+from gridloom.workspace import concurrently
 
 STRETCH_M = 64 * CELL_M
 WORD_M = 64 * STRETCH_M
@@ -118,21 +118,10 @@ def cells_in_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:
 
 def mean_vectors(cells: DataFrame, areas: DataFrame) -> DataFrame:
     """For each area and year, over the cells whose centres it holds: their number, mean vector and spread."""
-    rows = complete_by_neighbourhood(cells).withColumn("squared_length", squared_length("bands"))
-    return (
-        _centred_in(rows, _area_slices(areas, cells))
-        .groupBy("area_id", "year")
-        .agg(
-            F.count("*").alias("cell_count"),
-            sum_in_steps("bands").alias("sums"),
-            F.avg("squared_length").alias("energy"),
-        )
-        .select("area_id", "year", "cell_count", mean_vector("sums", "cell_count").alias("mean_vector"), "energy")
-        .selectExpr(
-            "* EXCEPT (energy)",
-            "if(cell_count = 1, 0, greatest(aggregate(mean_vector, energy, (rest, x) -> rest - x * x), 0)) AS spread",
-        )
+    rows, slices = concurrently(
+        cells.sparkSession, lambda: complete_by_neighbourhood(cells), lambda: _area_slices(areas, cells)
     )
+    return vector_means(_centred_in(rows, slices), ["area_id", "year"]).withColumnRenamed("count", "cell_count")
 
 
 def coverage(cells: DataFrame, areas: DataFrame) -> DataFrame:
@@ -156,8 +145,11 @@ def coverage(cells: DataFrame, areas: DataFrame) -> DataFrame:
 def change_ranking(cells: DataFrame, areas: DataFrame, year: int) -> DataFrame:
     """Rank the areas of each kind by how many of their cells changed from the year before to this one."""
     both_years = cells.where(f"year IN ({year - 1}, {year})")
+    rows, slices = concurrently(
+        cells.sparkSession, lambda: complete_by_cell(both_years), lambda: _area_slices(areas, both_years)
+    )
     totals = (
-        _centred_in(yearly_distances(complete_by_cell(both_years)), _area_slices(areas, both_years))
+        _centred_in(yearly_distances(rows), slices)
         .groupBy("area_id")
         .agg(
             F.expr("count(1) AS paired_cells"),

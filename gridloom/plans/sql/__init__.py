@@ -5,9 +5,17 @@ The statements favour clarity over speed. They document the jobs, and the tests
 
 from importlib.resources import files
 
+_SHARED = "shared_definitions"
+
+
+def names() -> list[str]:
+    """The jobs that have a statement."""
+    stems = {file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+    return sorted(stems - {_SHARED})
+
 
 def statement(name: str) -> str:
     """The whole statement of the job with this name, including the definitions that all statements share."""
     folder = files(__name__)
-    definitions, body = (folder.joinpath(f"{part}.sql").read_text() for part in ("shared_definitions", name))
+    definitions, body = (folder.joinpath(f"{part}.sql").read_text() for part in (_SHARED, name))
     return f"WITH\n{definitions}\nSELECT * FROM (\n{body})"

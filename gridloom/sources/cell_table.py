@@ -66,7 +66,9 @@ class CellTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self.spark.catalog.tableExists(self.name) if self.name else bool(folders.entry_names(self.spark, self.path))
+        if self.name:
+            return self.spark.catalog.tableExists(self.name)
+        return bool(folders.entry_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """All rows, starting with bng_ref, year and the 64 bands."""

@@ -35,5 +35,6 @@ def as_tile_index(items: DataFrame) -> DataFrame:
         columns["properties"] = F.to_json("properties")
 
     fields = T.StructType.fromDDL(SCHEMAS["tile_index"])
-    index = items.select(*(columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields))
+    typed = (columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields)
+    index = items.select(*typed)
     return index.withColumn("entry_id", F.coalesce("entry_id", F.xxhash64(*index.columns)))

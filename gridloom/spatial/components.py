@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ def links_through(memberships: DataFrame, shared: list[str], node: str) -> DataF
     )
 
 
-def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK, most_tasks: float = float("inf")) -> DataFrame:
+def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK, most_tasks: float = math.inf) -> DataFrame:
     """For each ``node`` in the links (low, high): its ``root``, the smallest node it is connected to.
 
     Each task resolves one range of the links. Nodes that occur in several ranges link their roots,

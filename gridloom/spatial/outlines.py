@@ -31,7 +31,8 @@ def coverage_outlines(cells: DataFrame) -> DataFrame:
     Cells are first folded into words of 64 bits, which also drops repeats. A full chunk then reaches
     its task as 17,000 numbers.
     """
-    words = cells.groupBy(*UNIT_KEY, F.expr(f"northing div {CELL_M} AS y"), F.expr(f"easting div {64 * CELL_M} AS word"))
+    row, word = F.expr(f"northing div {CELL_M} AS y"), F.expr(f"easting div {64 * CELL_M} AS word")
+    words = cells.groupBy(*UNIT_KEY, row, word)
     schema = "chunk_ref string, year smallint, polygon_count long, area_m2 long, perimeter_m long, geometry_wkb binary"
     return (
         words.agg(F.expr(f"bit_or(shiftleft(1L, int(easting div {CELL_M} % 64))) AS bits"))

@@ -48,9 +48,11 @@ class Tiling:
         """tile, slot and some columns of each row, once for every tile that holds its cell or has it in its halo."""
         for name, axis in (("x", "easting"), ("y", "northing")):
             cell = f"{axis} div {CELL_M}"
-            first, last = f"greatest({cell} - {self.halo}, 0) div {self.side}", f"({cell} + {self.halo}) div {self.side}"
+            first = f"greatest({cell} - {self.halo}, 0) div {self.side}"
+            last = f"({cell} + {self.halo}) div {self.side}"
             rows = rows.selectExpr("*", f"{cell} AS cell_{name}", f"explode(sequence({first}, {last})) AS tile_{name}")
-        tile = f"(bigint(year) * {self._tiles_along(EXTENT_NORTH)} + tile_y) * {self._tiles_along(EXTENT_EAST)} + tile_x"
+        tiles_across, tiles_up = self._tiles_along(EXTENT_EAST), self._tiles_along(EXTENT_NORTH)
+        tile = f"(bigint(year) * {tiles_up} + tile_y) * {tiles_across} + tile_x"
         across, up = (f"cell_{name} - tile_{name} * {self.side} + {self._border}" for name in "xy")
         slot = f"(({tile}) * {self._stride} + {up}) * {self._stride} + {across}"
         return rows.selectExpr(f"{tile} AS tile", f"{slot} AS slot", *columns)

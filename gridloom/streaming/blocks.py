@@ -47,7 +47,8 @@ class LiveRegrid(StreamingJob):
         checked = checked_deliveries(batch, self._headers)
         sound = checked.where("problem IS NULL").select(*batch.columns)
         unsound = checked.where("problem IS NOT NULL").select(*POSITION, "fetched_at", "problem")
-        reached = self._regridder.reached_patches(batch).select("patch", grid_ref("minx", "miny", CHUNK_M).alias("chunk"))
+        chunk = grid_ref("minx", "miny", CHUNK_M).alias("chunk")
+        reached = self._regridder.reached_patches(batch).select("patch", chunk)
         (patches, touched), _, _ = concurrently(
             self.spark,
             lambda: materialise_measuring(reached.distinct(), chunks="collect_set(chunk)"),
@@ -58,7 +59,8 @@ class LiveRegrid(StreamingJob):
         def in_touched_patches(cells: DataFrame) -> DataFrame:
             """The grid bounds both the list of chunks and the broadcast patches."""
             near = cells.where(is_one_of("chunk_ref", touched["chunks"]))
-            return near.join(F.broadcast(patches), patch_number("year", "easting", "northing") == F.col("patch"), "semi")
+            in_patch = patch_number("year", "easting", "northing") == F.col("patch")
+            return near.join(F.broadcast(patches), in_patch, "left_semi")
 
         cells = self._regridder.restricted_to(patches).cells(self._blocks.read())
         self._cells.replace(in_touched_patches, cells, batch_id)

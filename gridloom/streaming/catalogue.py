@@ -53,7 +53,10 @@ class ChunkQueue(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "queue_day date, chunk_ref string, year int, entry_count bigint, first_path string, last_published_at timestamp"
+        schema = (
+            "queue_day date, chunk_ref string, year int, "
+            "entry_count bigint, first_path string, last_published_at timestamp"
+        )
         self._table = UpsertTable(spark, f"{folder}/queue", schema, ["queue_day", "chunk_ref", "year"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.constants import CHUNK_M
-from gridloom.functions.bands import mean_vector, sum_in_steps
+from gridloom.functions.bands import mean_vector
 from gridloom.functions.grid import grid_ref
 from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.current import complete_rows
 from gridloom.operators.joins import broadcast_if_small, scan_filter
 from gridloom.operators.points import observations
+from gridloom.operators.sums import vector_sums
 from gridloom.streaming.job import StreamingJob
 from gridloom.streaming.tables import UpsertTable
+from gridloom.workspace import materialise
 
 
 class ClassSignatures(StreamingJob):
@@ -29,31 +31,24 @@ class ClassSignatures(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         super().__init__(spark, folder)
         self._cells = cells
-        schema = "label string, year smallint, point_count bigint, sums array<double>, last_observed_at timestamp"
+        schema = "label string, year smallint, point_count bigint, totals array<double>, last_observed_at timestamp"
         self._totals = UpsertTable(spark, f"{folder}/totals", schema, ["label", "year"])
 
     def _apply(self, new_points: DataFrame, batch_id: int) -> None:
         sites = broadcast_if_small(
             new_points.groupBy(grid_ref("easting", "northing", CHUNK_M).alias("chunk_ref"), *CELL_KEY, "label").agg(
-                F.expr("count(1) AS points"), F.expr("max(observed_at) AS observed_at")
+                F.count("*").alias("weight"), F.max("observed_at").alias("newest")
             )
         )
         under_sites = self._cells.where(scan_filter(sites, "chunk_ref")).join(sites, CELL_KEY, "left_semi")
-        added = (
-            complete_rows(under_sites)
-            .join(sites, CELL_KEY)
-            .groupBy(*self._totals.key)
-            .agg(
-                F.sum("points").alias("points"),
-                sum_in_steps("bands", "points").alias("more"),
-                F.max("observed_at").alias("observed_at"),
-            )
-        )
-        totals = added.join(self._totals.read(batch_id - 1), self._totals.key, "left").selectExpr(
-            *self._totals.key,
-            "points + coalesce(point_count, 0) AS point_count",
-            "coalesce(zip_with(sums, more, (old, new) -> old + new), more) AS sums",
-            "greatest(observed_at, last_observed_at) AS last_observed_at",
+        matched = materialise(complete_rows(under_sites).select(*CELL_KEY, "bands").join(sites, CELL_KEY))
+        key = self._totals.key
+        added = vector_sums(matched, key).join(matched.groupBy(*key).agg(F.max("newest").alias("newest")), key)
+        totals = added.join(self._totals.read(batch_id - 1), key, "left").selectExpr(
+            *key,
+            "count + coalesce(point_count, 0) AS point_count",
+            "coalesce(zip_with(totals, sums, (old, new) -> old + new), sums) AS totals",
+            "greatest(newest, last_observed_at) AS last_observed_at",
         )
         self._totals.upsert(totals, batch_id)
 
@@ -62,5 +57,5 @@ class ClassSignatures(StreamingJob):
         return {"totals": labelled.writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
-        mean = mean_vector("sums", "point_count").alias("mean_vector")
+        mean = mean_vector("totals", "point_count").alias("mean_vector")
         return self._totals.read().select("label", "year", "point_count", mean, "last_observed_at")

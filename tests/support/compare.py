@@ -1,6 +1,8 @@
 """Comparing a job's rows with the expected ones, in any order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -51,3 +53,10 @@ def assert_matches_sql(frame, statement, folder):
         result = connection.execute(statement)
         assert frame.columns == [column[0] for column in result.description]
         assert_rows(frame, result.fetchall())
+
+
+def plan_of(frame):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

@@ -161,7 +161,8 @@ class Dataset:
     def entries(self):
         entries = self.rows("tile_index", "entry_id")
         for entry in entries:
-            entry.path = next(filter(None, [entry.path, *(asset and asset["href"] for asset in entry.assets or [])]), None)
+            hrefs = [asset and asset["href"] for asset in entry.assets or []]
+            entry.path = next(filter(None, [entry.path, *hrefs]), None)
             entry.key = entry.path[5:].partition("/")[2] if (entry.path or "").startswith("s3://") else entry.path
             crs = entry.proj_epsg or entry.crs or entry.epsg or _property_epsg(entry.properties) or None
             entry.crs = f"EPSG:{crs}" if isinstance(crs, int) else crs

@@ -121,7 +121,8 @@ def _odd_entries(tables, image):
         encode([]),
         None,
     ]
-    properties = ['{"proj:epsg": 32630}', '{"proj:epsg": 32630, "cut', '{"proj:epsg": 32630} x', '{"proj:epsg": "32630"}']
+    properties = ['{"proj:epsg": 32630}', '{"proj:epsg": "32630"}']
+    properties += ['{"proj:epsg": 32630, "cut', '{"proj:epsg": 32630} x']
     properties += ['{"proj:epsg": 32630.5}', '{"deep": {"proj:epsg": 32630}}', '[{"proj:epsg": 32630}]', "", "null"]
     variants = [
         {"path": "s3://another-bucket/london/b"},
@@ -182,7 +183,8 @@ def _raster_tables(random):
 
 def _tile_files(random):
     def image(srid=32630, **layout):
-        return image_at((FOUR_SQUARES[0] + 30 * int(random.integers(4)), FOUR_SQUARES[1]), srid, (18, 21), random, **layout)
+        place = FOUR_SQUARES[0] + 30 * int(random.integers(4)), FOUR_SQUARES[1]
+        return image_at(place, srid, (18, 21), random, **layout)
 
     whole = tiff_files.write(image())
     contents = [
@@ -279,9 +281,11 @@ def _survey_points(random):
         label = [CLASSES[kind], f" {CLASSES[kind].title()} ", "  ", None][random.choice(4, p=[0.7, 0.2, 0.05, 0.05])]
         height = [5 * kind + random.normal(), math.nan, math.inf, None][random.choice(4, p=[0.85, 0.05, 0.05, 0.05])]
         observed_at = datetime(year, 12, 31, 23, at % 60, tzinfo=UTC) if at % 40 else None
-        points.append({"x": x, "y": y, "srid": srid, "observed_at": observed_at, "land_cover": label, "canopy_height": height})
+        observed = {"observed_at": observed_at, "land_cover": label, "canopy_height": height}
+        points.append({"x": x, "y": y, "srid": srid, **observed})
     places = [(0.0, 0.0, 27700), (-0.5, 5.0, 27700), (699_999.99, 1_299_999.99, 27700), (700_000.0, 5.0, 27700)]
-    places += [(math.nan, 5.0, 27700), (5.0, None, 27700), (1e300, math.inf, 32630), (51.5, -0.1, 4326), (0.0, 0.0, 4326)]
+    places += [(math.nan, 5.0, 27700), (5.0, None, 27700), (1e300, math.inf, 32630)]
+    places += [(51.5, -0.1, 4326), (0.0, 0.0, 4326)]
     places += [(532_320.0, 181_310.0, srid) for srid in (None, 4326, 3857, 32630)]
     points += [points[1] | {"x": x, "y": y, "srid": srid} for x, y, srid in places]
     return [{"point_id": at, **point} for at, point in enumerate(points)]
@@ -291,13 +295,16 @@ def _ref_lookups():
     good = ["TQ", "tq 38", "TQ3281", " T Q 323 813 ", "TQ32328131", "TQ3232981319", "SV00", "JM99999999", "NN", "SU99"]
     bad = ["TQ3", "TI38", "AA00", "TQ38NE", "TQ\t38", "TQ38\n", "TQ٣٨", "ſV00", "TQ" + "12" * 6, "T", "", None]
     asked = product(good + bad, (None, 2020, 2019))
-    return [{"lookup_id": at, "grid_ref": ref, "year": year, "requested_at": day(0)} for at, (ref, year) in enumerate(asked)]
+    return [
+        {"lookup_id": at, "grid_ref": ref, "year": year, "requested_at": day(0)} for at, (ref, year) in enumerate(asked)
+    ]
 
 
 def _run_requests():
     usual = {"bounds": "520830,170402,542137,187507", "years": "2024,2025", "submitted_at": day(0)}
     bounds = ["530000,180000,540000,190000", " ,-5000, +20 ,15000,20001,, ", "690000,1290000,999999999,999999999"]
-    bounds += ["250000,190000,510000,260000", "700000,0,710000,10", "-9,-9,0,9", "1,2,3", "1,2,3,4,5", "5,5,5,9", "9,9,1,1"]
+    bounds += ["250000,190000,510000,260000", "700000,0,710000,10", "-9,-9,0,9"]
+    bounds += ["1,2,3", "1,2,3,4,5", "5,5,5,9", "9,9,1,1"]
     bounds += ["1.5,2,3,4", "1,,2,3,4", "1,2,3,1234567890", "1,2,3,4\n", "", None]
     variants = [
         *({"bounds": text, "years": "2017,2020,2025"} for text in bounds),
@@ -333,3 +340,8 @@ def build(folder):
         "tile_headers": repeating["tile_headers"],
     }
     return write_tables(folder, **{name: list(random.permutation(rows)) for name, rows in tables.items()})
+
+
+def frame(spark, name, rows):
+    """Rows given as dictionaries, as a DataFrame shaped like an input table."""
+    return spark.createDataFrame(as_table(name, rows))

@@ -6,6 +6,7 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # TIFF field types by their struct codes.
 FIELD_TYPES = {"H": 3, "I": 4, "d": 12}
@@ -19,8 +20,11 @@ class Image(NamedTuple):
     epsg: int
 
 
-def write(image, order="<", by_band=False, deflate=True, tile=(16, 16), tie_point=False, tags=None):
-    """The bytes of a tiled file. ``tags`` replace the usual ones, or remove them if given as None."""
+def write(image, order="<", by_band=False, deflate=True, tile=(16, 16), tie_point=False, tags=None, big=False):
+    """The bytes of a tiled file, or if ``big`` of a BigTIFF with Zstandard tiles.
+
+    ``tags`` replace the usual ones, or remove them if given as None.
+    """
     bands, height, width = image.pixels.shape
     padded = np.pad(image.pixels, ((0, 0), (0, -height % tile[0]), (0, -width % tile[1])), constant_values=77)
     origins = product(range(0, height, tile[0]), range(0, width, tile[1]))
@@ -29,7 +33,9 @@ def write(image, order="<", by_band=False, deflate=True, tile=(16, 16), tie_poin
         parts = [values[band].tobytes() for band in range(bands) for values in tiles]
     else:
         parts = [values.transpose(1, 2, 0).tobytes() for values in tiles]
-    parts = [zlib.compress(part) if deflate else part for part in parts]
+    compression = 50000 if big else 8 if deflate else 1
+    compress = {1: bytes, 8: zlib.compress, 50000: lambda part: pa.compress(part, "zstd", asbytes=True)}[compression]
+    parts = list(map(compress, parts))
     sizes = [len(part) for part in parts]
 
     a, b, c, d, e, f = image.affine
@@ -39,26 +45,33 @@ def write(image, order="<", by_band=False, deflate=True, tile=(16, 16), tie_poin
         256: ("I", [width]),
         257: ("H", [height]),
         258: ("H", [8] * bands),
-        259: ("H", [8 if deflate else 1]),
+        259: ("H", [compression]),
         277: ("H", [bands]),
         284: ("H", [2 if by_band else 1]),
         322: ("H", [tile[1]]),
         323: ("H", [tile[0]]),
-        324: ("I", np.cumsum([8, *sizes[:-1]]).tolist()),
+        324: ("I", np.cumsum([16 if big else 8, *sizes[:-1]]).tolist()),
         325: ("I", sizes),
         339: ("H", [2] * bands),
         34735: ("H", [1, 1, 0, 2, 1025, 0, 1, 1, 3072, 0, 1, image.epsg]),
         **(by_tie_point if tie_point else by_matrix),
         **(tags or {}),
     }
-    body, entries = b"".join(parts), []
+    return _assemble(b"".join(parts), fields, order, big)
+
+
+def _assemble(body, fields, order, big):
+    """Put a head before the tiles, and the long values and the directory after them."""
+    length, place, width = ("Q", "Q", 8) if big else ("H", "I", 4)
+    entries = []
     for tag, (code, values) in sorted((tag, field) for tag, field in fields.items() if field):
         data = struct.pack(f"{order}{len(values)}{code}", *values)
-        if len(data) > 4:
-            body, data = body + data, struct.pack(f"{order}I", 8 + len(body))
-        entries.append(struct.pack(f"{order}HHI4s", tag, FIELD_TYPES[code], len(values), data))
-    head = struct.pack(f"{order}2sHI", b"II" if order == "<" else b"MM", 42, 8 + len(body))
-    return head + body + struct.pack(f"{order}H", len(entries)) + b"".join(entries) + bytes(4)
+        if len(data) > width:
+            body, data = body + data, struct.pack(order + place, 2 * width + len(body))
+        entries.append(struct.pack(f"{order}HH{place}{width}s", tag, FIELD_TYPES[code], len(values), data))
+    version = struct.pack(f"{order}HHH", 43, 8, 0) if big else struct.pack(f"{order}H", 42)
+    head = (b"II" if order == "<" else b"MM") + version + struct.pack(order + place, 2 * width + len(body))
+    return head + body + struct.pack(order + length, len(entries)) + b"".join(entries) + bytes(width)
 
 
 def _read_tags(content):

@@ -45,7 +45,9 @@ def test_blocks_hold_exactly_the_current_rows(spark, data, tmp_path):
 
     chunks = {(year, x - x % 10_000, y - y % 10_000) for year, x, y in data.current}
     headers = spark.read.parquet(f"{tmp_path}/headers").select("chunk_ref", "year", "crs", "width", "affine.*")
-    expected = [(grid_ref(x, y, 1), year, "EPSG:27700", 1000, 10., 0., x + 0., 0., -10., y + 1e4) for year, x, y in chunks]
+    expected = [
+        (grid_ref(x, y, 1), year, "EPSG:27700", 1000, 10.0, 0.0, float(x), 0.0, -10.0, y + 1e4) for year, x, y in chunks
+    ]
     assert_rows(headers, expected)
 
 

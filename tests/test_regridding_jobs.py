@@ -7,6 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from gridloom import Bounds
 from gridloom.plans import regridding
 from tests.support import tiff_files
 from tests.support.compare import assert_rows, rows_of
@@ -93,16 +94,31 @@ def test_interpolation_uses_only_the_supplying_raster(spark, data, job, kernel):
     assert errors.max() <= 1 and errors.mean() < 1e-3
 
 
-def test_files_are_merged_in_the_order_of_their_keys(spark, data):
-    expected = {}
-    for file in sorted(data.rows("tile_files"), key=lambda file: file.object_key):
+def cells_of_files(files):
+    """The bands of each cell and the key of the first file that has them."""
+    cells = {}
+    for file in sorted(files, key=lambda file: file.object_key):
         image = tiff_files.read(file.content)
         if image and file.year is not None:
             raster = Raster(file.object_key, image.epsg, image.pixels.shape[2], image.pixels.shape[1], image.affine)
             raster.paint(image.pixels)
-            for cell in raster.cells:
-                expected.setdefault((grid_ref(*cell), file.year), (raster.nearest(cell), file.object_key))
-    assert_rows(regridding.regrid_tiff_files(spark, data.folder), [key + rest for key, rest in expected.items()])
+            for corner in raster.cells:
+                cells.setdefault((file.year, *corner), (raster.nearest(corner), file.object_key))
+    return cells
+
+
+def test_files_are_merged_in_the_order_of_their_keys(spark, data):
+    expected = [(grid_ref(x, y), year, *rest) for (year, x, y), rest in cells_of_files(data.rows("tile_files")).items()]
+    assert_rows(regridding.regrid_tiff_files(spark, data.folder), expected)
+
+
+def test_a_window_of_the_files_gives_the_same_cells_there(spark, sample):
+    cells = cells_of_files(sample.rows("tile_files"))
+    _, east, north = min(cells)
+    chunk = square(east - east % 10_000, north - north % 10_000, 10_000)
+    expected = [(grid_ref(x, y), year, *rest) for (year, x, y), rest in within(cells, chunk, YEARS).items()]
+    assert len(expected) < len(cells)
+    assert_rows(regridding.regrid_tiff_window(spark, sample.folder, bounds=Bounds(*square(east, north, 1))), expected)
 
 
 def test_appending_keeps_earlier_rows(spark, data):
@@ -162,5 +178,7 @@ def test_seams_compare_common_cells(spark, data):
         for one, other in combinations(sorted(set(offered.values()), key=lambda raster: raster.key), 2):
             differences = [abs(a - b) for a, b in zip(one.nearest((x, y)), other.nearest((x, y))) if -128 not in (a, b)]
             gaps.append(((year, one.key, other.key, one.srid != other.srid), max(differences, default=0)))
-    expected = [(*pair, len(found), sum(gap <= 1 for gap in found), max(found)) for pair, found in grouped(gaps).items()]
+    expected = [
+        (*pair, len(found), sum(gap <= 1 for gap in found), max(found)) for pair, found in grouped(gaps).items()
+    ]
     assert_rows(regridding.seam_agreement(spark, data.folder), expected)
