@@ -20,7 +20,7 @@ from gridloom.functions.grid import each_between
 from gridloom.functions.times import in_utc_years, utc_year
 from gridloom.kernels import projection
 from gridloom.operators.chunks import grid_squares
-from gridloom.operators.groups import with_rank
+from gridloom.operators.groups import with_rank, without_copies
 from gridloom.operators.joins import is_one_of
 
 DegreeBox = tuple[float, float, float, float]
@@ -68,9 +68,7 @@ def normalise(index: DataFrame, keep_copies: bool = False) -> DataFrame:
     shuffle, or a stream's state, where they do no harm.
     """
     fields = _fields(index)
-    if not keep_copies:
-        fields = fields.dropDuplicates(["entry_id"]) if index.isStreaming else fields.distinct()
-    return _with_footprints(fields)
+    return _with_footprints(fields if keep_copies else without_copies(fields, "entry_id"))
 
 
 def search_box(bounds: Bounds, slack: float = 0.0) -> DegreeBox:

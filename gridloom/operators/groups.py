@@ -31,6 +31,19 @@ def latest(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     return rows.groupBy(*key).agg(*newest)
 
 
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """One of the rows with each numeric id, which must all be copies, from a table or from a stream.
+
+    Spark shuffles every row of a stream before it drops duplicates, so each task thins them out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([row_id]) if rows.isStreaming else rows.distinct()
+
+
 def top_rows(frame: DataFrame, count: int, name: str, group: list[str], order: list[Column | str]) -> DataFrame:
     """The first rows of each group, numbered from 1. Spark trims every group before the shuffle too."""
     ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))

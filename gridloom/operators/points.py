@@ -12,6 +12,7 @@ from gridloom.functions.grid import coarser_ref, each_between, grid_ref, in_exte
 from gridloom.functions.times import utc_year
 from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.current import complete_rows, current_in_groups, thinned
+from gridloom.operators.groups import without_copies
 from gridloom.operators.joins import prefilter, salted_join
 from gridloom.operators.sums import vector_means
 from gridloom.workspace import concurrently, materialise
@@ -47,7 +48,7 @@ def observations(points: DataFrame) -> DataFrame:
         "point_id", "x", "y", "srid", "observed_at", "canopy_height", "nullif(lower(trim(land_cover)), '') AS label"
     )
     return (
-        locate(tidied.dropDuplicates(["point_id"]) if points.isStreaming else tidied.distinct())
+        locate(without_copies(tidied, "point_id"))
         .withColumn("year", F.expr("try_cast(observed_year AS smallint)"))
         .where("easting IS NOT NULL AND year IS NOT NULL")
         .select("point_id", *CELL_KEY, "easting", "northing", "observed_at", "canopy_height", "label")

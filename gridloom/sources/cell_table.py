@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.operators.cells import UNIT_KEY, pack_bands, unpack_bands
 from gridloom.operators.joins import is_one_of
@@ -26,7 +27,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _swap_units(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return stored.join(fresh.select(UNIT_KEY).distinct(), UNIT_KEY, "left_anti").unionByName(fresh)
+    """The fresh rows, and the stored ones of other chunks and years. There are at most 9,100 chunks."""
+    return stored.join(F.broadcast(fresh.select(UNIT_KEY).distinct()), UNIT_KEY, "left_anti").unionByName(fresh)
 
 
 class CellTable:

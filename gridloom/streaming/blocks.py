@@ -24,6 +24,14 @@ _UNSOUND_SCHEMA = "object_key string, block_row int, block_col int, fetched_at t
 _CELL_SCHEMA = (
     "chunk_ref string, year smallint, bng_ref string, easting int, northing int, bands array<tinyint>, path string"
 )
+_ARRIVAL_SCHEMA = (
+    "object_key string, block_row int, block_col int, failed_at timestamp, "
+    "blocks_expected bigint, first_fetched_at timestamp"
+)
+_STATUS_SCHEMA = (
+    "object_key string, blocks_expected bigint, blocks_received bigint, "
+    "bad_deliveries bigint, first_fetched_at timestamp, completed_at timestamp"
+)
 
 
 class LiveRegrid(StreamingJob):
@@ -75,7 +83,8 @@ class LiveRegrid(StreamingJob):
 class TileCompletion(StreamingJob):
     """How much of each raster has been delivered, and when it became complete.
 
-    State is kept by block position, so a huge raster is spread over all partitions.
+    The state has one *arrival* for all sound deliveries of a block position, and one for each unsound
+    delivery. Copies leave it unchanged, and a huge raster is spread over all partitions.
     """
 
     source_table = "raster_blocks"
@@ -83,46 +92,34 @@ class TileCompletion(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, headers: DataFrame):
         super().__init__(spark, folder)
         self._headers = headers
-        position_schema = (
-            "object_key string, block_row int, block_col int, blocks_expected bigint, "
-            "bad_deliveries bigint, first_fetched_at timestamp, first_sound_at timestamp"
-        )
-        status_schema = (
-            "object_key string, blocks_expected bigint, blocks_received bigint, "
-            "bad_deliveries bigint, first_fetched_at timestamp, completed_at timestamp"
-        )
-        self._positions = UpsertTable(spark, f"{folder}/positions", position_schema, POSITION)
-        self._status = UpsertTable(spark, f"{folder}/status", status_schema, ["object_key"])
+        self._arrivals = UpsertTable(spark, f"{folder}/arrivals", _ARRIVAL_SCHEMA, [*POSITION, "failed_at"])
+        self._status = UpsertTable(spark, f"{folder}/status", _STATUS_SCHEMA, ["object_key"])
 
-    def _apply(self, changed_positions: DataFrame, batch_id: int) -> None:
-        self._positions.upsert(changed_positions, batch_id)
-        touched = self._positions.changed_in(batch_id).select("object_key").distinct()
+    def _apply(self, changed_arrivals: DataFrame, batch_id: int) -> None:
+        self._arrivals.upsert(changed_arrivals, batch_id)
+        touched = self._arrivals.changed_in(batch_id).select("object_key").distinct()
         status = (
-            self._positions.read(batch_id, lambda rows: rows.join(touched, "object_key", "left_semi"))
+            self._arrivals.read(batch_id, lambda rows: rows.join(touched, "object_key", "left_semi"))
+            .selectExpr("*", "if(failed_at IS NULL, first_fetched_at, NULL) AS received_at")
             .groupBy("object_key", "blocks_expected")
             .agg(
-                F.expr("count(first_sound_at) AS blocks_received"),
-                F.expr("sum(bad_deliveries) AS bad_deliveries"),
+                F.expr("count(received_at) AS blocks_received"),
+                F.expr("count(failed_at) AS bad_deliveries"),
                 F.expr("min(first_fetched_at) AS first_fetched_at"),
-                F.expr("if(count(first_sound_at) = blocks_expected, max(first_sound_at), NULL) AS completed_at"),
+                F.expr("if(count(received_at) = blocks_expected, max(received_at), NULL) AS completed_at"),
             )
         )
         self._status.upsert(status, batch_id)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        positions = (
+        arrivals = (
             checked_deliveries(stream, self._headers)
             .where("block_size IS NOT NULL")
-            .selectExpr(*POSITION, "fetched_at", "problem IS NULL AS sound", f"{BLOCKS_IN_RASTER} AS blocks_expected")
-            .dropDuplicates([*POSITION, "fetched_at"])
-            .groupBy(*POSITION, "blocks_expected")
-            .agg(
-                F.expr("count_if(NOT sound) AS bad_deliveries"),
-                F.expr("min(fetched_at) AS first_fetched_at"),
-                F.expr("min(if(sound, fetched_at, NULL)) AS first_sound_at"),
-            )
+            .withColumn("failed_at", F.expr("if(problem IS NULL, NULL, fetched_at)"))
+            .groupBy(*self._arrivals.key, F.expr(f"{BLOCKS_IN_RASTER} AS blocks_expected"))
+            .agg(F.min("fetched_at").alias("first_fetched_at"))
         )
-        return {"status": positions.writeStream.outputMode("update").foreachBatch(self._apply)}
+        return {"status": arrivals.writeStream.outputMode("update").foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
         return self._status.read()

@@ -26,7 +26,7 @@ class CleanCatalogue(StreamingJob):
         self._table = UpsertTable(spark, f"{folder}/catalogue", schema, ["object_key", "year"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = catalogue.normalise(stream).drop("footprint")
+        entries = catalogue.normalise(stream, keep_copies=True).drop("footprint")
         newest = (
             entries.where("problem IS NULL")
             .groupBy(*self._table.key)
@@ -60,9 +60,8 @@ class ChunkQueue(StreamingJob):
         self._table = UpsertTable(spark, f"{folder}/queue", schema, ["queue_day", "chunk_ref", "year"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        marks = catalogue.serving(catalogue.entries_near(stream))
         queue = (
-            marks.dropDuplicates(["entry_id", "chunk_ref"])
+            catalogue.serving(catalogue.entries_near(stream))
             .groupBy(utc_date("published_at").alias("queue_day"), "chunk_ref", "year")
             .agg(
                 F.expr("count(1) AS entry_count"),
