@@ -5,7 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridloom.constants import GRID_SRID, UTM_SRID_BASE, UTM_ZONE_COUNT, WGS84_SRID
-from gridloom.functions.vectors import once
+from gridloom.functions.barriers import once
 from gridloom.kernels import arrays, projection
 
 BOX = ("minx", "miny", "maxx", "maxy")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M, GRID_SRID
+from gridloom.functions.barriers import once
 from gridloom.functions.crs import Srid
-from gridloom.functions.vectors import once
 from gridloom.kernels import arrays, projection, wkb
 
 _MEASURES = "minx double, miny double, maxx double, maxy double, area double"

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridloom.constants import NODATA, STEPS_PER_UNIT
+from gridloom.functions.barriers import once
 from gridloom.kernels import arrays
 
 # Quantities closer than this count as tied, so that rounding never decides between them.
@@ -96,8 +97,3 @@ def direction(vector: str) -> Column:
         return arrays.struct_column(bands=bands, length=np.sqrt(arrays.row_dots(vectors, vectors)))
 
     return normalise(vector)
-
-
-def once(function):
-    """Keep the optimizer from copying a Python function into each filter on its result."""
-    return function.asNondeterministic()

@@ -108,6 +108,12 @@ def run_starts(sorted_values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts_run(sorted_values))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, ascending. For mostly distinct numbers, sorting is far faster than ``np.unique``."""
+    ascending = np.sort(values)
+    return ascending[starts_run(ascending)]
+
+
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     """Count from 0 through runs of these lengths, one after the other."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

@@ -91,7 +91,7 @@ def fill_rounds(
     newest = slots
     while True:
         beside = newest + steps
-        holes = np.unique(beside[arrays.find_sorted(slots, beside) < 0])
+        holes = arrays.distinct(beside[arrays.find_sorted(slots, beside) < 0])
         around = arrays.find_sorted(slots, holes + steps)
         counts = (around >= 0).sum(axis=0)
         due = counts >= least_neighbours
@@ -126,5 +126,5 @@ def spread_costs(links: np.ndarray, costs: np.ndarray, step: int, unreached: int
         offers = np.broadcast_to(costs[waiting[due], None] + step, targets.shape)
         better = (targets >= 0) & (offers < costs[targets])
         np.minimum.at(costs, targets[better], offers[better])
-        waiting = np.concatenate([waiting[~due], np.unique(targets[better])])
+        waiting = np.concatenate([waiting[~due], arrays.distinct(targets[better])])
     return costs

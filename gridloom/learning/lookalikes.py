@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.vectors import once
+from gridloom.functions.barriers import once
 from gridloom.kernels import arrays
 from gridloom.kernels.nearest import Lists, best_matches
 from gridloom.learning.search import MOST_LISTS, SAMPLED_PER_LIST, THOROUGHNESS

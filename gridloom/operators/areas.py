@@ -29,18 +29,13 @@ def check(areas: DataFrame) -> DataFrame:
 
 
 def reproject(areas: DataFrame, target_srid: int = GRID_SRID) -> DataFrame:
-    """The readable areas in a known system, with every vertex transformed, and their envelope and area."""
+    """The readable areas in a known system, with every vertex transformed, and their envelope and planar area."""
+    described = (f"shape.{name}" for name in ("geometry_wkb", *BOX, "area"))
     return (
         areas.where(is_known_srid("srid"))
         .withColumn("shape", transform_shape("geometry_wkb", "srid", target_srid))
         .where("shape IS NOT NULL")
-        .selectExpr(
-            "area_id",
-            "srid AS source_srid",
-            "shape.geometry_wkb",
-            *(f"shape.{side}" for side in BOX),
-            "shape.area AS area_m2",
-        )
+        .selectExpr("area_id", "srid AS source_srid", *described)
     )
 
 

@@ -1,10 +1,13 @@
-"""Accounting for the entries and deliveries that regridding cannot use."""
+"""Accounting for the entries and deliveries that regridding cannot use, or has not used yet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.constants import CHUNK_M
+from gridloom.functions.grid import grid_ref
+from gridloom.operators.cells import UNIT_KEY
 from gridloom.operators.rasters import BLOCKS_IN_RASTER, POSITION
 
 
@@ -64,3 +67,18 @@ def reconcile(served: DataFrame, headers: DataFrame, deliveries: DataFrame) -> D
     return totals.selectExpr(
         "object_key", "entries AS entry_count", "deliveries AS delivery_count", f"{status} AS status"
     )
+
+
+def freshness(reached: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each chunk and year with sound deliveries over it: whether the cell table has caught up with them.
+
+    Args:
+        reached: Sound deliveries with the patches they bear on, from :meth:`Regridder.reached_patches`.
+        cells: The cell table.
+    """
+    chunk_ref = grid_ref("minx", "miny", CHUNK_M).alias("chunk_ref")
+    delivered = reached.groupBy(chunk_ref, "year").agg(F.max("fetched_at").alias("last_fetched_at"))
+    loaded = cells.groupBy(*UNIT_KEY).agg(F.max("written_at").alias("last_written_at"))
+    status = """CASE WHEN last_written_at IS NULL THEN 'not_loaded'
+        WHEN last_written_at < last_fetched_at THEN 'stale' ELSE 'fresh' END"""
+    return delivered.join(loaded, UNIT_KEY, "left").selectExpr("*", f"{status} AS status")

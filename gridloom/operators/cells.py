@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_NAMES, CELL_M, CHUNK_M, GRID_SRID, PUBLISHED_YEARS
 from gridloom.functions.bands import band_total, dequantised_sql
+from gridloom.functions.barriers import computed_once
 from gridloom.functions.geometry import transformed_cell, with_square_wkb
 
 CELL_KEY = ["bng_ref", "year"]
@@ -63,9 +64,8 @@ def dequantise(cells: DataFrame, *, skip_missing: bool = False, dtype: str = "do
 def unit_summary(cells: DataFrame, **extra: str) -> DataFrame:
     """row_count, band_sum and any further SQL aggregates for each year and chunk of a stored table."""
     further = (F.expr(aggregate).alias(name) for name, aggregate in extra.items())
-    return cells.groupBy("year", "chunk_ref").agg(
-        F.expr("count(1) AS row_count"), *further, F.sum(band_total()).alias("band_sum")
-    )
+    units = cells.withColumn("total", computed_once(band_total())).groupBy("year", "chunk_ref")
+    return units.agg(F.count("*").alias("row_count"), *further, F.sum("total").alias("band_sum"))
 
 
 def counts_by_year(cells: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from gridloom.constants import CELL_M, CHUNK_M, GRID_SRID, WGS84_SRID
 from gridloom.functions.crs import BOX, transform_box
 from gridloom.functions.grid import DIGITS_BY_SIDE, QUADRANT_SIDES, grid_ref
 
-SQUARES_PER_TASK = 100_000
+SQUARES_PER_TASK = 1_000
 
 
 def describe_squares(squares: DataFrame, side: int | str) -> DataFrame:
@@ -32,7 +32,8 @@ def grid_squares(spark: SparkSession, bounds: Bounds = EXTENT, side: int = CHUNK
     """The squares that share area with the bounds; square_ref is null for sides without references."""
     region = Bounds(*bounds).snapped(side)
     across, up = len(range(region.minx, region.maxx, side)), len(range(region.miny, region.maxy, side))
-    corners = spark.range(across * up, numPartitions=across * up // SQUARES_PER_TASK + 1).selectExpr(
+    tasks = min(across * up // SQUARES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    corners = spark.range(across * up, numPartitions=tasks).selectExpr(
         f"int({region.minx} + id % {max(across, 1)} * {side}) AS minx",
         f"int({region.miny} + id div {max(across, 1)} * {side}) AS miny",
     )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from gridloom.config import Bounds
 from gridloom.constants import BAND_COUNT, CHUNK_M, GRID_SRID, NODATA
 from gridloom.functions.affine import inverse, mapped_box, pixel_to_world
+from gridloom.functions.barriers import computed_once, once
 from gridloom.functions.crs import transform_box, utm_srid
 from gridloom.functions.grid import each_between
-from gridloom.functions.vectors import once
 from gridloom.kernels import arrays
 from gridloom.kernels import blocks as block_kernels
 from gridloom.operators.groups import latest
@@ -29,6 +29,7 @@ READ_PADDING_M = 500
 # Blocks wider than this are cut into pieces before a shuffle, rather than copied to every place they touch.
 LARGEST_WHOLE_BLOCK = 64
 PIECE_SIDE = 32
+AS_ONE_PIECE = ["0 AS piece_row", "0 AS piece_col", "int(NULL) AS piece_side"]
 
 # Windows and blocks are matched through squares of this many blocks a side.
 BLOCKS_PER_BIN = 64
@@ -83,8 +84,7 @@ def in_pieces(blocks: DataFrame, widest_block: int) -> DataFrame:
                 yield pa.record_batch(pieces, batch.schema)
 
     whole = blocks.where("pixels IS NOT NULL").selectExpr(
-        *(*POSITION, "fetched_at", "pixels", "length(pixels) AS byte_count"),
-        *("0 AS piece_row", "0 AS piece_col", "int(NULL) AS piece_side"),
+        *POSITION, "fetched_at", "pixels", "length(pixels) AS byte_count", *AS_ONE_PIECE
     )
     return whole.mapInArrow(cut, whole.schema) if widest_block > LARGEST_WHOLE_BLOCK else whole
 
@@ -156,7 +156,7 @@ def with_windows(rasters: DataFrame, affine: str, box: tuple[str, str, str, str]
         sides.append(f"int(floor(least(greatest(span.min{axis} - {margin_pixels}, 0), {size}))) AS {name}_start")
         sides.append(f"int(ceil(least(greatest(span.max{axis} + {margin_pixels}, 0), {size}))) AS {name}_stop")
     return (
-        rasters.withColumn("to_pixels", F.explode(F.array(inverse(affine))))  # A generator is computed only once.
+        rasters.withColumn("to_pixels", computed_once(inverse(affine)))
         .withColumn("span", mapped_box("to_pixels", *box))
         .selectExpr("* EXCEPT (to_pixels, span)", *sides)
         .where("col_start < col_stop AND row_start < row_stop")

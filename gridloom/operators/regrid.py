@@ -71,7 +71,8 @@ def _share_out(loads: np.ndarray, cores: int) -> pa.Array:
     """Task numbers that cut a row of patches into stretches of equal load; null for the crowded patches."""
     crowded = loads > np.clip(CROWDED_SHARE * loads.sum(), *CROWDED_LOADS)
     calm = loads * ~crowded
-    per_task = np.clip(calm.sum() / cores, SMALLEST_TASK_LOAD, LARGEST_TASK_LOAD)
+    tasks_per_core = calm.sum() // (cores * LARGEST_TASK_LOAD) + 1
+    per_task = max(calm.sum() / (cores * tasks_per_core), SMALLEST_TASK_LOAD)
     return pa.array(((np.cumsum(calm) - calm / 2) // per_task).astype(np.int32), mask=crowded)
 
 
@@ -105,8 +106,7 @@ class Regridder:
 
     def reached_patches(self, blocks: DataFrame) -> DataFrame:
         """One row per delivery and patch that it bears on, as by :func:`routes.into_patches`, without pixels."""
-        positions = blocks.selectExpr(*rasters.POSITION, "0 AS piece_row", "0 AS piece_col", "int(NULL) AS piece_side")
-        reached = into_patches(positions, self._routes)
+        reached = into_patches(blocks.selectExpr(*rasters.POSITION, "fetched_at", *rasters.AS_ONE_PIECE), self._routes)
         return reached if self._only_patches is None else reached.join(self._only_patches, "patch", "left_semi")
 
     def _routes_in_use(self) -> DataFrame:

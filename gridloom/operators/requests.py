@@ -16,6 +16,7 @@ from gridloom.constants import (
     RESAMPLING_REACH,
     WGS84_SRID,
 )
+from gridloom.functions.barriers import computed_once
 from gridloom.functions.crs import BOX, transform_box
 from gridloom.functions.grid import DIGITS_BY_SIDE, grid_ref
 from gridloom.kernels.projection import ENVELOPE_METHODS
@@ -44,10 +45,10 @@ def validate(requests: DataFrame) -> DataFrame:
     """
     known = f"resampling IN ({', '.join(map(repr, RESAMPLING_REACH))})"
     lists = f"struct({_integers('bounds')} AS bounds, sort_array(array_distinct({_integers('years')})) AS years)"
-    parsed = requests.selectExpr(
+    parsed = requests.withColumn("lists", computed_once(F.expr(lists))).selectExpr(
         "request_id",
         "table_name",
-        f"inline(array({lists}))",  # A generator is computed once, however many filters use its columns.
+        "lists.*",
         f"coalesce(chunk_size, {CHUNK_M}) AS chunk_size",
         f"if({known}, resampling, '{DEFAULT_RESAMPLING}') AS resampling",
         f"coalesce(NOT {known}, false) AS fallback",

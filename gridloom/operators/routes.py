@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from gridloom.config import EXTENT, Bounds
 from gridloom.constants import CELL_M, CHUNK_M, GRID_SRID
 from gridloom.functions.affine import mapped_box
-from gridloom.functions.crs import transform_box, utm_srid
+from gridloom.functions.barriers import once
+from gridloom.functions.crs import BOX, utm_srid
 from gridloom.functions.grid import each_between
-from gridloom.functions.vectors import once
-from gridloom.kernels import arrays, warp
+from gridloom.kernels import arrays, projection, warp
 from gridloom.operators import rasters
 
 PATCH_CELLS = CHUNK_M // CELL_M // 2
@@ -38,24 +38,34 @@ def all_paths(sources: DataFrame) -> DataFrame:
     return sources.select(*_SOURCE_KEY, "path").distinct()
 
 
+def _box_on_grid(box: Column) -> Column:
+    """The envelope on the grid of a box in the system ``srid``; null if it lies nowhere near."""
+
+    @F.arrow_udf("minx double, miny double, maxx double, maxy double")
+    def on_grid(boxes: pa.Array, srid: pa.Array) -> pa.Array:
+        extent = np.array(projection.envelope(*EXTENT, GRID_SRID, srid.to_numpy()))
+        own = np.array(list(map(arrays.doubles, boxes.flatten())))
+        low, high = np.maximum(own[:2], extent[:2] - OUTLINE_SLACK_M), np.minimum(own[2:], extent[2:] + OUTLINE_SLACK_M)
+        sides = projection.envelope(*low, *high, srid.to_numpy(), GRID_SRID)
+        return pa.StructArray.from_arrays(sides, BOX, mask=pa.array((low >= high).any(axis=0)))
+
+    return once(on_grid)(box, "srid")
+
+
 def uncatalogued_sources(headers: DataFrame) -> DataFrame:
     """Sources for headers with a year: each raster serves the chunks under it, with its key as path."""
-    placed = headers.withColumn("srid", utm_srid("crs")).where("srid IS NOT NULL AND year IS NOT NULL")
-    boxes = placed.select(
-        "*",
-        mapped_box("affine", "0", "0", "width", "height").alias("own"),
-        transform_box(tuple(EXTENT), GRID_SRID, "srid").alias("extent"),
+    chunks = (
+        headers.withColumn("srid", utm_srid("crs"))
+        .where("srid IS NOT NULL AND year IS NOT NULL")
+        .withColumn("reach", _box_on_grid(mapped_box("affine", "0", "0", "width", "height")))
+        .where("reach IS NOT NULL")
     )
-    minx, miny = (f"greatest(own.{side}, extent.{side} - {OUTLINE_SLACK_M})" for side in ("minx", "miny"))
-    maxx, maxy = (f"least(own.{side}, extent.{side} + {OUTLINE_SLACK_M})" for side in ("maxx", "maxy"))
-    over_grid = boxes.where(f"{minx} < {maxx} AND {miny} < {maxy}")
-    chunks = over_grid.withColumn("reach", transform_box((minx, miny, maxx, maxy), "srid", GRID_SRID))
     for axis, limit in (("x", EXTENT.maxx), ("y", EXTENT.maxy)):
-        first = f"floor(greatest(reach.min{axis} - {OUTLINE_SLACK_M}, 0) / {CHUNK_M})"
-        last = f"floor(least(reach.max{axis} + {OUTLINE_SLACK_M}, {limit - 1}) / {CHUNK_M})"
-        chunks = chunks.withColumn(axis, each_between(first, last))
+        first = f"floor(greatest(reach.min{axis} - {OUTLINE_SLACK_M}, 0))"
+        last = f"floor(least(reach.max{axis} + {OUTLINE_SLACK_M}, {limit - 1}))"
+        chunks = chunks.withColumn(axis, each_between(first, last, unit=CHUNK_M))
     corner = f"x * {CHUNK_M} AS chunk_x", f"y * {CHUNK_M} AS chunk_y"
-    return chunks.selectExpr("year", *corner, *_RASTER, "object_key AS path")
+    return chunks.selectExpr("year", *corner, *_RASTER, "object_key AS path").hint("rebalance")
 
 
 def _placement() -> Column:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.constants import PUBLISHED_YEARS
+from gridloom.constants import PUBLISHED_YEARS, WGS84_SRID
 from gridloom.learning.lookalikes import lookalikes
 from gridloom.operators import areas, zonal
 from gridloom.operators.cells import CELL_KEY, pack_bands
-from gridloom.sources.tables import open_tables
+from gridloom.sources.tables import open_tables, write_and_read
 from gridloom.workspace import concurrently, materialise, new_folder
 
 WESTMINSTER = "POLYGON ((532322 176872, 532322 181313, 526975 181313, 526975 176872, 532322 176872))"
@@ -29,7 +29,14 @@ def areas_import(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def areas_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring polygons from WGS84 and UTM onto the national grid."""
-    return areas.reproject(open_tables(spark, data_dir)["study_areas"])
+    return areas.reproject(open_tables(spark, data_dir)["study_areas"]).withColumnRenamed("area", "area_m2")
+
+
+def areas_export_wgs84(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export polygons from any known system to a folder in WGS84, with their envelopes, for mapping tools."""
+    moved = areas.reproject(open_tables(spark, data_dir)["study_areas"], WGS84_SRID)
+    export = moved.selectExpr("* EXCEPT (area)", f"{WGS84_SRID} AS srid")
+    return write_and_read(export, output_dir or new_folder(spark, "area_export"))
 
 
 def cells_in_polygon(spark: SparkSession, data_dir: str, wkt: str = WESTMINSTER) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.constants import WGS84_SRID
 from gridloom.functions.vectors import float_vector
@@ -10,12 +13,13 @@ from gridloom.operators import cells, history, pyramid, statistics
 from gridloom.operators.cells import CELL_KEY, pack_bands
 from gridloom.operators.current import current_rows
 from gridloom.sources.cell_table import CellTable
-from gridloom.sources.tables import open_tables, write_and_read
+from gridloom.sources.tables import BAND_ENCODING, open_tables, write_and_read
 from gridloom.spatial import chunk_rasters
 from gridloom.workspace import concurrently, new_folder
 
 EXPORT_BLOCK_SIZE = 20
-NEWER_LOAD = "written_at >= TIMESTAMP '2026-03-01 00:00:00Z'"
+# When the second of two loads began, for the jobs that are not given a moment.
+SECOND_LOAD = datetime(2026, 3, 1, tzinfo=UTC)
 
 
 def cells_verify_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +48,18 @@ def cells_export_wgs84(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Export the current rows to a folder with their centres and outlines in WGS84, for mapping tools."""
     moved = cells.in_system(current_rows(open_tables(spark, data_dir).cells), WGS84_SRID)
     export = moved.selectExpr(*CELL_KEY, "bands", "srid", "x AS lon", "y AS lat", "geometry_wkb")
-    return pack_bands(write_and_read(cells.unpack_bands(export), output_dir or new_folder(spark, "export")))
+    output_dir = output_dir or new_folder(spark, "export")
+    return pack_bands(write_and_read(cells.unpack_bands(export), output_dir, **BAND_ENCODING))
 
 
-def cells_keep_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold two loads, the newer one first, into a table with the current row of each cell and year."""
+def cells_keep_latest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, moment: datetime = SECOND_LOAD
+) -> DataFrame:
+    """Fold the loads since some moment, and then those before it, into a table with only the current rows."""
     rows, output_dir = open_tables(spark, data_dir).cells, output_dir or new_folder(spark, "latest")
-    target = CellTable.create(current_rows(rows.where(NEWER_LOAD)), output_dir, rows.count())
-    target.merge(pack_bands(rows.where(f"NOT {NEWER_LOAD}")), history.keep_newer)
+    is_newer = F.col("written_at") >= moment
+    target = CellTable.create(current_rows(rows.where(is_newer)), output_dir, rows.count())
+    target.merge(pack_bands(rows.where(~is_newer)), history.keep_newer)
     return pack_bands(target.read()).select(*CELL_KEY, "bands", "written_at")
 
 
@@ -60,6 +68,12 @@ def cells_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revision_history(open_tables(spark, data_dir).cells)
 
 
+def cells_as_of(spark: SparkSession, data_dir: str, moment: datetime = SECOND_LOAD) -> DataFrame:
+    """The rows that were current just before some moment, so that an earlier analysis can be repeated."""
+    written_before = open_tables(spark, data_dir).cells.where(F.col("written_at") < moment)
+    return current_rows(written_before).select(*CELL_KEY, "bands", "written_at")
+
+
 def cells_to_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the current rows back into north-up raster blocks, with a header for each chunk and year."""
     rows, output_dir = open_tables(spark, data_dir).cells, output_dir or new_folder(spark, "blocks")

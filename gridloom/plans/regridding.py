@@ -14,7 +14,8 @@ from gridloom.operators import audit, catalogue, history, overlaps
 from gridloom.operators.cells import CELL_KEY, pack_bands, unit_summary
 from gridloom.operators.current import current_rows
 from gridloom.operators.rasters import checked_deliveries
-from gridloom.run import regrid, regrid_files, run_regrid
+from gridloom.operators.regrid import Regridder
+from gridloom.run import regrid, regrid_files, run_regrid, sources_of
 from gridloom.sources import geotiff
 from gridloom.sources.cell_table import CellTable
 from gridloom.sources.tables import open_tables, write_and_read
@@ -143,6 +144,15 @@ def regrid_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantine
 
 
+def chunk_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which chunks and years need a run: those never loaded, and those with blocks delivered since they were."""
+    tables = open_tables(spark, data_dir)
+    store = tables.rasters
+    regridder = Regridder(sources_of(store.index, store.headers, RegridConfig(PUBLISHED_YEARS)))
+    sound = checked_deliveries(store.blocks, store.headers).where("problem IS NULL")
+    return audit.freshness(regridder.reached_patches(sound), tables.cells)
+
+
 def merge_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells each raster offers, wins and alone supplies in each chunk and year."""
     store = open_tables(spark, data_dir).rasters

@@ -20,7 +20,7 @@ from gridloom.operators.cells import UNIT_KEY, unit_summary, unpack_bands
 from gridloom.operators.regrid import Regridder, stored_form
 from gridloom.run import sources_of
 from gridloom.sources import folders
-from gridloom.sources.tables import SCHEMAS, RasterStore
+from gridloom.sources.tables import BAND_ENCODING, SCHEMAS, RasterStore
 from gridloom.workspace import materialise, materialise_counting
 
 logger = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ class ResumableRun:
         sources = self._sources.join(F.broadcast(units), UNIT_KEY, "left_semi")
         regridder = Regridder(sources, self._config.region, self._config.resampling, self._shift_grid)
         cells = unpack_bands(stored_form(regridder.cells(self._store.blocks), self._config.geometry))
-        cells.write.mode("overwrite").parquet(f"{self._cells_path}/wave={wave}")
+        cells.write.options(**BAND_ENCODING).mode("overwrite").parquet(f"{self._cells_path}/wave={wave}")
 
     def record(self, units: DataFrame, wave: int, attempt: int) -> None:
         """Enter a wave in the ledger, with totals read back from its files. A single file makes that atomic."""

@@ -99,6 +99,5 @@ def regrid_files(folder: str, listing: DataFrame, output_dir: str, bounds: Bound
     """
     region = bounds and bounds.snapped(CHUNK_M)
     files = geotiff.ingest(folder, listing, output_dir, region)
-    sources = uncatalogued_sources(files.headers.join(files.manifest.select("object_key", "year"), "object_key"))
-    cells = Regridder(sources, region or EXTENT).cells(files.blocks)
+    cells = Regridder(uncatalogued_sources(files.headers), region or EXTENT).cells(files.blocks)
     return stored_form(cells.withColumnRenamed("path", "object_key"), True, "object_key")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridloom.operators.cells import UNIT_KEY, pack_bands, unpack_bands
 from gridloom.operators.joins import is_one_of
 from gridloom.sources import folders
+from gridloom.sources.tables import BAND_ENCODING
 
 # Few partitions suit a table that is small or only appended to. One for each chunk and year, of up
 # to a million rows, lets a re-run or a merge of a large table rewrite just what it touches.
@@ -93,7 +94,7 @@ class CellTable:
     def _writer(self, cells: DataFrame) -> DataFrameWriter:
         stored = unpack_bands(cells.sortWithinPartitions(*self.partitioning, "bng_ref"))
         self._schema = stored.schema
-        return stored.write.format("parquet").partitionBy(*self.partitioning)
+        return stored.write.format("parquet").options(**BAND_ENCODING).partitionBy(*self.partitioning)
 
     def _save(self, cells: DataFrame, mode: str, **options: str) -> None:
         """Write to the folder. No rows would leave no file and so no schema, hence the empty stand-in."""

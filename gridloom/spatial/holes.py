@@ -6,6 +6,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gridloom.constants import BAND_COUNT
@@ -18,12 +19,16 @@ from gridloom.workspace import materialise_measuring
 LEAST_NEIGHBOURS = 5
 FIRST_HALO = 16
 
+# A cell has either raw bands or a filled embedding. The other is empty, as runs of null arrays reach Python slowly.
+_NO_BANDS = "cast(array() AS array<tinyint>) AS bands"
+_NO_EMBEDDING = "cast(array() AS array<double>) AS embedding"
+
 
 def _fill_pass(tiling: Tiling, present: DataFrame, rounds_done: int) -> tuple[DataFrame, int]:
     """Play as many rounds as the halo is wide. Gives the cells filled, and the last round that filled any."""
 
     def fill(rows: pa.Table) -> dict:
-        is_filled = rows["bands"].is_null().to_numpy()
+        is_filled = pc.list_value_length(rows["bands"]).to_numpy() == 0
         vectors = arrays.matrix(rows["bands"]), arrays.matrix(rows["embedding"])
         each_round = lattice.fill_rounds(tiling.lattice(rows), is_filled, *vectors, LEAST_NEIGHBOURS)
         nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, BAND_COUNT))
@@ -50,7 +55,7 @@ def fill_holes(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     """
 
     def given(tiling: Tiling) -> DataFrame:
-        return tiling.complete_rows(cells).selectExpr("*", "cast(NULL AS array<double>) AS embedding")
+        return tiling.complete_rows(cells).selectExpr("*", _NO_EMBEDDING)
 
     tiling = Tiling(tile_cells, min(FIRST_HALO, tile_cells))
     filled, last_round = _fill_pass(tiling, given(tiling), 0)
@@ -59,7 +64,7 @@ def fill_holes(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
         tiling = Tiling(tile_cells, min(4 * tiling.halo, tile_cells))
         newest = tiling.placed(filled.where(f"fill_round = {rounds_done}"))
         unsettled = broadcast_if_small(newest.select("tile").distinct())
-        present = given(tiling).unionByName(tiling.placed(filled, "embedding"), allowMissingColumns=True)
+        present = given(tiling).unionByName(tiling.placed(filled, _NO_BANDS, "embedding"))
         more, last_round = _fill_pass(tiling, present.join(unsettled, "tile", "left_semi"), rounds_done)
         filled, rounds_done = filled.union(more), rounds_done + tiling.halo
     ref = grid_ref("easting", "northing").alias("bng_ref")

@@ -43,6 +43,16 @@ def test_reprojection_moves_every_vertex(spark, data):
         assert row.area_m2 == pytest.approx(shapes.area(moved))
 
 
+def test_export_moves_every_vertex_to_degrees(spark, data):
+    sources = {area.area_id: area for area in data.areas if geodesy.is_known(area.srid) and area.shape}
+    rows = areas.areas_export_wgs84(spark, data.folder).collect()
+    assert sorted((row.area_id, row.srid) for row in rows) == [(area_id, 4326) for area_id in sorted(sources)]
+    for row in rows:
+        source = sources[row.area_id]
+        expected = [geodesy.transform(*point, source.srid, 4326) for point in shapes.vertices(source.shape)]
+        assert np.abs(np.subtract(shapes.vertices(shapes.decode(row.geometry_wkb)), expected)).max() < 1e-9
+
+
 def test_cells_join_the_areas_they_touch(spark, data):
     years = grouped((cell[1:], cell[0]) for cell in data.current)
     expected = [

@@ -9,10 +9,11 @@ import pytest
 
 from gridloom import Bounds
 from gridloom.plans import regridding
-from tests.support import tiff_files
+from tests.support import odd_tables, tiff_files
 from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import YEARS, Raster, grouped, square
 from tests.support.geodesy import grid_ref
+from tests.support.odd_tables import cell_row, day
 from tests.support.shapes import box_wkb
 
 LONDON_CHUNKS = (520_000, 170_000, 550_000, 190_000)
@@ -162,6 +163,23 @@ def test_every_skipped_input_is_accounted_for(spark, data, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [(*key, len(n), sum(n)) for key, n in by_reason.items()])
 
 
+def test_chunks_with_later_deliveries_are_stale(spark, tmp_path):
+    tables, random = odd_tables.RasterTables(), np.random.default_rng(0)
+    for year in (2023, 2024, 2025):
+        tables.add(str(year), odd_tables.image_at((529_980, 185_000), 32630, (8, 16), random), year)
+    tables.deliver("2025", 0, 0, tables.blocks[0]["pixels"], day(2))
+    tables.deliver("2025", 0, 1, None, day(3))
+    loaded = [cell_row(year, x, 185_000, 1, day(1)) for year in (2024, 2025) for x in (529_990, 530_000, 600_000)]
+    expected = [
+        *((chunk, 2023, day(0), None, "not_loaded") for chunk in ("TQ28", "TQ38")),
+        *((chunk, 2024, day(0), day(1), "fresh") for chunk in ("TQ28", "TQ38")),
+        ("TQ28", 2025, day(2), day(1), "stale"),
+        ("TQ38", 2025, day(0), day(1), "fresh"),
+    ]
+    folder = odd_tables.write_tables(tmp_path, grid_cells=loaded, **tables.as_dict())
+    assert_rows(regridding.chunk_freshness(spark, folder), expected)
+
+
 def test_provenance_counts_offers_and_wins(spark, data):
     outcomes = grouped(
         ((grid_ref(x, y, 1), year, path), (1, path == min(offered), len(offered) == 1))
