@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.config import EXTENT, Bounds
@@ -115,11 +115,14 @@ def entries_over(index: DataFrame, bounds: Bounds = EXTENT, years: Sequence[int]
 
 
 def _in_bins(frame: DataFrame, sides: Sequence[str], within: DegreeBox) -> DataFrame:
-    for axis, name in enumerate(("bin_x", "bin_y")):
+    """Repeat each row for every bin (bin_x, bin_y) of its box, as far as that lies within another."""
+
+    def bins(axis: int) -> Column:
         first = f"floor(greatest({sides[axis]}, {within[axis]}D) * {BINS_PER_DEGREE})"
         last = f"floor(least({sides[axis + 2]}, {within[axis + 2]}D) * {BINS_PER_DEGREE})"
-        frame = frame.withColumn(name, each_between(first, last))
-    return frame
+        return each_between(first, last)
+
+    return frame.withColumns({"bin_x": bins(0), "bin_y": bins(1)})
 
 
 def serving(entries: DataFrame, bounds: Bounds = EXTENT) -> DataFrame:

@@ -15,7 +15,7 @@ from gridloom.config import Bounds
 from gridloom.constants import BAND_COUNT, CHUNK_M, GRID_SRID, NODATA
 from gridloom.functions.affine import inverse, mapped_box, pixel_to_world
 from gridloom.functions.barriers import computed_once, once
-from gridloom.functions.crs import transform_box, utm_srid
+from gridloom.functions.crs import BOX, transform_box, utm_srid
 from gridloom.functions.grid import each_between
 from gridloom.kernels import arrays
 from gridloom.kernels import blocks as block_kernels
@@ -33,6 +33,7 @@ AS_ONE_PIECE = ["0 AS piece_row", "0 AS piece_col", "int(NULL) AS piece_side"]
 
 # Windows and blocks are matched through squares of this many blocks a side.
 BLOCKS_PER_BIN = 64
+PIXELS_PER_BIN = f"{BLOCKS_PER_BIN}L * block_size"
 BIN_KEY = ["object_key", "bin_row", "bin_col"]
 
 _BLOCK_IN_WINDOW = """block_row BETWEEN row_start div block_size AND (row_stop - 1) div block_size
@@ -145,45 +146,37 @@ def pixel_census(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def with_windows(rasters: DataFrame, affine: str, box: tuple[str, str, str, str], margin_pixels: int = 0) -> DataFrame:
-    """Add col_start, col_stop, row_start and row_stop: the pixels that an affine puts over a box.
+def with_windows(rasters: DataFrame, grid_box: tuple, padding_m: float = 0, method: str = "four_corners") -> DataFrame:
+    """Add the pixel window that covers a box of the grid, and drop the rasters that it misses.
 
-    Stops are exclusive. The window grows by the margin and is then clamped to the raster. Rasters
-    that it misses are dropped.
+    minx, miny, maxx and maxy are the box's padded envelope in the raster's zone, the column srid. The
+    window runs from col_start and row_start to just before col_stop and row_stop, within the raster.
     """
-    sides = []
-    for name, axis, size in (("col", "x", "width"), ("row", "y", "height")):
-        sides.append(f"int(floor(least(greatest(span.min{axis} - {margin_pixels}, 0), {size}))) AS {name}_start")
-        sides.append(f"int(ceil(least(greatest(span.max{axis} + {margin_pixels}, 0), {size}))) AS {name}_stop")
     return (
-        rasters.withColumn("to_pixels", computed_once(inverse(affine)))
-        .withColumn("span", mapped_box("to_pixels", *box))
-        .selectExpr("* EXCEPT (to_pixels, span)", *sides)
+        rasters.withColumn("box", transform_box(grid_box, GRID_SRID, "srid", method))
+        .withColumn("to_pixels", computed_once(inverse("affine")))
+        .selectExpr(
+            "*",
+            *(f"box.{side} - {padding_m}D AS {side}" for side in ("minx", "miny")),
+            *(f"box.{side} + {padding_m}D AS {side}" for side in ("maxx", "maxy")),
+        )
+        .withColumn("span", mapped_box("to_pixels", *BOX))
+        .selectExpr(
+            "* EXCEPT (box, to_pixels, span)",
+            "int(floor(least(greatest(span.minx, 0), width))) AS col_start",
+            "int(floor(least(greatest(span.miny, 0), height))) AS row_start",
+            "int(ceil(least(greatest(span.maxx, 0), width))) AS col_stop",
+            "int(ceil(least(greatest(span.maxy, 0), height))) AS row_stop",
+        )
         .where("col_start < col_stop AND row_start < row_stop")
     )
 
 
-def with_grid_windows(
-    rasters: DataFrame, grid_box: tuple, padding_m: float = 0, method: str = "four_corners"
-) -> DataFrame:
-    """:func:`with_windows` for a box of the grid.
-
-    minx, miny, maxx and maxy are its padded envelope in the raster's zone, the column srid.
-    """
-    padded = rasters.withColumn("box", transform_box(grid_box, GRID_SRID, "srid", method)).selectExpr(
-        "* EXCEPT (box)",
-        *(f"box.{side} - {padding_m}D AS {side}" for side in ("minx", "miny")),
-        *(f"box.{side} + {padding_m}D AS {side}" for side in ("maxx", "maxy")),
-    )
-    return with_windows(padded, "affine", ("minx", "miny", "maxx", "maxy"))
-
-
-def windows_in_bins(windows: DataFrame) -> DataFrame:
+def _windows_in_bins(windows: DataFrame) -> DataFrame:
     """One row per window and bin it touches, to equi-join with :func:`blocks_in_bins` on ``BIN_KEY``."""
-    for axis in ("row", "col"):
-        bins = each_between(f"{axis}_start", f"{axis}_stop - 1", unit=f"{BLOCKS_PER_BIN}L * block_size")
-        windows = windows.withColumn(f"bin_{axis}", bins)
-    return windows
+    return windows.withColumns(
+        {f"bin_{axis}": each_between(f"{axis}_start", f"{axis}_stop - 1", PIXELS_PER_BIN) for axis in ("row", "col")}
+    )
 
 
 def blocks_in_bins(blocks: DataFrame) -> DataFrame:
@@ -198,7 +191,7 @@ def scan_window(blocks: DataFrame, headers: DataFrame, bounds: Bounds, padding_m
     Blocks outside the windows are dropped before anything is shuffled or unpacked.
     """
     in_utm = headers.withColumn("srid", utm_srid("crs")).where("srid IS NOT NULL")
-    windows = broadcast_if_small(with_grid_windows(in_utm, tuple(bounds), padding_m))
+    windows = broadcast_if_small(with_windows(in_utm, tuple(bounds), padding_m))
     needed = blocks.where(scan_filter(windows, "object_key")).join(windows, "object_key")
     current = latest(needed.where(f"{_BLOCK_IN_WINDOW} AND {_PROBLEM} IS NULL"), POSITION, "fetched_at")
     return (
@@ -223,7 +216,7 @@ def read_windows(
         "chunk_ref", "chunk_x", "chunk_y", "object_key", "srid", "width", "height", "block_size", "affine"
     ).distinct()
     chunk = "chunk_x", "chunk_y", f"chunk_x + {CHUNK_M}", f"chunk_y + {CHUNK_M}"
-    wanted = windows_in_bins(with_grid_windows(pairs, chunk, padding_m))
+    wanted = _windows_in_bins(with_windows(pairs, chunk, padding_m))
     held = blocks_in_bins(checked_deliveries(blocks, headers).where("problem IS NULL").select(*POSITION).distinct())
     in_window = F.expr(" AND ".join([*(f"wanted.{key} = held.{key}" for key in BIN_KEY), _BLOCK_IN_WINDOW]))
     down, across = (f"(({axis}_stop - 1) div block_size - {axis}_start div block_size + 1)" for axis in ("row", "col"))

@@ -29,7 +29,7 @@ from gridloom.kernels.shift_grid import ShiftGrid
 from gridloom.kernels.warp import Mosaic
 from gridloom.operators import rasters
 from gridloom.operators.groups import latest, map_groups
-from gridloom.operators.joins import broadcast_if_small, scan_filter
+from gridloom.operators.joins import PUSHED_VALUES, broadcast_if_small, is_one_of
 from gridloom.operators.routes import into_patches, patch_number, routes
 from gridloom.workspace import concurrently
 
@@ -115,28 +115,29 @@ class Regridder:
         same_chunk = F.shiftright(patch_number("year", "minx", "miny"), 2) == F.shiftright("patch", 2)
         return self._routes.join(self._only_patches, same_chunk, "left_semi")
 
-    def sample(self, blocks: DataFrame, function: MosaicFunction, schema: str) -> Sampled:
-        """Gather the sound deliveries by patch, and apply a function that gives columns of this schema."""
-        weighed = self.reached_patches(blocks).groupBy("patch").agg({"load": "sum", "block_size": "max"})
-        patches, of_routed_rasters = concurrently(
-            self._spark,
-            lambda: weighed.toArrow().sort_by("patch"),  # Three numbers for at most 36,400 patches a year.
-            lambda: scan_filter(self._routes_in_use(), "object_key"),
-        )
+    def _sound_pieces(self, blocks: DataFrame) -> DataFrame:
+        """The pieces of sound deliveries with their patches. While rasters are few, the scan skips all others."""
+        widest_first = self._routes_in_use().select("object_key", "block_size").distinct().orderBy(F.desc("block_size"))
+        needed = widest_first.take(PUSHED_VALUES + 1)
+        if len(needed) <= PUSHED_VALUES:
+            blocks = blocks.where(is_one_of("object_key", [raster.object_key for raster in needed]))
+        pieces = into_patches(rasters.in_pieces(blocks, needed[0].block_size if needed else 0), self._routes)
+        return pieces.where(f"byte_count = {BAND_COUNT}D * block_size * block_size").selectExpr(*_PIECE)
+
+    def _tasks(self, blocks: DataFrame) -> pa.Table:
+        """The task of each patch that the blocks reach. That is two numbers for at most 36,400 patches a year."""
+        patches = self.reached_patches(blocks).groupBy("patch").sum("load").toArrow().sort_by("patch")
         tasks = _share_out(patches["sum(load)"].to_numpy(), self._spark.sparkContext.defaultParallelism)
-        task_table = self._spark.createDataFrame(pa.table({"patch": patches["patch"], "task": tasks}))
-        widest_block = patches["max(block_size)"].to_numpy().max(initial=0)
-        pieces = (
-            into_patches(rasters.in_pieces(blocks.where(of_routed_rasters), widest_block), self._routes)
-            .where(f"byte_count = {BAND_COUNT}D * block_size * block_size")
-            .selectExpr(*_PIECE)
-            .join(F.broadcast(task_table), "patch")
-        )
+        return pa.table({"patch": patches["patch"], "task": tasks})
 
-        task_count = int(tasks.drop_null().to_numpy().max(initial=0)) + 1
+    def sample(self, blocks: DataFrame, function: MosaicFunction, schema: str) -> Sampled:
+        """Gather the sound deliveries by patch, and apply a function that gives columns of this schema."""
+        pieces, tasks = concurrently(self._spark, lambda: self._sound_pieces(blocks), lambda: self._tasks(blocks))
+        pieces = pieces.join(F.broadcast(self._spark.createDataFrame(tasks)), "patch")
+        task_count = int(tasks["task"].drop_null().to_numpy().max(initial=0)) + 1
         calm = pieces.where("task IS NOT NULL").repartitionById(task_count, "task")
         whole = self._map_mosaics(calm, "patch", function, schema)
-        if not tasks.null_count:
+        if not tasks["task"].null_count:
             return Sampled(whole, None)
         crowded = latest(pieces.where("task IS NULL"), _PIECE_KEY, "fetched_at")
         layers = crowded.withColumn("layer", F.xxhash64("patch", "path")).repartition("layer")

@@ -1,8 +1,8 @@
 """Working out where on the grid each raster block is needed.
 
-A *route* ties a raster to a chunk and year that it serves. It holds the pixel window over the chunk
-and the mapping between the two. Joined to the routes, each block learns the cells that it may cover,
-and so its *patches*: the quarters of a chunk and year in which rasters are merged.
+A *route* ties a raster to a chunk and year that it serves. It holds the mapping between the two.
+Joined to the routes, each block learns the cells that it may cover, and so its *patches*: the quarters
+of a chunk and year in which rasters are merged.
 """
 
 import numpy as np
@@ -22,6 +22,7 @@ from gridloom.operators import rasters
 PATCH_CELLS = CHUNK_M // CELL_M // 2
 # More than the outline of a large raster bulges between two of its transformed points.
 OUTLINE_SLACK_M = 200
+ROUNDING_SLACK_M = 0.01
 
 _RASTER = ["object_key", "srid", "width", "height", "block_size", "affine"]
 _SOURCE_KEY = ["chunk_ref", "year", "chunk_x", "chunk_y", *_RASTER]
@@ -86,7 +87,7 @@ def _placement() -> Column:
 
 
 def routes(sources: DataFrame, region: Bounds, slack_m: float = 0, margin_pixels: int = 0) -> DataFrame:
-    """The routes of the sources within a region, once for each bin of blocks that their window touches.
+    """The routes of the sources within a region, once for each bin of blocks that lies over their chunk.
 
     Args:
         sources: Distinct rasters for each chunk and year, as from :func:`first_paths`.
@@ -94,22 +95,29 @@ def routes(sources: DataFrame, region: Bounds, slack_m: float = 0, margin_pixels
         slack_m: How far cell centres may still be moved before they are mapped.
         margin_pixels: How far beyond the pixel under a centre the resampling looks.
     """
-    in_region = sources.selectExpr(
-        "*",
-        f"greatest(chunk_x, {region.minx}) AS minx",
-        f"greatest(chunk_y, {region.miny}) AS miny",
-        f"least(chunk_x + {CHUNK_M}, {region.maxx}) AS maxx",
-        f"least(chunk_y + {CHUNK_M}, {region.maxy}) AS maxy",
-    ).where("minx < maxx AND miny < maxy")
-    placed = in_region.withColumn("placement", _placement()).selectExpr(
-        "*", "placement.*", f"placement.error + {slack_m + 0.01}D AS slack"
-    )
-    box = "minx - slack", "miny - slack", "maxx + slack", "maxy + slack"
-    windows = rasters.with_windows(placed, "on_grid", box, margin_pixels)
-    return rasters.windows_in_bins(windows).selectExpr(
-        *rasters.BIN_KEY,
-        *("path", "srid", "width", "height", "block_size", "smallint(year) AS year"),
-        *("minx", "miny", "maxx", "maxy", "mapping", "on_grid", "slack", f"{margin_pixels} AS margin"),
+
+    def bins(first_coefficient: int, size: str) -> Column:
+        centre, by_east, by_north = (f"mapping[{first_coefficient + term}]" for term in range(3))
+        reach = f"((abs({by_east}) + abs({by_north})) * ({CHUNK_M // 2} + slack) + margin)"
+        first, last = f"floor(greatest({centre} - {reach}, 0))", f"floor(least({centre} + {reach}, {size} - 1))"
+        return each_between(first, last, unit=rasters.PIXELS_PER_BIN)
+
+    in_region = f"""chunk_x > {region.minx - CHUNK_M} AND chunk_x < {region.maxx}
+        AND chunk_y > {region.miny - CHUNK_M} AND chunk_y < {region.maxy}"""
+    return (
+        sources.where(in_region)
+        .withColumn("placement", _placement())
+        .selectExpr(
+            *("object_key", "path", "srid", "width", "height", "block_size", "placement.mapping", "placement.on_grid"),
+            "smallint(year) AS year",
+            f"greatest(chunk_x, {region.minx}) AS minx",
+            f"greatest(chunk_y, {region.miny}) AS miny",
+            f"least(chunk_x + {CHUNK_M}, {region.maxx}) AS maxx",
+            f"least(chunk_y + {CHUNK_M}, {region.maxy}) AS maxy",
+            f"placement.error + {slack_m + ROUNDING_SLACK_M}D AS slack",
+            f"{margin_pixels} AS margin",
+        )
+        .withColumns({"bin_col": bins(0, "width"), "bin_row": bins(6, "height")})
     )
 
 
@@ -131,9 +139,8 @@ def into_patches(pieces: DataFrame, known_routes: DataFrame) -> DataFrame:
     * patch, and west, south, east and north: the first and last cells there that it may bear on;
     * load: about how many pixels or cells that is.
     """
-    with_margin = "left - margin", "top - margin", "right + margin", "bottom + margin"
-    routed = (
-        rasters.blocks_in_bins(pieces.where("block_row >= 0 AND block_col >= 0"))
+    in_raster = (
+        rasters.blocks_in_bins(pieces)
         .join(known_routes, rasters.BIN_KEY)
         .selectExpr(
             "*",
@@ -143,29 +150,30 @@ def into_patches(pieces: DataFrame, known_routes: DataFrame) -> DataFrame:
             "least(top + side, top - piece_row + block_size, height) AS bottom",
             "least(left + side, left - piece_col + block_size, width) AS right",
         )
-        .withColumn("reach", mapped_box("on_grid", *with_margin))
-        .where("top < height AND left < width")
+        .where("block_row >= 0 AND block_col >= 0 AND top < height AND left < width")
+    )
+    reach = mapped_box("on_grid", "left - margin", "top - margin", "right + margin", "bottom + margin")
+    in_chunk = in_raster.withColumn("reach", reach).selectExpr(
+        "*",
+        f"ceil(greatest(reach.minx - slack, minx) / {CELL_M} - 0.5D) AS first_x",
+        f"ceil(greatest(reach.miny - slack, miny) / {CELL_M} - 0.5D) AS first_y",
+        f"floor(least(reach.maxx + slack, maxx) / {CELL_M} - 0.5D) AS last_x",
+        f"floor(least(reach.maxy + slack, maxy) / {CELL_M} - 0.5D) AS last_y",
+    )
+    patches = {f"patch_{axis}": each_between(f"first_{axis}", f"last_{axis}", unit=PATCH_CELLS) for axis in "xy"}
+    in_patch = in_chunk.withColumns(patches).selectExpr(
+        "*",
+        f"greatest(first_x, patch_x * {PATCH_CELLS}) AS west",
+        f"greatest(first_y, patch_y * {PATCH_CELLS}) AS south",
+        f"least(last_x, (patch_x + 1) * {PATCH_CELLS} - 1) AS east",
+        f"least(last_y, (patch_y + 1) * {PATCH_CELLS} - 1) AS north",
     )
-    for axis, first, last in (("x", "west", "east"), ("y", "south", "north")):
-        routed = (
-            routed.selectExpr(
-                "*",
-                f"ceil(greatest(reach.min{axis} - slack, min{axis}) / {CELL_M} - 0.5D) AS first_{axis}",
-                f"floor(least(reach.max{axis} + slack, max{axis}) / {CELL_M} - 0.5D) AS last_{axis}",
-            )
-            .withColumn("quarter", each_between(f"first_{axis}", f"last_{axis}", unit=PATCH_CELLS))
-            .selectExpr(
-                "* EXCEPT (quarter)",
-                f"greatest(first_{axis}, quarter * {PATCH_CELLS}) AS {first}",
-                f"least(last_{axis}, (quarter + 1) * {PATCH_CELLS} - 1) AS {last}",
-            )
-        )
     cells = "(east - west + 1) * (north - south + 1)"
-    pixels = f"{cells} * {CELL_M**2} / abs(on_grid.a * on_grid.e - on_grid.b * on_grid.d)"
-    carried = f"least(double(side) * side, {pixels} + {rasters.LARGEST_WHOLE_BLOCK**2})"
-    return routed.withColumns(
+    pixels_under_cells = f"{cells} * {CELL_M**2} / abs(on_grid.a * on_grid.e - on_grid.b * on_grid.d)"
+    pixels = f"least(double(side) * side, {pixels_under_cells} + {rasters.LARGEST_WHOLE_BLOCK**2})"
+    return in_patch.withColumns(
         {
             "patch": patch_number("year", f"west * {CELL_M}", f"south * {CELL_M}"),
-            "load": F.expr(f"ceil(greatest({cells}, {carried}))"),
+            "load": F.expr(f"ceil(greatest({cells}, {pixels}))"),
         }
     )

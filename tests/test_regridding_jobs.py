@@ -117,7 +117,8 @@ def test_a_window_of_the_files_gives_the_same_cells_there(spark, sample):
     cells = cells_of_files(sample.rows("tile_files"))
     _, east, north = min(cells)
     chunk = square(east - east % 10_000, north - north % 10_000, 10_000)
-    expected = [(grid_ref(x, y), year, *rest) for (year, x, y), rest in within(cells, chunk, YEARS).items()]
+    in_chunk = within(cells, chunk, {year for year, _, _ in cells})
+    expected = [(grid_ref(x, y), year, *rest) for (year, x, y), rest in in_chunk.items()]
     assert len(expected) < len(cells)
     assert_rows(regridding.regrid_tiff_window(spark, sample.folder, bounds=Bounds(*square(east, north, 1))), expected)
 
