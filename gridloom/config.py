@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from numbers import Integral
 from typing import NamedTuple
 
 from gridloom.constants import CHUNK_M, DEFAULT_RESAMPLING, EXTENT_EAST, EXTENT_NORTH, RESAMPLING_REACH
@@ -92,6 +93,8 @@ class RegridConfig:
             yield f"years needs one or more calendar years, got {self.years!r}"
         if len(self.bounds) != len(Bounds._fields):
             yield f"bounds needs the four numbers minx, miny, maxx, maxy, got {self.bounds!r}"
+        elif not all(isinstance(side, Integral) for side in self.bounds):
+            yield f"bounds must be whole metres, got {self.bounds!r}"
         elif not all(low < high for low, high in zip(self.bounds[:2], self.bounds[2:])):
             yield f"bounds must have minx < maxx and miny < maxy, got {self.bounds!r}"
         if self.chunk_size < CHUNK_SIZE_STEP or self.chunk_size % CHUNK_SIZE_STEP:

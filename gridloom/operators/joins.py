@@ -44,7 +44,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that cannot match a later join with ``keys``, if that is possible without a shuffle."""
+    """Save work by dropping the rows without one of the ``keys``, unless those are too many to broadcast."""
     wanted, size = _materialise_sized(keys.distinct())
     if size > BROADCAST_BYTES:
         return frame

@@ -8,7 +8,6 @@ and is no hotter a key, than a small parcel.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from gridloom.workspace import concurrently
 
 STRETCH_M = 64 * CELL_M
 WORD_M = 64 * STRETCH_M
+MOST_EDGES_IN_A_FILTER = 16
 _CELL = ("easting", "northing", f"easting + {CELL_M}", f"northing + {CELL_M}")
 _CENTRE = (f"easting + {CELL_M // 2}", f"northing + {CELL_M // 2}")
 
@@ -96,16 +96,21 @@ def _meeting(rows: DataFrame, slices: DataFrame) -> DataFrame:
 
 
 def rows_in_polygon(cells: DataFrame, wkt: str) -> DataFrame:
-    """The rows whose closed square shares a point with a polygon, given as WKT in grid coordinates."""
+    """The rows whose closed square shares a point with a polygon, given as WKT in grid coordinates.
+
+    Its envelope reaches the scan. A simple polygon is then a plain filter; an intricate one is sliced.
+    """
     shape = wkb.Shapes([wkb.from_wkt(wkt)])
-    _, ends = shape.edges()
-    edges = cells.sparkSession.createDataFrame(pa.table({"area_id": np.zeros(len(ends["x1"]), np.int64), **ends}))
     in_envelope = " AND ".join(
         f"{name} BETWEEN {int(max(values.min(), 0)) - CELL_M} AND {int(min(values.max(), EXTENT_NORTH))}"
         for name, values in (("easting", shape.x), ("northing", shape.y))
     )
-    near = cells.where(in_envelope)
-    return _meeting(near, _slices(edges, near)).select(*cells.columns)
+    near, edges = cells.where(in_envelope), pa.table(shape.edges()[1])
+    if len(edges) <= MOST_EDGES_IN_A_FILTER:
+        fields = (", ".join(f"{value}D AS {name}" for name, value in edge.items()) for edge in edges.to_pylist())
+        return near.where(meets_box(f"array({', '.join(f'struct({edge})' for edge in fields)})", *_CELL))
+    one_area = cells.sparkSession.createDataFrame(edges).withColumn("area_id", F.lit(0))
+    return _meeting(near, _slices(one_area, near)).select(*cells.columns)
 
 
 def cells_in_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:

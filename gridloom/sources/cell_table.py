@@ -51,8 +51,8 @@ class CellTable:
         self._schema = None
         if name and spark.catalog.tableExists(name):
             self._describe()
-        elif path and (entries := folders.entry_names(spark, path)):
-            self.partitioning = next((by for by in (BY_CHUNK, BY_YEAR) if entries[0].startswith(f"{by[0]}=")), ())
+        elif path and any(folders.entry_names(spark, path)):
+            self.partitioning = folders.partition_columns(spark, path)
 
     @classmethod
     def create(cls, cells: DataFrame, path: str, expected_rows: int) -> CellTable:
@@ -71,7 +71,7 @@ class CellTable:
         """Whether anything has been written yet."""
         if self.name:
             return self.spark.catalog.tableExists(self.name)
-        return bool(folders.entry_names(self.spark, self.path))
+        return any(folders.entry_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """All rows, starting with bng_ref, year and the 64 bands."""
@@ -91,8 +91,12 @@ class CellTable:
         """Keep every task from writing to every one of many partitions. Spark splits oversized groups."""
         return cells.hint("rebalance", *BY_CHUNK) if self.partitioning == BY_CHUNK else cells
 
+    @property
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([*self.partitioning, "year", "bng_ref"]))
+
     def _writer(self, cells: DataFrame) -> DataFrameWriter:
-        stored = unpack_bands(cells.sortWithinPartitions(*self.partitioning, "bng_ref"))
+        stored = unpack_bands(cells.sortWithinPartitions(*self._order))
         self._schema = stored.schema
         return stored.write.format("parquet").options(**BAND_ENCODING).partitionBy(*self.partitioning)
 
@@ -153,7 +157,7 @@ class CellTable:
         by_size = folders.size_of(self.spark, self.path) // target_file_bytes + 1
         range_count = max(by_size, min(self.spark.sparkContext.defaultParallelism, spare_files // 4))
         rows = pack_bands(stored.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS tie"))
-        ranges = rows.repartitionByRange(range_count, *self.partitioning, "bng_ref", "tie")
+        ranges = rows.repartitionByRange(range_count, *self._order, "tie")
         self._overwrite_partitions(ranges.drop("tie"))
         if self.name:
             self.spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", {"name": self.name})

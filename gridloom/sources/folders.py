@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +13,18 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The files and folders directly in a folder that Spark would read; none if it is absent."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    statuses = file_system.listStatus(path) if file_system.exists(path) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
+def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The columns that a table in a folder is partitioned by, read off its first ``name=value`` folders."""
+    first = next(entry_names(spark, folder), "")
+    return (first.partition("=")[0], *partition_columns(spark, f"{folder}/{first}")) if "=" in first else ()
 
 
 def size_of(spark: SparkSession, path: str) -> int:

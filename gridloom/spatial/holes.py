@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gridloom.constants import BAND_COUNT
 from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays, lattice
-from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.joins import prefilter
 from gridloom.spatial.tiles import TILE_CELLS, Tiling
 from gridloom.workspace import materialise_measuring
 
@@ -62,10 +62,9 @@ def fill_holes(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     rounds_done = tiling.halo
     while last_round == rounds_done:
         tiling = Tiling(tile_cells, min(4 * tiling.halo, tile_cells))
-        newest = tiling.placed(filled.where(f"fill_round = {rounds_done}"))
-        unsettled = broadcast_if_small(newest.select("tile").distinct())
+        unsettled = tiling.placed(filled.where(f"fill_round = {rounds_done}")).select("tile")
         present = given(tiling).unionByName(tiling.placed(filled, _NO_BANDS, "embedding"))
-        more, last_round = _fill_pass(tiling, present.join(unsettled, "tile", "left_semi"), rounds_done)
+        more, last_round = _fill_pass(tiling, prefilter(present, unsettled), rounds_done)
         filled, rounds_done = filled.union(more), rounds_done + tiling.halo
     ref = grid_ref("easting", "northing").alias("bng_ref")
     return filled.select(ref, "year", "fill_round", "neighbour_count", "embedding")

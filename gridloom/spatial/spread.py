@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridloom.constants import ALIKE_DISTANCE
 from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays, lattice
-from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.joins import prefilter
 from gridloom.spatial.tiles import TILE_CELLS, Tiling
 from gridloom.workspace import materialise, materialise_measuring
 
@@ -44,8 +44,8 @@ def _linked_cells(tiling: Tiling, cells: DataFrame, greatest_distance: float) ->
     return tiling.map(tiling.complete_rows(cells), link, "slot long, links tinyint")
 
 
-def _spread_in_tiles(tiling: Tiling, linked: DataFrame, starts: DataFrame) -> DataFrame:
-    """The linked cells with the ``best`` way (hops, label) that their own tile offers them, or null."""
+def _spread_in_tiles(tiling: Tiling, known: DataFrame) -> DataFrame:
+    """From rows that give a slot's ``links`` or a way to it: each cell's ``best`` (hops, label) within its tile."""
 
     def spread(rows: pa.Table) -> dict:
         grid, links = tiling.lattice(rows), rows["links"].to_numpy()
@@ -59,7 +59,7 @@ def _spread_in_tiles(tiling: Tiling, linked: DataFrame, starts: DataFrame) -> Da
         return {"slot": grid.slots, "links": links, "hops": hops, "label": labels.take(rank)}
 
     rows = (
-        tiling.with_tile(linked.unionByName(starts, allowMissingColumns=True))
+        tiling.with_tile(known)
         .repartition("tile")
         .groupBy("slot", "tile")
         .agg(F.max("links").alias("links"), F.min("best").alias("best"))
@@ -98,13 +98,13 @@ def spread_labels(
     """
     tiling = Tiling(tile_cells, min(HALO, tile_cells // 4 + 1))
     starts = tiling.placed(sources, "struct(0 AS hops, label) AS best").drop("tile")
-    first = _spread_in_tiles(tiling, _linked_cells(tiling, cells, greatest_distance), starts)
+    linked = _linked_cells(tiling, cells, greatest_distance)
+    first = _spread_in_tiles(tiling, linked.unionByName(starts, allowMissingColumns=True))
     passes = [first]
     edges, news = _compare_edges(tiling, first)
     while news:
-        stirred = broadcast_if_small(tiling.with_tile(edges.where("news")).select("tile").distinct())
-        linked, starts = (tiling.with_tile(rows).join(stirred, "tile", "left_semi") for rows in (first, edges))
-        passes.append(_spread_in_tiles(tiling, linked, starts))
+        known = tiling.with_tile(first.unionByName(edges, allowMissingColumns=True))
+        passes.append(_spread_in_tiles(tiling, prefilter(known, known.where("news").select("tile"))))
         edges, news = _compare_edges(tiling, edges.drop("news").union(passes[-1].drop("links")))
 
     reached = tiling.located(reduce(DataFrame.union, passes)).where("depth >= 0 AND best IS NOT NULL")

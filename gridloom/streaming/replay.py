@@ -24,7 +24,7 @@ def replay(job: StreamingJob, tables: InputTables) -> DataFrame:
 
     dealt = tables[job.source_table].repartition(instalments * tasks)
     dealt.selectExpr("*", f"spark_partition_id() div {tasks} AS part").write.partitionBy("part").parquet(waiting)
-    written = folders.entry_names(spark, waiting)
+    written = set(folders.entry_names(spark, waiting))
     folders.create(spark, inbox)
     for run in INSTALMENTS_BY_RUN:
         for number in run:

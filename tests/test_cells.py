@@ -54,7 +54,9 @@ def test_schema_check_notices_types_order_and_absence(every_value):
             check_schema(wrong)
 
 
-def test_any_polygon_selects_the_squares_it_touches(spark, odd):
+@pytest.mark.parametrize("most_edges", [0, 100], ids=["sliced", "as a filter"])
+def test_any_polygon_selects_the_squares_it_touches(spark, odd, monkeypatch, most_edges):
+    monkeypatch.setattr("gridloom.operators.zonal.MOST_EDGES_IN_A_FILTER", most_edges)
     shell = [(532_260, 181_260), (532_390, 181_275), (532_325, 181_370), (532_260, 181_260)]
     hole = [(532_300, 181_280), (532_350, 181_280), (532_350, 181_315), (532_305, 181_315), (532_300, 181_280)]
     shape = [[shell, hole], [[(-50, -50), (10, 10), (-50, 20), (-50, -50)]]]

@@ -20,6 +20,7 @@ def test_defaults_cover_the_whole_grid():
         ({"years": []}, "years"),
         ({"years": [0]}, "years"),
         ({"bounds": (0, 0, 10)}, "four numbers"),
+        ({"bounds": (0, 0, 9.5, 9)}, "whole metres"),
         ({"bounds": (5, 0, 5, 9)}, "minx < maxx"),
         ({"bounds": (0, 9, 5, 1)}, "miny < maxy"),
         ({"chunk_size": 0}, "kilometres"),
