@@ -85,7 +85,8 @@ def fetch_rasters(index: DataFrame, folder: str, config: RegridConfig, output_di
         output_dir: A new folder for the decoded blocks and for the list of files that could not be read.
     """
     keys = catalogue.entries_near(index, config.region, config.years).where("problem IS NULL AND object_key != ''")
-    listing = keys.selectExpr("object_key AS file", "object_key", "current_timestamp() AS modified_at").distinct()
+    files = keys.groupBy("object_key").agg(F.min("year").alias("year"))
+    listing = files.selectExpr("object_key AS file", "*", "current_timestamp() AS modified_at")
     output_dir = output_dir or new_folder(index.sparkSession, "fetched")
     fetched = geotiff.ingest(folder, listing, output_dir, config.region, extended=True)
     return RasterStore(index, fetched.headers, fetched.blocks)
