@@ -6,7 +6,7 @@ import numpy as np
 
 from gridloom.kernels import arrays
 
-_SCORES_AT_ONCE = 2**22
+_SCORES_AT_ONCE = 2**19
 
 
 def squared_differences(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -15,25 +15,20 @@ def squared_differences(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return arrays.row_dots(differences, differences)
 
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray, dot_table=np.inner) -> np.ndarray:
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest centre."""
     bias = arrays.row_dots(centres, centres) / 2
     parts = np.array_split(vectors, len(vectors) * len(centres) // _SCORES_AT_ONCE + 1)
-    return np.concatenate([(dot_table(part, centres) - bias).argmax(axis=1) for part in parts]).astype(np.int32)
+    return np.concatenate([(part @ centres.T - bias).argmax(axis=1) for part in parts]).astype(np.int32)
 
 
-def sums_by_centre(vectors: np.ndarray, nearest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The centres that have vectors, how many each has, and their sums."""
-    order = np.argsort(nearest, kind="stable")
-    starts = arrays.run_starts(nearest[order])
-    return nearest[order[starts]], np.diff(starts, append=len(order)), np.add.reduceat(vectors[order], starts)
-
-
-def refine(vectors: np.ndarray, centres: np.ndarray, rounds: int) -> np.ndarray:
-    """Lloyd's rounds, until nothing moves. Centres that lose all their vectors are dropped."""
-    for _ in range(rounds):
-        _, counts, sums = sums_by_centre(vectors, nearest_centres(vectors, centres))
-        centres, before = sums / counts[:, None], centres
+def refine(vectors: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+    """Lloyd's iterations, until nothing moves. Centres that lose all their vectors are dropped."""
+    for _ in range(iterations):
+        nearest = nearest_centres(vectors, centres)
+        order = np.argsort(nearest, kind="stable")
+        members = np.split(vectors[order], arrays.run_starts(nearest[order])[1:])
+        centres, before = np.array([rows.mean(axis=0) for rows in members]), centres
         if np.array_equal(centres, before):
             break
     return centres
@@ -52,8 +47,8 @@ def _spread_out(vectors: np.ndarray, count: int, random: np.random.Generator) ->
     return np.array(centres)
 
 
-def good_centres(vectors: np.ndarray, count: int, starts: int = 6, rounds: int = 20) -> np.ndarray:
+def good_centres(vectors: np.ndarray, count: int, starts: int = 6, iterations: int = 20) -> np.ndarray:
     """The best of several k-means runs; fewer centres than asked only for fewer distinct vectors."""
     random = np.random.default_rng(0)
-    runs = (refine(vectors, _spread_out(vectors, count, random), rounds) for _ in range(starts))
+    runs = (refine(vectors, _spread_out(vectors, count, random), iterations) for _ in range(starts))
     return min(runs, key=lambda centres: squared_differences(vectors, centres[nearest_centres(vectors, centres)]).sum())

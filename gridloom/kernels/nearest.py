@@ -10,7 +10,7 @@ from gridloom.constants import BAND_COUNT
 from gridloom.kernels import arrays, clustering
 
 _SCORES_AT_ONCE = 2**21
-_TRAINING_ROUNDS = 5
+_TRAINING_ITERATIONS = 5
 _ALWAYS_VISITED = 4
 
 
@@ -33,6 +33,11 @@ def best_matches(queries: np.ndarray, items: np.ndarray, count: int, dot_table=a
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _nearest_list(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Single precision is twice as fast, and a near miss only moves a vector to a list that is as good."""
+    return clustering.nearest_centres(vectors.astype(np.float32), centres.astype(np.float32))
+
+
 class Lists(NamedTuple):
     """Unit vectors are listed under the nearest of the ``centres``.
 
@@ -48,14 +53,15 @@ class Lists(NamedTuple):
     def train(cls, shuffled_sample: np.ndarray, count: int) -> Lists:
         if not len(shuffled_sample):
             return cls(np.zeros((1, BAND_COUNT)), np.ones(1), np.zeros(1, np.int64))
-        centres = clustering.refine(shuffled_sample, shuffled_sample[:count], _TRAINING_ROUNDS)
-        member_of = clustering.nearest_centres(shuffled_sample, centres)
+        rough = shuffled_sample.astype(np.float32)
+        centres = clustering.refine(rough, rough[:count], _TRAINING_ITERATIONS).astype(np.float64)
+        member_of = _nearest_list(shuffled_sample, centres)
         errors = clustering.squared_differences(shuffled_sample, centres[member_of])
         seen = np.bincount(member_of, minlength=len(centres))
         return cls(centres, (np.bincount(member_of, errors, len(centres)) + 2 * errors.mean()) / (seen + 1), seen)
 
     def member_of(self, vectors: np.ndarray) -> np.ndarray:
-        return clustering.nearest_centres(vectors, self.centres)
+        return _nearest_list(vectors, self.centres)
 
     def worth_visiting(self, queries: np.ndarray, count: int, thoroughness: float) -> np.ndarray:
         """Flags, by query and list, for the lists that may hold one of a query's best ``count`` matches.

@@ -17,6 +17,8 @@ SEED_VECTORS = 4_000
 # Fitting ends when at most this share of all rows is nearer to the mean of another cluster.
 SETTLED_SHARE = 0.01
 
+_CENTRE_GRID = 2**16
+
 
 class Clusters(NamedTuple):
     """Rows belong to the nearest of the ``centres``; ``means`` and ``sizes`` describe those rows. In steps."""
@@ -50,7 +52,8 @@ class Clusters(NamedTuple):
 
 
 def _nearest(steps: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return clustering.nearest_centres(steps, centres, arrays.dot_table)
+    """With centres on a binary grid the products are exact, so equal vectors always get the same centre."""
+    return clustering.nearest_centres(steps, np.round(centres * _CENTRE_GRID) / _CENTRE_GRID)
 
 
 def _gather(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[Clusters, int]:
@@ -61,9 +64,8 @@ def _gather(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple
         for batch in batches:
             steps = arrays.in_steps(arrays.matrix(batch["bands"]))
             cluster = _nearest(steps, centres)
-            has_moved = cluster != _nearest(steps, previous)
-            found, sizes, sums = clustering.sums_by_centre(np.column_stack([steps, has_moved]), cluster)
-            totals[found] += np.column_stack([sums, sizes]).astype(np.int64)
+            members, has_moved = np.eye(len(centres))[cluster].T, cluster != _nearest(steps, previous)
+            totals += np.column_stack([members @ steps, members @ has_moved, members.sum(axis=1)]).astype(np.int64)
         yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
 
     tallies = rows.select("bands").mapInArrow(tally, "place long, total long")

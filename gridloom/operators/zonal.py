@@ -20,13 +20,14 @@ from gridloom.operators import areas as area_shapes
 from gridloom.operators.change import yearly_distances
 from gridloom.operators.current import complete_by_cell, complete_by_neighbourhood
 from gridloom.operators.groups import with_rank
-from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.joins import broadcast_if_small, salted_join
 from gridloom.operators.sums import vector_means
 from gridloom.workspace import concurrently
 
 STRETCH_M = 64 * CELL_M
 WORD_M = 64 * STRETCH_M
 MOST_EDGES_IN_A_FILTER = 16
+AREAS_PER_SALT = 500
 _CELL = ("easting", "northing", f"easting + {CELL_M}", f"northing + {CELL_M}")
 _CENTRE = (f"easting + {CELL_M // 2}", f"northing + {CELL_M // 2}")
 
@@ -79,12 +80,13 @@ def _area_slices(areas: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _beside(rows: DataFrame, slices: DataFrame) -> DataFrame:
-    """Pair rows with every area that their cell might meet, adding area_id and the area's edges in that row."""
-    return (
-        rows.selectExpr("*", f"int(easting div {STRETCH_M}) AS stretch")
-        .join(slices, ["northing", "stretch"])
-        .where("easting BETWEEN first_easting AND last_easting")
-    )
+    """Pair rows with every area that their cell might meet, adding area_id and the area's edges in that row.
+
+    Where many areas lie on top of each other, they are spread over several tasks.
+    """
+    in_stretches = rows.selectExpr("*", f"int(easting div {STRETCH_M}) AS stretch")
+    pairs = salted_join(slices, in_stretches, ["northing", "stretch"], "area_id", "inner", AREAS_PER_SALT)
+    return pairs.where("easting BETWEEN first_easting AND last_easting")
 
 
 def _centred_in(rows: DataFrame, slices: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from gridloom.learning import land_cover, lookalikes, search
 from gridloom.operators import groups, joins
 from gridloom.operators.current import has_pile_ups
 from gridloom.operators.sums import vector_means
-from gridloom.plans import cells, change, landscape, models, points, regridding, sql
+from gridloom.plans import areas, cells, change, landscape, models, points, regridding, sql
 from gridloom.spatial import holes, segments, spread
 from gridloom.spatial.components import component_roots
 from tests.support import neighbours, odd_tables
@@ -102,13 +102,22 @@ def test_a_crowded_patch_gives_the_same_cells(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [regridding.seam_agreement, points.points_attach_vectors, points.refs_lookup_vectors, landscape.segment_fields],
+    [
+        areas.area_coverage,
+        areas.area_mean_vectors,
+        landscape.segment_fields,
+        points.points_attach_vectors,
+        points.points_buffer_means,
+        points.refs_lookup_vectors,
+        regridding.seam_agreement,
+    ],
 )
 def test_salting_and_shuffling_in_place_of_broadcasts_change_no_result(spark, odd, monkeypatch, job):
     expected = rows_of(job(spark, odd.folder))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr("gridloom.operators.overlaps.RASTERS_PER_SALT", 1)
+    monkeypatch.setattr("gridloom.operators.zonal.AREAS_PER_SALT", 2)
     assert_rows(job(spark, odd.folder), expected)
 
 
@@ -154,3 +163,19 @@ def test_lookalikes_cope_with_many_equal_areas_and_cut_lists(spark, monkeypatch)
         others = sorted((-cosine(vector, other), at) for at, other in enumerate(vectors) if at != area)
         expected += [(area, rank, at, -negated) for rank, (negated, at) in enumerate(others[:5], start=1)]
     assert_rows(lookalikes.lookalikes(areas, thoroughness=np.inf), expected)
+
+
+def test_a_few_distinct_vectors_among_many_equal_ones_get_their_clusters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridloom.learning.clusters.SEED_VECTORS", 20)
+    rows = [cell_row(2024, 10 * at, 0, 1 + at if at < 7 else 100) for at in range(900)]
+    clusters = models.land_clusters(spark, odd_tables.write_tables(tmp_path, grid_cells=rows))
+    sizes = clusters.groupBy("cluster_id").agg(F.count("*"), F.max("squared_error")).drop("cluster_id")
+    assert_rows(sizes, [(1, 0.0)] * 7 + [(893, 0.0)])
+
+
+def test_an_index_of_mostly_equal_vectors_still_gives_every_probe_its_matches(spark, tmp_path):
+    random = np.random.default_rng(0)
+    rows = [cell_row(2024, 10 * at, 0, random.integers(-99, 99, 64) if at < 30 else 77) for at in range(2000)]
+    probes = [{"probe_id": at, "embedding": random.normal(at - 2, 1, 64).tolist()} for at in range(5)]
+    folder = odd_tables.write_tables(tmp_path, grid_cells=rows, probe_vectors=probes)
+    assert_rows(models.similar_cells_approx(spark, folder), rows_of(models.similar_cells_exact(spark, folder)))
