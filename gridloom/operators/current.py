@@ -21,7 +21,6 @@ from gridloom.operators.groups import latest
 # A hectare has 100 cells, so this is twenty writes of each in one year.
 MOST_ROWS_PER_HECTARE = 2_000
 NEIGHBOURHOOD_M = 1_000
-NEIGHBOURHOOD = ["neighbourhood_x", "neighbourhood_y", "year"]
 
 
 def current_rows(cells: DataFrame) -> DataFrame:
@@ -55,16 +54,22 @@ def current_in_groups(rows: DataFrame, group: Sequence[str], member: Sequence[st
     return latest(rows.repartition(*group), key, "written_at")
 
 
-def complete_by_cell(cells: DataFrame) -> DataFrame:
-    """The complete rows, with all years of a cell together and in order."""
-    return current_in_groups(thinned(cells), ["bng_ref"], CELL_KEY).where(is_complete("bands"))
+def by_cell(rows: DataFrame) -> DataFrame:
+    """The complete ones of :func:`thinned` rows, with all years of a cell together and in order."""
+    return current_in_groups(rows, ["bng_ref"], CELL_KEY).where(is_complete("bands"))
 
 
-def complete_by_neighbourhood(cells: DataFrame) -> DataFrame:
-    """The complete rows, with each year of a square kilometre together, so that sums over ground shrink early."""
-    rows = thinned(cells).selectExpr(
+def by_neighbourhood(rows: DataFrame) -> DataFrame:
+    """Like :func:`by_cell`, with each year of a square kilometre together, so that sums over ground shrink early."""
+    placed = rows.selectExpr(
         "*",
         f"int(easting div {NEIGHBOURHOOD_M}) AS neighbourhood_x",
         f"int(northing div {NEIGHBOURHOOD_M}) AS neighbourhood_y",
     )
-    return current_in_groups(rows, NEIGHBOURHOOD, ["easting", "northing"]).where(is_complete("bands"))
+    current = current_in_groups(placed, ["neighbourhood_x", "neighbourhood_y", "year"], ["easting", "northing"])
+    return current.where(is_complete("bands"))
+
+
+def complete_by_cell(cells: DataFrame) -> DataFrame:
+    """The same rows as :func:`complete_rows`, ready for windows over each cell's years."""
+    return by_cell(thinned(cells))

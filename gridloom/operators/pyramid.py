@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridloom.constants import CHUNK_M, STEPS_PER_UNIT
 from gridloom.functions.grid import coarser_ref, grid_ref
 from gridloom.functions.vectors import direction
-from gridloom.operators.current import complete_by_neighbourhood
+from gridloom.operators.current import by_neighbourhood, thinned
 from gridloom.operators.sums import sums_within_tasks, vector_sums
 
 OVERVIEW_SIDES = (100, 1_000, 10_000, 100_000)
@@ -23,7 +23,7 @@ def square_sums(cells: DataFrame, sides: Sequence[int] = OVERVIEW_SIDES) -> Data
     chunk by chunk, to be added up for all sides.
     """
     corner = (f"{axis} - {axis} % {min(sides)} AS {axis}" for axis in ("easting", "northing"))
-    rows = complete_by_neighbourhood(cells).selectExpr(*corner, "year", "bands")
+    rows = by_neighbourhood(thinned(cells)).selectExpr(*corner, "year", "bands")
     finest = sums_within_tasks(rows, ["easting", "northing", "year"]).withColumn("ref", grid_ref("easting", "northing"))
     squares = (F.struct(coarser_ref("ref", side).alias("square_ref"), F.lit(side).alias("side_m")) for side in sides)
     on_all_levels = finest.repartition(coarser_ref("ref", CHUNK_M), "year").select("*", F.inline(F.array(*squares)))

@@ -77,7 +77,7 @@ def _share_out(loads: np.ndarray, cores: int) -> pa.Array:
 
 
 class Regridder:
-    """Works out once which raster windows each chunk needs, and regrids blocks accordingly.
+    """Works out once where each raster lies on the grid, and regrids blocks accordingly.
 
     Args:
         sources: Distinct rasters for each chunk and year, as from :func:`routes.first_paths`.

@@ -1,6 +1,6 @@
 """Adding up the vectors of groups.
 
-Spark has no aggregate over arrays, and 64 aggregates side by side are several times slower than numpy.
+Spark has no aggregate over arrays, and 64 aggregates side by side take twice as long as numpy.
 So each task first adds up its own rows of every group. What is left of even the largest group is one
 row per task, which Spark then shuffles and folds.
 

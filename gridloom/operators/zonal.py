@@ -18,9 +18,9 @@ from gridloom.functions.grid import each_between
 from gridloom.kernels import wkb
 from gridloom.operators import areas as area_shapes
 from gridloom.operators.change import yearly_distances
-from gridloom.operators.current import complete_by_cell, complete_by_neighbourhood
+from gridloom.operators.current import by_cell, by_neighbourhood, thinned
 from gridloom.operators.groups import with_rank
-from gridloom.operators.joins import broadcast_if_small, salted_join
+from gridloom.operators.joins import broadcast_if_small, prefilter, salted_join
 from gridloom.operators.sums import vector_means
 from gridloom.workspace import concurrently
 
@@ -28,6 +28,8 @@ STRETCH_M = 64 * CELL_M
 WORD_M = 64 * STRETCH_M
 MOST_EDGES_IN_A_FILTER = 16
 AREAS_PER_SALT = 500
+
+_SLICE_KEY = ["northing", "stretch"]
 _CELL = ("easting", "northing", f"easting + {CELL_M}", f"northing + {CELL_M}")
 _CENTRE = (f"easting + {CELL_M // 2}", f"northing + {CELL_M // 2}")
 
@@ -79,13 +81,22 @@ def _area_slices(areas: DataFrame, cells: DataFrame) -> DataFrame:
     return _slices(area_shapes.on_grid(areas).selectExpr("area_id", "inline(edges)"), cells)
 
 
+def _rows_near_slices(cells: DataFrame, areas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The thinned rows, without those far from every area so that they are never shuffled, and the areas' slices."""
+    rows, slices = concurrently(cells.sparkSession, lambda: thinned(cells), lambda: _area_slices(areas, cells))
+    return prefilter(_with_stretch(rows), slices.select(*_SLICE_KEY)), slices
+
+
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("stretch", F.expr(f"int(easting div {STRETCH_M})"))
+
+
 def _beside(rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Pair rows with every area that their cell might meet, adding area_id and the area's edges in that row.
 
     Where many areas lie on top of each other, they are spread over several tasks.
     """
-    in_stretches = rows.selectExpr("*", f"int(easting div {STRETCH_M}) AS stretch")
-    pairs = salted_join(slices, in_stretches, ["northing", "stretch"], "area_id", "inner", AREAS_PER_SALT)
+    pairs = salted_join(slices, _with_stretch(rows), _SLICE_KEY, "area_id", "inner", AREAS_PER_SALT)
     return pairs.where("easting BETWEEN first_easting AND last_easting")
 
 
@@ -125,10 +136,9 @@ def cells_in_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:
 
 def mean_vectors(cells: DataFrame, areas: DataFrame) -> DataFrame:
     """For each area and year, over the cells whose centres it holds: their number, mean vector and spread."""
-    rows, slices = concurrently(
-        cells.sparkSession, lambda: complete_by_neighbourhood(cells), lambda: _area_slices(areas, cells)
-    )
-    return vector_means(_centred_in(rows, slices), ["area_id", "year"]).withColumnRenamed("count", "cell_count")
+    rows, slices = _rows_near_slices(cells, areas)
+    means = vector_means(_centred_in(by_neighbourhood(rows), slices), ["area_id", "year"])
+    return means.withColumnRenamed("count", "cell_count")
 
 
 def coverage(cells: DataFrame, areas: DataFrame) -> DataFrame:
@@ -151,12 +161,9 @@ def coverage(cells: DataFrame, areas: DataFrame) -> DataFrame:
 
 def change_ranking(cells: DataFrame, areas: DataFrame, year: int) -> DataFrame:
     """Rank the areas of each kind by how many of their cells changed from the year before to this one."""
-    both_years = cells.where(f"year IN ({year - 1}, {year})")
-    rows, slices = concurrently(
-        cells.sparkSession, lambda: complete_by_cell(both_years), lambda: _area_slices(areas, both_years)
-    )
+    rows, slices = _rows_near_slices(cells.where(f"year IN ({year - 1}, {year})"), areas)
     totals = (
-        _centred_in(yearly_distances(rows), slices)
+        _centred_in(yearly_distances(by_cell(rows)), slices)
         .groupBy("area_id")
         .agg(
             F.expr("count(1) AS paired_cells"),

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 QUERY_SETTINGS = {
     # Whole-stage code over 64 bands is one long method, which the JVM compiles late or never. Below
-    # these limits Spark generates many short methods instead, and scans run two to seven times faster.
+    # these limits Spark generates many short methods instead, and scans run several times faster.
     "spark.sql.codegen.maxFields": "60",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Footprints, polygons and bit masks are few bytes but much work, so small shuffles should stay spread out.

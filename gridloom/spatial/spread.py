@@ -53,8 +53,8 @@ def _spread_in_tiles(tiling: Tiling, known: DataFrame) -> DataFrame:
         labels = pc.unique(rows["label"].drop_null()).sort()
         # A cost is the hops and then the label's rank, so the smallest cost settles ties too.
         step = max(len(labels), 1)
-        known = pc.add(pc.multiply(rows["hops"].cast(pa.int64()), step), pc.index_in(rows["label"], labels))
-        costs = lattice.spread_costs(neighbours.T, known.fill_null(_UNREACHED).to_numpy(), step, _UNREACHED)
+        starts = pc.add(pc.multiply(rows["hops"].cast(pa.int64()), step), pc.index_in(rows["label"], labels))
+        costs = lattice.spread_costs(neighbours.T, starts.fill_null(_UNREACHED).to_numpy(), step, _UNREACHED)
         hops, rank = (pa.array(part, mask=costs == _UNREACHED) for part in np.divmod(costs, step))
         return {"slot": grid.slots, "links": links, "hops": hops, "label": labels.take(rank)}
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.constants import CELL_M, CHANGE_DISTANCE
-from gridloom.functions.bands import is_complete, is_damaged
+from gridloom.functions.bands import is_damaged
 from gridloom.functions.times import utc_hour
 from gridloom.operators.cells import CELL_KEY, pack_bands
 from gridloom.operators.change import yearly_distances
-from gridloom.operators.current import current_in_groups, current_rows
+from gridloom.operators.current import by_cell, current_rows
 from gridloom.operators.joins import scan_filter
 from gridloom.streaming.job import StreamingJob
 from gridloom.streaming.tables import AppendTable, UpsertTable
@@ -87,9 +87,8 @@ class ChangeAlerts(StreamingJob):
         def of_touched_cells(rows: DataFrame) -> DataFrame:
             return rows.where(in_chunks).join(arrived.select("bng_ref"), "bng_ref", "left_semi")
 
-        current = current_in_groups(of_touched_cells(self._cells.read()), ["bng_ref"], CELL_KEY)
         alerts = (
-            yearly_distances(current.where(is_complete("bands")), "written_at")
+            yearly_distances(by_cell(of_touched_cells(self._cells.read())), "written_at")
             .where(f"distance > {CHANGE_DISTANCE}D")
             .withColumn("raised_at", F.greatest("written_at", "written_at_before"))
         )
