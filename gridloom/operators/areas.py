@@ -22,7 +22,7 @@ def check(areas: DataFrame) -> DataFrame:
         areas.withColumn("shape", transform_shape("geometry_wkb", GRID_SRID, GRID_SRID))
         .withColumn("status", status)
         .selectExpr(
-            *("area_id", "name", "kind", "status", "if(status = 'ok', srid, NULL) AS srid"),
+            "area_id", "name", "kind", "status", "if(status = 'ok', srid, NULL) AS srid",
             *(f"if(status = 'ok', shape.{name}, NULL) AS {name}" for name in described),
         )
     )

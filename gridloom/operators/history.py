@@ -59,7 +59,7 @@ def _revisions(rows: DataFrame, in_sequence: Callable[[DataFrame, str, str, str]
         in_sequence(writes, "write", "bands", "written_at")
         .where("NOT bands <=> before OR after IS NULL")
         .selectExpr(
-            *(*CELL_KEY, "written_at", "write", "NOT bands <=> before AS starts"),
+            *CELL_KEY, "written_at", "write", "NOT bands <=> before AS starts",
             f"aggregate({differences}, 0, (total, one) -> total + one) AS bands_changed",
         )
     )
@@ -67,7 +67,7 @@ def _revisions(rows: DataFrame, in_sequence: Callable[[DataFrame, str, str, str]
         in_sequence(marks, "revision", "write", "struct(write, written_at, starts)")
         .where("starts")
         .selectExpr(
-            *(*CELL_KEY, "int(revision) AS revision", "written_at AS valid_from"),
+            *CELL_KEY, "int(revision) AS revision", "written_at AS valid_from",
             "if(after.starts, after.written_at, NULL) AS valid_to",
             "coalesce(after.write - write + if(after.starts, 0L, 1L), 1) AS write_count",
             "bands_changed",

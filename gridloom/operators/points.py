@@ -70,8 +70,8 @@ def in_all_systems(points: DataFrame) -> DataFrame:
         .withColumn("utm_zone", F.expr("int(floor(degrees.x / 6)) + 31"))
         .withColumn("utm", transform_point("degrees.x", "degrees.y", WGS84_SRID, f"{UTM_SRID_BASE} + utm_zone"))
         .selectExpr(
-            *("point_id", "position.x AS easting", "position.y AS northing", "degrees.x AS lon", "degrees.y AS lat"),
-            *("utm_zone", "utm.x AS utm_x", "utm.y AS utm_y"),
+            "point_id", "position.x AS easting", "position.y AS northing", "degrees.x AS lon", "degrees.y AS lat",
+            "utm_zone", "utm.x AS utm_x", "utm.y AS utm_y",
         )
     )
 
@@ -81,7 +81,7 @@ def with_grid_refs(points: DataFrame) -> DataFrame:
     return _located_once(points).select(
         "point_id",
         *(coarser_ref("bng_ref", side).alias(name) for name, side in _REF_SIDES.items()),
-        *("bng_ref", "easting", "northing"),
+        "bng_ref", "easting", "northing",
         F.expr(f"int(({CHUNK_M - CELL_M} - northing % {CHUNK_M}) div {CELL_M}) AS chunk_row"),
         F.expr(f"int(easting % {CHUNK_M} div {CELL_M}) AS chunk_col"),
     )
@@ -104,7 +104,7 @@ def attach_vectors(points: DataFrame, cells: DataFrame) -> DataFrame:
                 """CASE WHEN bng_ref IS NULL THEN 'unplaced' WHEN observed_year IS NULL THEN 'undated'
                 WHEN found IS NULL THEN 'no_cell' ELSE 'ok' END AS status"""
             ),
-            *("bng_ref", "found.year", F.expr("observed_year - found.year AS lag_years")),
+            "bng_ref", "found.year", F.expr("observed_year - found.year AS lag_years"),
             F.expr(f"transform(found.bands, value -> {dequantised_sql('value')}) AS embedding"),
         )
     )

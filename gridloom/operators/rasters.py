@@ -224,7 +224,7 @@ def read_windows(
         wanted.alias("wanted")
         .join(held.alias("held"), in_window, "left")
         .selectExpr(
-            *("chunk_ref", "wanted.object_key", "minx", "miny", "maxx", "maxy"),
+            "chunk_ref", "wanted.object_key", "minx", "miny", "maxx", "maxy",
             "col_start AS col_off",
             "row_start AS row_off",
             "col_stop - col_start AS width",

@@ -42,8 +42,8 @@ CROWDED_LOADS = (50_000, 1_500_000)
 
 _PIECE_KEY = ["patch", "path", "top", "left"]
 _PIECE = [
-    *(*_PIECE_KEY, "bottom", "right", "side", "block_size", "fetched_at", "pixels"),
-    *("object_key", "srid", "year", "mapping", "west", "south", "east", "north", "load"),
+    *_PIECE_KEY, "bottom", "right", "side", "block_size", "fetched_at", "pixels",
+    "object_key", "srid", "year", "mapping", "west", "south", "east", "north", "load",
 ]
 
 MosaicFunction = Callable[[Mosaic], dict]

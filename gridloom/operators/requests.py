@@ -70,7 +70,7 @@ def accepted(requests: DataFrame) -> DataFrame:
         validate(requests)
         .where("status = 'ok'")
         .selectExpr(
-            *("request_id", "years", "chunk_size"),
+            "request_id", "years", "chunk_size",
             "greatest(get(bounds, 0), 0) AS minx",
             "greatest(get(bounds, 1), 0) AS miny",
             f"least(get(bounds, 2), {EXTENT_EAST}) AS maxx",
@@ -146,7 +146,7 @@ def _units_to_the_south_west(cells: DataFrame, served: DataFrame) -> DataFrame:
     )
     northwards = "OVER (PARTITION BY year, x ORDER BY y)"
     return along_rows.selectExpr(
-        *("year", "x", "y", f"lead(y, 1, {EXTENT_NORTH // CHUNK_M}) {northwards} AS next_y"),
+        "year", "x", "y", f"lead(y, 1, {EXTENT_NORTH // CHUNK_M}) {northwards} AS next_y",
         *(f"sum({state}) {northwards} AS {state}" for state in UNIT_STATES),
     ).selectExpr("year", "x", "explode(sequence(y, next_y - 1)) AS y", *UNIT_STATES)
 

@@ -108,7 +108,7 @@ def routes(sources: DataFrame, region: Bounds, slack_m: float = 0, margin_pixels
         sources.where(in_region)
         .withColumn("placement", _placement())
         .selectExpr(
-            *("object_key", "path", "srid", "width", "height", "block_size", "placement.mapping", "placement.on_grid"),
+            "object_key", "path", "srid", "width", "height", "block_size", "placement.mapping", "placement.on_grid",
             "smallint(year) AS year",
             f"greatest(chunk_x, {region.minx}) AS minx",
             f"greatest(chunk_y, {region.miny}) AS miny",

@@ -99,6 +99,6 @@ def distinct_ground(sketches: DataFrame) -> DataFrame:
         .selectExpr(
             f"coalesce(square_ref, '{TOTAL}') AS square_ref",
             f"coalesce(string(year), '{TOTAL}') AS period",
-            *("row_count", "distinct_cells"),
+            "row_count", "distinct_cells",
         )
     )
