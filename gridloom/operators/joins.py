@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.workspace import materialise_measuring
+from gridloom.workspace import materialise, materialise_measuring
 
 BROADCAST_BYTES = 64 * 2**20
 PUSHED_VALUES = 1_000
+PUSHED_RANGES = 64
+LONGEST_PREFIX = 64
 ROWS_PER_SALT = 20_000
 
 
@@ -27,10 +32,14 @@ def _bytes_in(value: str, data_type: T.DataType) -> str:
     return "8L"
 
 
-def _materialise_sized(frame: DataFrame) -> tuple[DataFrame, int]:
+def _total_bytes(frame: DataFrame) -> str:
     row_bytes = " + ".join(f"({_bytes_in(f'`{field.name}`', field.dataType)})" for field in frame.schema)
-    kept, measured = materialise_measuring(frame, size=f"sum(16L + {row_bytes})")
-    return kept, measured["size"] or 0
+    return f"coalesce(sum(16L + {row_bytes}), 0)"
+
+
+def _materialise_sized(frame: DataFrame) -> tuple[DataFrame, int]:
+    kept, measured = materialise_measuring(frame, size=_total_bytes(frame))
+    return kept, measured["size"]
 
 
 def _hinted(frame: DataFrame, size: int) -> DataFrame:
@@ -43,6 +52,12 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return _hinted(*_materialise_sized(frame))
 
 
+def broadcast_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`broadcast_if_small`, evaluating SQL aggregates over the rows in the same pass."""
+    kept, measured = materialise_measuring(frame, total_bytes=_total_bytes(frame), **aggregates)
+    return _hinted(kept, measured["total_bytes"]), measured
+
+
 def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """Save work by dropping the rows without one of the ``keys``, unless those are too many to broadcast."""
     wanted, size = _materialise_sized(keys.distinct())
@@ -57,14 +72,33 @@ def is_one_of(column: str, values: Iterable[str | int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(literals)})" if literals else "false")
 
 
+def _covering_ranges(values: DataFrame, column: str) -> list[Row]:
+    """At most ``PUSHED_RANGES`` spans (low, high) that hold all values, by the longest prefixes that are so few."""
+    if isinstance(values.schema[column].dataType, T.StringType):
+        prefix = f"left({column}, digits)"
+    else:
+        prefix = f"if(digits = 0, 0, shiftright(bigint({column}), {LONGEST_PREFIX} - digits))"
+    spans = (
+        values.selectExpr("*", f"explode(sequence(0, {LONGEST_PREFIX})) AS digits")
+        .groupBy("digits", F.expr(prefix))
+        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
+    )
+    spans = materialise(spans.select("digits", "low", "high"))
+    (digits,) = spans.groupBy("digits").count().where(f"count <= {PUSHED_RANGES}").selectExpr("max(digits)").first()
+    return spans.where(f"digits = {digits}").select("low", "high").collect()
+
+
 def scan_filter(wanted: DataFrame, column: str) -> Column:
-    """A predicate that lets a Parquet scan skip data without any of the values of a column.
+    """A predicate that lets a Parquet scan skip data without any of the values of a column of text or integers.
 
-    It lists the values while they are few and is always true beyond that, so it never replaces the
-    join that follows.
+    It lists the values while they are few, and ranges around them beyond that, so it never replaces
+    the join that follows.
     """
-    values = [row[0] for row in wanted.select(column).distinct().orderBy(column).take(PUSHED_VALUES + 1)]
-    return is_one_of(column, values) if len(values) <= PUSHED_VALUES else F.lit(True)
+    values = wanted.select(column).distinct()
+    listed = [row[0] for row in values.orderBy(column).take(PUSHED_VALUES + 1)]
+    if len(listed) <= PUSHED_VALUES:
+        return is_one_of(column, listed)
+    return reduce(or_, (F.col(column).between(*span) for span in _covering_ranges(values, column)))
 
 
 def salted_join(
