@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.kernels.lattice import smallest_connected
+from gridloom.operators.joins import salted_join
 from gridloom.workspace import materialise, materialise_counting
 
 LINKS_PER_TASK = 1_000_000
 
+_ROOTS = "node long, root long"
+
 
 def _roots_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = [np.array([batch["low"], batch["high"]]) for batch in batches]
@@ -34,24 +37,47 @@ def links_through(memberships: DataFrame, shared: list[str], node: str) -> DataF
     )
 
 
-def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK, most_tasks: float = math.inf) -> DataFrame:
-    """For each ``node`` in the links (low, high): its ``root``, the smallest node it is connected to.
+def _then(mapping: DataFrame, roots: DataFrame) -> DataFrame:
+    """Follow each node's ``stand_in`` to its root."""
+    followed = mapping.join(roots.withColumnRenamed("node", "stand_in"), "stand_in", "left")
+    return followed.selectExpr("node", "coalesce(root, stand_in) AS root")
 
-    Each task resolves one range of the links. Nodes that occur in several ranges link their roots,
-    and that smaller graph is resolved in the same way, on at most half as many tasks. Node numbers
-    that follow position make it shrink by orders of magnitude each time.
-    """
+
+def _by_ranges(links: DataFrame, tasks: int, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each task resolves one range of the links. Nodes that occur in several ranges link their roots."""
+    local = materialise(links.repartitionByRange(tasks, "high", "low").mapInArrow(_roots_in_partition, _ROOTS))
+    mapping = local.groupBy("node").agg(F.expr("min(root) AS stand_in"))
+    return _then(mapping, resolve(links_through(local, ["node"], "root")))
+
+
+def _by_contraction(links: DataFrame, seed: int, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each node merges into whichever of itself and its neighbours has the least hash (Bögeholz et al., 2020)."""
+    pairs = "stack(4, low, low, low, high, high, low, high, high) AS (node, neighbour)"
+    least = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS stand_in")
+    mapping = materialise(links.selectExpr(pairs).groupBy("node").agg(least))
+    for end in ("low", "high"):
+        links = links.join(mapping.selectExpr(f"node AS {end}", f"stand_in AS new_{end}"), end)
+    links = links.selectExpr("least(new_low, new_high) AS low", "greatest(new_low, new_high) AS high")
+    labelled = materialise(_then(mapping, resolve(links.where("low != high").distinct())))
+    smallest = labelled.groupBy("root").agg(F.expr("min(node) AS smallest"))
+    return salted_join(labelled, smallest, ["root"], "node", "inner").selectExpr("node", "smallest AS root")
+
+
+def _roots(links: DataFrame, links_per_task: int, counts: tuple[int, ...]) -> DataFrame:
     links, count = materialise_counting(links)
-    tasks = min(-(-count // links_per_task), most_tasks)
-    schema = "node long, root long"
-    if tasks <= 1:
-        return links.coalesce(1).mapInArrow(_roots_in_partition, schema)
+    if count <= links_per_task:
+        return links.coalesce(1).mapInArrow(_roots_in_partition, _ROOTS)
+    resolve = partial(_roots, links_per_task=links_per_task, counts=(*counts, count))
+    if counts and 2 * count > counts[-1]:
+        return _by_contraction(links, len(counts), resolve)
+    return _by_ranges(links, -(-count // links_per_task), resolve)
 
-    local = materialise(links.repartitionByRange(tasks, "high", "low").mapInArrow(_roots_in_partition, schema))
-    merged = component_roots(links_through(local, ["node"], "root"), links_per_task, tasks // 2)
-    return (
-        local.groupBy("node")
-        .agg(F.expr("min(root) AS local_root"))
-        .join(merged.withColumnRenamed("node", "local_root"), "local_root", "left")
-        .selectExpr("node", "coalesce(root, local_root) AS root")
-    )
+
+def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """For each ``node`` in the links (low, high): its ``root``, the smallest node it is connected to.
+
+    The graph is shrunk until what is left fits a task. Where node numbers follow position, resolving ranges
+    shrinks it by orders of magnitude. Whenever a step fails to halve it, random contraction follows, which
+    removes about a quarter or more of the nodes of any graph.
+    """
+    return _roots(links, links_per_task, ())
