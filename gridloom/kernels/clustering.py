@@ -1,4 +1,4 @@
-"""Choosing starting centres from a bounded sample of vectors."""
+"""Nearest centres, and k-means over a few weighted points that summarise a table."""
 
 from __future__ import annotations
 
@@ -22,33 +22,36 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T - bias).argmax(axis=1) for part in parts]).astype(np.int32)
 
 
-def refine(vectors: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
-    """Lloyd's iterations, until nothing moves. Centres that lose all their vectors are dropped."""
+def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+    """Lloyd's iterations, until nothing moves. Centres that lose all their points are dropped."""
     for _ in range(iterations):
-        nearest = nearest_centres(vectors, centres)
-        order = np.argsort(nearest, kind="stable")
-        members = np.split(vectors[order], arrays.run_starts(nearest[order])[1:])
-        centres, before = np.array([rows.mean(axis=0) for rows in members]), centres
+        shares = np.eye(len(centres))[nearest_centres(points, centres)].T * weights
+        shares = shares[shares.any(axis=1)]
+        centres, before = shares @ points / shares.sum(axis=1, keepdims=True), centres
         if np.array_equal(centres, before):
             break
     return centres
 
 
-def _spread_out(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each next centre is the best of a few vectors drawn far from those chosen."""
-    centres = [vectors[random.integers(len(vectors))]]
-    errors = squared_differences(vectors, centres[0])
+def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: each next centre is the best of a few points drawn far from those chosen."""
+    centres = [points[random.choice(len(points), p=weights / weights.sum())]]
+    errors = weights * squared_differences(points, centres[0])
     while len(centres) < count and errors.any():
-        drawn = vectors[random.choice(len(vectors), 3, p=errors / errors.sum())]
-        trials = np.array([np.minimum(errors, squared_differences(vectors, centre)) for centre in drawn])
+        drawn = points[random.choice(len(points), 3, p=errors / errors.sum())]
+        trials = np.array([np.minimum(errors, weights * squared_differences(points, centre)) for centre in drawn])
         best = trials.sum(axis=1).argmin()
         centres.append(drawn[best])
         errors = trials[best]
     return np.array(centres)
 
 
-def good_centres(vectors: np.ndarray, count: int, starts: int = 6, iterations: int = 20) -> np.ndarray:
-    """The best of several k-means runs; fewer centres than asked only for fewer distinct vectors."""
+def good_centres(points: np.ndarray, weights: np.ndarray, count: int, starts: int = 20, iterations: int = 50):
+    """The best of several weighted k-means runs; fewer centres than asked only for fewer distinct points."""
     random = np.random.default_rng(0)
-    runs = (refine(vectors, _spread_out(vectors, count, random), iterations) for _ in range(starts))
-    return min(runs, key=lambda centres: squared_differences(vectors, centres[nearest_centres(vectors, centres)]).sum())
+
+    def error(centres: np.ndarray) -> float:
+        return weights @ squared_differences(points, centres[nearest_centres(points, centres)])
+
+    runs = (_refine(points, weights, _spread_out(points, weights, count, random), iterations) for _ in range(starts))
+    return min(runs, key=error)

@@ -10,7 +10,6 @@ from gridloom.constants import BAND_COUNT
 from gridloom.kernels import arrays, clustering
 
 _SCORES_AT_ONCE = 2**21
-_TRAINING_ITERATIONS = 5
 _ALWAYS_VISITED = 4
 
 
@@ -33,35 +32,62 @@ def best_matches(queries: np.ndarray, items: np.ndarray, count: int, dot_table=a
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _nearest_list(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Single precision is twice as fast, and a near miss only moves a vector to a list that is as good."""
-    return clustering.nearest_centres(vectors.astype(np.float32), centres.astype(np.float32))
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Vectors, or rows of raw bands, scaled to length 1."""
+    return arrays.unit_rows(arrays.in_steps(vectors) if vectors.dtype == np.int8 else vectors)
 
 
-class Lists(NamedTuple):
-    """Unit vectors are listed under the nearest of the ``centres``.
+class Router(NamedTuple):
+    """Places a unit vector under the nearest ``group_centres``, and there under the nearest of its ``centres``.
 
-    ``spreads`` are the mean squared differences from each centre, and ``seen`` counts the sampled
-    vectors in each list, which is a lower bound on its size.
+    Single precision is twice as fast, and a near miss only moves a vector to a list that is as good.
     """
 
+    group_centres: np.ndarray
+    centres: np.ndarray
+    groups: np.ndarray
+
+    @classmethod
+    def of(cls, group_centres: np.ndarray, centres: np.ndarray, groups: np.ndarray | None = None) -> Router:
+        """Lists are numbered group by group, and belong to the nearest unless told. Empty groups are dropped."""
+        groups = clustering.nearest_centres(centres, group_centres) if groups is None else groups
+        used, groups = np.unique(groups, return_inverse=True)
+        order = np.argsort(groups, kind="stable")
+        return cls(group_centres[used].astype(np.float32), centres[order].astype(np.float32), groups[order])
+
+    def list_of(self, vectors: np.ndarray) -> np.ndarray:
+        rough, lists = vectors.astype(np.float32), np.empty(len(vectors), np.int32)
+        groups = clustering.nearest_centres(rough, self.group_centres)
+        for group in np.unique(groups):
+            (first, stop), own = np.searchsorted(self.groups, [group, group + 1]), groups == group
+            lists[own] = first + clustering.nearest_centres(rough[own], self.centres[first:stop])
+        return lists
+
+
+class Lists(NamedTuple):
+    """What lists of unit vectors hold: their means, mean squared differences from those, and sizes."""
+
     centres: np.ndarray
     spreads: np.ndarray
-    seen: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def train(cls, shuffled_sample: np.ndarray, count: int) -> Lists:
-        if not len(shuffled_sample):
-            return cls(np.zeros((1, BAND_COUNT)), np.ones(1), np.zeros(1, np.int64))
-        rough = shuffled_sample.astype(np.float32)
-        centres = clustering.refine(rough, rough[:count], _TRAINING_ITERATIONS).astype(np.float64)
-        member_of = _nearest_list(shuffled_sample, centres)
-        errors = clustering.squared_differences(shuffled_sample, centres[member_of])
-        seen = np.bincount(member_of, minlength=len(centres))
-        return cls(centres, (np.bincount(member_of, errors, len(centres)) + 2 * errors.mean()) / (seen + 1), seen)
-
-    def member_of(self, vectors: np.ndarray) -> np.ndarray:
-        return _nearest_list(vectors, self.centres)
+    def of(cls, means: np.ndarray, sizes: np.ndarray) -> Lists:
+        """Unit vectors spread by as much as the squared length of their mean falls short of 1.
+
+        The few members of a small list may all differ in a query's direction, so it is taken to spread more.
+        """
+        errors = sizes * np.maximum(1 - arrays.row_dots(means, means), 0)
+        return cls(means, (errors + 2 * errors.sum() / max(sizes.sum(), 1)) / (sizes + 1), sizes)
+
+    def visits(self, queries: np.ndarray, count: int, thoroughness: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a list that are :meth:`worth_visiting`, ordered by query."""
+        at_once = _SCORES_AT_ONCE // len(self.sizes) + 1
+        pairs = [
+            np.argwhere(self.worth_visiting(queries[start : start + at_once], count, thoroughness)) + (start, 0)
+            for start in range(0, max(len(queries), 1), at_once)
+        ]
+        return tuple(np.vstack(pairs).T)
 
     def worth_visiting(self, queries: np.ndarray, count: int, thoroughness: float) -> np.ndarray:
         """Flags, by query and list, for the lists that may hold one of a query's best ``count`` matches.
@@ -72,7 +98,7 @@ class Lists(NamedTuple):
         """
         expected = queries @ self.centres.T
         order = np.argsort(arrays.row_dots(self.centres, self.centres) / 2 - expected, axis=1)
-        needed = np.cumsum(self.seen[order], axis=1) - self.seen[order] < 2 * count
+        needed = np.cumsum(self.sizes[order], axis=1) - self.sizes[order] < 2 * count
         bar = np.where(needed, np.take_along_axis(expected, order, axis=1), np.inf).min(axis=1, keepdims=True)
         deviations = np.sqrt(self.spreads / BAND_COUNT * np.maximum(1 - expected**2, 0)) + 1e-9
         visit = expected + thoroughness * deviations >= bar

@@ -1,6 +1,5 @@
 """K-means over all vectors. Sums are exact, so the clusters do not depend on partitioning or row order."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,10 +9,11 @@ from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_COUNT, STEPS_PER_UNIT
 from gridloom.kernels import arrays, clustering
-from gridloom.learning.seeding import seed_sample
+from gridloom.learning.tallies import tally
 from gridloom.operators.cells import CELL_KEY
 
-SEED_VECTORS = 4_000
+SEEDING_PASSES = 3
+CANDIDATES_PER_CLUSTER = 8
 # Fitting ends when at most this share of all rows is nearer to the mean of another cluster.
 SETTLED_SHARE = 0.01
 
@@ -59,43 +59,59 @@ def _nearest(steps: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _gather(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[Clusters, int]:
     """One pass: the non-empty clusters around the centres, and how many rows were nearest to another before."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(centres), BAND_COUNT + 2), np.int64)
-        for batch in batches:
-            steps = arrays.in_steps(arrays.matrix(batch["bands"]))
-            cluster = _nearest(steps, centres)
-            members, has_moved = np.eye(len(centres))[cluster].T, cluster != _nearest(steps, previous)
-            totals += np.column_stack([members @ steps, members @ has_moved, members.sum(axis=1)]).astype(np.int64)
-        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+    def assign(bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        steps = arrays.in_steps(bands)
+        cluster = _nearest(steps, centres)
+        return cluster, np.column_stack([steps, cluster != _nearest(steps, previous), np.ones(len(steps))])
 
-    tallies = rows.select("bands").mapInArrow(tally, "place long, total long")
-    added = dict(tallies.groupBy("place").sum("total").collect())
-    totals = np.array([added[place] for place in sorted(added)]).reshape(len(centres), -1)
+    totals = tally(rows, "bands", assign, (len(centres), BAND_COUNT + 2))
     sums, moved, sizes = totals[:, :BAND_COUNT], totals[:, -2], totals[:, -1]
     used = sizes > 0
     return Clusters(centres[used], sums[used] / sizes[used, None], sizes[used]), int(moved.sum())
 
 
+def _with_errors(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    return Clusters(centres, centres, np.zeros(len(centres))).assign(rows)
+
+
 def _farthest_row(rows: DataFrame, centres: np.ndarray) -> Row:
-    errors = Clusters(centres, centres, np.zeros(len(centres))).assign(rows)
-    return errors.selectExpr("max(struct(squared_error, bands))").first()[0]
+    return _with_errors(rows, centres).selectExpr("max(struct(squared_error, bands))").first()[0]
+
+
+def _candidates(rows: DataFrame, per_pass: int) -> np.ndarray:
+    """Well-spread rows, as in k-means|| (Bahmani et al., 2012).
+
+    Each pass draws from all rows, in proportion to their squared difference from the candidates so far. A row
+    waits an exponential time, fixed by a hash of its key, divided by that weight, and the quickest win.
+    """
+    found = np.empty((0, BAND_COUNT))
+    for number in range(SEEDING_PASSES):
+        weighted = _with_errors(rows, found) if number else rows.withColumn("squared_error", F.lit(1.0))
+        wait = f"-ln(xxhash64({number}, {', '.join(CELL_KEY)}) / {2.0**64}D + 0.5D)"
+        quickest = weighted.orderBy(F.expr(f"try_divide({wait}, squared_error)").asc_nulls_last(), *CELL_KEY)
+        drawn = np.array([row.bands for row in quickest.select("bands").take(per_pass)])
+        found = np.unique(np.vstack([found, arrays.in_steps(drawn)]), axis=0)
+    return found
 
 
 def fit_clusters(rows: DataFrame, row_count: int, cluster_count: int = 8) -> Clusters:
-    """Cluster materialised rows. A sample suggests the first centres; all rows then move them until they settle.
+    """Cluster materialised rows.
 
-    If fewer clusters than asked are left, the row farthest from every centre founds a new one, so
-    even a handful of distinct vectors among millions of equal ones get their clusters.
+    All rows are summed around some candidates, and those weighted means suggest the first centres. All rows
+    then move the centres, at least once, until they settle. If fewer clusters than asked are left, the row
+    farthest from every centre founds a new one.
     """
     if not row_count:
         return Clusters(np.empty((0, BAND_COUNT)), np.empty((0, BAND_COUNT)), np.empty(0, np.int64))
-    sample = arrays.in_steps(seed_sample(rows, row_count, CELL_KEY, "bands", SEED_VECTORS))
-    seeds = clustering.good_centres(sample, cluster_count)
-    clusters, _ = _gather(rows, seeds, seeds)
+
+    def around(centres: np.ndarray) -> Clusters:
+        return _gather(rows, centres, centres)[0]
+
+    summary = around(_candidates(rows, CANDIDATES_PER_CLUSTER * cluster_count))
+    clusters = around(around(clustering.good_centres(summary.means, summary.sizes, cluster_count)).means)
     while True:
         if len(clusters.sizes) < cluster_count and (farthest := _farthest_row(rows, clusters.means)).squared_error > 0:
-            seeds = np.vstack([clusters.means, arrays.in_steps(np.array(farthest.bands))])
-            clusters, _ = _gather(rows, seeds, seeds)
+            clusters = around(np.vstack([clusters.means, arrays.in_steps(np.array(farthest.bands))]))
             continue
         following, moved = _gather(rows, clusters.means, clusters.centres)
         if moved <= SETTLED_SHARE * row_count:

@@ -14,50 +14,43 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.barriers import once
 from gridloom.kernels import arrays
-from gridloom.kernels.nearest import Lists, best_matches
-from gridloom.learning.search import MOST_LISTS, SAMPLED_PER_LIST, THOROUGHNESS
-from gridloom.learning.seeding import seed_sample
+from gridloom.kernels.nearest import Lists, Router, best_matches
+from gridloom.learning.lists import train_lists
+from gridloom.learning.search import THOROUGHNESS
 from gridloom.operators.groups import top_rows
-from gridloom.operators.joins import salted_join
+from gridloom.operators.joins import broadcast_if_small, salted_join
 from gridloom.workspace import materialise, materialise_counting
 
 VECTORS_PER_BLOCK = 10_000
-_VISITS_AT_ONCE = 2**20
 
 
-def _visits(lists: Lists, vectors: np.ndarray, count: int, thoroughness: float) -> np.ndarray:
-    parts = np.array_split(vectors, len(vectors) * len(lists.seen) // _VISITS_AT_ONCE + 1)
-    return np.vstack([lists.worth_visiting(part, count, thoroughness) for part in parts])
-
-
-def _with_lists(signatures: DataFrame, lists: Lists, count: int, thoroughness: float) -> DataFrame:
+def _with_lists(signatures: DataFrame, router: Router, lists: Lists, count: int, thoroughness: float) -> DataFrame:
     """Repeat each signature for the list_id that it is a member of, and for each one that it visits."""
 
     @F.arrow_udf("member array<int>, visitor array<int>")
     def lists_of(column: pa.Array) -> pa.Array:
         vectors = arrays.unit_rows(arrays.matrix(column))
-        row, visited = np.nonzero(_visits(lists, vectors, count, thoroughness))
+        row, visited = lists.visits(vectors, count, thoroughness)
         offsets = np.searchsorted(row, np.arange(len(vectors) + 1)).astype(np.int32)
         return arrays.struct_column(
-            member=arrays.list_column(lists.member_of(vectors)[:, None]),
+            member=arrays.list_column(router.list_of(vectors)[:, None]),
             visitor=pa.ListArray.from_arrays(offsets, visited.astype(np.int32)),
         )
 
     return (
-        signatures.withColumn("lists", once(lists_of)("signature"))
+        materialise(signatures.withColumn("lists", once(lists_of)("signature")))
         .selectExpr("* EXCEPT (lists)", "stack(2, true, lists.member, false, lists.visitor) AS (is_member, list_ids)")
         .selectExpr("* EXCEPT (list_ids)", "explode(list_ids) AS list_id")
     )
 
 
-def _into_blocks(listed: DataFrame, members: np.ndarray, visitors: np.ndarray) -> DataFrame:
-    """Cut the lists, whose expected sizes are given, so that each block of visitors meets each block of members."""
-    one_row_a_list = {
-        "list_id": np.arange(len(members), dtype=np.int32),
-        "member_blocks": members.astype(np.int64) // VECTORS_PER_BLOCK + 1,
-        "visitor_blocks": visitors.astype(np.int64) // VECTORS_PER_BLOCK + 1,
-    }
-    blocked = listed.join(F.broadcast(listed.sparkSession.createDataFrame(pa.table(one_row_a_list))), "list_id")
+def _into_blocks(listed: DataFrame) -> DataFrame:
+    """Cut the lists so that each block of visitors meets each block of members."""
+    blocks = listed.groupBy("list_id").agg(
+        F.expr(f"count_if(is_member) div {VECTORS_PER_BLOCK} + 1 AS member_blocks"),
+        F.expr(f"count_if(NOT is_member) div {VECTORS_PER_BLOCK} + 1 AS visitor_blocks"),
+    )
+    blocked = listed.join(broadcast_if_small(blocks), "list_id")
     for role, has_role in (("member", "is_member"), ("visitor", "NOT is_member")):
         own_block, all_blocks = f"array(pmod(xxhash64(signature_id), {role}_blocks))", f"sequence(0, {role}_blocks - 1)"
         blocked = blocked.selectExpr("*", f"explode(if({has_role}, {own_block}, {all_blocks})) AS {role}_block")
@@ -80,14 +73,9 @@ def _nearest_signatures(signatures: DataFrame, row_count: int, count: int, thoro
             }
         )
 
-    list_count = min(math.isqrt(row_count) // 4 + 1, MOST_LISTS)
-    sample = seed_sample(signatures, row_count, ["signature_id"], "signature", 2 * SAMPLED_PER_LIST * list_count)
-    sample, rows_per_sampled = arrays.unit_rows(sample), row_count / max(len(sample), 1)
-    lists = Lists.train(sample, list_count)
-    sampled_visitors = _visits(lists, sample, count, thoroughness).sum(axis=0)
-    listed = _with_lists(signatures, lists, count, thoroughness)
+    router, lists = train_lists(signatures, row_count, ["signature_id"], "signature", math.isqrt(row_count) // 4 + 1)
     return (
-        _into_blocks(listed, lists.seen * rows_per_sampled, sampled_visitors * rows_per_sampled)
+        _into_blocks(_with_lists(signatures, router, lists, count, thoroughness))
         .groupBy("list_id", "member_block", "visitor_block")
         .applyInArrow(compare, "signature_id long, area_ids array<long>, similarity double")
     )

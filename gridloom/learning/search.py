@@ -1,7 +1,7 @@
 """Finding the cells that look most like example vectors: by a full scan, or through a stored index.
 
-Probes reach the tasks a page at a time, as a matrix. Each task keeps only its best few rows for
-each probe, so pairs of probes and cells are scored but never become rows.
+Probes reach the tasks a page at a time, as a matrix. Each Arrow batch gives only its best few rows
+for each probe, and Spark trims those again in each task before the shuffle.
 """
 
 import math
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridloom.constants import BAND_COUNT
 from gridloom.kernels import arrays
-from gridloom.kernels.nearest import Lists, best_matches
-from gridloom.learning.seeding import seed_sample
+from gridloom.kernels.nearest import Lists, best_matches, directions
+from gridloom.learning.lists import train_lists
 from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.groups import pages, top_rows
 from gridloom.operators.joins import is_one_of
@@ -24,14 +24,12 @@ from gridloom.workspace import concurrently, materialise_counting
 
 MATCHES = 20
 PROBES_PER_PASS = 2_048
-MOST_LISTS = 4_096
-SAMPLED_PER_LIST = 32
 # In standard deviations; infinity visits every list and makes the search exact.
-THOROUGHNESS = 3.0
+THOROUGHNESS = 6.0
 
 _CANDIDATE = "probe_id long, bng_ref string, year smallint, similarity double"
-_MEMBER = "bng_ref string, year smallint, list_id int, bands binary"
-_LIST = "list_id int, centre array<double>, spread double, seen long"
+_MEMBER = "bng_ref string, year smallint, list_id int, bands binary, group_id long"
+_LIST = "list_id int, group_id long, centre array<double>, spread double, size long"
 
 
 def _probe_pages(probes: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,10 +42,6 @@ def _probe_pages(probes: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield page["probe_id"].to_numpy(), arrays.unit_rows(arrays.matrix(page["embedding"]).astype(np.float64))
 
 
-def _directions(bands: np.ndarray) -> np.ndarray:
-    return arrays.unit_rows(arrays.in_steps(bands.reshape(-1, BAND_COUNT)))
-
-
 def _candidates(probe_ids: np.ndarray, rows: pa.RecordBatch, places: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
     found = {name: rows[name].take(places) for name in CELL_KEY}
     return pa.record_batch({"probe_id": probe_ids, **found, "similarity": cosines})
@@ -66,7 +60,7 @@ def exact_search(probes: DataFrame, complete: DataFrame, count: int = MATCHES) -
         def best_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = batch.sort_by([(name, "ascending") for name in CELL_KEY])
-                query, row, cosines = best_matches(queries, _directions(arrays.matrix(rows["bands"])), count)
+                query, row, cosines = best_matches(queries, directions(arrays.matrix(rows["bands"])), count)
                 yield _candidates(probe_ids[query], rows, row, cosines)
 
         return complete.select(*CELL_KEY, "bands").mapInArrow(best_in, _CANDIDATE)
@@ -75,7 +69,10 @@ def exact_search(probes: DataFrame, complete: DataFrame, count: int = MATCHES) -
 
 
 class SearchIndex:
-    """An inverted-file index in a folder: the table ``lists``, and all rows stored by list in ``members``."""
+    """An inverted-file index in a folder: the table ``lists``, and all rows in ``members``.
+
+    Members are partitioned by the group of their list and sorted by list, so a search reads little else.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
@@ -85,50 +82,57 @@ class SearchIndex:
         """Index all rows, under about as many lists as the square root of their number."""
         spark = complete.sparkSession
         rows, row_count = materialise_counting(complete.select(*CELL_KEY, "bands"))
-        list_count = min(math.isqrt(row_count) + 1, MOST_LISTS)
-        sample = seed_sample(rows, row_count, CELL_KEY, "bands", SAMPLED_PER_LIST * list_count)
-        lists = Lists.train(_directions(sample), list_count)
+        router, lists = train_lists(rows, row_count, CELL_KEY, "bands", math.isqrt(row_count) + 1)
 
         def enlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 bands = arrays.matrix(batch["bands"])
-                listed = {"list_id": lists.member_of(_directions(bands)), "bands": arrays.binary_column(bands)}
+                list_ids = router.list_of(directions(bands))
+                listed = {"list_id": list_ids, "bands": arrays.binary_column(bands)}
+                listed["group_id"] = router.groups[list_ids]
                 yield pa.record_batch({name: batch[name] for name in CELL_KEY} | listed)
 
-        members = rows.mapInArrow(enlist, _MEMBER).hint("rebalance", "list_id").sortWithinPartitions("list_id")
+        by_group = rows.mapInArrow(enlist, _MEMBER).hint("rebalance", "group_id")
+        members = by_group.sortWithinPartitions("group_id", "list_id")
         described = {
-            "list_id": np.arange(len(lists.seen), dtype=np.int32),
+            "list_id": np.arange(len(lists.sizes), dtype=np.int32),
+            "group_id": router.groups,
             "centre": arrays.list_column(lists.centres),
             "spread": lists.spreads,
-            "seen": lists.seen,
+            "size": lists.sizes,
         }
         concurrently(
             spark,
-            lambda: members.write.parquet(f"{path}/members"),
+            lambda: members.write.partitionBy("group_id").parquet(f"{path}/members"),
             lambda: spark.createDataFrame(pa.table(described)).coalesce(1).write.parquet(f"{path}/lists"),
         )
         return cls(spark, path)
 
+    def lists(self) -> tuple[Lists, np.ndarray]:
+        """What each list holds, and its group."""
+        stored = self._spark.read.schema(_LIST).parquet(f"{self._path}/lists").toArrow().sort_by("list_id")
+        lists = Lists(arrays.matrix(stored["centre"]), stored["spread"].to_numpy(), stored["size"].to_numpy())
+        return lists, stored["group_id"].to_numpy()
+
     def search(self, probes: DataFrame, count: int = MATCHES, thoroughness: float = THOROUGHNESS) -> DataFrame:
         """Like :func:`exact_search`, reading only the lists that are likely to hold a match."""
-        stored = self._spark.read.schema(_LIST).parquet(f"{self._path}/lists").toArrow().sort_by("list_id")
-        lists = Lists(arrays.matrix(stored["centre"]), stored["spread"].to_numpy(), stored["seen"].to_numpy())
+        lists, groups = self.lists()
         members = self._spark.read.schema(_MEMBER).parquet(f"{self._path}/members")
 
         def scan(probe_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
-            visits = lists.worth_visiting(queries, count, thoroughness)
+            visitor, visited = lists.visits(queries, count, thoroughness)
 
             def best_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
                     rows = batch.sort_by([(name, "ascending") for name in ("list_id", *CELL_KEY)])
-                    list_ids, items = rows["list_id"].to_numpy(), _directions(arrays.signed_bytes(rows["bands"]))
-                    starts = arrays.run_starts(list_ids)
+                    items = directions(arrays.signed_bytes(rows["bands"]).reshape(-1, BAND_COUNT))
+                    starts = arrays.run_starts(rows["list_id"].to_numpy())
                     for start, in_list in zip(starts, np.split(items, starts[1:])):
-                        visitors = visits[:, list_ids[start]]
+                        visitors = visitor[visited == rows["list_id"][start].as_py()]
                         query, row, cosines = best_matches(queries[visitors], in_list, count)
                         yield _candidates(probe_ids[visitors][query], rows, start + row, cosines)
 
-            visited = is_one_of("list_id", np.flatnonzero(visits.any(axis=0)))
-            return members.where(visited).mapInArrow(best_in, _CANDIDATE)
+            wanted = is_one_of("group_id", np.unique(groups[visited])) & is_one_of("list_id", np.unique(visited))
+            return members.where(wanted).mapInArrow(best_in, _CANDIDATE)
 
         return _ranked(self._spark, [scan(*page) for page in _probe_pages(probes)], count)

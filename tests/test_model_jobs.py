@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from gridloom.kernels.arrays import unit_rows
+from gridloom.learning import search
 from gridloom.plans import models
 from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import cosine, grouped
@@ -126,11 +128,12 @@ def test_canopy_model_is_the_ridge_solution(spark, data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/model").first().training_rmse == pytest.approx(training_rmse)
 
 
-def test_indexed_search_finds_nearly_all_that_a_full_scan_does(spark, data):
+def test_indexed_search_finds_nearly_all_that_a_full_scan_does(spark, data, tmp_path):
     vectors = dict(zip(*keys_and_matrix(data)))
     probes = {probe.probe_id: probe.embedding for probe in data.rows("probe_vectors")}
     bars = {row[0]: row[-1] for row in sorted(rows_of(models.similar_cells_exact(spark, data.folder)))}
-    found = grouped((row[0], row[1:]) for row in sorted(rows_of(models.similar_cells_approx(spark, data.folder))))
+    approximate = models.similar_cells_approx(spark, data.folder, str(tmp_path))
+    found = grouped((row[0], row[1:]) for row in sorted(rows_of(approximate)))
     assert found.keys() == bars.keys()
     hits = []
     for probe_id, matches in found.items():
@@ -140,3 +143,12 @@ def test_indexed_search_finds_nearly_all_that_a_full_scan_does(spark, data):
             assert similarity == pytest.approx(cosine(np.array(probes[probe_id]), vectors[ref, year]), abs=1e-9)
             hits.append(similarity >= bars[probe_id] - 1e-6)
     assert np.mean(hits) >= 0.95
+
+    lists, _ = search.SearchIndex(spark, str(tmp_path)).lists()
+    members = grouped(rows_of(spark.read.parquet(f"{tmp_path}/members").selectExpr("list_id", "struct(bng_ref, year)")))
+    assert lists.sizes.sum() == len(vectors)
+    for list_id, keys in members.items():
+        own = unit_rows(np.array([vectors[tuple(key.values())] for key in keys]))
+        assert len(own) == lists.sizes[list_id] and own.mean(axis=0) == pytest.approx(lists.centres[list_id], abs=1e-6)
+    _, visited = lists.visits(unit_rows(np.array([probes[probe_id] for probe_id in found])), 20, search.THOROUGHNESS)
+    assert lists.sizes[visited].sum() < 0.5 * len(found) * len(vectors)
