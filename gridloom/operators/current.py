@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.bands import is_complete
 from gridloom.operators.cells import CELL_KEY, pack_bands
 from gridloom.operators.groups import latest
+from gridloom.operators.joins import broadcast_if_small
 
 # A hectare has 100 cells, so this is twenty writes of each in one year.
 MOST_ROWS_PER_HECTARE = 2_000
@@ -33,16 +34,29 @@ def complete_rows(cells: DataFrame) -> DataFrame:
     return current_rows(cells).where(is_complete("bands"))
 
 
+def _hectare() -> Column:
+    return F.expr("shiftleft(bigint(year), 32) + shiftleft(easting div 100, 16) + northing div 100")
+
+
+def _piled_up_hectares(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(_hectare().alias("piled_up")).count().where(f"count > {MOST_ROWS_PER_HECTARE}")
+
+
 def has_pile_ups(cells: DataFrame) -> bool:
     """Whether copies or re-runs pile up anywhere. This reads only three narrow columns."""
-    hectares = cells.groupBy(F.expr("easting div 100"), F.expr("northing div 100"), "year").count()
-    fullest = hectares.orderBy(F.desc("count")).first()
-    return fullest is not None and fullest["count"] > MOST_ROWS_PER_HECTARE
+    return _piled_up_hectares(cells).orderBy("piled_up").first() is not None
 
 
 def thinned(cells: DataFrame) -> DataFrame:
-    """The rows with their bands packed, fit to be shuffled by place: pile-ups are first reduced by an aggregate."""
-    return current_rows(cells) if has_pile_ups(cells) else pack_bands(cells)
+    """The rows with their bands packed, fit to be shuffled by place.
+
+    The rows of pile-ups, and no others, are first reduced by an aggregate.
+    """
+    if not has_pile_ups(cells):
+        return pack_bands(cells)
+    hot = broadcast_if_small(_piled_up_hectares(cells))
+    calm, piled_up = (cells.join(hot, _hectare() == F.col("piled_up"), how) for how in ("left_anti", "left_semi"))
+    return pack_bands(calm).unionByName(current_rows(piled_up))
 
 
 def current_in_groups(rows: DataFrame, group: Sequence[str], member: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each tile spreads the labels it knows as far as they go. Tiles then compare the cells along their
 common edges, and those that learn of a better way run again. So the number of Spark passes follows
-the tiles that a path crosses, not its length in cells.
+the tiles that a path crosses, not its length in cells, and a pass reads the links of only those tiles.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from gridloom.constants import ALIKE_DISTANCE
 from gridloom.functions.grid import grid_ref
 from gridloom.kernels import arrays, lattice
-from gridloom.operators.joins import prefilter
+from gridloom.operators.joins import broadcast_if_small, scan_filter
+from gridloom.sources.tables import write_and_read
 from gridloom.spatial.tiles import TILE_CELLS, Tiling
-from gridloom.workspace import materialise, materialise_measuring
+from gridloom.workspace import materialise, materialise_measuring, new_folder
 
 # Any halo gives the same result. This one lets most paths that stray over a tile's edge finish in one pass.
 HALO = 12
@@ -85,6 +86,12 @@ def _compare_edges(tiling: Tiling, reached: DataFrame) -> tuple[DataFrame, int]:
     return edges, measured["news"]
 
 
+def _stored_by_tile(tiling: Tiling, reached: DataFrame) -> DataFrame:
+    """Write rows in files of neighbouring tiles, so that a pass over a few tiles skips nearly all of them."""
+    in_order = tiling.with_tile(reached).repartitionByRange("tile").sortWithinPartitions("tile")
+    return write_and_read(in_order, new_folder(reached.sparkSession, "links"))
+
+
 def spread_labels(
     sources: DataFrame, cells: DataFrame, greatest_distance: float = ALIKE_DISTANCE, tile_cells: int = TILE_CELLS
 ) -> DataFrame:
@@ -102,9 +109,11 @@ def spread_labels(
     first = _spread_in_tiles(tiling, linked.unionByName(starts, allowMissingColumns=True))
     passes = [first]
     edges, news = _compare_edges(tiling, first)
+    by_ground = _stored_by_tile(tiling, first) if news else None
     while news:
-        known = tiling.with_tile(first.unionByName(edges, allowMissingColumns=True))
-        passes.append(_spread_in_tiles(tiling, prefilter(known, known.where("news").select("tile"))))
+        frontier = broadcast_if_small(tiling.with_tile(edges.where("news")).select("tile").distinct())
+        known = by_ground.where(scan_filter(frontier, "tile")).unionByName(tiling.with_tile(edges), True)
+        passes.append(_spread_in_tiles(tiling, known.join(frontier, "tile", "left_semi")))
         edges, news = _compare_edges(tiling, edges.drop("news").union(passes[-1].drop("links")))
 
     reached = tiling.located(reduce(DataFrame.union, passes)).where("depth >= 0 AND best IS NOT NULL")
