@@ -10,14 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from gridloom import plans
-from gridloom.config import WRITE_MODES, RegridConfig, parse_integers
+from gridloom.config import DEFAULT_FORMAT, WRITE_MODES, RegridConfig, parse_integers
 from gridloom.constants import CHUNK_M, DEFAULT_RESAMPLING, RESAMPLING_REACH
+from gridloom.operators.regrid import with_shift_flag
 from gridloom.resume import ResumableRun
-from gridloom.run import fetch_rasters, run_regrid
-from gridloom.session import session_builder, tune
+from gridloom.run import run_regrid
+from gridloom.session import session_builder
+from gridloom.sources import folders
+from gridloom.sources.archive import fetch
 from gridloom.sources.cell_table import CellTable
 from gridloom.sources.shift_grid import read_shift_grid
 from gridloom.sources.stac import as_tile_index
+from gridloom.sources.storage import Storage
 from gridloom.sources.tables import RasterStore
 
 logger = logging.getLogger(__name__)
@@ -26,6 +30,7 @@ logger = logging.getLogger(__name__)
 def _add_table_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--table-name", help="the cell table in the catalog")
     command.add_argument("--output-path", help="its folder; with a name, the location of a new table")
+    command.add_argument("--format", default=DEFAULT_FORMAT, help="its format, by Spark's name (default: %(default)s)")
 
 
 def _add_regrid_options(command: argparse.ArgumentParser) -> None:
@@ -35,13 +40,18 @@ def _add_regrid_options(command: argparse.ArgumentParser) -> None:
     add("--data-dir", help="folder with the tables tile_index, tile_headers and raster_blocks")
     add("--catalogue", help="in place of --data-dir: a STAC GeoParquet catalogue of GeoTIFF files")
     add("--files", help="the folder or bucket in which the catalogue's object keys lie")
+    add("--anonymous", action="store_true", help="read --files without credentials, as from a public bucket")
+    add("--region", help="the region of the bucket in --files")
+    add("--endpoint", help="the address of a compatible object store that holds --files")
     _add_table_options(command)
     add("--resampling", choices=RESAMPLING_REACH, default=DEFAULT_RESAMPLING)
     add("--chunk-size", type=int, default=CHUNK_M, help="the bounds grow to whole squares of this side in metres")
     add("--mode", choices=WRITE_MODES, default=WRITE_MODES[0], help="replace swaps the chunks that the run yields")
     add("--no-geometry", action="store_true", help="leave out each cell's square as WKB")
+    add("--no-coordinates", action="store_true", help="leave out easting, northing and chunk_ref")
     add("--shift-grid", help="CSV of datum shifts to use in place of the Helmert shift")
     add("--resumable", action="store_true", help="keep a ledger below --output-path, so that a stopped run can go on")
+    add("--units-per-wave", type=int, help="how many chunks and years a resumable run writes between two records")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -71,6 +81,8 @@ def _regrid_config(options: argparse.Namespace) -> RegridConfig:
         output_path=options.output_path,
         mode=options.mode,
         geometry=not options.no_geometry,
+        coordinates=not options.no_coordinates,
+        table_format=options.format,
     )
 
 
@@ -91,16 +103,22 @@ def _regrid(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.data_dir:
         store = RasterStore.read(spark, options.data_dir)
     else:
-        store = fetch_rasters(as_tile_index(spark.read.parquet(options.catalogue)), options.files, options.config)
+        root = options.files if "://" in options.files else folders.arrow_uri(spark, options.files)
+        storage = Storage(root, options.anonymous, options.region, options.endpoint)
+        store = fetch(as_tile_index(spark.read.parquet(options.catalogue)), storage, options.config)
     shift_grid = read_shift_grid(spark, options.shift_grid) if options.shift_grid else None
     if options.resumable:
-        ResumableRun(store, options.config, shift_grid).finish()
+        run = ResumableRun(store, options.config, shift_grid)
+        run.finish(options.units_per_wave)
+        read_cells = run.cells
     else:
-        run_regrid(store, options.config, shift_grid)
+        read_cells = run_regrid(store, options.config, shift_grid).read
+    if shift_grid and (unshifted := with_shift_flag(read_cells(), shift_grid).where("NOT shifted").count()):
+        logger.warning("%d rows of the table lie where the shift grid lacks nodes; Helmert placed them", unshifted)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    CellTable(spark, options.output_path, options.table_name).compact()
+    CellTable(spark, options.output_path, options.table_name, options.format).compact()
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,6 +139,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         logging.basicConfig()
         logging.getLogger(__package__).setLevel(logging.INFO)
     started, spark = time.monotonic(), spark or session_builder().getOrCreate()
-    tune(spark)
     {"regrid": _regrid, "compact": _compact, "job": _job}[options.command](spark, options)
     logger.info("%s took %.0f s", options.command, time.monotonic() - started)

@@ -14,6 +14,7 @@ from gridloom.constants import CHUNK_M, DEFAULT_RESAMPLING, EXTENT_EAST, EXTENT_
 LIST_PIECE = " *[+-]?[0-9]{1,9} *"
 CHUNK_SIZE_STEP = 1000
 WRITE_MODES = ("append", "replace")
+DEFAULT_FORMAT = "parquet"
 CALENDAR_YEARS = range(1, 9999)
 
 
@@ -45,6 +46,7 @@ EXTENT = Bounds(0, 0, EXTENT_EAST, EXTENT_NORTH)
 LONDON = Bounds(520830, 170402, 542137, 187507)
 CENTRAL_LONDON = Bounds(530000, 180000, 540000, 190000)
 WALES = Bounds(153325, 157362, 381182, 400529)
+WESTMINSTER = "POLYGON ((532322 176872, 532322 181313, 526975 181313, 526975 176872, 532322 176872))"
 
 
 def parse_integers(text: str) -> tuple[int, ...]:
@@ -69,7 +71,9 @@ class RegridConfig:
         output_path: The output folder, or the location of a named table that does not exist yet.
         mode: ``append`` adds rows. ``replace`` swaps the chunks and years that the run yields, so
             running it again changes nothing.
-        geometry: Give cells their square as WKB with its srid, beside their corner coordinates.
+        geometry: Give cells their square as WKB with its srid.
+        coordinates: Give cells their easting, northing and chunk_ref, all of which follow from bng_ref.
+        table_format: The name of any format that the session's Spark can write. A named table keeps its own.
     """
 
     years: tuple[int, ...]
@@ -80,6 +84,8 @@ class RegridConfig:
     output_path: str | None = None
     mode: str = "append"
     geometry: bool = True
+    coordinates: bool = True
+    table_format: str = DEFAULT_FORMAT
 
     def __post_init__(self) -> None:
         problems = list(self._problems())

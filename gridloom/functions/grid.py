@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.constants import CELL_M, EXTENT_EAST, EXTENT_NORTH, GRID_LETTERS, LETTERED_SQUARE_M
@@ -14,6 +14,9 @@ DIGITS_BY_SIDE = {LETTERED_SQUARE_M // 10**digits: digits for digits in range(6)
 # A square of half such a side is named as a quadrant.
 QUADRANT_SIDES = [side // 2 for side in DIGITS_BY_SIDE if side > 1]
 
+# SQL for the 100 km square of a row of the cell table.
+LETTERS_OF_CELL = "substr(bng_ref, 1, 2)"
+
 
 def _in_extent(easting: str, northing: str) -> str:
     return f"({easting} >= 0 AND {easting} < {EXTENT_EAST} AND {northing} >= 0 AND {northing} < {EXTENT_NORTH})"
@@ -75,6 +78,13 @@ def square_of(ref: str) -> Column:
     )
 
 
+def corner_of(cells: DataFrame) -> tuple[Column, Column]:
+    """The easting and northing of each cell: its own columns, or else what its bng_ref says."""
+    if {"easting", "northing"} <= set(cells.columns):
+        return F.col("easting"), F.col("northing")
+    return square_of("bng_ref")["minx"], square_of("bng_ref")["miny"]
+
+
 def each_between(first: str, last: str, unit: int | str = 1) -> Column:
     """Generator: one row for each whole number from first to last, and none if last is smaller.
 

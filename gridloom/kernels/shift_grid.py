@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 from gridloom.kernels.projection import NATIONAL_GRID, Coordinates, Ellipsoid, wgs84_to_grid
@@ -20,21 +22,33 @@ class ShiftGrid:
     """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, east_shift: np.ndarray, north_shift: np.ndarray):
-        if not len(x):
-            raise ValueError("a shift grid needs at least one node")
         shifts = east_shift + 1j * north_shift
         helmert_east, helmert_north = wgs84_to_grid(*UNSHIFTED_PLANE.unproject(x, y))
         departures = helmert_east - x + 1j * (helmert_north - y) - shifts
-        self.largest_departure = float(np.abs(departures).max())
+        self.largest_departure = float(np.abs(departures).max(initial=0))
 
         self._trend = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x, y]), shifts)[0]
-        self._origin = complex(x.min(), y.min())
-        columns, rows = (((axis - axis.min()) // NODE_SPACING_M).astype(int) for axis in (x, y))
-        self._departures = np.full((rows.max() + 2, columns.max() + 2), np.nan, np.complex64)
+        self._origin = complex(x.min(), y.min()) if len(x) else 0j
+        nodes = (x + 1j * y - self._origin) / NODE_SPACING_M
+        columns, rows = (np.rint(axis).astype(int) for axis in (nodes.real, nodes.imag))
+        self._departures = np.full((rows.max(initial=0) + 2, columns.max(initial=0) + 2), np.nan, np.complex64)
         self._departures[rows, columns] = departures
 
+        self.node_count = len(x)
+        in_order = np.column_stack([x, y, east_shift, north_shift])[np.lexsort((x, y))]
+        self.digest = hashlib.sha256(in_order.tobytes()).hexdigest()
+
     def departures(self, easting: np.ndarray, northing: np.ndarray) -> Coordinates:
-        """How far east and north to move grid positions for the Helmert shift to find the right ground.
+        """How far east and north to move grid positions for the Helmert shift to find the right ground."""
+        departures = np.nan_to_num(self._interpolated(easting, northing))
+        return departures.real, departures.imag
+
+    def covers(self, easting: np.ndarray, northing: np.ndarray) -> np.ndarray:
+        """Which grid positions have all four nodes around them."""
+        return ~np.isnan(self._interpolated(easting, northing))
+
+    def _interpolated(self, easting: np.ndarray, northing: np.ndarray) -> np.ndarray:
+        """The departures at grid positions; NaN where a node is missing.
 
         Nodes are looked up in the unshifted plane. The trend of the shifts leads there to a few metres,
         over which a departure changes by less than a millimetre.
@@ -48,5 +62,4 @@ class ShiftGrid:
         east, north = nodes.real - column, nodes.imag - row
         lower = self._departures[row, column] * (1 - east) + self._departures[row, column + 1] * east
         upper = self._departures[row + 1, column] * (1 - east) + self._departures[row + 1, column + 1] * east
-        departures = np.nan_to_num(lower * (1 - north) + upper * north) * covered
-        return departures.real, departures.imag
+        return np.where(covered, lower * (1 - north) + upper * north, np.nan)

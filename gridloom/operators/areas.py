@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,17 @@ def check(areas: DataFrame) -> DataFrame:
     )
 
 
-def reproject(areas: DataFrame, target_srid: int = GRID_SRID) -> DataFrame:
-    """The readable areas in a known system, with every vertex transformed, and their envelope and planar area."""
+def reproject(areas: DataFrame, target_srid: int = GRID_SRID, keep: Sequence[str] = ()) -> DataFrame:
+    """The readable areas in a known system, with every vertex transformed, and their envelope and planar area.
+
+    The columns to ``keep`` follow area_id.
+    """
     described = (f"shape.{name}" for name in ("geometry_wkb", *BOX, "area"))
     return (
         areas.where(is_known_srid("srid"))
         .withColumn("shape", transform_shape("geometry_wkb", "srid", target_srid))
         .where("shape IS NOT NULL")
-        .selectExpr("area_id", "srid AS source_srid", *described)
+        .selectExpr("area_id", *keep, "srid AS source_srid", *described)
     )
 
 

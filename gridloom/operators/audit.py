@@ -11,6 +11,20 @@ from gridloom.operators.cells import UNIT_KEY
 from gridloom.operators.rasters import BLOCKS_IN_RASTER, POSITION
 
 
+def _faults(rows: DataFrame, stage: str, subject: str, occasion: str = "NULL") -> DataFrame:
+    return rows.where("problem IS NOT NULL").selectExpr(
+        f"'{stage}' AS stage", f"{subject} AS subject", "problem AS reason", f"{occasion} AS occasion"
+    )
+
+
+def _block_faults(deliveries: DataFrame) -> DataFrame:
+    return _faults(deliveries, "block", f"concat_ws('#', {', '.join(POSITION)})", "fetched_at")
+
+
+def _counted(faults: DataFrame) -> DataFrame:
+    return faults.distinct().groupBy("stage", "subject", "reason").agg(F.count("*").alias("occurrences"))
+
+
 def rejects(entries: DataFrame, served: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per stage, subject and reason for which something is skipped, with its occurrences.
 
@@ -19,20 +33,18 @@ def rejects(entries: DataFrame, served: DataFrame, deliveries: DataFrame) -> Dat
         served: Entries with the chunks they serve; those not stored make up the stage ``tile``.
         deliveries: Checked deliveries; the unsound ones make up the stage ``block``.
     """
+    of_entries = _faults(entries, "index", "string(entry_id)").union(_faults(served, "tile", "string(entry_id)"))
+    return _counted(_block_faults(deliveries).union(of_entries))
 
-    def faults(rows: DataFrame, stage: str, subject: str, occasion: str = "NULL") -> DataFrame:
-        return rows.where("problem IS NOT NULL").selectExpr(
-            f"'{stage}' AS stage", f"{subject} AS subject", "problem AS reason", f"{occasion} AS occasion"
-        )
 
-    return (
-        faults(deliveries, "block", f"concat_ws('#', {', '.join(POSITION)})", "fetched_at")
-        .union(faults(entries, "index", "string(entry_id)"))
-        .union(faults(served, "tile", "string(entry_id)"))
-        .distinct()
-        .groupBy("stage", "subject", "reason")
-        .agg(F.count("*").alias("occurrences"))
-    )
+def entry_rejects(entries: DataFrame) -> DataFrame:
+    """The stage ``index`` of :func:`rejects` alone."""
+    return _counted(_faults(entries, "index", "string(entry_id)"))
+
+
+def delivery_rejects(deliveries: DataFrame) -> DataFrame:
+    """The stage ``block`` of :func:`rejects` alone."""
+    return _counted(_block_faults(deliveries))
 
 
 def reject_counts(rejected: DataFrame) -> DataFrame:
@@ -69,16 +81,21 @@ def reconcile(served: DataFrame, headers: DataFrame, deliveries: DataFrame) -> D
     )
 
 
-def freshness(reached: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each chunk and year with sound deliveries over it: whether the cell table has caught up with them.
+def freshness(reached: DataFrame, sources: DataFrame, cells: DataFrame, finished: DataFrame) -> DataFrame:
+    """For each chunk and year with sound deliveries over it: whether a run has covered it since it last changed.
 
     Args:
         reached: Sound deliveries with the patches they bear on, from :meth:`Regridder.reached_patches`.
+        sources: Stored entries with the chunks they serve. A new entry can change which raster wins.
         cells: The cell table.
+        finished: The units that runs have finished. They tell of runs that had no cell to write.
     """
     chunk_ref = grid_ref("minx", "miny", CHUNK_M).alias("chunk_ref")
     delivered = reached.groupBy(chunk_ref, "year").agg(F.max("fetched_at").alias("last_fetched_at"))
-    loaded = cells.groupBy(*UNIT_KEY).agg(F.max("written_at").alias("last_written_at"))
-    status = """CASE WHEN last_written_at IS NULL THEN 'not_loaded'
-        WHEN last_written_at < last_fetched_at THEN 'stale' ELSE 'fresh' END"""
-    return delivered.join(loaded, UNIT_KEY, "left").selectExpr("*", f"{status} AS status")
+    published = sources.groupBy(*UNIT_KEY).agg(F.max("published_at").alias("last_published_at"))
+    runs = finished.select(*UNIT_KEY, "run_at").union(cells.select(*UNIT_KEY, "written_at"))
+    loaded = runs.groupBy(*UNIT_KEY).agg(F.max("run_at").alias("last_run_at"))
+    status = """CASE WHEN last_run_at IS NULL THEN 'not_loaded'
+        WHEN last_run_at < greatest(last_fetched_at, last_published_at) THEN 'stale' ELSE 'fresh' END"""
+    known = delivered.join(published, UNIT_KEY, "left").join(loaded, UNIT_KEY, "left")
+    return known.selectExpr("*", f"{status} AS status")

@@ -99,6 +99,12 @@ def entries_near(index: DataFrame, bounds: Bounds = EXTENT, years: Sequence[int]
     return normalise(_candidates(index, _around_chunks(bounds), years))
 
 
+def entries_of_run(index: DataFrame, bounds: Bounds, years: Sequence[int]) -> DataFrame:
+    """:func:`entries_near`, and also those without a year, which a run has to account for too."""
+    undated_or_in_years = F.expr("datetime IS NULL") & (F.expr("year IS NULL") | is_one_of("year", years))
+    return entries_near(index.where(in_utc_years("datetime", years) | undated_or_in_years), bounds)
+
+
 def entries_over(index: DataFrame, bounds: Bounds = EXTENT, years: Sequence[int] | None = None) -> DataFrame:
     """One row per entry of the years whose footprint meets the search box of the bounds."""
     box = search_box(bounds)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.config import EXTENT, Bounds, RegridConfig
 from gridloom.constants import CELL_M, CHUNK_M, GRID_SRID, WGS84_SRID
 from gridloom.functions.crs import BOX, transform_box
 from gridloom.functions.grid import DIGITS_BY_SIDE, QUADRANT_SIDES, grid_ref
+from gridloom.workspace import slots
 
 SQUARES_PER_TASK = 1_000
 
@@ -32,7 +33,7 @@ def grid_squares(spark: SparkSession, bounds: Bounds = EXTENT, side: int = CHUNK
     """The squares that share area with the bounds; square_ref is null for sides without references."""
     region = Bounds(*bounds).snapped(side)
     across, up = len(range(region.minx, region.maxx, side)), len(range(region.miny, region.maxy, side))
-    tasks = min(across * up // SQUARES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    tasks = min(across * up // SQUARES_PER_TASK + 1, slots(spark))
     corners = spark.range(across * up, numPartitions=tasks).selectExpr(
         f"int({region.minx} + id % {max(across, 1)} * {side}) AS minx",
         f"int({region.miny} + id div {max(across, 1)} * {side}) AS miny",
@@ -45,3 +46,12 @@ def work_units(spark: SparkSession, config: RegridConfig) -> DataFrame:
     """Preview a run: one row for each of its squares and years, whether or not a raster is there."""
     years = F.explode(F.lit(list(config.years)))
     return grid_squares(spark, config.bounds, config.chunk_size).withColumn("year", years)
+
+
+def work_estimate(spark: SparkSession, config: RegridConfig) -> Row:
+    """Preview a run in numbers: its ``squares``, its ``units`` of a square and year, and ``most_rows``."""
+    return work_units(spark, config).selectExpr(
+        "count(DISTINCT minx, miny) AS squares",
+        "count(1) AS units",
+        "coalesce(sum(bigint(pixels_per_side) * pixels_per_side), 0) AS most_rows",
+    ).first()

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom.kernels import arrays
-from gridloom.workspace import materialise, materialise_counting
+from gridloom.workspace import materialise, materialise_counting, slots
 
 ROWS_PER_RANKING_TASK = 1_000_000
 ROWS_PER_CALL = 16_384
@@ -60,7 +60,7 @@ def with_rank(frame: DataFrame, name: str, group: list[str], order: list[Column
     if count <= ROWS_PER_RANKING_TASK:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
 
-    range_count = max(count // ROWS_PER_RANKING_TASK + 1, frame.sparkSession.sparkContext.defaultParallelism)
+    range_count = max(count // ROWS_PER_RANKING_TASK + 1, slots(frame.sparkSession))
     in_ranges = rows.repartitionByRange(range_count, *group, *order)
     ranges = materialise(in_ranges.withColumn("slice", F.struct(F.spark_partition_id().alias("number"), *group)))
     so_far = F.sum("count").over(Window.partitionBy(*(f"slice.{key}" for key in group)).orderBy("slice.number"))

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridloom.config import Bounds
@@ -36,13 +37,17 @@ BLOCKS_PER_BIN = 64
 PIXELS_PER_BIN = f"{BLOCKS_PER_BIN}L * block_size"
 BIN_KEY = ["object_key", "bin_row", "bin_col"]
 
-_BLOCK_IN_WINDOW = """block_row BETWEEN row_start div block_size AND (row_stop - 1) div block_size
+CHUNK_BOX = "chunk_x", "chunk_y", f"chunk_x + {CHUNK_M}", f"chunk_y + {CHUNK_M}"
+BLOCK_IN_WINDOW = """block_row BETWEEN row_start div block_size AND (row_stop - 1) div block_size
     AND block_col BETWEEN col_start div block_size AND (col_stop - 1) div block_size"""
-_PROBLEM = f"""CASE
+MOST_LOGGED_DELIVERIES = 100_000
+
+_MISPLACED = """CASE
     WHEN block_size IS NULL THEN 'no_header'
     WHEN block_row < 0 OR bigint(block_row) * block_size >= height
-        OR block_col < 0 OR bigint(block_col) * block_size >= width THEN 'outside'
-    WHEN NOT length(pixels) <=> {BAND_COUNT}D * block_size * block_size THEN 'bad_length' END"""
+        OR block_col < 0 OR bigint(block_col) * block_size >= width THEN 'outside' END"""
+_PROBLEM = f"""coalesce({_MISPLACED},
+    if(length(pixels) <=> {BAND_COUNT}D * block_size * block_size, NULL, 'bad_length'))"""
 _ROWS_IN_BLOCK = "least(block_size, height - block_row * block_size)"
 _COLS_IN_BLOCK = "least(block_size, width - block_col * block_size)"
 
@@ -52,6 +57,51 @@ def checked_deliveries(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     return blocks.join(headers, "object_key", "left").selectExpr("*", f"{_PROBLEM} AS problem")
 
 
+def misplaced_deliveries(blocks: DataFrame, headers: DataFrame) -> DataFrame:
+    """Like :func:`checked_deliveries`, but only with the faults that show without reading ``pixels``."""
+    return blocks.join(headers, "object_key", "left").selectExpr(*POSITION, "fetched_at", f"{_MISPLACED} AS problem")
+
+
+class LengthLog:
+    """Notes the deliveries of a wrong length while a job reads them anyway, which saves a scan of all pixels.
+
+    The notes are a sketch that is exact up to ``MOST_LOGGED_DELIVERIES``. Beyond that, or if Spark had no need
+    to run the watched plan, the deliveries are found by a scan after all.
+    """
+
+    _NOTE = f"to_json(struct({', '.join(POSITION)}, unix_micros(fetched_at) AS fetched_at))"
+    _FIELDS = "object_key string, block_row int, block_col int, fetched_at bigint"
+
+    def __init__(self) -> None:
+        self._pieces = self._observation = None
+
+    def watch(self, pieces: DataFrame, will_run: bool) -> DataFrame:
+        """Give back pieces that have a flag ``sound``, to be used in place of them."""
+        self._pieces = pieces
+        if not will_run:
+            return pieces
+        self._observation, most = Observation(), MOST_LOGGED_DELIVERIES + 1
+        notes = F.expr(f"approx_top_k(if(sound, '', {self._NOTE}), {most}, {most}).item AS notes")
+        return pieces.observe(self._observation, notes, F.expr("count_if(NOT sound) AS unsound"))
+
+    def _observed(self) -> dict:
+        try:
+            return self._observation.get if self._observation else {}
+        except Py4JJavaError:
+            # Spark discards the metrics of a stage that gave no rows.
+            return {}
+
+    def deliveries(self) -> DataFrame:
+        """Once the job has run: the position and ``problem`` of each, and a ``fetched_at`` that tells them apart."""
+        observed = self._observed()
+        if observed and observed["unsound"] <= MOST_LOGGED_DELIVERIES:
+            notes = pa.table({"note": pa.array(filter(None, observed["notes"]), pa.string())})
+            notes = self._pieces.sparkSession.createDataFrame(notes).coalesce(1)
+        else:
+            notes = self._pieces.where("NOT sound").selectExpr(f"{self._NOTE} AS note")
+        return notes.selectExpr(f"inline(array(from_json(note, '{self._FIELDS}')))", "'bad_length' AS problem")
+
+
 def delivery_log(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per delivery, without its pixels: position, fetched_at and problem."""
     return checked_deliveries(blocks, headers).select(*POSITION, "fetched_at", "problem").distinct()
@@ -84,8 +134,8 @@ def in_pieces(blocks: DataFrame, widest_block: int) -> DataFrame:
                 }
                 yield pa.record_batch(pieces, batch.schema)
 
-    whole = blocks.where("pixels IS NOT NULL").selectExpr(
-        *POSITION, "fetched_at", "pixels", "length(pixels) AS byte_count", *AS_ONE_PIECE
+    whole = blocks.selectExpr(
+        *POSITION, "fetched_at", "pixels", "coalesce(length(pixels), 0) AS byte_count", *AS_ONE_PIECE
     )
     return whole.mapInArrow(cut, whole.schema) if widest_block > LARGEST_WHOLE_BLOCK else whole
 
@@ -172,7 +222,7 @@ def with_windows(rasters: DataFrame, grid_box: tuple, padding_m: float = 0, meth
     )
 
 
-def _windows_in_bins(windows: DataFrame) -> DataFrame:
+def windows_in_bins(windows: DataFrame) -> DataFrame:
     """One row per window and bin it touches, to equi-join with :func:`blocks_in_bins` on ``BIN_KEY``."""
     return windows.withColumns(
         {f"bin_{axis}": each_between(f"{axis}_start", f"{axis}_stop - 1", PIXELS_PER_BIN) for axis in ("row", "col")}
@@ -193,7 +243,7 @@ def scan_window(blocks: DataFrame, headers: DataFrame, bounds: Bounds, padding_m
     in_utm = headers.withColumn("srid", utm_srid("crs")).where("srid IS NOT NULL")
     windows = broadcast_if_small(with_windows(in_utm, tuple(bounds), padding_m))
     needed = blocks.where(scan_filter(windows, "object_key")).join(windows, "object_key")
-    current = latest(needed.where(f"{_BLOCK_IN_WINDOW} AND {_PROBLEM} IS NULL"), POSITION, "fetched_at")
+    current = latest(needed.where(f"{BLOCK_IN_WINDOW} AND {_PROBLEM} IS NULL"), POSITION, "fetched_at")
     return (
         valid_pixels(current)
         .where("pixel_row >= row_start AND pixel_row < row_stop AND pixel_col >= col_start AND pixel_col < col_stop")
@@ -215,10 +265,9 @@ def read_windows(
     pairs = sources.select(
         "chunk_ref", "chunk_x", "chunk_y", "object_key", "srid", "width", "height", "block_size", "affine"
     ).distinct()
-    chunk = "chunk_x", "chunk_y", f"chunk_x + {CHUNK_M}", f"chunk_y + {CHUNK_M}"
-    wanted = _windows_in_bins(with_windows(pairs, chunk, padding_m))
+    wanted = windows_in_bins(with_windows(pairs, CHUNK_BOX, padding_m))
     held = blocks_in_bins(checked_deliveries(blocks, headers).where("problem IS NULL").select(*POSITION).distinct())
-    in_window = F.expr(" AND ".join([*(f"wanted.{key} = held.{key}" for key in BIN_KEY), _BLOCK_IN_WINDOW]))
+    in_window = F.expr(" AND ".join([*(f"wanted.{key} = held.{key}" for key in BIN_KEY), BLOCK_IN_WINDOW]))
     down, across = (f"(({axis}_stop - 1) div block_size - {axis}_start div block_size + 1)" for axis in ("row", "col"))
     matches = (
         wanted.alias("wanted")

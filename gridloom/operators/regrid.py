@@ -23,23 +23,25 @@ from pyspark.sql import functions as F
 from gridloom.config import EXTENT, Bounds
 from gridloom.constants import BAND_COUNT, CELL_M, CHUNK_M, DEFAULT_RESAMPLING, GRID_SRID, RESAMPLING_REACH
 from gridloom.functions.geometry import with_square_wkb
-from gridloom.functions.grid import grid_ref
+from gridloom.functions.grid import corner_of, grid_ref
 from gridloom.kernels import arrays
 from gridloom.kernels.shift_grid import ShiftGrid
 from gridloom.kernels.warp import Mosaic
 from gridloom.operators import rasters
 from gridloom.operators.groups import latest, map_groups
-from gridloom.operators.joins import PUSHED_VALUES, broadcast_if_small, is_one_of
+from gridloom.operators.joins import broadcast_measuring, scan_filter
 from gridloom.operators.routes import into_patches, patch_number, routes
-from gridloom.workspace import concurrently
+from gridloom.workspace import concurrently, slots
 
 # Loads count pixels. One raster over a whole patch is about 300,000.
 SMALLEST_TASK_LOAD = 20_000
 LARGEST_TASK_LOAD = 2_000_000
-# A patch is crowded above this share of the whole run, kept within this range of loads.
-CROWDED_SHARE = 0.2
-CROWDED_LOADS = (50_000, 1_500_000)
+# A patch is crowded if its pieces lie this many deep, on average, over the ground that they span, unless
+# its load is small anyway. Ordinary overlaps between rasters are up to four deep.
+CROWDED_DEPTH = 6
+LEAST_CROWDED_LOAD = 50_000
 
+_AXES = ("row", "col")
 _PIECE_KEY = ["patch", "path", "top", "left"]
 _PIECE = [
     *_PIECE_KEY, "bottom", "right", "side", "block_size", "fetched_at", "pixels",
@@ -67,9 +69,19 @@ def stored_form(cells: DataFrame, geometry: bool, *further: str) -> DataFrame:
     return with_square_wkb(rows, "easting", "northing").withColumn("srid", F.lit(GRID_SRID)) if geometry else rows
 
 
-def _share_out(loads: np.ndarray, cores: int) -> pa.Array:
+def with_shift_flag(cells: DataFrame, shift_grid: ShiftGrid) -> DataFrame:
+    """Add ``shifted``: whether the shift grid placed a cell, or lacked a node there and left it to Helmert."""
+
+    @F.arrow_udf("boolean")
+    def covered(easting: pa.Array, northing: pa.Array) -> pa.Array:
+        return pa.array(shift_grid.covers(*(arrays.doubles(corner) + CELL_M / 2 for corner in (easting, northing))))
+
+    return cells.withColumn("shifted", covered(*corner_of(cells)))
+
+
+def _share_out(loads: np.ndarray, depths: np.ndarray, cores: int) -> pa.Array:
     """Task numbers that cut a row of patches into stretches of equal load; null for the crowded patches."""
-    crowded = loads > np.clip(CROWDED_SHARE * loads.sum(), *CROWDED_LOADS)
+    crowded = (depths > CROWDED_DEPTH) & (loads > LEAST_CROWDED_LOAD)
     calm = loads * ~crowded
     tasks_per_core = calm.sum() // (cores * LARGEST_TASK_LOAD) + 1
     per_task = max(calm.sum() / (cores * tasks_per_core), SMALLEST_TASK_LOAD)
@@ -95,7 +107,12 @@ class Regridder:
     ):
         self._spark, self._resampling, self._shift_grid = sources.sparkSession, resampling, shift_grid
         slack_m = shift_grid.largest_departure if shift_grid else 0
-        self._routes = broadcast_if_small(routes(sources, region, slack_m, RESAMPLING_REACH[resampling]))
+        self._routes, self._span = broadcast_measuring(
+            routes(sources, region, slack_m, RESAMPLING_REACH[resampling]),
+            widest_block="coalesce(max(block_size), 0)",
+            **{f"first_{axis}": f"coalesce(min({axis}_start div block_size), 0)" for axis in _AXES},
+            **{f"last_{axis}": f"coalesce(max(({axis}_stop - 1) div block_size), 0)" for axis in _AXES},
+        )
         self._only_patches = None
 
     def restricted_to(self, patches: DataFrame) -> Regridder:
@@ -115,31 +132,56 @@ class Regridder:
         same_chunk = F.shiftright(patch_number("year", "minx", "miny"), 2) == F.shiftright("patch", 2)
         return self._routes.join(self._only_patches, same_chunk, "left_semi")
 
-    def _sound_pieces(self, blocks: DataFrame) -> DataFrame:
-        """The pieces of sound deliveries with their patches. While rasters are few, the scan skips all others."""
-        widest_first = self._routes_in_use().select("object_key", "block_size").distinct().orderBy(F.desc("block_size"))
-        needed = widest_first.take(PUSHED_VALUES + 1)
-        if len(needed) <= PUSHED_VALUES:
-            blocks = blocks.where(is_one_of("object_key", [raster.object_key for raster in needed]))
-        pieces = into_patches(rasters.in_pieces(blocks, needed[0].block_size if needed else 0), self._routes)
-        return pieces.where(f"byte_count = {BAND_COUNT}D * block_size * block_size").selectExpr(*_PIECE)
+    def rasters_in_use(self) -> DataFrame:
+        """The object_key of each raster that may be read."""
+        return self._routes_in_use().select("object_key").distinct()
+
+    def whole_units(self) -> DataFrame:
+        """The chunk_ref and year of each chunk that has a raster and lies wholly in the region."""
+        whole = self._routes.where(f"maxx - minx = {CHUNK_M} AND maxy - miny = {CHUNK_M}")
+        return whole.select(grid_ref("minx", "miny", CHUNK_M).alias("chunk_ref"), "year").distinct()
+
+    def _pieces(self, blocks: DataFrame) -> DataFrame:
+        """The pieces of deliveries with their patches, and whether each is ``sound``.
+
+        The keys and block ranges of the windows reach the scan, and only blocks in a window are cut up.
+        """
+        span, in_use = self._span, self._routes_in_use()
+        in_ranges = (f"block_{axis} BETWEEN {span[f'first_{axis}']} AND {span[f'last_{axis}']}" for axis in _AXES)
+        blocks = blocks.where(scan_filter(in_use, "object_key")).where(" AND ".join(in_ranges))
+        if span["widest_block"] > rasters.LARGEST_WHOLE_BLOCK:
+            same_bin = (f"block.{key} = route.{key}" for key in rasters.BIN_KEY)
+            in_window = F.expr(" AND ".join([*same_bin, rasters.BLOCK_IN_WINDOW]))
+            blocks = rasters.blocks_in_bins(blocks).alias("block").join(self._routes.alias("route"), in_window, "semi")
+        pieces = into_patches(rasters.in_pieces(blocks, span["widest_block"]), self._routes)
+        sound = f"byte_count = {BAND_COUNT}D * block_size * block_size AS sound"
+        return pieces.selectExpr(*_PIECE, "block_row", "block_col", sound)
 
     def _tasks(self, blocks: DataFrame) -> pa.Table:
-        """The task of each patch that the blocks reach. That is two numbers for at most 36,400 patches a year."""
-        patches = self.reached_patches(blocks).groupBy("patch").sum("load").toArrow().sort_by("patch")
-        tasks = _share_out(patches["sum(load)"].to_numpy(), self._spark.sparkContext.defaultParallelism)
+        """The task of each patch that the blocks reach. That is a few numbers for at most 36,400 patches a year."""
+        spanned = "(max(east) - min(west) + 1) * (max(north) - min(south) + 1)"
+        depth = f"sum((east - west + 1) * (north - south + 1)) / ({spanned}) AS depth"
+        patches = self.reached_patches(blocks).groupBy("patch").agg(F.expr("sum(load) AS load"), F.expr(depth))
+        patches = patches.toArrow().sort_by("patch")
+        tasks = _share_out(patches["load"].to_numpy(), patches["depth"].to_numpy(), slots(self._spark))
         return pa.table({"patch": patches["patch"], "task": tasks})
 
-    def sample(self, blocks: DataFrame, function: MosaicFunction, schema: str) -> Sampled:
+    def sample(
+        self, blocks: DataFrame, function: MosaicFunction, schema: str, log: rasters.LengthLog | None = None
+    ) -> Sampled:
         """Gather the sound deliveries by patch, and apply a function that gives columns of this schema."""
-        pieces, tasks = concurrently(self._spark, lambda: self._sound_pieces(blocks), lambda: self._tasks(blocks))
-        pieces = pieces.join(F.broadcast(self._spark.createDataFrame(tasks)), "patch")
-        task_count = int(tasks["task"].drop_null().to_numpy().max(initial=0)) + 1
-        calm = pieces.where("task IS NOT NULL").repartitionById(task_count, "task")
+        pieces, tasks = concurrently(self._spark, lambda: self._pieces(blocks), lambda: self._tasks(blocks))
+        numbers, task_of_patch = tasks["task"].drop_null().to_numpy(), F.broadcast(self._spark.createDataFrame(tasks))
+
+        def sound(rows: DataFrame) -> DataFrame:
+            return rows.where("sound").select(*_PIECE).join(task_of_patch, "patch")
+
+        calm = sound(log.watch(pieces, will_run=len(numbers) > 0) if log else pieces).where("task IS NOT NULL")
+        calm = calm.repartitionById(int(numbers.max(initial=0)) + 1, "task")
         whole = self._map_mosaics(calm, "patch", function, schema)
         if not tasks["task"].null_count:
             return Sampled(whole, None)
-        crowded = latest(pieces.where("task IS NULL"), _PIECE_KEY, "fetched_at")
+        crowded = latest(sound(pieces).where("task IS NULL"), _PIECE_KEY, "fetched_at")
         layers = crowded.withColumn("layer", F.xxhash64("patch", "path")).repartition("layer")
         return Sampled(whole, self._map_mosaics(layers, "layer", function, schema))
 
@@ -148,7 +190,7 @@ class Regridder:
         in_order = pieces.sortWithinPartitions(*_PIECE_KEY, F.desc("fetched_at"))
         return map_groups(in_order, group, lambda rows: function(Mosaic(rows, shift_grid)), schema, weight="load")
 
-    def cells(self, blocks: DataFrame) -> DataFrame:
+    def cells(self, blocks: DataFrame, log: rasters.LengthLog | None = None) -> DataFrame:
         """One row per cell and year with a valid pixel: its references, corner, bands and the supplying path."""
         resampling = self._resampling
 
@@ -163,7 +205,7 @@ class Regridder:
             }
 
         schema = "year smallint, easting int, northing int, bands array<tinyint>, path string"
-        cells, offers = self.sample(blocks, first_valid, schema)
+        cells, offers = self.sample(blocks, first_valid, schema, log)
         if offers is not None:
             winners = offers.groupBy("year", "easting", "northing").agg(F.min_by("bands", "path"), F.min("path"))
             cells = cells.union(winners)

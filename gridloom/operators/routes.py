@@ -87,7 +87,7 @@ def _placement() -> Column:
 
 
 def routes(sources: DataFrame, region: Bounds, slack_m: float = 0, margin_pixels: int = 0) -> DataFrame:
-    """The routes of the sources within a region, once for each bin of blocks that lies over their chunk.
+    """The routes of the sources within a region, with their pixel window, once for each bin of blocks in it.
 
     Args:
         sources: Distinct rasters for each chunk and year, as from :func:`first_paths`.
@@ -96,15 +96,17 @@ def routes(sources: DataFrame, region: Bounds, slack_m: float = 0, margin_pixels
         margin_pixels: How far beyond the pixel under a centre the resampling looks.
     """
 
-    def bins(first_coefficient: int, size: str) -> Column:
+    def window(axis: str, first_coefficient: int, size: str) -> tuple[str, str]:
         centre, by_east, by_north = (f"mapping[{first_coefficient + term}]" for term in range(3))
         reach = f"((abs({by_east}) + abs({by_north})) * ({CHUNK_M // 2} + slack) + margin)"
-        first, last = f"floor(greatest({centre} - {reach}, 0))", f"floor(least({centre} + {reach}, {size} - 1))"
-        return each_between(first, last, unit=rasters.PIXELS_PER_BIN)
+        return (
+            f"floor(greatest({centre} - {reach}, 0)) AS {axis}_start",
+            f"floor(least({centre} + {reach}, {size} - 1)) + 1 AS {axis}_stop",
+        )
 
     in_region = f"""chunk_x > {region.minx - CHUNK_M} AND chunk_x < {region.maxx}
         AND chunk_y > {region.miny - CHUNK_M} AND chunk_y < {region.maxy}"""
-    return (
+    return rasters.windows_in_bins(
         sources.where(in_region)
         .withColumn("placement", _placement())
         .selectExpr(
@@ -117,7 +119,7 @@ def routes(sources: DataFrame, region: Bounds, slack_m: float = 0, margin_pixels
             f"placement.error + {slack_m + ROUNDING_SLACK_M}D AS slack",
             f"{margin_pixels} AS margin",
         )
-        .withColumns({"bin_col": bins(0, "width"), "bin_row": bins(6, "height")})
+        .selectExpr("*", *window("col", 0, "width"), *window("row", 6, "height"))
     )
 
 

@@ -8,13 +8,17 @@ and is no hotter a key, than a small parcel.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+from operator import or_
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.constants import CELL_M, CHANGE_DISTANCE, EXTENT_EAST, EXTENT_NORTH
+from gridloom.constants import CELL_M, CHANGE_DISTANCE, EXTENT_EAST, EXTENT_NORTH, LETTERED_SQUARE_M
 from gridloom.functions.geometry import area_in_cell, holds_point, meets_box
-from gridloom.functions.grid import each_between
+from gridloom.functions.grid import corner_of, each_between, grid_ref
 from gridloom.kernels import wkb
 from gridloom.operators import areas as area_shapes
 from gridloom.operators.change import yearly_distances
@@ -108,22 +112,39 @@ def _meeting(rows: DataFrame, slices: DataFrame) -> DataFrame:
     return _beside(rows, slices).where(meets_box("edges", *_CELL))
 
 
+def _in_reference_ranges(minx: int, miny: int, maxx: int, maxy: int) -> Column:
+    """A test on bng_ref that all cells of a box pass: one range for each 100 km square that the box meets."""
+
+    def spans(low: int, high: int, limit: int) -> list[tuple[str, str]]:
+        starts = range(max(low, 0) // LETTERED_SQUARE_M * LETTERED_SQUARE_M, min(high + 1, limit), LETTERED_SQUARE_M)
+        return [(str(max(low, start)), str(min(high, start + LETTERED_SQUARE_M - 1))) for start in starts]
+
+    boxes = product(spans(minx, maxx, EXTENT_EAST), spans(miny, maxy, EXTENT_NORTH))
+    ranges = (F.col("bng_ref").between(grid_ref(xs[0], ys[0]), grid_ref(xs[1], ys[1])) for xs, ys in boxes)
+    return reduce(or_, ranges, F.lit(False))
+
+
 def rows_in_polygon(cells: DataFrame, wkt: str) -> DataFrame:
     """The rows whose closed square shares a point with a polygon, given as WKT in grid coordinates.
 
-    Its envelope reaches the scan. A simple polygon is then a plain filter; an intricate one is sliced.
+    Its envelope reaches the scan, as ranges of bng_ref if the table has no easting and northing. A simple
+    polygon is then a plain filter; an intricate one is sliced.
     """
     shape = wkb.Shapes([wkb.from_wkt(wkt)])
-    in_envelope = " AND ".join(
-        f"{name} BETWEEN {int(max(values.min(), 0)) - CELL_M} AND {int(min(values.max(), EXTENT_NORTH))}"
-        for name, values in (("easting", shape.x), ("northing", shape.y))
-    )
-    near, edges = cells.where(in_envelope), pa.table(shape.edges()[1])
+    minx, miny = (int(max(values.min(), 0)) - CELL_M for values in (shape.x, shape.y))
+    maxx, maxy = (int(min(values.max(), EXTENT_NORTH)) for values in (shape.x, shape.y))
+    near, edges = cells, pa.table(shape.edges()[1])
+    if not {"easting", "northing"} <= set(cells.columns):
+        corner = F.struct(*(axis.alias(name) for axis, name in zip(corner_of(cells), ("easting", "northing"))))
+        near = near.where(_in_reference_ranges(minx, miny, maxx, maxy)).select("*", F.inline(F.array(corner)))
+    near = near.where(f"easting BETWEEN {minx} AND {maxx} AND northing BETWEEN {miny} AND {maxy}")
     if len(edges) <= MOST_EDGES_IN_A_FILTER:
         fields = (", ".join(f"{value}D AS {name}" for name, value in edge.items()) for edge in edges.to_pylist())
-        return near.where(meets_box(f"array({', '.join(f'struct({edge})' for edge in fields)})", *_CELL))
-    one_area = cells.sparkSession.createDataFrame(edges).withColumn("area_id", F.lit(0))
-    return _meeting(near, _slices(one_area, near)).select(*cells.columns)
+        meeting = near.where(meets_box(f"array({', '.join(f'struct({edge})' for edge in fields)})", *_CELL))
+    else:
+        one_area = cells.sparkSession.createDataFrame(edges).withColumn("area_id", F.lit(0))
+        meeting = _meeting(near, _slices(one_area, near))
+    return meeting.selectExpr(*(f"`{name}`" for name in cells.columns))
 
 
 def cells_in_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:

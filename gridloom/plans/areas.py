@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.config import WESTMINSTER
 from gridloom.constants import PUBLISHED_YEARS, WGS84_SRID
 from gridloom.learning.lookalikes import lookalikes
 from gridloom.operators import areas, zonal
@@ -11,8 +12,6 @@ from gridloom.operators.cells import CELL_KEY, pack_bands
 from gridloom.sources.tables import open_tables, write_and_read
 from gridloom.workspace import concurrently, materialise, new_folder
 
-WESTMINSTER = "POLYGON ((532322 176872, 532322 181313, 526975 181313, 526975 176872, 532322 176872))"
-
 
 def areas_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import polygons into a geometry table; those without a known system or readable shape are quarantined."""
@@ -33,8 +32,8 @@ def areas_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def areas_export_wgs84(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export polygons from any known system to a folder in WGS84, with their envelopes, for mapping tools."""
-    moved = areas.reproject(open_tables(spark, data_dir)["study_areas"], WGS84_SRID)
+    """Export polygons from any known system to WGS84, with names, kinds and envelopes, for mapping tools."""
+    moved = areas.reproject(open_tables(spark, data_dir)["study_areas"], WGS84_SRID, keep=["name", "kind"])
     export = moved.selectExpr("* EXCEPT (area)", f"{WGS84_SRID} AS srid")
     return write_and_read(export, output_dir or new_folder(spark, "area_export"))
 

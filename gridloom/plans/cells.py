@@ -58,7 +58,7 @@ def cells_keep_latest(
     """Fold the loads since some moment, and then those before it, into a table with only the current rows."""
     rows, output_dir = open_tables(spark, data_dir).cells, output_dir or new_folder(spark, "latest")
     is_newer = F.col("written_at") >= moment
-    target = CellTable.create(current_rows(rows.where(is_newer)), output_dir, rows.count())
+    target = CellTable.create(current_rows(rows.where(is_newer)), output_dir)
     target.merge(pack_bands(rows.where(~is_newer)), history.keep_newer)
     return pack_bands(target.read()).select(*CELL_KEY, "bands", "written_at")
 
@@ -69,9 +69,9 @@ def cells_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_as_of(spark: SparkSession, data_dir: str, moment: datetime = SECOND_LOAD) -> DataFrame:
-    """The rows that were current just before some moment, so that an earlier analysis can be repeated."""
-    written_before = open_tables(spark, data_dir).cells.where(F.col("written_at") < moment)
-    return current_rows(written_before).select(*CELL_KEY, "bands", "written_at")
+    """The rows that were current at some moment, its own commits included, so that an analysis can be repeated."""
+    written_by_then = open_tables(spark, data_dir).cells.where(F.col("written_at") <= moment)
+    return current_rows(written_by_then).select(*CELL_KEY, "bands", "written_at")
 
 
 def cells_to_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,13 +11,15 @@ from gridloom import cli
 from gridloom.config import LONDON, WALES, Bounds, RegridConfig
 from gridloom.constants import DEFAULT_RESAMPLING, PUBLISHED_YEARS
 from gridloom.operators import audit, catalogue, history, overlaps
-from gridloom.operators.cells import CELL_KEY, pack_bands, unit_summary
+from gridloom.operators.cells import CELL_KEY, UNIT_KEY, pack_bands, unit_summary
 from gridloom.operators.current import current_rows
 from gridloom.operators.rasters import checked_deliveries
-from gridloom.operators.regrid import Regridder
-from gridloom.run import regrid, regrid_files, run_regrid, sources_of
+from gridloom.operators.regrid import Regridder, with_shift_flag
+from gridloom.operators.routes import first_paths
+from gridloom.run import regrid, regrid_files, run_regrid
 from gridloom.sources import geotiff
 from gridloom.sources.cell_table import CellTable
+from gridloom.sources.shift_grid import shift_grid_from_nodes
 from gridloom.sources.tables import open_tables, write_and_read
 from gridloom.workspace import concurrently, materialise, new_folder, unique_name
 
@@ -54,6 +56,20 @@ def regrid_cubic(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _run_and_read(spark, data_dir, _national_run(spark, output_dir, "cubic")).select(*CELL_KEY, "bands")
 
 
+def regrid_shift_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The main job with the surveyed datum shifts in place of the Helmert shift, which can be metres off.
+
+    Helmert still places the cells where the survey lacks a node. They have ``shifted`` false, and are
+    counted by chunk and year beside the table, under the suffix ``_unshifted``.
+    """
+    tables = open_tables(spark, data_dir)
+    shift_grid = shift_grid_from_nodes(tables["datum_shifts"])
+    table = run_regrid(tables.rasters, _national_run(spark, output_dir), shift_grid)
+    cells = with_shift_flag(pack_bands(table.read()), shift_grid)
+    table.note("_unshifted", cells.where("NOT shifted").groupBy(*UNIT_KEY).agg(F.expr("count(1) AS cell_count")))
+    return cells.select(*_WITH_GEOMETRY, "shifted")
+
+
 def regrid_command_line(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Regrid London for the last two years through the command line, as a scheduled job would."""
     name, location = unique_name("london"), f"{output_dir or new_folder(spark, 'regrid')}/cells"
@@ -87,7 +103,7 @@ def regrid_replace_chunks(spark: SparkSession, data_dir: str, output_dir: str |
     fresh, target = concurrently(
         spark,
         lambda: materialise(regrid(tables.rasters, RegridConfig(RECENT_YEARS, LONDON, geometry=False))),
-        lambda: CellTable.create(existing, output_dir, tables.cells.count()),
+        lambda: CellTable.create(existing, output_dir),
     )
     for _ in range(2):
         target.replace_chunks(fresh.withColumn("replaced", F.lit(True)))
@@ -102,7 +118,7 @@ def regrid_merge_cells(spark: SparkSession, data_dir: str, output_dir: str | Non
     fresh, target = concurrently(
         spark,
         lambda: materialise(regrid(tables.rasters, RegridConfig(PUBLISHED_YEARS, geometry=False))),
-        lambda: CellTable.create(existing, output_dir, tables.cells.count()),
+        lambda: CellTable.create(existing, output_dir),
     )
     target.merge(fresh, history.upsert)
     return pack_bands(target.read()).select(*CELL_KEY, "bands", "action")
@@ -110,9 +126,10 @@ def regrid_merge_cells(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _regrid_tile_files(spark: SparkSession, data_dir: str, output_dir: str | None, bounds: Bounds | None) -> DataFrame:
     output_dir = output_dir or new_folder(spark, "regrid_files")
-    listing = geotiff.export_files(open_tables(spark, data_dir)["tile_files"], f"{output_dir}/files")
+    contents = open_tables(spark, data_dir)["tile_files"]
+    storage = geotiff.export_files(contents, f"{output_dir}/files")
     table = CellTable(spark, f"{output_dir}/cells", unique_name("cells"))
-    table.append(regrid_files(f"{output_dir}/files", listing, f"{output_dir}/tables", bounds))
+    table.append(regrid_files(storage, contents, f"{output_dir}/tables", bounds))
     return pack_bands(table.read()).select(*CELL_KEY, "bands", "object_key")
 
 
@@ -145,12 +162,13 @@ def regrid_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def chunk_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which chunks and years need a run: those never loaded, and those with blocks delivered since they were."""
+    """Which chunks and years need a run: those that never had one, and those with new blocks or entries since."""
     tables = open_tables(spark, data_dir)
     store = tables.rasters
-    regridder = Regridder(sources_of(store.index, store.headers, RegridConfig(PUBLISHED_YEARS)))
+    sources = materialise(catalogue.stored_sources(store.index, store.headers, years=PUBLISHED_YEARS))
     sound = checked_deliveries(store.blocks, store.headers).where("problem IS NULL")
-    return audit.freshness(regridder.reached_patches(sound), tables.cells)
+    reached = Regridder(first_paths(sources)).reached_patches(sound)
+    return audit.freshness(reached, sources, tables.cells, tables.finished_units)
 
 
 def merge_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,52 +11,73 @@ import logging
 from functools import cached_property
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.config import RegridConfig
+from gridloom.config import DEFAULT_FORMAT, RegridConfig
 from gridloom.kernels.shift_grid import ShiftGrid
 from gridloom.operators.cells import UNIT_KEY, unit_summary, unpack_bands
-from gridloom.operators.regrid import Regridder, stored_form
-from gridloom.run import sources_of
-from gridloom.sources import folders
-from gridloom.sources.tables import BAND_ENCODING, SCHEMAS, RasterStore
-from gridloom.workspace import materialise, materialise_counting
+from gridloom.operators.regrid import Regridder
+from gridloom.run import Rasters, as_configured, sources_in
+from gridloom.sources.tables import BAND_ENCODING, SCHEMAS, read_if_there
+from gridloom.workspace import materialise, materialise_counting, slots
 
 logger = logging.getLogger(__name__)
 
 LEDGER_SCHEMA = (
     "chunk_ref string, year smallint, status string, cell_count bigint, band_sum bigint, attempt int, wave int"
 )
-UNITS_PER_WAVE = 5_000
+# A full unit keeps one core busy for about half a minute, so a stop loses about two minutes.
+UNITS_PER_SLOT = 4
 
 
 class ResumableRun:
-    """A run whose whole state lies in the folders ``cells`` and ``ledger`` below its output path."""
+    """A run whose whole state lies in the folders ``settings``, ``cells`` and ``ledger`` below its output path.
 
-    def __init__(self, store: RasterStore, config: RegridConfig, shift_grid: ShiftGrid | None = None):
+    A later attempt may add years. Any other setting that bears on the cells must be as it was at first,
+    because the ledger would pass over units that were finished in another way.
+    """
+
+    def __init__(self, store: Rasters, config: RegridConfig, shift_grid: ShiftGrid | None = None):
         if config.table_name or not config.output_path:
             raise ValueError("a resumable run needs an output path and no table name")
+        if config.table_format != DEFAULT_FORMAT or not config.coordinates:
+            raise ValueError(f"a resumable run writes {DEFAULT_FORMAT} with coordinates")
         self._store, self._config, self._shift_grid = store, config, shift_grid
         self._spark = store.blocks.sparkSession
         self._cells_path, self._ledger_path = f"{config.output_path}/cells", f"{config.output_path}/ledger"
+        self._hold_to_first_settings(f"{config.output_path}/settings")
+
+    def _hold_to_first_settings(self, path: str) -> None:
+        settings = {
+            "region": ",".join(map(str, self._config.region)),
+            "resampling": self._config.resampling,
+            "geometry": str(self._config.geometry),
+            "shift_grid": self._shift_grid.digest if self._shift_grid else "none",
+        }
+        first = read_if_there(self._spark, path, ", ".join(f"{name} string" for name in settings)).first()
+        if first is None:
+            pinned = self._spark.createDataFrame(pa.Table.from_pylist([settings]))
+            pinned.coalesce(1).write.mode("append").parquet(path)
+        elif changed := [f"{name} was {first[name]}" for name, value in settings.items() if first[name] != value]:
+            raise ValueError(f"{self._config.output_path} was begun with other settings: {'; '.join(changed)}")
 
     @cached_property
     def _sources(self) -> DataFrame:
-        return materialise(sources_of(self._store.index, self._store.headers, self._config))
+        return materialise(sources_in(self._store, self._config))
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        folders.create(self._spark, path)
-        return self._spark.read.schema(schema).parquet(path)
+    def _read_cells(self, path: str) -> DataFrame:
+        geometry = ", geometry_wkb binary, srid int" if self._config.geometry else ""
+        return read_if_there(self._spark, path, f"{SCHEMAS['grid_cells']}{geometry}, wave int")
 
     def cells(self) -> DataFrame:
         """The cells written so far, with their wave."""
-        geometry = ", geometry_wkb binary, srid int" if self._config.geometry else ""
-        return self._read(self._cells_path, f"{SCHEMAS['grid_cells']}{geometry}, wave int")
+        return self._read_cells(self._cells_path)
 
     def ledger(self) -> DataFrame:
         """One row per finished unit: its status, cell_count, band_sum, and the attempt and wave that finished it."""
-        return self._read(self._ledger_path, LEDGER_SCHEMA)
+        return read_if_there(self._spark, self._ledger_path, LEDGER_SCHEMA)
 
     def pending_units(self) -> DataFrame:
         """The units that the ledger lacks, in the order in which they are taken."""
@@ -67,12 +88,12 @@ class ResumableRun:
         """Make the cells of some units the content of a wave. There are at most 9,100 units a year."""
         sources = self._sources.join(F.broadcast(units), UNIT_KEY, "left_semi")
         regridder = Regridder(sources, self._config.region, self._config.resampling, self._shift_grid)
-        cells = unpack_bands(stored_form(regridder.cells(self._store.blocks), self._config.geometry))
+        cells = unpack_bands(as_configured(regridder.cells(self._store.blocks), self._config))
         cells.write.options(**BAND_ENCODING).mode("overwrite").parquet(f"{self._cells_path}/wave={wave}")
 
     def record(self, units: DataFrame, wave: int, attempt: int) -> None:
         """Enter a wave in the ledger, with totals read back from its files. A single file makes that atomic."""
-        written = unit_summary(self.cells().where(f"wave = {wave}"))
+        written = unit_summary(self._read_cells(f"{self._cells_path}/wave={wave}"))
         entries = units.join(written, UNIT_KEY, "left").selectExpr(
             *UNIT_KEY,
             "if(row_count IS NULL, 'empty', 'written') AS status",
@@ -83,8 +104,12 @@ class ResumableRun:
         )
         entries.repartition(1).write.mode("append").parquet(self._ledger_path)
 
-    def finish(self, units_per_wave: int = UNITS_PER_WAVE) -> int:
-        """Make an attempt at all pending units, and return how many there were."""
+    def finish(self, units_per_wave: int | None = None) -> int:
+        """Make an attempt at all pending units, and return how many there were. A stop loses at most one wave."""
+        if units_per_wave is None:
+            units_per_wave = UNITS_PER_SLOT * slots(self._spark)
+        if units_per_wave < 1:
+            raise ValueError("a wave needs at least one unit")
         last = self.ledger().orderBy(F.desc("wave")).first()
         attempt, first_wave = (last.attempt + 1, last.wave + 1) if last else (1, 1)
         finished = 0

@@ -1,8 +1,13 @@
-"""The regridding job, from a configuration to a written table."""
+"""The regridding job, from a configuration to a written table.
+
+Every run appends to two tables beside its output, under the same path or name with a suffix: ``_rejects`` has
+what it skipped, with reasons, and ``_units`` the whole chunks and years that it finished, empty ones too.
+"""
 
 from __future__ import annotations
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,34 +17,51 @@ from gridloom.constants import CHUNK_M
 from gridloom.kernels.shift_grid import ShiftGrid
 from gridloom.operators import audit, catalogue
 from gridloom.operators.joins import scan_filter
-from gridloom.operators.rasters import checked_deliveries
+from gridloom.operators.rasters import LengthLog, misplaced_deliveries
 from gridloom.operators.regrid import Regridder, stored_form
 from gridloom.operators.routes import first_paths, uncatalogued_sources
 from gridloom.sources import geotiff
-from gridloom.sources.cell_table import BY_CHUNK, BY_YEAR, CellTable
-from gridloom.sources.tables import RasterStore
-from gridloom.workspace import concurrently, materialise, new_folder
+from gridloom.sources.archive import Fetched
+from gridloom.sources.cell_table import CellTable
+from gridloom.sources.storage import Storage
+from gridloom.sources.tables import REJECTS_SUFFIX, UNITS_SUFFIX, RasterStore
+from gridloom.workspace import concurrently, materialise
 
 logger = logging.getLogger(__name__)
 
+# Rasters that are held as tables, or that were fetched from files for one run.
+Rasters = RasterStore | Fetched
+
 
 def sources_of(index: DataFrame, headers: DataFrame, config: RegridConfig) -> DataFrame:
     """The rasters that a run reads for each of its chunks and years."""
     return first_paths(catalogue.stored_sources(index, headers, config.region, config.years))
 
 
-def regrid(store: RasterStore, config: RegridConfig, shift_grid: ShiftGrid | None = None) -> DataFrame:
+def sources_in(store: Rasters, config: RegridConfig) -> DataFrame:
+    """:func:`sources_of`, for either kind of store."""
+    return store.sources if isinstance(store, Fetched) else sources_of(store.index, store.headers, config)
+
+
+def as_configured(cells: DataFrame, config: RegridConfig) -> DataFrame:
+    """Regridded cells with the columns that a run stores."""
+    stored = stored_form(cells, config.geometry)
+    return stored if config.coordinates else stored.drop("easting", "northing", "chunk_ref")
+
+
+def regrid(store: Rasters, config: RegridConfig, shift_grid: ShiftGrid | None = None) -> DataFrame:
     """The cells of a run, with their bands packed, without writing them."""
-    regridder = Regridder(sources_of(store.index, store.headers, config), config.region, config.resampling, shift_grid)
-    return stored_form(regridder.cells(store.blocks), config.geometry)
+    regridder = Regridder(sources_in(store, config), config.region, config.resampling, shift_grid)
+    return as_configured(regridder.cells(store.blocks), config)
 
 
-def skipped_inputs(store: RasterStore, config: RegridConfig) -> DataFrame:
-    """What a run has to skip, with reasons: entries near its region, and deliveries of the rasters they list."""
-    in_years = F.col("year").isNull() | F.col("year").isin(*config.years)
-    entries = materialise(catalogue.entries_near(store.index, config.region).where(in_years))
+def skipped_inputs(store: Rasters, config: RegridConfig) -> DataFrame:
+    """What a run has to skip, with reasons, as far as that can be told without reading a stored pixel."""
+    if isinstance(store, Fetched):
+        return store.rejects()
+    entries = materialise(catalogue.entries_of_run(store.index, config.region, config.years))
     listed = entries.where("problem IS NULL").select("object_key")
-    deliveries = checked_deliveries(store.blocks.where(scan_filter(listed, "object_key")), store.headers)
+    deliveries = misplaced_deliveries(store.blocks.where(scan_filter(listed, "object_key")), store.headers)
     return audit.rejects(
         entries,
         catalogue.served_chunks(entries, store.headers, config.region),
@@ -47,58 +69,38 @@ def skipped_inputs(store: RasterStore, config: RegridConfig) -> DataFrame:
     )
 
 
-def run_regrid(store: RasterStore, config: RegridConfig, shift_grid: ShiftGrid | None = None) -> CellTable:
-    """Regrid, and write the cells to the configured table or folder.
-
-    Skipped inputs are appended beside the output, under its path or name with the suffix ``_rejects``.
-    """
-    spark, replacing = store.blocks.sparkSession, config.mode == "replace"
-    table = CellTable(spark, config.output_path, config.table_name, BY_CHUNK if replacing else BY_YEAR)
+def run_regrid(store: Rasters, config: RegridConfig, shift_grid: ShiftGrid | None = None) -> CellTable:
+    """Regrid, and write the cells to the configured table or folder. Pixels are read once."""
+    spark, started, lengths = store.blocks.sparkSession, F.lit(datetime.now(UTC)), LengthLog()
+    table = CellTable(spark, config.output_path, config.table_name, config.table_format)
 
-    def write_cells() -> None:
-        cells = regrid(store, config, shift_grid)
-        if replacing:
-            table.replace_chunks(cells if table.partitioning == BY_CHUNK else materialise(cells))
+    def write_cells() -> DataFrame:
+        regridder = Regridder(sources_in(store, config), config.region, config.resampling, shift_grid)
+        cells = as_configured(regridder.cells(store.blocks, lengths), config)
+        if config.mode == "replace":
+            table.replace_chunks(materialise(cells))
         else:
             table.append(cells)
-
-    def write_rejects() -> None:
-        writer = skipped_inputs(store, config).withColumn("run_at", F.current_timestamp()).write.mode("append")
-        if config.output_path:
-            writer.parquet(f"{config.output_path.rstrip('/')}_rejects")
-        else:
-            name, closing_quote = config.table_name.removesuffix("`"), "`" * config.table_name.endswith("`")
-            writer.saveAsTable(f"{name}_rejects{closing_quote}", "parquet")
+        return regridder.whole_units()
 
     logger.info("regridding %s for %s into %s", config.region, config.years, table.name or table.path)
-    concurrently(spark, write_cells, write_rejects)
+    units, skipped = concurrently(spark, write_cells, lambda: materialise(skipped_inputs(store, config)))
+    skipped = skipped.union(audit.delivery_rejects(lengths.deliveries()))
+    concurrently(
+        spark,
+        lambda: table.note(REJECTS_SUFFIX, skipped.withColumn("run_at", started)),
+        lambda: table.note(UNITS_SUFFIX, units.withColumn("run_at", started)),
+    )
     return table
 
 
-def fetch_rasters(index: DataFrame, folder: str, config: RegridConfig, output_dir: str | None = None) -> RasterStore:
-    """Make the store for a run from the GeoTIFF files that a catalogue lists, reading only the windows it needs.
-
-    Args:
-        index: The catalogue.
-        folder: The folder or bucket in which its object keys lie.
-        config: The run.
-        output_dir: A new folder for the decoded blocks and for the list of files that could not be read.
-    """
-    keys = catalogue.entries_near(index, config.region, config.years).where("problem IS NULL AND object_key != ''")
-    files = keys.groupBy("object_key").agg(F.min("year").alias("year"))
-    listing = files.selectExpr("object_key AS file", "*", "current_timestamp() AS modified_at")
-    output_dir = output_dir or new_folder(index.sparkSession, "fetched")
-    fetched = geotiff.ingest(folder, listing, output_dir, config.region, extended=True)
-    return RasterStore(index, fetched.headers, fetched.blocks)
-
-
-def regrid_files(folder: str, listing: DataFrame, output_dir: str, bounds: Bounds | None = None) -> DataFrame:
+def regrid_files(storage: Storage, listing: DataFrame, output_dir: str, bounds: Bounds | None = None) -> DataFrame:
     """The cells of GeoTIFF files that no catalogue lists, with the object_key of the file that supplies each.
 
     With bounds, only the chunks that share area with them are read and regridded. The other arguments
-    are those of :func:`geotiff.ingest`.
+    are those of :func:`geotiff.ingest`, which records every file that is skipped.
     """
     region = bounds and bounds.snapped(CHUNK_M)
-    files = geotiff.ingest(folder, listing, output_dir, region)
+    files = geotiff.ingest(storage, listing, output_dir, region, needs_year=True)
     cells = Regridder(uncatalogued_sources(files.headers), region or EXTENT).cells(files.blocks)
     return stored_form(cells.withColumnRenamed("path", "object_key"), True, "object_key")

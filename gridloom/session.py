@@ -25,10 +25,3 @@ START_UP_SETTINGS = {
 def session_builder(app_name: str = "gridloom") -> SparkSession.Builder:
     """A session builder with the recommended settings; the master comes from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=QUERY_SETTINGS | START_UP_SETTINGS)
-
-
-def tune(spark: SparkSession) -> None:
-    """Give a running session those of the query settings that it has no value of its own for."""
-    for name, value in QUERY_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)

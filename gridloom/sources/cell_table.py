@@ -1,111 +1,121 @@
-"""A stored table of cells: Parquet files in a folder, optionally registered under a name.
+"""A stored table of cells: files in a folder, optionally registered under a name.
 
-Rows go in with their bands packed, and are stored and read with the 64 columns a00 to a63. Changes
-use Spark's dynamic partition overwrite, which swaps partitions only once all new files are written.
+Rows go in with their bands packed, and are stored and read with the 64 columns a00 to a63. At every size the
+table is partitioned by year and 100 km square. A square's letters begin the references of its cells, so
+partitions never share a range of references. Changes rewrite only the partitions that they touch, through
+Spark's dynamic partition overwrite, which swaps them once all new files are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.cells import UNIT_KEY, pack_bands, unpack_bands
+from gridloom.config import DEFAULT_FORMAT
+from gridloom.constants import CHUNK_M
+from gridloom.functions.grid import LETTERS_OF_CELL, coarser_ref
+from gridloom.operators.cells import CELL_KEY, pack_bands, unpack_bands
 from gridloom.operators.joins import is_one_of
 from gridloom.sources import folders
 from gridloom.sources.tables import BAND_ENCODING
+from gridloom.workspace import slots
 
-# Few partitions suit a table that is small or only appended to. One for each chunk and year, of up
-# to a million rows, lets a re-run or a merge of a large table rewrite just what it touches.
-BY_YEAR = ("year",)
-BY_CHUNK = ("chunk_ref", "year")
-# About 3 GB. Below this, rewriting a year costs less than keeping thousands of small files.
-MOST_ROWS_BY_YEAR = 40_000_000
+SQUARE = "square_100km"
+PARTITIONING = ("year", SQUARE)
 TARGET_FILE_BYTES = 128 * 2**20
+# Formats that are bare files, whose partitions the catalog has to be told about.
+PLAIN_FORMATS = ("avro", "orc", "parquet")
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def in_chunks(cells: DataFrame, chunk_refs: Collection[str]) -> DataFrame:
+    """The rows of some of the grid's 9,100 chunks. A frame that has the partition column skips other folders."""
+    if SQUARE in cells.columns:
+        cells = cells.where(is_one_of(SQUARE, {ref[:2] for ref in chunk_refs}))
+    return cells.where(is_one_of("chunk_ref", chunk_refs))
+
+
 def _swap_units(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The fresh rows, and the stored ones of other chunks and years. There are at most 9,100 chunks."""
-    return stored.join(F.broadcast(fresh.select(UNIT_KEY).distinct()), UNIT_KEY, "left_anti").unionByName(fresh)
+    unit = F.struct(coarser_ref("bng_ref", CHUNK_M).alias("chunk"), "year")
+    swapped = F.broadcast(fresh.select(unit.alias("swapped")).distinct())
+    return stored.join(swapped, unit == F.col("swapped"), "left_anti").unionByName(fresh)
 
 
 class CellTable:
-    """A cell table in the catalog (``name``), in a folder (``path``), or both.
-
-    ``partitioning`` applies when the table is created; an existing table keeps its own.
-    """
+    """A cell table in the catalog (``name``), in a folder (``path``), or both, in any format that Spark has."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str | None = None,
-        name: str | None = None,
-        partitioning: tuple[str, ...] = BY_YEAR,
+        self, spark: SparkSession, path: str | None = None, name: str | None = None, table_format: str = DEFAULT_FORMAT
     ):
         if not (path or name):
             raise ValueError("a cell table needs a name or a path")
-        self.spark, self.path, self.name, self.partitioning = spark, path, name, partitioning
-        self._schema = None
+        self.spark, self.path, self.name, self.format = spark, path, name, table_format
+        self._schema, self._named_only = None, not path
         if name and spark.catalog.tableExists(name):
             self._describe()
-        elif path and any(folders.entry_names(spark, path)):
-            self.partitioning = folders.partition_columns(spark, path)
+        elif not name and self.format in PLAIN_FORMATS:
+            self._require_layout(all(f"/{SQUARE}=" in file for file in folders.data_files(spark, path)))
 
     @classmethod
-    def create(cls, cells: DataFrame, path: str, expected_rows: int) -> CellTable:
-        """Start a table that later runs will change, partitioned to suit its size."""
-        table = cls(cells.sparkSession, path, partitioning=BY_YEAR if expected_rows <= MOST_ROWS_BY_YEAR else BY_CHUNK)
-        table.append(table._gathered(cells))
+    def create(cls, cells: DataFrame, path: str) -> CellTable:
+        """Start a table from rows in no particular order."""
+        table = cls(cells.sparkSession, path)
+        table._save(table._gathered(cells), "errorifexists")
         return table
 
+    def _require_layout(self, holds: bool) -> None:
+        if not holds:
+            raise ValueError(f"{self.name or self.path} is not partitioned by {PARTITIONING}; copy it to a new table")
+
     def _describe(self) -> None:
-        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
-        wanted = "from_json(json_metadata, 'location string, partition_columns array<string>')"
-        location, partition_columns = details.selectExpr(wanted).first()[0]
-        self.path, self.partitioning = location, tuple(partition_columns or ())
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name}).collect()
+        described = {row.col_name: row.data_type for row in details}
+        self.path, self.format = described["Location"], described["Provider"].lower()
+        self._require_layout(SQUARE in described)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         if self.name:
             return self.spark.catalog.tableExists(self.name)
-        return any(folders.entry_names(self.spark, self.path))
+        return bool(folders.data_files(self.spark, self.path))
+
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self.name) if self.name else self.spark.read.load(self.path, self.format, self._schema)
+
+    @staticmethod
+    def _rows(stored: DataFrame) -> DataFrame:
+        return stored.selectExpr("bng_ref", "smallint(year) AS year", f"* EXCEPT (bng_ref, year, {SQUARE})")
 
     def read(self) -> DataFrame:
         """All rows, starting with bng_ref, year and the 64 bands."""
-        if self.name:
-            stored = self.spark.table(self.name)
-        else:
-            stored = (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(self.path)
-        return stored.selectExpr("bng_ref", "smallint(year) AS year", "* EXCEPT (bng_ref, year)")
+        return self._rows(self._stored())
 
     def _read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions that some rows fall in, of which the grid has at most 9,100 a year."""
-        partition = f"concat_ws('/', {', '.join(self.partitioning)})"
-        touched = [row[0] for row in rows.selectExpr(partition).distinct().collect()]
-        return self.read().where(is_one_of(partition, touched))
-
-    def _gathered(self, cells: DataFrame) -> DataFrame:
-        """Keep every task from writing to every one of many partitions. Spark splits oversized groups."""
-        return cells.hint("rebalance", *BY_CHUNK) if self.partitioning == BY_CHUNK else cells
+        """Only the partitions that some rows fall in, of which the grid has at most 91 a year."""
+        touched = [row[0] for row in rows.selectExpr(f"concat(year, {LETTERS_OF_CELL})").distinct().collect()]
+        return self._rows(self._stored().where(is_one_of(f"concat(year, {SQUARE})", touched)))
 
-    @property
-    def _order(self) -> list[str]:
-        return list(dict.fromkeys([*self.partitioning, "year", "bng_ref"]))
+    @staticmethod
+    def _gathered(cells: DataFrame) -> DataFrame:
+        """Keep every task from writing to every partition. Spark splits oversized groups."""
+        return cells.withColumn(SQUARE, F.expr(LETTERS_OF_CELL)).hint("rebalance", *PARTITIONING)
 
     def _writer(self, cells: DataFrame) -> DataFrameWriter:
-        stored = unpack_bands(cells.sortWithinPartitions(*self._order))
+        placed = cells.withColumn(SQUARE, F.expr(LETTERS_OF_CELL))
+        stored = unpack_bands(placed.sortWithinPartitions(*PARTITIONING, "bng_ref"))
         self._schema = stored.schema
-        return stored.write.format("parquet").options(**BAND_ENCODING).partitionBy(*self.partitioning)
+        return stored.write.format(self.format).options(**BAND_ENCODING).partitionBy(*PARTITIONING)
 
     def _save(self, cells: DataFrame, mode: str, **options: str) -> None:
         """Write to the folder. No rows would leave no file and so no schema, hence the empty stand-in."""
         self._writer(cells).save(self.path, mode=mode, **options)
-        if not self.name and not self.exists():
-            partition = "/".join(f"{name}={'0' if name == 'year' else 'none'}" for name in self.partitioning)
-            unpack_bands(cells).drop(*self.partitioning).limit(0).write.parquet(f"{self.path}/{partition}")
+        if not self.name and self.format in PLAIN_FORMATS and not self.exists():
+            nothing = unpack_bands(cells).drop(*PARTITIONING).limit(0)
+            nothing.write.save(f"{self.path}/year=0/{SQUARE}=none", self.format)
 
     def append(self, cells: DataFrame) -> None:
         """Add rows, creating the table if need be."""
@@ -119,45 +129,45 @@ class CellTable:
 
     def _overwrite_partitions(self, cells: DataFrame) -> None:
         self._save(cells, "overwrite", partitionOverwriteMode="dynamic")
-        if self.name:
+        if self.name and self.format in PLAIN_FORMATS:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _require_partitions(self) -> None:
-        if not self.partitioning:
-            raise ValueError(f"{self.name or self.path} is not partitioned, so it can only be appended to")
-
     def replace_chunks(self, cells: DataFrame) -> None:
-        """Make these the only rows of each chunk and year that they occur in. Other rows stay."""
-        if not self.exists():
-            self.append(cells)
-        elif self.partitioning == BY_CHUNK:
-            self._overwrite_partitions(cells)
-        else:
+        """Make these the only rows of each chunk and year that they occur in, as a :meth:`merge`."""
+        if self.exists():
             self.merge(cells, _swap_units)
+        else:
+            self.append(cells)
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
 
         The changes are read more than once, so they should be stored or materialised.
         """
-        self._require_partitions()
         stored = pack_bands(self._read_partitions_of(changes))
-        self._overwrite_partitions(self._gathered(combine(stored, changes).select(*stored.columns)))
+        self._overwrite_partitions(self._gathered(combine(stored, changes.drop(SQUARE)).select(*stored.columns)))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the table as few files, each with its own range of year and bng_ref, and refresh its statistics.
 
-        Filters on either column then skip files by their Parquet statistics. A row's place in its old
-        file breaks ties, so even the copies of a single cell can be spread over several ranges.
+        Filters on either column then skip files by their statistics. A row's place in the scan breaks
+        ties, so even the copies of a single cell can be spread over several ranges.
         """
-        self._require_partitions()
         stored = self.read()
         files = stored.inputFiles()
         spare_files = len(files) - len({file.rsplit("/", 1)[0] for file in files})
         by_size = folders.size_of(self.spark, self.path) // target_file_bytes + 1
-        range_count = max(by_size, min(self.spark.sparkContext.defaultParallelism, spare_files // 4))
-        rows = pack_bands(stored.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS tie"))
-        ranges = rows.repartitionByRange(range_count, *self._order, "tie")
-        self._overwrite_partitions(ranges.drop("tie"))
+        range_count = max(by_size, min(slots(self.spark), spare_files // 4))
+        rows = pack_bands(stored.withColumn("tie", F.monotonically_increasing_id()))
+        self._overwrite_partitions(rows.repartitionByRange(range_count, *reversed(CELL_KEY), "tie").drop("tie"))
         if self.name:
             self.spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", {"name": self.name})
+
+    def note(self, suffix: str, rows: DataFrame) -> None:
+        """Append to a table that lies beside this one, under its name or path with a suffix."""
+        writer = rows.write.format(self.format).mode("append")
+        if self._named_only:
+            name, closing_quote = self.name.removesuffix("`"), "`" * self.name.endswith("`")
+            writer.saveAsTable(f"{name}{suffix}{closing_quote}")
+        else:
+            writer.save(self.path.rstrip("/") + suffix)

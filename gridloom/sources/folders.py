@@ -1,12 +1,18 @@
-"""Looking at folders on whatever file system Spark is set up for."""
+"""Looking at folders on whatever file system Spark is set up for.
+
+``data_files``, ``size_of`` and ``arrow_uri`` work in any session. The others need the JVM of a classic one.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from gridloom.workspace import is_remote
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,16 +27,27 @@ def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (name for name in names if not name.startswith(("_", ".")))
 
 
-def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    """The columns that a table in a folder is partitioned by, read off its first ``name=value`` folders."""
-    first = next(entry_names(spark, folder), "")
-    return (first.partition("=")[0], *partition_columns(spark, f"{folder}/{first}")) if "=" in first else ()
+def partition_values(spark: SparkSession, folder: str, **patterns: object) -> list[tuple[str, ...]]:
+    """The values in the ``name=value`` folders, one below the other, that match some glob patterns."""
+    file_system, glob = _resolve(spark, "/".join([folder, *(f"{name}={value}" for name, value in patterns.items())]))
+    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    return [tuple(name.partition("=")[2] for name in path.split("/")[-len(patterns) :]) for path in paths]
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files below a folder that Spark would read; none if it is absent."""
+    try:
+        return spark.read.load(f"{folder}/[^_.]*", "binaryFile", recursiveFileLookup=True).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.getContentSummary(resolved).getLength()
+    """The bytes in a file, or in all data files below a folder."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("coalesce(sum(length), 0)").first()[0]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -40,9 +57,14 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
-    """A path as Arrow's file systems know it, for tasks that read or write files themselves."""
-    file_system, resolved = _resolve(spark, path)
-    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(resolved).toUri().toASCIIString())
+    """A path as Arrow's file systems know it, for tasks that read or write files themselves.
+
+    In a remote session, a path without a scheme is taken to be mounted on every machine.
+    """
+    if not is_remote(spark):
+        file_system, resolved = _resolve(spark, path)
+        path = file_system.makeQualified(resolved).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", path)
 
 
 def create(spark: SparkSession, folder: str) -> None:

@@ -8,21 +8,25 @@ from gridloom.constants import EXTENT_EAST, EXTENT_NORTH
 from gridloom.kernels.arrays import doubles
 from gridloom.kernels.shift_grid import NODE_SPACING_M, ShiftGrid
 
+# Real shifts are about 100 m. Larger values, such as -9999, are fillers.
+SHIFT_LIMIT_M = 1000
+
 _NODE = ["x", "y", "east_shift", "north_shift"]
 
 
 def shift_grid_from_nodes(nodes: DataFrame) -> ShiftGrid:
     """Build a shift grid from the columns x, y, east_shift and north_shift.
 
-    Only nodes on the kilometre lattice of the extent count, each once. That bounds the grid at
-    701 by 1301 nodes, 7 MB, whatever the table holds.
+    Only nodes with real shifts on the kilometre lattice of the extent count, each once. That bounds
+    the grid at 701 by 1301 nodes, 7 MB, whatever the table holds.
     """
     on_lattice = nodes.where(
         f"""x BETWEEN 0 AND {EXTENT_EAST} AND x % {NODE_SPACING_M} = 0
         AND y BETWEEN 0 AND {EXTENT_NORTH} AND y % {NODE_SPACING_M} = 0
-        AND hypot(east_shift, north_shift) < double('Infinity')"""
+        AND abs(east_shift) < {SHIFT_LIMIT_M} AND abs(north_shift) < {SHIFT_LIMIT_M}"""
     )
-    lattice = on_lattice.groupBy("x", "y").avg("east_shift", "north_shift").toDF(*_NODE).toArrow()
+    distinct = on_lattice.groupBy("x", "y").min("east_shift", "north_shift")
+    lattice = distinct.toDF(*_NODE).toArrow().sort_by([("x", "ascending"), ("y", "ascending")])
     return ShiftGrid(*(doubles(lattice[name]) for name in _NODE))
 
 
@@ -30,4 +34,7 @@ def read_shift_grid(spark: SparkSession, path: str) -> ShiftGrid:
     """Read a grid in the layout of the OSTN15 data file: a CSV with a header whose columns begin with a
     node number, the node's unshifted easting and northing, and its east and north shifts in metres."""
     schema = ", ".join(f"{name} double" for name in ["node", *_NODE])
-    return shift_grid_from_nodes(spark.read.csv(path, schema, header=True))
+    shift_grid = shift_grid_from_nodes(spark.read.csv(path, schema, header=True))
+    if not shift_grid.node_count:
+        raise ValueError(f"{path} has no usable node")
+    return shift_grid

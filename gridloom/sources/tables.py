@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.constants import BAND_NAMES
-from gridloom.session import tune
+from gridloom.sources import folders
 
 SCHEMAS = {
     "tile_index": (
@@ -37,7 +37,13 @@ SCHEMAS = {
         "table_name string, submitted_at timestamp"
     ),
     "probe_vectors": "probe_id bigint, name string, embedding array<float>",
+    "datum_shifts": "x int, y int, east_shift double, north_shift double",
 }
+SCHEMAS |= {"archive_index": SCHEMAS["tile_index"], "archive_files": SCHEMAS["tile_files"]}
+
+# The tables that runs keep beside a cell table.
+REJECTS_SUFFIX, UNITS_SUFFIX = "_rejects", "_units"
+UNITS_SCHEMA = "chunk_ref string, year smallint, run_at timestamp"
 
 # Delta-packed band columns are as small as those with a dictionary, and are written a third faster.
 BAND_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
@@ -53,6 +59,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or no rows if nothing has been written to it yet."""
+    return spark.read.schema(schema).parquet(*([path] if folders.data_files(spark, path) else []))
+
+
 def write_and_read(frame: DataFrame, path: str, *partition_columns: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back, with the same columns and types."""
     frame.write.options(**options).partitionBy(*partition_columns).parquet(path)
@@ -93,12 +104,17 @@ class InputTables:
         """The cell table with the schema found in its files, for the jobs that check it."""
         return self.spark.read.parquet(table_path(self.data_dir, "grid_cells"))
 
+    @property
+    def finished_units(self) -> DataFrame:
+        """The chunks and years that runs into the cell table have finished; none if it came from elsewhere."""
+        path = table_path(self.data_dir, "grid_cells") + UNITS_SUFFIX
+        return read_if_there(self.spark, path, UNITS_SCHEMA)
+
     @property
     def rasters(self) -> RasterStore:
         return RasterStore.read(self.spark, self.data_dir)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> InputTables:
-    """How every ready-made job begins: tune the session for wide tables, and find the inputs."""
-    tune(spark)
+    """How every ready-made job finds its inputs."""
     return InputTables(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Stands in where the cluster names no folder, as Spark's own setting cannot be given to a running session.
+SESSION_FOLDER_SETTING = "spark.gridloom.sharedFolder"
+ASSUMED_SLOTS = 200
+
+
+def is_remote(spark: SparkSession) -> bool:
+    """Whether a session is only a client, as with Spark Connect, and so has neither a context nor a JVM."""
+    return not hasattr(spark, "sparkContext")
+
+
+def slots(spark: SparkSession) -> int:
+    """About how many tasks can run at once. A remote session goes by its shuffle partitions."""
+    if not is_remote(spark):
+        return spark.sparkContext.defaultParallelism
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(partitions) if partitions.isdigit() else ASSUMED_SLOTS
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,14 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session without that setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.conf.get(SESSION_FOLDER_SETTING, None)
+    if not is_remote(spark):
+        context = spark.sparkContext
+        folder = folder or context.getCheckpointDir()
+        if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+            folder = tempfile.mkdtemp(prefix="gridloom-")
+        if folder and context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="gridloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return folder.rstrip("/")
 
 
@@ -42,9 +61,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once and keep it in the shared folder, where it outlives any executor.
+
+    Serverless sessions refuse checkpoints, so a remote session writes a table instead.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "materialised")
+    if not is_remote(spark):
+        return frame.checkpoint()
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialise_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC and not a whole hour, which no result may depend on."""
     session = (
         session_builder("gridloom tests")
-        .master("local[*]")
+        .master(os.environ.get("TEST_SPARK_MASTER", "local[*]"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
@@ -37,6 +37,8 @@ def odd(spark, tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
     """Sample tables from the folder that TEST_DATA_DIR names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

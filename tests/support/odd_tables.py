@@ -209,6 +209,33 @@ def _tile_files(random):
     return [{**file, "modified_at": day(0)} for file in files]
 
 
+def _archive(random):
+    """Files over London with their catalogue. A strip across two chunks has a broken tile far into the western one."""
+    tables = RasterTables()
+    strip, patch = image_at((530_000, 181_000), 32630, (5, 400), random), image_at(LONDON, 32631, (18, 21), random)
+    whole = tiff_files.write(strip)
+    files = {
+        "a/spoilt strip": (strip, whole[:100] + bytes(50) + whole[150:]),
+        "b/strip": (strip, tiff_files.write(strip._replace(pixels=strip.pixels[::-1]), ">", by_band=True, big=True)),
+        "../patch": (patch, tiff_files.write(patch, deflate=False)),
+        "cut": (patch, tiff_files.write(patch)[:-20]),
+        "error page": (patch, b"<html>Not found</html>"),
+        "null": (patch, None),
+    }
+    for key, (image, _) in files.items():
+        tables.enter(key, image, 2025)
+    tables.enter("lost", patch, 2025)
+    tables.enter("../patch", patch, 2024, proj_epsg=None, crs="epsg:32631")
+    tables.enter("../patch", patch, 2024, proj_epsg=32630)
+    tables.enter("../patch", patch, 2023, proj_epsg=32630)
+    tables.enter("../patch", image_at(WALES, 32631, (9, 9), random), 2022)
+    tables.enter("../patch", patch, None)
+    tables.enter("b/strip", strip, 2024, path="s3://another-bucket/b/strip")
+    contents = {key: content for key, (_, content) in files.items()} | {"unlisted": whole}
+    rows = [{"object_key": key, "year": 2017, "content": data, "modified_at": day(0)} for key, data in contents.items()]
+    return {"archive_index": tables.index + tables.index[::3], "archive_files": rows}
+
+
 def _class_of(year, easting, northing):
     """Fields of 5 by 4 cells, some of which change their class in 2021 or 2025."""
     field = (easting + 20) // 50 * 7 + (northing + 20) // 40 * 2
@@ -338,6 +365,7 @@ def build(folder):
         "run_requests": _run_requests(),
         "probe_vectors": _probe_vectors(random, signatures),
         "tile_headers": repeating["tile_headers"],
+        **_archive(np.random.default_rng(8)),
     }
     return write_tables(folder, **{name: list(random.permutation(rows)) for name, rows in tables.items()})
 

@@ -74,30 +74,48 @@ def _assemble(body, fields, order, big):
     return head + body + struct.pack(order + length, len(entries)) + b"".join(entries) + bytes(width)
 
 
-def _read_tags(content):
-    order = {b"II*\0": "<", b"MM\0*": ">"}[content[:4]]
-    codes = {number: code for code, number in FIELD_TYPES.items()}
-    (directory,) = struct.unpack_from(f"{order}I", content, 4)
+def _read_tags(content, extended):
+    order, length, place = {b"II*\0": "<HI", b"MM\0*": ">HI", b"II+\0": "<QQ", b"MM\0+": ">QQ"}[content[:4]]
+    codes, width = {16: "Q"} | {number: code for code, number in FIELD_TYPES.items()}, struct.calcsize(place)
+    if width == 8 and not extended:
+        raise ValueError("BigTIFF")
+    (directory,) = struct.unpack_from(order + place, content, width)
     tags = {}
-    for entry in range(struct.unpack_from(f"{order}H", content, directory)[0]):
-        at = directory + 2 + 12 * entry
-        tag, field_type, count, offset = struct.unpack_from(f"{order}HHII", content, at)
+    for entry in range(struct.unpack_from(order + length, content, directory)[0]):
+        at = directory + struct.calcsize(length) + (4 + 2 * width) * entry
+        tag, field_type, count, offset = struct.unpack_from(f"{order}HH{place}{place}", content, at)
         if field_type in codes:
             layout = f"{order}{count}{codes[field_type]}"
-            tags[tag] = struct.unpack_from(layout, content, offset if struct.calcsize(layout) > 4 else at + 8)
+            start = offset if struct.calcsize(layout) > width else at + 4 + width
+            tags[tag] = struct.unpack_from(layout, content, start)
     return tags
 
 
-def _read(content):
-    tags = _read_tags(content)
+def _inflated(content, start, size, compression, expected):
+    """The bytes of a tile, or None if it is broken."""
+    inflate = {1: bytes, 8: zlib.decompress, 32946: zlib.decompress, 50000: _unzstd}[compression]
+    try:
+        data = inflate(content[start : start + size])
+    except (zlib.error, OSError):
+        return None
+    return data if len(data) == expected and start + size <= len(content) else None
+
+
+def _unzstd(data):
+    return pa.CompressedInputStream(pa.BufferReader(data), "zstd").read()
+
+
+def _read(content, extended):
+    tags = _read_tags(content, extended)
     (width,), (height,), (tile_width,), (tile_height,) = (tags[tag] for tag in (256, 257, 322, 323))
     epsg = dict(zip(tags[34735][4::4], tags[34735][7::4]))[3072]
     if not 32601 <= epsg <= 32660 or set(tags[339]) != {2} or tags.get(317, (1,)) != (1,):
-        return None
-    inflate = {1: bytes, 8: zlib.decompress, 32946: zlib.decompress}[tags[259][0]]
-    data = b"".join(inflate(content[start : start + size]) for start, size in zip(tags[324], tags[325]))
-    values, down, across = np.frombuffer(data, np.int8), -(-height // tile_height), -(-width // tile_width)
-    if tags.get(284) == (2,):
+        raise ValueError("not an embedding raster")
+    by_band, down, across = tags.get(284) == (2,), -(-height // tile_height), -(-width // tile_width)
+    size = tile_width * tile_height * (1 if by_band else 64)
+    parts = [_inflated(content, *part, tags[259][0], size) for part in zip(tags[324], tags[325])]
+    values = np.frombuffer(b"".join(part or b"\x80" * size for part in parts), np.int8)
+    if by_band:
         values = values.reshape(64, down, across, tile_height, tile_width).transpose(0, 1, 3, 2, 4)
     else:
         values = values.reshape(down, across, tile_height, tile_width, 64).transpose(4, 0, 2, 1, 3)
@@ -106,12 +124,20 @@ def _read(content):
     else:
         (col, row, _, x, y, _), (size_x, size_y, _) = tags[33922], tags[33550]
         affine = (size_x, 0.0, x - col * size_x, 0.0, -size_y, y + row * size_y)
-    return Image(values.reshape(64, down * tile_height, -1)[:, :height, :width], affine, epsg)
+    broken = np.array([part is None for part in parts]).reshape(-1, down, across).any(axis=0)
+    lost = broken.repeat(tile_height, axis=0).repeat(tile_width, axis=1)[:height, :width]
+    return Image(values.reshape(64, down * tile_height, -1)[:, :height, :width], affine, epsg), lost
 
 
-def read(content):
-    """The image in a file, or None if it cannot be used."""
+def read_what_is_left(content, extended=True):
+    """The image in a file and which of its pixels lie in broken tiles, or twice None if it does not open."""
     try:
-        return _read(content or b"")
-    except (KeyError, ValueError, struct.error, zlib.error):
-        return None
+        return _read(content or b"", extended)
+    except (KeyError, ValueError, struct.error):
+        return None, None
+
+
+def read(content):
+    """The image in a whole classic file, or None if it cannot be used."""
+    image, lost = read_what_is_left(content, extended=False)
+    return image if image and not lost.any() else None

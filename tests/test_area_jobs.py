@@ -49,6 +49,7 @@ def test_export_moves_every_vertex_to_degrees(spark, data):
     assert sorted((row.area_id, row.srid) for row in rows) == [(area_id, 4326) for area_id in sorted(sources)]
     for row in rows:
         source = sources[row.area_id]
+        assert (row.name, row.kind) == (source.name, source.kind)
         expected = [geodesy.transform(*point, source.srid, 4326) for point in shapes.vertices(source.shape)]
         assert np.abs(np.subtract(shapes.vertices(shapes.decode(row.geometry_wkb)), expected)).max() < 1e-9
 

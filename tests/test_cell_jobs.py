@@ -75,3 +75,9 @@ def test_change_quantiles_are_within_half_a_percent_in_rank(spark, data):
         low = np.percentile(distances[year], percent - 0.5, method="inverted_cdf")
         high = np.percentile(distances[year], percent + 0.5, method="higher")
         assert count == len(distances[year]) and low - 1e-9 <= distance <= high + 1e-9
+
+
+def test_a_moment_includes_its_own_commits(spark, odd):
+    first = min(row.written_at for row in odd.cell_rows)
+    expected = {(row.bng_ref, row.year) for row in odd.cell_rows if row.written_at == first}
+    assert_rows(cells.cells_as_of(spark, odd.folder, first).select("bng_ref", "year"), expected)

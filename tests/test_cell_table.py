@@ -1,46 +1,45 @@
 """Appending to, replacing in, merging into and compacting a stored cell table."""
 
-from itertools import pairwise, product
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridloom import CellTable, pack_bands
 from gridloom.operators import history
-from gridloom.sources.cell_table import BY_CHUNK, BY_YEAR, MOST_ROWS_BY_YEAR
 from gridloom.workspace import unique_name
 from tests.support.compare import assert_rows, rows_of
 from tests.support.odd_tables import cell_row, day, frame
 
-OLD = [(2024, 0, 1), (2024, 10, 1), (2024, 10_000, 1), (2025, 0, 1)]
+OLD = [(2024, 0, 1), (2024, 10, 1), (2024, 10_000, 1), (2025, 0, 1), (2024, 100_000, 1)]
 
 
-def cells(spark, rows):
+def cells(spark, rows, northing=0):
     """Rows from (year, easting, value); the value is both that of all bands and the day of writing."""
-    return pack_bands(frame(spark, "grid_cells", [cell_row(year, x, 0, value, day(value)) for year, x, value in rows]))
+    stored = [cell_row(year, easting, northing, value, day(value)) for year, easting, value in rows]
+    return pack_bands(frame(spark, "grid_cells", stored))
 
 
 def assert_holds(table, rows):
     assert_rows(table.read().select("year", "easting", "a63"), rows)
 
 
-@pytest.fixture(params=list(product(["folder", "named"], [BY_YEAR, BY_CHUNK])), ids=str)
+@pytest.fixture(params=[("folder", "parquet"), ("named", "parquet"), ("named", "orc")], ids="-".join)
 def table(request, spark, tmp_path):
-    kind, partitioning = request.param
+    kind, table_format = request.param
     place = {"path": f"{tmp_path}/cells"} if kind == "folder" else {"name": unique_name("cells")}
-    created = CellTable(spark, **place, partitioning=partitioning)
-    created.append(cells(spark, OLD))
+    CellTable(spark, **place, table_format=table_format).append(cells(spark, OLD))
     reopened = CellTable(spark, **place)
-    assert reopened.partitioning == partitioning
+    assert all(file.endswith(table_format) for file in reopened.read().inputFiles())
     return reopened
 
 
-def test_replacing_twice_swaps_only_the_given_chunks_and_years(spark, table):
-    untouched = {file for file in table.read().inputFiles() if "year=2025" in file}
+def test_replacing_twice_rewrites_only_the_squares_and_years_of_its_chunks(spark, table):
+    untouched = {file for file in table.read().inputFiles() if "year=2025" in file or "=SW/" in file}
     for _ in range(2):
         table.replace_chunks(cells(spark, [(2024, 20, 2), (2023, 0, 2)]))
     assert_holds(table, [(2024, 20, 2), (2023, 0, 2), *OLD[2:]])
-    assert untouched and untouched <= set(table.read().inputFiles())
+    assert len(untouched) == 2 and untouched <= set(table.read().inputFiles())
 
 
 def test_merging_lets_only_newer_rows_win(spark, table):
@@ -51,22 +50,23 @@ def test_merging_lets_only_newer_rows_win(spark, table):
 def test_compaction_keeps_all_rows_in_fewer_files_that_do_not_overlap(spark, tmp_path):
     rows = [(year, 10 * at, 1) for year in (2024, 2025) for at in range(200)] + [(2024, 500, 1)] * 200
     table = CellTable(spark, str(tmp_path), unique_name("cells"))
-    table.append(cells(spark, rows).repartition(12))
-    table.compact()
+    # The references of a chunk interleave with those of the chunk to its north.
+    table.append(cells(spark, rows).union(cells(spark, rows, northing=10_000)).repartition(12))
+    table.compact(target_file_bytes=200_000)
 
-    assert_holds(table, rows)
+    assert_holds(table, rows * 2)
     assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles()) < 12
     key = F.struct("year", "bng_ref")
     by_file = table.read().groupBy("_metadata.file_path").agg(F.min(key), F.max(key))
     ranges = sorted(row[1:] for row in by_file.collect())
     assert len(ranges) > 2 and all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
-    assert "600 rows" in str(rows_of(spark.sql(f"DESCRIBE EXTENDED {table.name}")))
+    assert "1200 rows" in str(rows_of(spark.sql(f"DESCRIBE EXTENDED {table.name}")))
 
 
-def test_only_a_large_table_is_partitioned_by_chunk(spark, tmp_path):
-    assert CellTable.create(cells(spark, OLD), f"{tmp_path}/small", 4).partitioning == BY_YEAR
-    large = CellTable.create(cells(spark, OLD), f"{tmp_path}/large", MOST_ROWS_BY_YEAR + 1)
-    assert large.partitioning == BY_CHUNK and len(large.read().inputFiles()) == 3
+def test_a_folder_with_another_layout_is_refused(spark, tmp_path):
+    cells(spark, OLD).write.partitionBy("year").parquet(f"{tmp_path}/cells")
+    with pytest.raises(ValueError, match="not partitioned by"):
+        CellTable(spark, f"{tmp_path}/cells")
 
 
 def test_a_table_that_starts_without_rows_is_readable_and_can_grow(spark, tmp_path):

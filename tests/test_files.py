@@ -1,15 +1,18 @@
 """GeoTIFF files and STAC catalogues."""
 
 import hashlib
+from dataclasses import dataclass
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
-from gridloom import Bounds
-from gridloom.kernels import tiff
+from gridloom import Bounds, Storage
 from gridloom.kernels.tiff import BrokenFile, GeoTiff
 from gridloom.operators.catalogue import normalise
 from gridloom.sources import geotiff
@@ -19,15 +22,14 @@ from tests.support.compare import assert_rows
 from tests.support.odd_tables import LONDON, image_at
 
 IMAGE = image_at(LONDON, 32630, (18, 21), np.random.default_rng(0))
-FINGERPRINT = (IMAGE.pixels.max(axis=0) > -128).sum(), hashlib.sha256(IMAGE.pixels.tobytes()).hexdigest()
 
 
 @pytest.mark.parametrize("by_band", [False, True])
 @pytest.mark.parametrize("order", "<>")
-def test_big_files_are_read_only_on_request_and_a_few_bands_at_a_time(monkeypatch, order, by_band):
-    monkeypatch.setattr(tiff, "_BYTES_IN_MEMORY", 5 * 18 * 21)
+def test_big_files_are_read_only_on_request(order, by_band):
     content = tiff_files.write(IMAGE, order, by_band, big=True)
-    assert GeoTiff(pa.BufferReader(content), extended=True).fingerprint() == FINGERPRINT
+    tile = GeoTiff(pa.BufferReader(content), extended=True).tile(1, 1)
+    assert np.array_equal(tile[:, :2, :5], IMAGE.pixels[:, 16:, 16:])
     with pytest.raises(BrokenFile, match="not_a_tiff"):
         GeoTiff(pa.BufferReader(content))
 
@@ -39,7 +41,9 @@ def test_a_damaged_file_is_read_or_refused_but_raises_nothing_else(place, value,
     content = bytearray(tiff_files.write(IMAGE))
     content[place] = value
     try:
-        GeoTiff(pa.BufferReader(bytes(content[:length]))).fingerprint()
+        image = GeoTiff(pa.BufferReader(bytes(content[:length])))
+        for top, left in product(range(0, image.height, image.tile_height), range(0, image.width, image.tile_width)):
+            image.tile(top // image.tile_height, left // image.tile_width)
     except BrokenFile as fault:
         assert str(fault).isidentifier()
 
@@ -52,12 +56,65 @@ def test_a_region_reads_only_its_tiles_and_survives_a_broken_one(spark, tmp_path
     # One tile in the middle of this made-up file is corrupted on purpose.
     (tmp_path / "files/2024/30 N/strip.tif").write_bytes(content[:middle] + bytes(50) + content[middle + 50 :])
 
-    listing = geotiff.list_files(spark, f"{tmp_path}/files")
+    storage, listing = Storage(f"{tmp_path}/files"), geotiff.list_files(spark, f"{tmp_path}/files")
     assert_rows(listing.select("object_key", "year"), [("2024/30 N/strip.tif", 2024)])
-    part = geotiff.ingest(f"{tmp_path}/files", listing, f"{tmp_path}/part", Bounds(530_000, 180_000, 532_000, 190_000))
-    assert 19 <= part.blocks.count() <= 24 and part.blocks.where("pixels IS NULL").count() == 1
-    whole = geotiff.ingest(f"{tmp_path}/files", listing, f"{tmp_path}/whole")
-    assert whole.blocks.isEmpty() and whole.manifest.first().reason == "bad_tile"
+    part = geotiff.ingest(storage, listing, f"{tmp_path}/part", Bounds(530_000, 180_000, 532_000, 190_000))
+    assert 18 <= part.blocks.count() <= 23 and part.quarantine.first().reason == "bad_tile"
+    whole = geotiff.ingest(storage, listing, f"{tmp_path}/whole")
+    assert whole.blocks.isEmpty() and whole.headers.isEmpty() and whole.quarantine.first().reason == "bad_tile"
+
+
+def test_tiles_are_read_once_with_the_storage_options_and_failures_are_retried(spark, tmp_path):
+    class Watched:
+        """Local files that note every range read. One is always denied, and one fails the first time."""
+
+        def __init__(self, log: Path, path: str = ""):
+            self.log, self.path = log, Path(path)
+
+        def open_input_file(self, path):
+            failed_before = self.log.with_name("failed").exists()
+            if path.endswith("flaky.tif") and not failed_before:
+                self.log.with_name("failed").touch()
+                raise TimeoutError(path)
+            if path.endswith("denied.tif"):
+                raise PermissionError(path)
+            return type(self)(self.log, path)
+
+        def size(self):
+            return self.path.stat().st_size
+
+        def read_at(self, size, start):
+            with self.log.open("a") as log:
+                log.write(f"{self.path.name} {start} {size}\n")
+            return self.path.read_bytes()[start : start + size]
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *failure):
+            return False
+
+    @dataclass(frozen=True)
+    class WatchedStorage(Storage):
+        def connect(self):
+            return Watched(Path(self.root, f"reads-{self.region}-{self.anonymous}")), self.root
+
+    for name in ("flaky.tif", "denied.tif"):
+        (tmp_path / name).write_bytes(tiff_files.write(IMAGE))
+    storage = WatchedStorage(str(tmp_path), anonymous=True, region="north")
+    files = geotiff.ingest(storage, geotiff.list_files(spark, str(tmp_path)), f"{tmp_path}/tables")
+
+    assert_rows(files.quarantine, [("denied.tif", "unreadable")])
+    expected = (IMAGE.pixels.max(axis=0) > -128).sum(), hashlib.sha256(IMAGE.pixels.tobytes()).hexdigest()
+    assert_rows(geotiff.fingerprints(files.blocks, files.headers), [("flaky.tif", *expected)])
+    reads = [line for line in (tmp_path / "reads-north-True").read_text().splitlines() if int(line.split()[2]) > 500]
+    assert len(reads) == len(set(reads)) == 4
+
+
+def test_buckets_get_their_options_and_keys_stay_below_the_root():
+    storage = Storage("s3://made-up/rasters/", anonymous=True, region="eu-west-2")
+    assert storage.connect() == (fs.S3FileSystem(anonymous=True, region="eu-west-2"), "made-up/rasters")
+    assert [storage.name_of(key) for key in ("a/b c.tif", "../a", "/a", "")] == ["a/b c.tif", None, None, None]
 
 
 def test_stac_assets_and_properties_may_be_maps(spark):

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from gridloom import RasterStore, RegridConfig, pack_bands, read_table, regrid
 from gridloom.learning import land_cover, lookalikes, search
 from gridloom.operators import groups, joins
-from gridloom.operators.current import has_pile_ups
+from gridloom.operators.current import has_pile_ups, thinned
 from gridloom.operators.sums import vector_means
 from gridloom.plans import areas, cells, change, landscape, models, points, regridding, sql
 from gridloom.spatial import holes, segments, spread
 from gridloom.spatial.components import component_roots
-from tests.support import neighbours, odd_tables
+from tests.support import geodesy, neighbours, odd_tables
 from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.support.dataset import Dataset, cosine, grouped
 from tests.support.odd_tables import LONDON, cell_row, day
@@ -57,6 +57,23 @@ def test_pile_ups_change_no_result(spark, odd, piled_up, job):
     assert_matches_sql(job(spark, piled_up), sql.statement(job.__name__), piled_up)
 
 
+def test_only_the_rows_of_pile_ups_are_thinned(spark, piled_up):
+    rows = read_table(spark, piled_up, "grid_cells")
+    hot = f"year >= 2024 AND easting div 100 = {LONDON[0] // 100} AND northing div 100 = {LONDON[1] // 100}"
+    kept = thinned(rows)
+    assert kept.where(hot).count() == rows.where(hot).select("bng_ref", "year").distinct().count()
+    assert kept.where(f"NOT ({hot})").count() == rows.where(f"NOT ({hot})").count()
+
+
+@pytest.mark.parametrize("value", ["format_string('2024/%02dN/%d.tif', id div 1000, id)", "id * 7 - 40000"])
+def test_many_wanted_values_still_prune_a_scan(spark, tmp_path, value):
+    spark.range(9000).selectExpr("id", f"{value} AS value").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    pruned = rows.where(joins.scan_filter(rows.where("id div 1000 IN (2, 6)"), "value"))
+    assert "GreaterThanOrEqual(value" in plan_of(pruned)
+    assert_rows(pruned.select("id"), [(number,) for number in range(9000) if number // 1000 in (2, 6)])
+
+
 def test_groups_run_through_many_tiles(spark, maze, tiny_batches):
     table = read_table(spark, maze.folder, "grid_cells")
     assert_rows(segments.segment(table, tile_cells=4), neighbours.segments(maze.vectors))
@@ -84,6 +101,22 @@ def test_components_are_merged_across_tasks(spark):
     assert_rows(roots, [(node, min(chain)) for chain in nodes for node in chain])
 
 
+def test_one_raster_of_large_blocks_fills_a_chunk_without_a_merge(spark, tmp_path):
+    random, tables = np.random.default_rng(2), odd_tables.RasterTables()
+    image = odd_tables.image_at((535_000, 185_000), 32630, (1100, 1100), random)
+    image.pixels[:, 550] = 1
+    tables.add("full", image, 2025, block_size=256)
+    store = RasterStore.read(spark, odd_tables.write_tables(tmp_path, **tables.as_dict()))
+
+    found = regrid(store, RegridConfig([2025], (530_000, 180_000, 540_000, 190_000), geometry=False))
+    some = "collect_list(if(easting % 1110 = 0 AND northing % 1230 = 0, struct(easting, northing, bands), NULL))"
+    count, checked = found.selectExpr("count(1)", some).first()
+    assert count == 1_000_000 and "min_by" not in plan_of(found) and len(checked) > 50
+    for easting, northing, bands in checked:
+        x, y = geodesy.transform(easting + 5, northing + 5, 27700, 32630)
+        assert bands == image.pixels[:, int(y - image.affine[5]) // 10, int(x - image.affine[2]) // 10].tolist()
+
+
 def test_a_crowded_patch_gives_the_same_cells(spark, tmp_path):
     random, tables = np.random.default_rng(3), odd_tables.RasterTables()
     for number in range(6):
@@ -165,8 +198,7 @@ def test_lookalikes_cope_with_many_equal_areas_and_cut_lists(spark, monkeypatch)
     assert_rows(lookalikes.lookalikes(areas, thoroughness=np.inf), expected)
 
 
-def test_a_few_distinct_vectors_among_many_equal_ones_get_their_clusters(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gridloom.learning.clusters.SEED_VECTORS", 20)
+def test_a_few_distinct_vectors_among_many_equal_ones_get_their_clusters(spark, tmp_path):
     rows = [cell_row(2024, 10 * at, 0, 1 + at if at < 7 else 100) for at in range(900)]
     clusters = models.land_clusters(spark, odd_tables.write_tables(tmp_path, grid_cells=rows))
     sizes = clusters.groupBy("cluster_id").agg(F.count("*"), F.max("squared_error")).drop("cluster_id")

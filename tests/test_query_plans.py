@@ -6,7 +6,10 @@ import pytest
 
 from gridloom import RasterStore, RegridConfig, regrid
 from gridloom.config import LONDON
+from gridloom.operators.rasters import LengthLog
+from gridloom.operators.regrid import Regridder
 from gridloom.plans import areas, catalogue, cells, change, landscape, points, requests
+from gridloom.run import skipped_inputs, sources_in
 from tests.support.compare import plan_of
 
 
@@ -38,7 +41,17 @@ def test_vectors_are_shuffled_once(spark, sample, job):
 def test_regridding_reads_only_the_listed_rasters_and_shuffles_their_pixels_once(spark, sample):
     regridded = regrid(RasterStore.read(spark, sample.folder), RegridConfig([2024, 2025], LONDON))
     assert (shuffles_of("pixels", regridded), shuffles_of("bands", regridded)) == (1, 0)
-    assert "In(object_key" in pushed_filters(regridded)
+    assert "In(object_key" in pushed_filters(regridded) and "LessThanOrEqual(block_row" in pushed_filters(regridded)
+
+
+def test_a_run_scans_pixels_once_and_prunes_however_many_rasters_it_has(spark, sample, monkeypatch):
+    monkeypatch.setattr("gridloom.operators.joins.PUSHED_VALUES", 2)
+    store, config, lengths = RasterStore.read(spark, sample.folder), RegridConfig(range(2017, 2026)), LengthLog()
+    regridded = Regridder(sources_in(store, config)).cells(store.blocks, lengths)
+    assert "GreaterThanOrEqual(object_key" in pushed_filters(regridded)
+    regridded.write.format("noop").mode("append").save()
+    frames = regridded, skipped_inputs(store, config), lengths.deliveries()
+    assert [len(re.findall("ReadSchema: .*pixels", plan_of(frame))) for frame in frames] == [1, 0, 0]
 
 
 def test_place_and_time_reach_the_scans(spark, sample):

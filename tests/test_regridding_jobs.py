@@ -7,11 +7,12 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from gridloom import Bounds
+from gridloom import Bounds, RasterStore, RegridConfig, run_regrid
+from gridloom.kernels.shift_grid import UNSHIFTED_PLANE
 from gridloom.plans import regridding
-from tests.support import odd_tables, tiff_files
+from tests.support import geodesy, odd_tables, tiff_files
 from tests.support.compare import assert_rows, rows_of
-from tests.support.dataset import YEARS, Raster, grouped, square
+from tests.support.dataset import YEARS, Dataset, Raster, grouped, square
 from tests.support.geodesy import grid_ref
 from tests.support.odd_tables import cell_row, day
 from tests.support.shapes import box_wkb
@@ -108,9 +109,15 @@ def cells_of_files(files):
     return cells
 
 
-def test_files_are_merged_in_the_order_of_their_keys(spark, data):
+def test_files_are_merged_in_the_order_of_their_keys(spark, data, tmp_path):
     expected = [(grid_ref(x, y), year, *rest) for (year, x, y), rest in cells_of_files(data.rows("tile_files")).items()]
-    assert_rows(regridding.regrid_tiff_files(spark, data.folder), expected)
+    assert_rows(regridding.regrid_tiff_files(spark, data.folder, str(tmp_path)), expected)
+    reasons = dict(spark.read.parquet(f"{tmp_path}/tables/quarantine.parquet").collect())
+    for file in data.rows("tile_files"):
+        if tiff_files.read(file.content):
+            assert reasons.get(file.object_key) == ("no_year" if file.year is None else None)
+        else:
+            assert reasons[file.object_key]
 
 
 def test_a_window_of_the_files_gives_the_same_cells_there(spark, sample):
@@ -164,23 +171,61 @@ def test_every_skipped_input_is_accounted_for(spark, data, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [(*key, len(n), sum(n)) for key, n in by_reason.items()])
 
 
-def test_chunks_with_later_deliveries_are_stale(spark, tmp_path):
+def test_chunks_with_later_deliveries_or_entries_are_stale(spark, tmp_path):
     tables, random = odd_tables.RasterTables(), np.random.default_rng(0)
-    for year in (2023, 2024, 2025):
+    for year in (2023, 2024, 2025, 2022):
         tables.add(str(year), odd_tables.image_at((529_980, 185_000), 32630, (8, 16), random), year)
     tables.deliver("2025", 0, 0, tables.blocks[0]["pixels"], day(2))
     tables.deliver("2025", 0, 1, None, day(3))
-    loaded = [cell_row(year, x, 185_000, 1, day(1)) for year in (2024, 2025) for x in (529_990, 530_000, 600_000)]
+    places = product((2022, 2024, 2025), (529_990, 530_000, 600_000))
+    loaded = [cell_row(year, x, 185_000, 1, day(1)) for year, x in places]
     expected = [
-        *((chunk, 2023, day(0), None, "not_loaded") for chunk in ("TQ28", "TQ38")),
-        *((chunk, 2024, day(0), day(1), "fresh") for chunk in ("TQ28", "TQ38")),
-        ("TQ28", 2025, day(2), day(1), "stale"),
-        ("TQ38", 2025, day(0), day(1), "fresh"),
+        *((chunk, 2022, day(0), day(1.2), day(1), "stale") for chunk in ("TQ28", "TQ38")),
+        *((chunk, 2023, day(0), day(0), None, "not_loaded") for chunk in ("TQ28", "TQ38")),
+        *((chunk, 2024, day(0), day(0.4), day(1), "fresh") for chunk in ("TQ28", "TQ38")),
+        ("TQ28", 2025, day(2), day(0.8), day(1), "stale"),
+        ("TQ38", 2025, day(0), day(0.8), day(1), "fresh"),
     ]
     folder = odd_tables.write_tables(tmp_path, grid_cells=loaded, **tables.as_dict())
     assert_rows(regridding.chunk_freshness(spark, folder), expected)
 
 
+def test_chunks_without_a_valid_pixel_are_fresh_after_a_run(spark, tmp_path):
+    tables = odd_tables.RasterTables()
+    image = odd_tables.image_at(odd_tables.LONDON, 32630, (8, 8), np.random.default_rng(0))
+    tables.add("sea", image._replace(pixels=np.full_like(image.pixels, -128)), 2024)
+    tables.add("blanked", image, 2025)
+    tables.deliver("blanked", 0, 0, b"\x80" * 64 * 8 * 8, day(1))
+    for name, rows in tables.as_dict().items():
+        odd_tables.frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    config = RegridConfig([2024, 2025], output_path=f"{tmp_path}/grid_cells.parquet")
+    assert run_regrid(RasterStore.read(spark, str(tmp_path)), config).read().isEmpty()
+    statuses = regridding.chunk_freshness(spark, str(tmp_path)).select("chunk_ref", "year", "status")
+    assert_rows(statuses, [("TQ38", 2024, "fresh"), ("TQ38", 2025, "fresh")])
+
+
+def test_cells_that_the_survey_does_not_reach_are_flagged_and_counted(spark, tmp_path):
+    tables, random = odd_tables.RasterTables(), np.random.default_rng(0)
+    for key, easting in (("surveyed", 532_500), ("beside a filler", 535_500)):
+        tables.add(key, odd_tables.image_at((easting, 181_400), 32630, (8, 8), random), 2025)
+    # Made up for the test: the ground lies 20 m east of its Helmert position.
+    nodes = []
+    for x, y in product(range(531_000, 538_000, 1000), range(180_000, 184_000, 1000)):
+        easting, northing = geodesy.transform(*map(float, UNSHIFTED_PLANE.unproject(x, y)), 4326, 27700)
+        east_shift = -9999.0 if (x, y) == (535_000, 181_000) else easting - x + 20
+        nodes += [{"x": x, "y": y, "east_shift": east_shift, "north_shift": northing - y}] * 2
+    data = Dataset(odd_tables.write_tables(tmp_path, datum_shifts=nodes, **tables.as_dict()))
+
+    expected = [
+        (grid_ref(x + 20, y), bands, True) if x < 534_000 else (grid_ref(x, y), bands, False)
+        for (_, x, y), bands in data.regridded.items()
+    ]
+    cells = regridding.regrid_shift_grid(spark, data.folder, f"{tmp_path}/run")
+    assert_rows(cells.select("bng_ref", "bands", "shifted"), expected)
+    unshifted = sum(not shifted for *_, shifted in expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/run/cells_unshifted"), [("TQ38", 2025, unshifted)])
+
+
 def test_provenance_counts_offers_and_wins(spark, data):
     outcomes = grouped(
         ((grid_ref(x, y, 1), year, path), (1, path == min(offered), len(offered) == 1))
@@ -201,3 +246,12 @@ def test_seams_compare_common_cells(spark, data):
         (*pair, len(found), sum(gap <= 1 for gap in found), max(found)) for pair, found in grouped(gaps).items()
     ]
     assert_rows(regridding.seam_agreement(spark, data.folder), expected)
+
+
+def test_a_shift_of_a_few_metres_gives_some_cells_the_next_pixel(spark, sample):
+    usual = {(grid_ref(x, y), year): bands.tolist() for (year, x, y), bands in sample.regridded.items()}
+    pixels = {tuple(bands) for raster in sample.rasters.values() for bands in raster.pixels.values()}
+    rows = rows_of(regridding.regrid_shift_grid(spark, sample.folder))
+    assert len({row[:2] for row in rows}) == len(rows) and abs(len(rows) / len(usual) - 1) < 0.03
+    assert all(tuple(row[2]) in pixels for row in rows)
+    assert 0.4 < sum(usual.get(row[:2]) == row[2] for row in rows) / len(rows) < 0.95

@@ -1,13 +1,15 @@
 """Whole runs: from the command line, from files, with a shift grid, and stopped and resumed."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gridloom import RasterStore, RegridConfig, ResumableRun, cli, current_rows, pack_bands, regrid, run_regrid
-from gridloom.config import LONDON
-from gridloom.kernels.shift_grid import UNSHIFTED_PLANE
+from gridloom.config import CENTRAL_LONDON, LONDON
+from gridloom.kernels.shift_grid import UNSHIFTED_PLANE, ShiftGrid
 from gridloom.sources.shift_grid import read_shift_grid
 from gridloom.workspace import materialise, unique_name
 from tests.support import geodesy, odd_tables, tiff_files
@@ -146,3 +148,33 @@ def test_a_stopped_run_goes_on_without_touching_what_it_recorded(spark, odd, tmp
     expected += [(*unit, "empty", 0, 0) for unit in units if unit not in sums]
     assert_rows(stopped.ledger().drop("attempt", "wave"), expected)
     assert set(rows_of(stopped.ledger().select("attempt", "wave"))) == {(1, 1), (2, 2), (2, 3)}
+
+
+def test_a_run_is_not_resumed_with_other_settings(spark, odd, tmp_path):
+    store, config = RasterStore.read(spark, odd.folder), RegridConfig([2025], CENTRAL_LONDON, output_path=str(tmp_path))
+    corner = replace(config, bounds=(539_000, 189_000, 540_000, 190_000), chunk_size=1000)
+    assert ResumableRun(store, corner).finish() == 1
+    others = {
+        "region": config,
+        "resampling": replace(corner, resampling="cubic"),
+        "geometry": replace(corner, geometry=False),
+    }
+    for setting, changed in others.items():
+        with pytest.raises(ValueError, match=f"other settings: {setting} was"):
+            ResumableRun(store, changed)
+    with pytest.raises(ValueError, match="shift_grid was none"):
+        ResumableRun(store, corner, ShiftGrid(*np.full((4, 1), 1000.0)))
+    assert ResumableRun(store, replace(corner, years=[2024, 2025])).pending_units().collect() == [("TQ38", 2024)]
+
+
+@pytest.mark.parametrize(("sound_blocks", "most_logged"), [(1, 100), (1, 1), (0, 100)])
+def test_deliveries_of_a_wrong_length_are_recorded(spark, tmp_path, monkeypatch, sound_blocks, most_logged):
+    monkeypatch.setattr("gridloom.operators.rasters.MOST_LOGGED_DELIVERIES", most_logged)
+    tables = odd_tables.RasterTables()
+    tables.add("a", odd_tables.image_at(odd_tables.LONDON, 32630, (8, 16), np.random.default_rng(0)), 2025)
+    del tables.blocks[sound_blocks:]
+    for pixels, fetched in [(b"cut", 1), (b"cut", 1), (None, 2)]:
+        tables.deliver("a", 0, 1, pixels, odd_tables.day(fetched))
+    store = RasterStore.read(spark, odd_tables.write_tables(tmp_path, **tables.as_dict()))
+    run_regrid(store, RegridConfig([2025], output_path=f"{tmp_path}/cells"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/cells_rejects").drop("run_at"), [("block", "a#0#1", "bad_length", 2)])

@@ -4,17 +4,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from gridloom.session import QUERY_SETTINGS, tune
+from gridloom.plans import cells
+from gridloom.session import QUERY_SETTINGS
 from gridloom.workspace import SHARED_FOLDER_SETTING, shared_folder
 
 
-def test_tuning_keeps_what_the_session_has_chosen(spark):
-    chosen, open_setting, *_ = QUERY_SETTINGS
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, odd):
     session = spark.newSession()
-    session.conf.set(chosen, "99")
-    session.conf.unset(open_setting)
-    tune(session)
-    assert (session.conf.get(chosen), session.conf.get(open_setting)) == ("99", QUERY_SETTINGS[open_setting])
+    for name in QUERY_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    cells.cells_dequantise(session, odd.folder)
+    assert session.conf.getAll == before
 
 
 def test_a_cluster_must_name_its_shared_folder():
