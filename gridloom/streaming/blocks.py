@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.config import RegridConfig
-from gridloom.constants import CHUNK_M
-from gridloom.functions.grid import grid_ref
+from gridloom.constants import CHUNK_M, LETTERED_SQUARE_M
+from gridloom.functions.crs import utm_srid
+from gridloom.functions.grid import LETTERS_OF_CELL, grid_ref
 from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.joins import is_one_of
 from gridloom.operators.rasters import BLOCKS_IN_RASTER, POSITION, checked_deliveries
@@ -34,11 +35,17 @@ _STATUS_SCHEMA = (
 )
 
 
+def _home() -> Column:
+    """The zone and 100 km square of a header's origin. It needs no catalogue, so it never changes."""
+    east, north = (f"int(least(greatest(affine.{term} / {LETTERED_SQUARE_M}, 0), 99))" for term in "cf")
+    return F.concat_ws("_", F.lit("utm"), utm_srid("crs"), F.expr(east), F.expr(north)).alias("home")
+
+
 class LiveRegrid(StreamingJob):
     """The cell table, kept current as blocks arrive, are corrected or are blanked.
 
-    Sound deliveries are stored. Each batch then regrids just the patches that it touches, from all
-    deliveries so far, and inserts, updates or deletes the cells that differ.
+    Sound deliveries are stored by where their raster lies. Each batch then regrids just the patches that
+    it touches, from the deliveries around them, and inserts, updates or deletes the cells that differ.
     """
 
     source_table = "raster_blocks"
@@ -47,13 +54,13 @@ class LiveRegrid(StreamingJob):
         super().__init__(spark, folder)
         self._headers = headers
         self._regridder = Regridder(sources_of(index, headers, config), config.region, config.resampling)
-        self._blocks = AppendTable(spark, f"{folder}/blocks", SCHEMAS["raster_blocks"], POSITION)
-        self._cells = UpsertTable(spark, f"{folder}/cells", _CELL_SCHEMA, [*CELL_KEY, "chunk_ref"])
+        self._blocks = AppendTable(spark, f"{folder}/blocks", SCHEMAS["raster_blocks"], POSITION, "home")
+        self._cells = UpsertTable(spark, f"{folder}/cells", _CELL_SCHEMA, [*CELL_KEY, "chunk_ref"], LETTERS_OF_CELL)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _UNSOUND_SCHEMA, POSITION)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         checked = checked_deliveries(batch, self._headers)
-        sound = checked.where("problem IS NULL").select(*batch.columns)
+        sound = checked.where("problem IS NULL").select(*batch.columns, _home())
         unsound = checked.where("problem IS NOT NULL").select(*POSITION, "fetched_at", "problem")
         chunk = grid_ref("minx", "miny", CHUNK_M).alias("chunk")
         reached = self._regridder.reached_patches(batch).select("patch", chunk)
@@ -70,8 +77,10 @@ class LiveRegrid(StreamingJob):
             in_patch = patch_number("year", "easting", "northing") == F.col("patch")
             return near.join(F.broadcast(patches), in_patch, "left_semi")
 
-        cells = self._regridder.restricted_to(patches).cells(self._blocks.read())
-        self._cells.replace(in_touched_patches, cells, batch_id)
+        regridder = self._regridder.restricted_to(patches)
+        homes = self._headers.join(regridder.rasters_in_use(), "object_key").select(_home()).distinct().collect()
+        cells = regridder.cells(self._blocks.read(row.home for row in homes))
+        self._cells.replace({chunk[:2] for chunk in touched["chunks"]}, in_touched_patches, cells, batch_id)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"cells": stream.writeStream.foreachBatch(self._apply)}
@@ -99,7 +108,7 @@ class TileCompletion(StreamingJob):
         self._arrivals.upsert(changed_arrivals, batch_id)
         touched = self._arrivals.changed_in(batch_id).select("object_key").distinct()
         status = (
-            self._arrivals.read(batch_id, lambda rows: rows.join(touched, "object_key", "left_semi"))
+            self._arrivals.read(batch_id, scope=lambda rows: rows.join(touched, "object_key", "left_semi"))
             .selectExpr("*", "if(failed_at IS NULL, first_fetched_at, NULL) AS received_at")
             .groupBy("object_key", "blocks_expected")
             .agg(

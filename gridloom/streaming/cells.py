@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.constants import CELL_M, CHANGE_DISTANCE
 from gridloom.functions.bands import is_damaged
+from gridloom.functions.grid import LETTERS_OF_CELL
 from gridloom.functions.times import utc_hour
 from gridloom.operators.cells import CELL_KEY, pack_bands
 from gridloom.operators.change import yearly_distances
@@ -66,7 +67,7 @@ class ChangeAlerts(StreamingJob):
     """An alert for each cell and year that differs much from the year before, withdrawn if a reload ends that.
 
     The cells are far too many for a state store, so each batch adds its current rows to a table. It
-    then reads back the years of just the cells that it touches.
+    then reads back the years of just the cells that it touches, from just their 100 km squares.
     """
 
     source_table = "grid_cells"
@@ -76,23 +77,23 @@ class ChangeAlerts(StreamingJob):
         key, key_schema = [*CELL_KEY, "chunk_ref"], "bng_ref string, year smallint, chunk_ref string"
         cell_schema = f"{key_schema}, bands array<tinyint>, written_at timestamp"
         alert_schema = f"{key_schema}, distance double, raised_at timestamp"
-        self._cells = AppendTable(spark, f"{folder}/cells", cell_schema, CELL_KEY)
-        self._alerts = UpsertTable(spark, f"{folder}/alerts", alert_schema, key)
+        self._cells = AppendTable(spark, f"{folder}/cells", cell_schema, CELL_KEY, LETTERS_OF_CELL)
+        self._alerts = UpsertTable(spark, f"{folder}/alerts", alert_schema, key, LETTERS_OF_CELL)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._cells.write(current_rows(batch).drop("easting", "northing"), batch_id)
-        arrived = self._cells.read([batch_id])
+        arrived, squares = self._cells.written_by(batch_id), self._cells.parts(batch_id)
         in_chunks = scan_filter(arrived, "chunk_ref")
 
         def of_touched_cells(rows: DataFrame) -> DataFrame:
             return rows.where(in_chunks).join(arrived.select("bng_ref"), "bng_ref", "left_semi")
 
         alerts = (
-            yearly_distances(by_cell(of_touched_cells(self._cells.read())), "written_at")
+            yearly_distances(by_cell(of_touched_cells(self._cells.read(squares))), "written_at")
             .where(f"distance > {CHANGE_DISTANCE}D")
             .withColumn("raised_at", F.greatest("written_at", "written_at_before"))
         )
-        self._alerts.replace(of_touched_cells, alerts, batch_id)
+        self._alerts.replace(squares, of_touched_cells, alerts, batch_id)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"alerts": stream.writeStream.foreachBatch(self._apply)}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,29 @@ from gridloom.sources.tables import SCHEMAS
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State has no watermark to bound it, so it is kept on disk rather than on the heap, unless the session objects.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its progress in one shared folder, and goes on from there when restarted."""
@@ -43,15 +68,13 @@ class StreamingJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
         stream = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
         writers, trigger = self.writers(stream), trigger or {"availableNow": True}
-        usual_partitions = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, partitions or usual_partitions)  # A query copies the settings as it starts.
-        try:
+        settings = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        # A query copies the session's settings as it starts.
+        with _configured(self.spark, settings | ({_PARTITIONS: partitions} if partitions else {})):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in writers.items()
             ]
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual_partitions)
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None, partitions: int | None = None) -> None:
         """Work off the files not yet seen, and return when that is done."""

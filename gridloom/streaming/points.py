@@ -11,9 +11,10 @@ from gridloom.functions.bands import mean_vector
 from gridloom.functions.grid import grid_ref
 from gridloom.operators.cells import CELL_KEY
 from gridloom.operators.current import complete_rows
-from gridloom.operators.joins import broadcast_if_small, scan_filter
+from gridloom.operators.joins import broadcast_measuring
 from gridloom.operators.points import observations
 from gridloom.operators.sums import vector_sums
+from gridloom.sources.cell_table import in_chunks
 from gridloom.streaming.job import StreamingJob
 from gridloom.streaming.tables import UpsertTable
 from gridloom.workspace import materialise
@@ -35,12 +36,13 @@ class ClassSignatures(StreamingJob):
         self._totals = UpsertTable(spark, f"{folder}/totals", schema, ["label", "year"])
 
     def _apply(self, new_points: DataFrame, batch_id: int) -> None:
-        sites = broadcast_if_small(
+        sites, touched = broadcast_measuring(
             new_points.groupBy(grid_ref("easting", "northing", CHUNK_M).alias("chunk_ref"), *CELL_KEY, "label").agg(
                 F.count("*").alias("weight"), F.max("observed_at").alias("newest")
-            )
+            ),
+            chunks="collect_set(chunk_ref)",
         )
-        under_sites = self._cells.where(scan_filter(sites, "chunk_ref")).join(sites, CELL_KEY, "left_semi")
+        under_sites = in_chunks(self._cells, touched["chunks"]).join(sites, CELL_KEY, "left_semi")
         matched = materialise(complete_rows(under_sites).select(*CELL_KEY, "bands").join(sites, CELL_KEY))
         key = self._totals.key
         added = vector_sums(matched, key).join(matched.groupBy(*key).agg(F.max("newest").alias("newest")), key)

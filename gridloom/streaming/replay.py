@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gridloom.sources import folders
 from gridloom.sources.tables import InputTables, table_path
 from gridloom.streaming.job import StreamingJob
+from gridloom.workspace import slots
 
 # The table arrives in three instalments. The job takes two, is stopped, and is started again for the last.
 INSTALMENTS_BY_RUN = ((0, 1), (2,))
@@ -19,7 +20,7 @@ def replay(job: StreamingJob, tables: InputTables) -> DataFrame:
     """Feed every row of the job's source table through it, in no particular order, and return its result."""
     spark, instalments = job.spark, sum(map(len, INSTALMENTS_BY_RUN))
     size = folders.size_of(spark, table_path(tables.data_dir, job.source_table))
-    tasks = max(min(size // SMALLEST_TASK_BYTES + 2, spark.sparkContext.defaultParallelism), size // FILE_BYTES)
+    tasks = max(min(size // SMALLEST_TASK_BYTES + 2, slots(spark)), size // FILE_BYTES)
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
 
     dealt = tables[job.source_table].repartition(instalments * tasks)

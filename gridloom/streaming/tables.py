@@ -1,7 +1,8 @@
 """Parquet tables that micro-batches write to.
 
-Each batch writes only a folder of its own. A batch that Spark repeats after a failure writes that
-folder again, so nothing is counted twice, and the cost of a write follows the batch, not the table.
+A table is cut into a bounded number of *parts*, as a rule by ground, and each batch writes only a folder of
+its own in the parts that it touches. A batch that Spark repeats after a failure writes those folders again,
+so nothing is counted twice. Writing and reading both cost what a batch touches, not what the table holds.
 """
 
 from __future__ import annotations
@@ -14,48 +15,76 @@ from gridloom.operators.groups import latest
 from gridloom.sources import folders
 
 BATCHES_PER_SNAPSHOT = 32
+ONE_PART = "'all'"
 
 # Narrows a table to some of its keys.
 Scope = Callable[[DataFrame], DataFrame]
 
 
 class AppendTable:
-    """Rows that only accumulate, sorted within files so that filters on those columns skip data."""
+    """Rows that only accumulate, sorted within files so that filters on those columns skip data.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, sorted_by: Sequence[str]):
-        self._spark, self._path, self._schema, self._sorted_by = spark, path, schema, sorted_by
+    ``part`` is SQL for the name of a row's part, in letters, digits and underscores.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, sorted_by: Sequence[str], part: str = ONE_PART):
+        self._spark, self._path, self._schema, self._sorted_by, self._part = spark, path, schema, sorted_by, part
         folders.create(spark, path)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.sortWithinPartitions(*self._sorted_by).write.mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
+        placed = rows.selectExpr("*", f"{self._part} AS part", f"{batch_id}L AS batch")
+        if self._part != ONE_PART:
+            placed = placed.hint("rebalance", "part")
+        writer = placed.sortWithinPartitions("part", "batch", *self._sorted_by).write.partitionBy("part", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+
+    def parts(self, batch_id: int | None = None) -> set[str]:
+        """The parts that one batch, or any, wrote to."""
+        if batch_id is None:
+            return {name.removeprefix("part=") for name in folders.entry_names(self._spark, self._path)}
+        return {part for part, _ in folders.partition_values(self._spark, self._path, part="*", batch=batch_id)}
+
+    def batch_ids(self, part: str) -> list[int]:
+        """The batches that wrote to a part."""
+        return [int(batch) for _, batch in folders.partition_values(self._spark, self._path, part=part, batch="*")]
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some or all parts, with the column ``batch``. Other parts are not even listed."""
+        return self._read(f"part={part}" for part in (self.parts() if parts is None else self.parts() & set(parts)))
+
+    def read_batches(self, batches: Iterable[tuple[str, int]]) -> DataFrame:
+        """The rows of some pairs of a part and a batch."""
+        return self._read(f"part={part}/batch={batch_id}" for part, batch_id in batches)
 
-    def batch_ids(self) -> list[int]:
-        return [int(name.removeprefix("batch=")) for name in folders.entry_names(self._spark, self._path)]
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read_batches((part, batch_id) for part in self.parts(batch_id))
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of some or all batches, with the column ``batch``."""
-        paths = [self._path] if batch_ids is None else [f"{self._path}/batch={batch_id}" for batch_id in batch_ids]
-        return self._spark.read.schema(f"{self._schema}, batch long").option("basePath", self._path).parquet(*paths)
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, part string, batch long").option("basePath", self._path)
+        return reader.parquet(*(f"{self._path}/{name}" for name in names)).drop("part")
 
 
 class UpsertTable:
-    """One row per key, stored as the changes of each batch. Regular snapshots keep reads from growing longer."""
+    """One row per key, stored as the changes of each batch. A part that has changed often gets a snapshot."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], part: str = ONE_PART):
         self.key = list(key)
         self._changes, self._snapshots = (
-            AppendTable(spark, f"{path}/{name}", f"{schema}, deleted boolean", key) for name in ("changes", "snapshots")
+            AppendTable(spark, f"{path}/{name}", f"{schema}, deleted boolean", key, part)
+            for name in ("changes", "snapshots")
         )
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, or delete those with a true column ``deleted``. Every batch calls this once."""
+        """Insert or replace rows, or delete those with a true column ``deleted``. A batch calls this once."""
         self._changes.write(rows, batch_id)
-        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            self._snapshots.write(self.read(batch_id), batch_id)
+        changed = self._changes.parts(batch_id)
+        if due := [part for part in changed if len(self._history(part, batch_id)[1]) >= BATCHES_PER_SNAPSHOT]:
+            self._snapshots.write(self.read(batch_id, due), batch_id)
 
-    def replace(self, scope: Scope, rows: DataFrame, batch_id: int) -> None:
-        """Make the table's rows within a scope equal these, storing only what differs."""
-        stored = self.read(batch_id - 1, scope)
+    def replace(self, parts: Iterable[str] | None, scope: Scope, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows within a scope, which lies in some parts, equal these. Only what differs is stored."""
+        stored = self.read(batch_id - 1, parts, scope)
         values = f"struct({', '.join(name for name in stored.columns if name not in self.key)})"
         old, new = stored.selectExpr(*self.key, f"{values} AS old"), rows.selectExpr(*self.key, f"{values} AS new")
         differing = old.join(new, self.key, "full").where("NOT old <=> new")
@@ -63,14 +92,21 @@ class UpsertTable:
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._changes.read([batch_id])
-
-    def read(self, as_of: int | None = None, scope: Scope = lambda rows: rows) -> DataFrame:
-        """The table after a batch, by default the last. A snapshot is trusted once a later batch exists."""
-        as_of = max(self._changes.batch_ids(), default=-1) if as_of is None else as_of
-        snapshot = (as_of - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        if snapshot > 0:
-            rows = self._snapshots.read([snapshot]).union(self._changes.read(range(snapshot + 1, as_of + 1)))
-        else:
-            rows = self._changes.read(range(as_of + 1))
-        return latest(scope(rows), self.key, "batch").where("deleted IS NOT TRUE").drop("deleted", "batch")
+        return self._changes.written_by(batch_id)
+
+    def _history(self, part: str, as_of: float) -> tuple[list[tuple[str, int]], list[tuple[str, int]]]:
+        """A part's last snapshot, if any, and the changes since. A snapshot is trusted once a later change exists."""
+        changes = [batch_id for batch_id in self._changes.batch_ids(part) if batch_id <= as_of]
+        last = max(changes, default=-1)
+        snapshot = max((batch_id for batch_id in self._snapshots.batch_ids(part) if batch_id < last), default=-1)
+        return [(part, snapshot)] * (snapshot >= 0), [(part, batch_id) for batch_id in changes if batch_id > snapshot]
+
+    def read(
+        self, as_of: float = float("inf"), parts: Iterable[str] | None = None, scope: Scope = lambda rows: rows
+    ) -> DataFrame:
+        """Some or all parts of the table after a batch, by default the last."""
+        histories = [self._history(part, as_of) for part in (self._changes.parts() if parts is None else parts)]
+        snapshots = self._snapshots.read_batches(batch for snapshot, _ in histories for batch in snapshot)
+        changes = self._changes.read_batches(batch for _, since in histories for batch in since)
+        rows = latest(scope(snapshots.union(changes)), self.key, "batch")
+        return rows.where("deleted IS NOT TRUE").drop("deleted", "batch")

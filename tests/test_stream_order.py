@@ -1,18 +1,20 @@
 """Streaming jobs batch by batch, each batch after a restart: corrections, late rows and repeated batches."""
 
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from gridloom import RegridConfig
+from gridloom import CellTable, RegridConfig, pack_bands, read_table
 from gridloom.streaming import tables
 from gridloom.streaming.blocks import LiveRegrid
 from gridloom.streaming.cells import ChangeAlerts
+from gridloom.streaming.points import ClassSignatures
 from tests.support import odd_tables
 from tests.support.compare import assert_rows, rows_of
-from tests.support.odd_tables import LONDON, cell_row, day, frame
+from tests.support.odd_tables import LONDON, WALES, cell_row, day, frame
 
 
 @pytest.fixture
@@ -55,10 +57,52 @@ def test_alerts_are_raised_and_withdrawn(spark, deliver, tmp_path):
     assert alerted_after(cell_row(2024, *LONDON, 9, day(1)), cell_row(2025, *LONDON, 0, day(1))) == [2024]
 
 
+@contextmanager
+def unreadable(folder):
+    """Corrupt the Parquet files below a folder on purpose for a while, so that whatever reads one fails."""
+    contents = {file: file.read_bytes() for file in folder.rglob("*.parquet") if file.is_file()}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_blocks_in_one_square_read_no_file_of_another(spark, deliver, tmp_path):
+    rasters = odd_tables.RasterTables()
+    for key, place in (("london", LONDON), ("wales", WALES)):
+        rasters.add(key, odd_tables.image_at(place, 32630, (8, 8), np.random.default_rng(0)), 2025)
+    index, headers = frame(spark, "tile_index", rasters.index), frame(spark, "tile_headers", rasters.headers)
+    job = LiveRegrid(spark, f"{tmp_path}/job", index, headers, RegridConfig([2025]))
+    deliver(job, rasters.blocks[:1])
+    with unreadable(tmp_path / "job"):
+        cells = deliver(job, rasters.blocks[1:])
+    assert cells.select("path").distinct().count() == 2
+
+
+def test_cells_in_one_square_read_no_file_of_another(spark, deliver, tmp_path):
+    job = ChangeAlerts(spark, f"{tmp_path}/job")
+    deliver(job, [cell_row(2024, *LONDON, 9), cell_row(2025, *LONDON, -9)])
+    with unreadable(tmp_path / "job"):
+        alerts = deliver(job, [cell_row(2024, *WALES, 9), cell_row(2025, *WALES, -9)])
+    assert alerts.count() == 2
+
+
+def test_points_in_one_square_read_no_cells_of_another_and_keep_their_state_on_disk(spark, deliver, tmp_path):
+    rows = frame(spark, "grid_cells", [cell_row(2026, *place, 9) for place in (LONDON, WALES)])
+    CellTable.create(pack_bands(rows), f"{tmp_path}/grid_cells.parquet")
+    job = ClassSignatures(spark, f"{tmp_path}/job", read_table(spark, str(tmp_path), "grid_cells"))
+    point = {"point_id": 1, "x": WALES[0], "y": WALES[1], "srid": 27700, "observed_at": day(0), "land_cover": "moor"}
+    with unreadable(tmp_path / "grid_cells.parquet/year=2026/square_100km=TQ"):
+        assert_rows(deliver(job, [point]).select("label", "point_count"), [("moor", 1)])
+    assert any((tmp_path / "job/progress").rglob("*.changelog"))
+
+
 def test_repeated_batches_and_snapshots_change_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
     table = tables.UpsertTable(spark, str(tmp_path), "key long, value long", ["key"])
     for batch_id in (0, 1, 2, 2, 3, 3):
         rows = spark.range(batch_id, batch_id + 3).selectExpr("id AS key", f"id * {batch_id // 2} AS value")
-        table.replace(lambda stored: stored.where("key > 0"), rows, batch_id)
+        table.replace(None, lambda stored: stored.where("key > 0"), rows, batch_id)
         assert_rows(table.read(), {(0, 0), *rows_of(rows)})
