@@ -131,9 +131,10 @@ def _all_names() -> dict[str, tuple[str, list[str]]]:
     for licence, (terms, called) in NAMES.items():
         if licence.endswith("-only"):
             names[licence.replace("-only", "-or-later")] = terms, [f"{name} or later" for name in called]
-    for (code, (terms, title)), (version, reach) in product(CREATIVE_COMMONS.items(), CREATIVE_COMMONS_VERSIONS.items()):
-        in_full = f"Creative Commons {title} {version}"
-        names[f"CC-{code}-{version}"] = terms, [in_full, f"{in_full} {reach}"]
+    for code, (terms, title) in CREATIVE_COMMONS.items():
+        for version, reach in CREATIVE_COMMONS_VERSIONS.items():
+            in_full = f"Creative Commons {title} {version}"
+            names[f"CC-{code}-{version}"] = terms, [in_full, f"{in_full} {reach}"]
     return names
 
 

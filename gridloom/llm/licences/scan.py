@@ -53,7 +53,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .selectExpr("doc_id", "scope", "explode(units) AS unit")
         .select("doc_id", "scope", _digest(F.col("unit")).alias("digest"))
     )
-    matches = units.join(broadcast_if_small(known.distinct()), "digest", "left").where("scope = 0 OR licence IS NOT NULL")
+    looked_up = units.join(broadcast_if_small(known.distinct()), "digest", "left")
+    matches = looked_up.where("scope = 0 OR licence IS NOT NULL")
     granted = F.max(F.when(F.col("licence") != ALL_RIGHTS_RESERVED, F.col("strictness")))
     return matches.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("licence")).alias("licences"),

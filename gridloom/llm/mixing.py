@@ -58,9 +58,10 @@ class Mix:
 
         A source's last block may end inside a document. That copy is kept, whole, if half of it is taken.
         """
-        copies = self.takings().where("taken > 0").selectExpr("doc_id", "int((2 * taken + size) DIV (2 * size)) AS times")
+        times = "int((2 * taken + size) DIV (2 * size)) AS times"
+        copies = self.takings().where("taken > 0").selectExpr("doc_id", times).hint("merge")
         rows = one_per_id(docs).select("doc_id", F.struct(*map(column, docs.columns)).alias("original"))
-        repeated = rows.join(copies.hint("merge"), "doc_id").select("original", F.expr("explode(array_repeat(0, times))"))
+        repeated = rows.join(copies, "doc_id").select("original", F.expr("explode(array_repeat(0, times))"))
         return repeated.select("original.*")
 
 
@@ -112,7 +113,8 @@ def _blocks_of(tape: DataFrame, block_size: int, most_epochs: float) -> DataFram
         .withColumn("block", F.expr(f"explode(sequence(low DIV {block_size}, (high - 1) DIV {block_size}))"))
     )
     first, stop = f"greatest(low, block * {block_size})", f"least(high, (block + 1) * {block_size})"
-    return copies.selectExpr("party", "block", "doc_id", "epoch", f"{first} - low AS start", f"{stop} - {first} AS length")
+    span = f"{first} - low AS start", f"{stop} - {first} AS length"
+    return copies.selectExpr("party", "block", "doc_id", "epoch", *span)
 
 
 def plan_mix(

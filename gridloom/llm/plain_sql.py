@@ -13,7 +13,8 @@ WITH parts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM parts
 ), windows AS (
     SELECT doc_id, place,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS spelt
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS spelt
     FROM places QUALIFY place + 4 <= n_words
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
@@ -55,7 +56,8 @@ WITH RECURSIVE parts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM parts
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS spelt
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS spelt
     FROM places QUALIFY place + 4 <= n_words OR place = 1
 ), sizes AS (
     SELECT doc_id, count(spelt) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -110,7 +110,8 @@ def _in_dependency_order(owners: DataFrame) -> DataFrame:
     moves = "coalesce(NOT rank.cyclic AND push.rank > rank, false)"
     while True:
         pushers = ranks.where("moved").selectExpr("key AS needed", "rank", "chain")
-        pushes = edges.join(pushers, "needed").groupBy("key").agg(F.expr(f"max(struct({after} AS rank, chain)) AS push"))
+        furthest = F.expr(f"max(struct({after} AS rank, chain)) AS push")
+        pushes = edges.join(pushers, "needed").groupBy("key").agg(furthest)
         pushed = ranks.join(pushes, "key", "left").selectExpr(
             "key",
             "unknown_dependency",

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom.llm.frames import one_per_id, with_group_facts
-from gridloom.llm.text import text_or_empty
+from gridloom.llm.text import slices, text_or_empty
 from gridloom.llm.warc import records
 from gridloom.llm.warc.reader import read_manifest
 from gridloom.sources import folders
@@ -129,7 +129,7 @@ def _write_shards(rows: DataFrame, bounds: list[bytes], folder_uri: str, layout:
         return pa.array([bisect_right(shared_bounds.value, key) for key in keys.to_pylist()], pa.int32())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        in_order = (row for some in slices(batches, "payload") for row in some.to_pylist())
         pages = (next(same) for _, same in groupby(in_order, itemgetter("page_id")))
         for shard, own in groupby(pages, itemgetter("shard")):
             for name, members in groupby(_rolled(own, shard, layout), itemgetter(0)):
