@@ -67,7 +67,7 @@ def with_offset(
     totals = striped.groupBy("stripe").agg(F.sum(size).alias("total"))
     starts = totals.select("stripe", (F.sum("total").over(earlier) - F.col("total")).alias(name))
     so_far = Window.partitionBy("stripe").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    started = striped.join(starts.hint("shuffle_hash"), "stripe")
+    started = striped.join(starts.hint("merge"), "stripe")
     return started.withColumn(name, F.col(name) + F.sum(size).over(so_far) - size).drop("stripe")
 
 
