@@ -3,6 +3,7 @@
 Texts are equal when they are identical after each run of white space has become one space. A null text is
 empty, and empty texts are copies of each other. Rows without an id are left out, and rows that share an id
 count as one document (see :func:`~gridloom.llm.frames.one_per_id`). Only ``doc_id`` and ``text`` are read.
+Texts are compared to their last byte, however long. An empty table gives no rows.
 """
 
 from __future__ import annotations

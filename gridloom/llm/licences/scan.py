@@ -35,6 +35,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     A document without a match, such as a null or empty one, has no licences and null terms and scope. Rows
     that share an id, or have none, make one result with the licences of them all and the smallest digest.
     Only ``doc_id`` and ``text`` are read, and only a narrow row for each document and match is shuffled.
+    Texts are scanned to their end, however long. An empty table gives no rows.
 
     Args:
         docs: The documents.

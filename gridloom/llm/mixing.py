@@ -8,7 +8,8 @@ tape, which starts over when a source is used more than once.
 
 The result depends on the seed, but not on how the input is partitioned. Null is a source like any other, and
 loses ties; otherwise the name that sorts first wins. A null text has size 0, and nothing is taken of size 0.
-Rows without an id are left out, and rows that share one count once. Other columns are not read.
+Rows without an id are left out, and rows that share one count once. Other columns are not read. A long
+document spans many blocks, and an empty table gives an empty mix.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ Each piece is a whole sequence, and equal lengths share a bucket. So nothing is
 sequence crosses from one document into another.
 
 Every input row is packed, repeated rows and null ids too, so the repeats of a mix survive. A null or empty
-text is its end token alone. Only ``doc_id`` and ``text`` are read.
+text is its end token alone. Texts are encoded whole, however long. Only ``doc_id`` and ``text`` are read, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ documents that every earlier rule has let through. The sample decides the order,
 name in ``rejected_by``; it never decides whether a document is kept.
 
 Every input row gets its own verdict, repeated rows and null ids too. A null text is empty and has too few
-words. Texts are measured whole, in O(n log n). Other columns are never read, whatever their names.
+words. Texts are measured whole, in O(n log n). Other columns are never read, whatever their names. Rules that
+tie keep their given order, as all do for an empty table, which gives no rows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ counts, and each shard permutes what it has received. Executors run Spark SQL al
 is bounded, is drawn from the row counts.
 
 Every row gets a place, whether its key is null or repeated. The result depends on the seed and the keys, but
-not on how the input is laid out, except that rows with equal keys may swap places.
+not on how the input is laid out, except that rows with equal keys may swap places. Rows pass through
+unchanged, whatever their size and the names of their columns. An empty table gives no rows.
 """
 
 from __future__ import annotations

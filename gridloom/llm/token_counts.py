@@ -94,7 +94,7 @@ def section_tokens(
     Tokens that count in no section make one more row, whose ``section`` is null, so the rows of sections that
     do not overlap add up to ``doc_tokens``. A document without sections has only that row, as has a null or
     empty text cut into lines. Every input row is counted on its own, repeated rows and null ids too. Texts
-    are encoded whole, however long, and nothing is shuffled.
+    are encoded whole, however long, and nothing is shuffled. An empty table gives no rows.
 
     Args:
         docs: Has ``doc_id`` and ``text``. Other columns matter only if ``sections`` uses them.

@@ -2,7 +2,8 @@
 
 A log has ``conv_id``, ``turn``, ``role`` and ``text``. A message may have ``tool_calls``, an array of
 (``id``, ``name``, ``arguments`` as JSON text, ``depends_on`` as ids), and a result has the ``tool_call_id`` that
-it answers. A log without those two columns is plain chat. Other columns are not read.
+it answers. A log without those two columns is plain chat. Other columns are not read. Texts are kept whole,
+however long or empty, and an empty log gives no rows.
 
 Nothing is dropped, but rows that are equal in all of these columns count once. Null is a conversation like
 any other, a null turn comes first, a null role or text is JSON null, and a null id links to nothing. Ties go
