@@ -2,6 +2,11 @@
 
 Every stage is written as Parquet to the shared folder and read back by the next, so a lost executor costs
 at most part of one stage. ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR`` runs it.
+
+Null and empty texts fail the quality rules. Repeated rows, and rows without an id, get as far as the exact
+deduplication, which keeps one row for each id. Of copies and near copies the smallest id stays. A null source
+is mixed like any other. No text is ever shortened, further columns pass unchanged up to the packing, and
+every stage turns no rows into no rows.
 """
 
 from __future__ import annotations
