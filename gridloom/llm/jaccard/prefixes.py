@@ -14,12 +14,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.kernels.arrays import binary_column, find_sorted, run_starts, signed_bytes, starts_run
-from gridloom.llm.jaccard.shingles import Sets, map_sets, scrambled
-from gridloom.llm.text import slices
+from gridloom.kernels.arrays import binary_column, find_sorted, run_starts, signed_bytes, starts_run, struct_column
+from gridloom.llm.jaccard.shingles import Sets, map_sets, run_sums, scrambled
+from gridloom.llm.text import bounds_of, slices
 
 POSTINGS_PER_BUCKET = 1_000_000
 FEWEST_BUCKETS = 64
@@ -109,12 +110,16 @@ def _holdings(owners: np.ndarray, frequencies: np.ndarray, passages: np.ndarray)
     }
 
 
+def _places_among(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return find_sorted(common, hashes) if len(common) else np.full(len(hashes), -1)
+
+
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Sets]:
     return map(Sets.of_stored, slices(batches, "shingles", 8 * POSTINGS_PER_SLICE))
 
 
-def _common_shingles(sets: DataFrame, least: int) -> tuple[np.ndarray, ...]:
-    """At most ``MOST_COMMON_SHINGLES`` hashes, ascending, with their frequencies and passages."""
+def _common_shingles(sets: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At most ``MOST_COMMON_SHINGLES`` hashes, ascending; the rank of each one's passage; and those by rank."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_slices(batches):
@@ -124,20 +129,20 @@ def _common_shingles(sets: DataFrame, least: int) -> tuple[np.ndarray, ...]:
 
     counts = sets.mapInArrow(count, "hash bigint, frequency bigint, passage bigint").groupBy("hash")
     totals = counts.agg(F.expr("sum(frequency) AS frequency"), F.expr("bit_xor(passage) AS passage"))
-    common = totals.where(F.col("frequency") >= least).orderBy(F.desc("frequency")).limit(MOST_COMMON_SHINGLES).toArrow()
-    hashes = common["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], common["frequency"].to_numpy()[order], common["passage"].to_numpy()[order]
+    commonest = totals.where(F.col("frequency") >= least).orderBy(F.desc("frequency")).limit(MOST_COMMON_SHINGLES)
+    hashes, frequencies, passages = (column.to_numpy() for column in commonest.toArrow().columns)
+    ranked, ranks = np.unique(np.column_stack([-frequencies, passages]), axis=0, return_inverse=True)
+    order = np.argsort(hashes.view(np.uint64))
+    return hashes.view(np.uint64)[order], ranks[order], ranked[:, 1]
 
 
-def _shared_passages(sets: DataFrame, postings: int, common_from: int) -> DataFrame:
-    """Rows of ``HOLDINGS``, several of which may stand for one document and passage."""
+def _rare_passages(sets: DataFrame, postings: int, common: Broadcast) -> DataFrame:
+    """Rows of ``HOLDINGS`` for the shared shingles that are not common."""
     bucket_count = _bucket_count(postings)
-    common = sets.sparkSession.sparkContext.broadcast(_common_shingles(sets, common_from))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_slices(batches):
-            rare = find_sorted(common.value[0], some.hashes) < 0 if len(common.value[0]) else slice(None)
+            rare = _places_among(common.value[0], some.hashes) < 0
             yield pa.record_batch(_parcels(some.hashes[rare] % bucket_count, some.hashes[rare], some.owners[rare]))
 
     def count(parcels: pa.Table) -> pa.Table:
@@ -146,32 +151,52 @@ def _shared_passages(sets: DataFrame, postings: int, common_from: int) -> DataFr
         shared = frequencies > 1
         return pa.table(_holdings(owners[shared], frequencies[shared], passages[shared]))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, frequencies, passages = common.value
-        for some in _in_slices(batches):
-            places = find_sorted(hashes, some.hashes)
-            found = places >= 0
-            yield pa.record_batch(_holdings(some.owners[found], frequencies[places[found]], passages[places[found]]))
-
     counted = sets.mapInArrow(send, PARCELS).groupBy("bucket").applyInArrow(count, HOLDINGS)
-    return counted.union(sets.mapInArrow(look_up, HOLDINGS)) if len(common.value[0]) else counted
+    return counted.groupBy("doc_id", "frequency", "passage").agg(F.expr("sum(shingles) AS shingles"))
 
 
-def signatures(sets: DataFrame, threshold: Fraction, postings: int, common_from: int = COMMON_IN_CORPUS) -> DataFrame:
+def _with_common_passages(sets: DataFrame, threshold: Fraction, common: Broadcast) -> DataFrame:
+    """Replace each set's shingles by how many are ``common``, and the part of its prefix that those make."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, ranks, passages = common.value
+        for rows in slices(batches, "shingles", 8 * POSTINGS_PER_SLICE):
+            some = Sets.of_stored(rows)
+            places = _places_among(hashes, some.hashes)
+            counts = run_sums(places >= 0, some.sizes)
+            held = np.sort(np.repeat(np.arange(len(rows)) << 32, counts) | ranks[places[places >= 0]])
+            stops = np.append(run_starts(held), len(held))[1:]
+            owners, own_ranks = np.divmod(held[stops - 1], 2**32)
+            rests = stops - bounds_of(counts)[owners]
+            kept = threshold.denominator * rests >= threshold.numerator * some.sizes[owners]
+            entries = struct_column(passage=passages[own_ranks[kept]], rest=rests[kept])
+            prefixes = pa.ListArray.from_arrays(bounds_of(np.bincount(owners[kept], minlength=len(rows))), entries)
+            yield rows.drop_columns("shingles").append_column("common", counts).append_column("prefix", prefixes)
+
+    prefix = "prefix array<struct<passage: bigint, rest: bigint>>"
+    return sets.mapInArrow(describe, f"doc_id bigint, size bigint, bitmap binary, common bigint, {prefix}")
+
+
+def signatures(sets: DataFrame, threshold: Fraction, postings: int) -> DataFrame:
     """Per set that can have a partner: ``doc_id``, ``size``, ``bitmap`` and ``prefix``.
 
     Shingles that occur in exactly the same sets act as one *passage*, so two near copies meet once rather
     than once for each shingle. Passages are ordered from the rarest. The prefix lists those at which an
     overlap could begin, each with ``rest``: how many of the set's shingles lie in it and in later ones.
     """
-    held = _shared_passages(sets.drop("bitmap"), postings, common_from)
-    held = held.groupBy("doc_id", "frequency", "passage").agg(F.expr("sum(shingles) AS shingles"))
+    common = sets.sparkSession.sparkContext.broadcast(_common_shingles(sets.drop("bitmap"), COMMON_IN_CORPUS))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("passage"))
-    passages = held.withColumn("rest", F.sum("shingles").over(commonest_first)).groupBy("doc_id")
-    passages = passages.agg(F.expr("collect_list(struct(passage, rest)) AS passages"))
+    rare = (
+        _rare_passages(sets.drop("bitmap"), postings, common)
+        .withColumn("rest", F.sum("shingles").over(commonest_first))
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(passage, rest)) AS rare"))
+    )
+    before_common = "transform(coalesce(rare, array()), found -> struct(found.passage, found.rest + common AS rest))"
     enough = f"{threshold.denominator} * found.rest >= {threshold.numerator} * size"
     return (
-        sets.join(passages.hint("merge"), "doc_id")
-        .selectExpr("doc_id", "size", "bitmap", f"filter(passages, found -> {enough}) AS prefix")
+        _with_common_passages(sets, threshold, common)
+        .join(rare.hint("merge"), "doc_id", "left")
+        .selectExpr("doc_id", "size", "bitmap", f"concat(filter({before_common}, found -> {enough}), prefix) AS prefix")
         .where("array_size(prefix) > 0")
     )
