@@ -15,9 +15,9 @@ from gridloom.llm.frames import one_per_id, with_group_facts, without_ids
 from gridloom.llm.jaccard import prefixes, tiles
 from gridloom.llm.jaccard.shingles import STORED, Sets, map_sets, run_sums, scrambled
 from gridloom.operators.groups import top_rows
-from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.joins import broadcast_if_small, broadcast_measuring
 from gridloom.spatial.components import component_roots
-from gridloom.workspace import materialise, materialise_counting, materialise_measuring
+from gridloom.workspace import materialise, materialise_measuring
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -45,8 +45,14 @@ def _members(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return grouped.selectExpr("doc_id", "size", "screened", "IF(size > 0 AND group_size > 1, set_id, doc_id) AS set_id")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those distinct pairs (smaller, larger) whose sorted arrays overlap enough, as links (low, high)."""
+def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
+    """Distinct pairs as (low, high), each once for either ``doc_id``."""
+    ordered = pairs.selectExpr("least(smaller, larger) AS low", "greatest(smaller, larger) AS high", *columns)
+    return ordered.selectExpr("*", "explode(array(low, high)) AS doc_id")
+
+
+def _verified(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links (low, high): those pairs whose sorted arrays overlap enough."""
 
     @once
     @F.arrow_udf("boolean")
@@ -58,8 +64,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         arrays = ([np.frombuffer(blob.as_buffer(), np.uint64) for blob in pair] for pair in zip(first, second))
         return pa.array([reaches(*pair) for pair in arrays], pa.bool_())
 
-    links = pairs.selectExpr("least(smaller, larger) AS low", "greatest(smaller, larger) AS high")
-    ends = broadcast_if_small(links.selectExpr("*", "explode(array(low, high)) AS doc_id"))
     both = sets.join(ends, "doc_id").groupBy("low", "high").agg(F.expr("collect_list(shingles) AS arrays"))
     return both.where(similar(F.col("arrays")[0], F.col("arrays")[1])).select("low", "high")
 
@@ -69,30 +73,32 @@ def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("root", node)).drop("root")
 
 
+def _all_connected(ends: DataFrame, roots: DataFrame) -> bool:
+    low = _with_component(ends, "low", roots).withColumnRenamed("component", "low_component")
+    return not _with_component(low, "high", roots).where("component != low_component").count()
+
+
 def _connect(signatures: DataFrame, sets: DataFrame, threshold: Fraction, tile_side: int) -> DataFrame:
     """The ``root`` of every linked ``node``.
 
     A first look links each set to a few likely partners, which is enough to connect dense groups. Full sweeps
-    then compare whatever is still apart, and end only when one has withheld no candidate.
+    then compare whatever is still apart, and end only when no withheld candidate could join two components.
     """
     alone = signatures.withColumn("component", F.col("doc_id"))
-    likely = tiles.candidates(alone, threshold, 1, tile_side, min(FIRST_LOOK_ROWS, tile_side))
-    likely = likely.groupBy("smaller", "larger").agg(F.expr("min(bound) AS bound"))
+    likely = tiles.candidates(alone, threshold, 1, tile_side, min(FIRST_LOOK_ROWS, tile_side)).where("NOT withheld")
+    likely = likely.repartition("larger").groupBy("smaller", "larger").agg(F.expr("min(bound) AS bound"))
     likely = top_rows(likely, FIRST_LOOK_PARTNERS, "rank", ["larger"], [F.desc("bound"), F.hash("smaller", "larger")])
-    links = materialise(_verified(likely, sets, threshold))
-    roots = broadcast_if_small(component_roots(links))
+    roots = broadcast_if_small(component_roots(_verified(broadcast_if_small(_ends(likely)), sets, threshold)))
 
     quota = FIRST_QUOTA
     while True:
         found = tiles.candidates(_with_component(signatures, "doc_id", roots), threshold, quota, tile_side)
-        pairs = found.groupBy("smaller", "larger").agg(F.expr("bool_or(withheld) AS withheld"))
-        pairs, sweep = materialise_measuring(pairs, pairs="count(1)", withheld="bool_or(withheld)")
-        if sweep["pairs"]:
-            more, added = materialise_counting(_verified(pairs, sets, threshold))
-            if added:
-                links = links.union(more)
-                roots = broadcast_if_small(component_roots(links))
-        if not sweep["withheld"]:
+        ends = _ends(found.drop("bound").distinct(), "withheld")
+        ends, sweep = broadcast_measuring(ends, given="count_if(NOT withheld)", withheld="count_if(withheld)")
+        if sweep["given"]:
+            links = _verified(ends.where("NOT withheld"), sets, threshold).union(roots.select("root", "node"))
+            roots = broadcast_if_small(component_roots(links))
+        if not sweep["withheld"] or _all_connected(ends.where("withheld"), roots):
             return roots
         quota *= QUOTA_GROWTH
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.kernels.arrays import places_in_runs, run_starts
+from gridloom.kernels.lattice import smallest_connected
 from gridloom.operators.groups import map_groups
 from gridloom.operators.joins import broadcast_if_small
 
@@ -130,6 +131,13 @@ def _bounded_pairs(tile: dict, threshold: Fraction) -> tuple[np.ndarray, np.ndar
     return smaller[passing], larger[passing], overlap[passing] / (together - overlap)[passing]
 
 
+def _spanning(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few pairs as connect the same things as the given pairs do."""
+    nodes, ends = np.unique([first, second], return_inverse=True)
+    roots = nodes[smallest_connected(len(nodes), *ends.reshape(2, -1))]
+    return roots[roots != nodes], nodes[roots != nodes]
+
+
 def _best_pairs(rows: pa.Table, threshold: Fraction, quota: int) -> dict:
     """Columns of ``CANDIDATES`` for some tiles: in each, at most ``quota`` pairs per component outside the crowd."""
     columns = {name: rows[name].to_numpy() for name in rows.column_names}
@@ -137,13 +145,14 @@ def _best_pairs(rows: pa.Table, threshold: Fraction, quota: int) -> dict:
     for start, stop in pairwise([*run_starts(columns["tile"]), len(rows)]):
         tile = {name: values[start:stop] for name, values in columns.items()}
         smaller, larger, bounds = _bounded_pairs(tile, threshold)
-        best = np.arange(len(bounds))
+        best = np.ones(len(bounds), bool)
         if len(bounds) > quota:
             seekers = tile["component"][np.where(tile["in_crowd"][larger], smaller, larger)]
             order = np.lexsort((-bounds, seekers))
-            best = order[places_in_runs(np.diff(run_starts(seekers[order]), append=len(order))) < quota]
-        withheld = np.full(len(best), len(best) < len(bounds))
-        found.append((tile["doc_id"][smaller[best]], tile["doc_id"][larger[best]], bounds[best], withheld))
+            best[order] = places_in_runs(np.diff(run_starts(seekers[order]), append=len(order))) < quota
+            one, other = _spanning(tile["component"][smaller[~best]], tile["component"][larger[~best]])
+            found.append((one, other, np.ones(len(one)), np.ones(len(one), bool)))
+        found.append((tile["doc_id"][smaller[best]], tile["doc_id"][larger[best]], bounds[best], ~best[best]))
     return dict(zip(("smaller", "larger", "bound", "withheld"), map(np.concatenate, zip(*found))))
 
 
@@ -155,7 +164,8 @@ def candidates(
     Args:
         signatures: As from :func:`~gridloom.llm.jaccard.prefixes.signatures`, with each set's ``component``.
         threshold: The similarity to reach.
-        quota: How many pairs a tile gives for one component. If it has more, its pairs say ``withheld``.
+        quota: How many pairs a tile gives for one component. In place of the others it gives rows marked
+            ``withheld``: pairs of components which, once they are all connected, make the others needless.
         side: About how many rows and columns a tile has.
         only_rows: For a quick first look, compare each set with about this many rows of each grid, not all.
     """
