@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from gridloom.workspace import materialise, materialise_measuring
 
 BROADCAST_BYTES = 64 * 2**20
+BITMAP_WORDS = 2**21
 PUSHED_VALUES = 1_000
 PUSHED_RANGES = 64
 LONGEST_PREFIX = 64
@@ -59,11 +60,18 @@ def broadcast_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
-    """Save work by dropping the rows without one of the ``keys``, unless those are too many to broadcast."""
+    """Save work by dropping rows without one of the ``keys``, with no shuffle.
+
+    Keys that are too many to broadcast travel as a hashed bitmap of fixed size, which lets a few others pass.
+    """
     wanted, size = _materialise_sized(keys.distinct())
-    if size > BROADCAST_BYTES:
-        return frame
-    return frame.join(F.broadcast(wanted), keys.columns, "left_semi")
+    if size <= BROADCAST_BYTES:
+        return frame.join(F.broadcast(wanted), keys.columns, "left_semi")
+    bit = f"pmod(xxhash64({', '.join(f'string({name})' for name in keys.columns)}), {64 * BITMAP_WORDS})"
+    words = wanted.groupBy(F.expr(f"{bit} div 64 AS bitmap_word"))
+    bitmap = words.agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS bitmap_bits"))
+    is_set = F.expr(f"{bit} div 64 = bitmap_word AND getbit(bitmap_bits, int({bit} % 64)) = 1")
+    return frame.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def is_one_of(column: str, values: Iterable[str | int]) -> Column:

@@ -74,6 +74,12 @@ def test_many_wanted_values_still_prune_a_scan(spark, tmp_path, value):
     assert_rows(pruned.select("id"), [(number,) for number in range(9000) if number // 1000 in (2, 6)])
 
 
+def test_keys_too_many_to_broadcast_still_filter(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    kept = joins.prefilter(spark.range(5000), spark.range(0, 5000, 10).selectExpr("int(id) AS id"))
+    assert kept.where("id % 10 = 0").count() == 500 and kept.count() < 505
+
+
 def test_groups_run_through_many_tiles(spark, maze, tiny_batches):
     table = read_table(spark, maze.folder, "grid_cells")
     assert_rows(segments.segment(table, tile_cells=4), neighbours.segments(maze.vectors))
