@@ -30,7 +30,8 @@ class LoadProgress(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "written_at timestamp, year smallint, chunk_ref string, x long, y long, loaded long, damaged long"
-        self._masks = UpsertTable(spark, f"{folder}/masks", schema, ["written_at", "year", "chunk_ref", "x", "y"])
+        key = ["written_at", "year", "chunk_ref", "x", "y"]
+        self._masks = UpsertTable(spark, f"{folder}/masks", schema, key, part="substr(chunk_ref, 1, 2)")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         masks = (
