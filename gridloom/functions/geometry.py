@@ -95,6 +95,16 @@ def read_shape(geometry_wkb: str) -> Column:
     return once(decode)(F.expr(geometry_wkb))
 
 
+def is_readable(geometry_wkb: str) -> Column:
+    """Whether :func:`read_shape` would give a shape."""
+
+    @F.arrow_udf("boolean")
+    def check(blobs: pa.Array) -> pa.Array:
+        return pa.array(wkb.Shapes(blobs.to_pylist()).readable)
+
+    return once(check)(F.expr(geometry_wkb))
+
+
 def transform_shape(geometry_wkb: str, source: Srid, target: Srid) -> Column:
     """A WKB polygon with every vertex in the target system; null if it is not readable.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridloom.config import EXTENT, Bounds
 from gridloom.constants import CHUNK_M, GRID_SRID, WGS84_SRID
 from gridloom.functions.crs import utm_srid
-from gridloom.functions.geometry import box_geojson, box_wkb, meets_box, read_shape
+from gridloom.functions.geometry import box_geojson, box_wkb, is_readable, meets_box, read_shape
 from gridloom.functions.grid import each_between
 from gridloom.functions.times import in_utc_years, utc_year
 from gridloom.kernels import projection
@@ -61,14 +61,17 @@ def _with_footprints(fields: DataFrame) -> DataFrame:
     return decoded.selectExpr("* EXCEPT (geometry_wkb)", f"{_PROBLEM} AS problem")
 
 
-def normalise(index: DataFrame, keep_copies: bool = False) -> DataFrame:
-    """Reduce each entry to one row with one path, object_key, crs, year and decoded footprint.
+def normalise(index: DataFrame, keep_copies: bool = False, footprints: bool = True) -> DataFrame:
+    """Reduce each entry to one row with one path, object_key, crs, year and, if wanted, decoded footprint.
 
     ``problem`` is null for a usable entry, else the first thing it lacks. Keeping copies saves a
     shuffle, or a stream's state, where they do no harm.
     """
-    fields = _fields(index)
-    return _with_footprints(fields if keep_copies else without_copies(fields, "entry_id"))
+    fields = _fields(index) if keep_copies else without_copies(_fields(index), "entry_id")
+    if footprints:
+        return _with_footprints(fields)
+    checked = fields.withColumn("footprint", F.when(is_readable("geometry_wkb"), True))
+    return checked.selectExpr("* EXCEPT (geometry_wkb, footprint)", f"{_PROBLEM} AS problem")
 
 
 def search_box(bounds: Bounds, slack: float = 0.0) -> DegreeBox:

@@ -14,7 +14,7 @@ from gridloom.sources.tables import open_tables
 
 def index_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """One path, object key, CRS and year for each entry, whichever of the catalogue's fields supplies them."""
-    entries = catalogue.normalise(open_tables(spark, data_dir)["tile_index"])
+    entries = catalogue.normalise(open_tables(spark, data_dir)["tile_index"], footprints=False)
     return entries.selectExpr("entry_id", "path", "object_key", "crs", "year", "problem IS NULL AS usable")
 
 

@@ -152,7 +152,7 @@ def regrid_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Quarantine every entry and delivery that regridding has to skip, and count them by stage and reason."""
     store, output_dir = open_tables(spark, data_dir).rasters, output_dir or new_folder(spark, "rejects")
     rejected = audit.rejects(
-        catalogue.normalise(store.index, keep_copies=True),
+        catalogue.normalise(store.index, keep_copies=True, footprints=False),
         catalogue.served_chunks(catalogue.entries_near(store.index), store.headers),
         checked_deliveries(store.blocks, store.headers),
     )

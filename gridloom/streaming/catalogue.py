@@ -26,7 +26,7 @@ class CleanCatalogue(StreamingJob):
         self._table = UpsertTable(spark, f"{folder}/catalogue", schema, ["object_key", "year"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = catalogue.normalise(stream, keep_copies=True).drop("footprint")
+        entries = catalogue.normalise(stream, keep_copies=True, footprints=False)
         newest = (
             entries.where("problem IS NULL")
             .groupBy(*self._table.key)
