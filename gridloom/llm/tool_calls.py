@@ -20,16 +20,17 @@ or repeat a key, are kept as a string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.frames import with_position
 from gridloom.llm.json_schema import violations
-from gridloom.operators.joins import broadcast_if_small, salted_join
+from gridloom.operators.joins import broadcast_if_small, broadcast_measuring, salted_join
 from gridloom.workspace import materialise, materialise_measuring
 
 CALL_FIELDS = {"id": "string", "name": "string", "arguments": "string", "depends_on": "array<string>"}
 MESSAGES_PER_PART = 512
+MESSAGES_PER_TASK = 10_000
 
 
 def _json(**members: Column) -> Column:
@@ -137,6 +138,20 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     return linked.drop("depends_on").join(_in_dependency_order(linked), "key")
 
 
+def _numbered(rows: DataFrame, messages: DataFrame, order: list[str]) -> DataFrame:
+    """Add each row's ``position`` in its conversation. One that is too long for a task is numbered in ranges."""
+    length = F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS length")
+    lengths = messages.groupBy(F.col("conv_id").alias("long_id")).agg(length)
+    long, found = broadcast_measuring(lengths.where(F.col("length") > MESSAGES_PER_TASK), conversations="count(1)")
+    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long") - 1
+    if not found["conversations"]:
+        return rows.withColumn("position", position)
+    rows = materialise(rows)
+    of_short, of_long = (rows.join(long, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    in_ranges = with_position(of_long, "position", ["conv_id"], order)
+    return of_short.withColumn("position", position).unionByName(in_ranges)
+
+
 def link_tool_calls(log: DataFrame, tools: DataFrame) -> DataFrame:
     """Per message: ``conv_id``, ``position``, ``kind``, ``call_id``, ``message`` (JSON) and ``problems``.
 
@@ -179,8 +194,7 @@ def link_tool_calls(log: DataFrame, tools: DataFrame) -> DataFrame:
         _json(content=F.col("text"), role=F.col("role")),
         F.array(),
     )
-    order = ["turn", "step", "place", "call_id", "message", "problems"]
-    numbered = with_position(materialise(placed.union(texts)), "position", ["conv_id"], order)
+    numbered = _numbered(placed.union(texts), messages, ["turn", "step", "place", "call_id", "message", "problems"])
     return numbered.select("conv_id", "position", "kind", "call_id", "message", "problems")
 
 

@@ -77,7 +77,10 @@ def tools(spark):
 def linked(spark, tools):
     rows = [(conv_id, *message) for conv_id, messages in CONVERSATIONS.items() for message in messages]
     log = rows_frame(spark, rows[::-1], f"{PLAIN}, tool_calls {CALLS}, tool_call_id string")
-    return link_tool_calls(with_clashing_columns(log, ["key", "name", "message", "position", "kind"]), tools).cache()
+    log = with_clashing_columns(log, ["key", "name", "message", "position", "kind"])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gridloom.llm.tool_calls.MESSAGES_PER_TASK", 100)
+        return link_tool_calls(log, tools).cache()
 
 
 @pytest.fixture(scope="module")
