@@ -61,40 +61,44 @@ def _or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
-def _broken_keywords(value: Column, schema: Column, kind: Column) -> Column:
-    """The keywords of a schema that a value of some JSON type breaks, without looking into its parts."""
-    number, text, members = value.try_cast("double"), value.try_cast("string"), value.try_cast(_OBJECT)
+def _breaks(value: Column, kind: Column, keyword: Column, argument: Column) -> Column:
+    """Whether a value of some JSON type breaks one keyword of a schema. Only that keyword's test is evaluated."""
+    number, text = value.try_cast("double"), value.try_cast("string")
     extents = {
         "number": number,
         "string": F.length(text),
         "array": F.size(value.try_cast(_ARRAY)),
-        "object": F.size(members),
+        "object": F.size(value.try_cast(_OBJECT)),
     }
-    allowed = F.coalesce(_keyword(schema, "type", "array<string>"), F.array(_keyword(schema, "type", "string")))
+    allowed = F.coalesce(argument.try_cast("array<string>"), F.array(argument.try_cast("string")))
     is_integer = (kind == "number") & (F.rint(number) == number)
-    broken = {
-        "not_allowed": F.to_json(schema) == "false",
-        "type": ~(F.array_contains(allowed, kind) | is_integer & F.array_contains(allowed, "integer")),
-        "enum": ~F.exists(_keyword(schema, "enum", _ARRAY), lambda option: F.to_json(option) == F.to_json(value)),
-        "const": F.to_json(_keyword(schema, "const")) != F.to_json(value),
-        "pattern": (kind == "string") & ~F.regexp_like(text, _keyword(schema, "pattern", "string")),
-        "unsupported_keyword": F.arrays_overlap(F.map_keys(schema.try_cast(_OBJECT)), F.lit(list(UNSUPPORTED))),
+    tests = {
+        "type": ~F.exists(allowed, lambda name: (name == kind) | (name == "integer") & is_integer),
+        "enum": ~F.exists(argument.try_cast(_ARRAY), lambda option: F.to_json(option) == F.to_json(value)),
+        "const": F.to_json(argument) != F.to_json(value),
+        "pattern": (kind == "string") & ~F.regexp_like(text, argument.try_cast("string")),
     }
-    for name, (applies_to, breaks) in LIMITS.items():
-        broken[name] = (kind == applies_to) & breaks(extents[applies_to], _keyword(schema, name, "double"))
-    missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(members))
-    return F.concat(
-        F.array(*(F.when(condition, name) for name, condition in broken.items())),
-        _or_empty(F.transform(missing, lambda name: F.concat(F.lit("required "), name))),
-    )
+    for name, (applies_to, exceeds) in LIMITS.items():
+        tests[name] = (kind == applies_to) & exceeds(extents[applies_to], argument.try_cast("double"))
+    return F.coalesce(*(F.when(keyword == name, test) for name, test in tests.items()))
 
 
 def _complaints(node: Column) -> Column:
-    def for_type(kind: Column) -> Column:
-        broken = F.filter(_broken_keywords(node["value"], node["schema"], kind), lambda name: name.isNotNull())
-        return F.transform(broken, lambda name: F.concat(node["path"], F.lit(": "), name))
+    """What a node's value breaks of its schema, without looking into its parts."""
+    value, schema, keywords = node["value"], node["schema"], node["schema"].try_cast(_OBJECT)
+
+    def broken(kind: Column) -> Column:
+        return _or_empty(F.map_keys(F.map_filter(keywords, lambda name, given: _breaks(value, kind, name, given))))
 
-    return F.flatten(F.transform(F.array(_json_type(node["value"])), for_type))
+    missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
+    unsupported = F.exists(F.map_keys(keywords), lambda name: name.isin(*UNSUPPORTED))
+    names = F.concat(
+        F.flatten(F.transform(F.array(_json_type(value)), broken)),
+        _or_empty(F.transform(missing, lambda name: F.concat(F.lit("required "), name))),
+        _or_empty(F.when(~schema.try_cast("boolean"), F.array(F.lit("not_allowed")))),
+        _or_empty(F.when(unsupported, F.array(F.lit("unsupported_keyword")))),
+    )
+    return F.transform(names, lambda name: F.concat(node["path"], F.lit(": "), name))
 
 
 def _children(node: Column) -> Column:
