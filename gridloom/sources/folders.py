@@ -36,6 +36,9 @@ def partition_values(spark: SparkSession, folder: str, **patterns: object) -> li
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The files below a folder that Spark would read; none if it is absent."""
+    # Spark logs an error when it is asked to read nothing, so look first where that is possible.
+    if not is_remote(spark) and not any(entry_names(spark, folder)):
+        return []
     try:
         return spark.read.load(f"{folder}/[^_.]*", "binaryFile", recursiveFileLookup=True).inputFiles()
     except AnalysisException as error:
