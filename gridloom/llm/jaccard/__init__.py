@@ -10,6 +10,6 @@ Every filter is exact. Shingles are held as 64-bit hashes, so two documents of n
 a probability of about n * n / 2^64.
 """
 
-from gridloom.llm.jaccard.join import drop_near_copies, similar_groups
+from gridloom.llm.jaccard.join import Links, drop_near_copies, similar_groups, similar_pairs
 
-__all__ = ["drop_near_copies", "similar_groups"]
+__all__ = ["Links", "drop_near_copies", "similar_groups", "similar_pairs"]

@@ -1,7 +1,8 @@
-"""From documents to groups of near copies."""
+"""From documents to links between near copies, and to the groups that those make."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -15,7 +16,7 @@ from gridloom.llm.frames import one_per_id, with_group_facts, without_ids
 from gridloom.llm.jaccard import prefixes, tiles
 from gridloom.llm.jaccard.shingles import STORED, Sets, map_sets, run_sums, scrambled
 from gridloom.operators.groups import top_rows
-from gridloom.operators.joins import broadcast_if_small, broadcast_measuring
+from gridloom.operators.joins import broadcast_if_small, broadcast_measuring, salted_join
 from gridloom.spatial.components import component_roots
 from gridloom.workspace import materialise, materialise_measuring
 
@@ -51,21 +52,26 @@ def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
     return ordered.selectExpr("*", "explode(array(low, high)) AS doc_id")
 
 
-def _verified(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links (low, high): those pairs whose sorted arrays overlap enough."""
+def _similarities(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those pairs (low, high) whose sorted arrays overlap enough, with their ``overlap`` and ``similarity``."""
 
     @once
-    @F.arrow_udf("boolean")
-    def similar(first: pa.Array, second: pa.Array) -> pa.Array:
-        def reaches(one: np.ndarray, other: np.ndarray) -> bool:
-            overlap = int(np.count_nonzero(find_sorted(one, other) >= 0))
-            return overlap * threshold.denominator >= threshold.numerator * (len(one) + len(other) - overlap)
-
+    @F.arrow_udf("bigint")
+    def overlap(first: pa.Array, second: pa.Array) -> pa.Array:
         arrays = ([np.frombuffer(blob.as_buffer(), np.uint64) for blob in pair] for pair in zip(first, second))
-        return pa.array([reaches(*pair) for pair in arrays], pa.bool_())
+        return pa.array([np.count_nonzero(find_sorted(*pair) >= 0) for pair in arrays], pa.int64())
 
     both = sets.join(ends, "doc_id").groupBy("low", "high").agg(F.expr("collect_list(shingles) AS arrays"))
-    return both.where(similar(F.col("arrays")[0], F.col("arrays")[1])).select("low", "high")
+    return (
+        both.withColumn("overlap", overlap(F.col("arrays")[0], F.col("arrays")[1]))
+        .withColumn("either", F.expr("length(arrays[0]) DIV 8 + length(arrays[1]) DIV 8 - overlap"))
+        .where(f"{threshold.denominator} * overlap >= {threshold.numerator} * either")
+        .selectExpr("low", "high", "overlap", "overlap / either AS similarity")
+    )
+
+
+def _verified(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return _similarities(ends, sets, threshold).select("low", "high")
 
 
 def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
@@ -103,10 +109,14 @@ def _connect(signatures: DataFrame, sets: DataFrame, threshold: Fraction, tile_s
         quota *= QUOTA_GROWTH
 
 
-def _similar_groups(docs: DataFrame, threshold: float, width: int, tile_side: int) -> DataFrame:
+def _checked_threshold(threshold: float, width: int, tile_side: int) -> Fraction:
     if not 0 < threshold <= 1 or width < 1 or tile_side < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and shingles and tiles must not be empty")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _indexed(docs: DataFrame, exact: Fraction, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members of every set, and the arrays and signatures of those sets that can have a partner."""
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     members, corpus = materialise_measuring(_members(docs, width, exact), screened="sum(screened)")
 
@@ -117,7 +127,12 @@ def _similar_groups(docs: DataFrame, threshold: float, width: int, tile_side: in
     texts = docs.join(broadcast_if_small(suspects), "doc_id", "left_semi")
     sets, stored = materialise_measuring(map_sets(texts, width, Sets.stored, STORED), postings="sum(size)")
 
-    signatures = materialise(prefixes.signatures(sets, exact, stored["postings"] or 0))
+    return members, sets, materialise(prefixes.signatures(sets, exact, stored["postings"] or 0))
+
+
+def _similar_groups(docs: DataFrame, threshold: float, width: int, tile_side: int) -> DataFrame:
+    exact = _checked_threshold(threshold, width, tile_side)
+    members, sets, signatures = _indexed(docs, exact, width)
     grouped = _with_component(members, "set_id", _connect(signatures, sets, exact, tile_side))
     return grouped.selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
 
@@ -136,6 +151,46 @@ def similar_groups(
     return _similar_groups(one_per_id(docs.select("doc_id", "text")), threshold, shingle_words, tile_side)
 
 
+@dataclass(frozen=True)
+class Links:
+    """Every link of a corpus. Documents with equal shingle sets all link to each other, and are not paired up.
+
+    Attributes:
+        members: ``doc_id``, ``n_shingles`` and ``set_id``, the smallest id with the same shingles. A document
+            without shingles is a set of its own.
+        pairs: Each pair of linked sets once: their ids ``low`` and ``high``, ``overlap`` and ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def by_document(self) -> DataFrame:
+        """The rows of :func:`similar_groups` with ``n_links``, the number of other documents that each links to."""
+        copies = materialise(self.members.groupBy("set_id").agg(F.expr("count(1) AS copies")))
+        both_ways = self.pairs.selectExpr("stack(2, low, high, high, low) AS (own, set_id)")
+        partners = salted_join(both_ways, copies, ["set_id"], "own", "inner").selectExpr("own AS set_id", "copies")
+        reached = copies.union(partners).groupBy("set_id").agg(F.expr("sum(copies) - 1 AS n_links"))
+        sets = _with_component(reached, "set_id", component_roots(self.pairs.select("low", "high")))
+        documents = salted_join(self.members, sets, ["set_id"], "doc_id", "inner")
+        return documents.selectExpr("doc_id", "n_shingles", "component AS component_id", "n_links")
+
+
+def similar_pairs(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, tile_side: int = tiles.TILE_SIDE
+) -> Links:
+    """All links and their similarities. Arguments and odd rows are as for :func:`similar_groups`.
+
+    The work follows the result: equal sets cost nothing, but n different sets that all link make n * n / 2
+    pairs. Where only the groups matter, :func:`similar_groups` stays linear in them.
+    """
+    exact = _checked_threshold(threshold, shingle_words, tile_side)
+    members, sets, signatures = _indexed(one_per_id(docs.select("doc_id", "text")), exact, shingle_words)
+    found = tiles.candidates(signatures.withColumn("component", F.col("doc_id")), exact, None, tile_side)
+    ends = broadcast_if_small(_ends(found.select("smaller", "larger").distinct()))
+    pairs = materialise(_similarities(ends, sets, exact))
+    return Links(members.selectExpr("doc_id", "size AS n_shingles", "set_id"), pairs)
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The document with the smallest id of each of the :func:`similar_groups`, with all its columns unchanged."""
     docs = one_per_id(docs)

@@ -138,7 +138,7 @@ def _spanning(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nda
     return roots[roots != nodes], nodes[roots != nodes]
 
 
-def _best_pairs(rows: pa.Table, threshold: Fraction, quota: int) -> dict:
+def _best_pairs(rows: pa.Table, threshold: Fraction, quota: int | None) -> dict:
     """Columns of ``CANDIDATES`` for some tiles: in each, at most ``quota`` pairs per component outside the crowd."""
     columns = {name: rows[name].to_numpy() for name in rows.column_names}
     found = []
@@ -146,7 +146,7 @@ def _best_pairs(rows: pa.Table, threshold: Fraction, quota: int) -> dict:
         tile = {name: values[start:stop] for name, values in columns.items()}
         smaller, larger, bounds = _bounded_pairs(tile, threshold)
         best = np.ones(len(bounds), bool)
-        if len(bounds) > quota:
+        if quota is not None and len(bounds) > quota:
             seekers = tile["component"][np.where(tile["in_crowd"][larger], smaller, larger)]
             order = np.lexsort((-bounds, seekers))
             best[order] = places_in_runs(np.diff(run_starts(seekers[order]), append=len(order))) < quota
@@ -157,7 +157,7 @@ def _best_pairs(rows: pa.Table, threshold: Fraction, quota: int) -> dict:
 
 
 def candidates(
-    signatures: DataFrame, threshold: Fraction, quota: int, side: int = TILE_SIDE, only_rows: int | None = None
+    signatures: DataFrame, threshold: Fraction, quota: int | None, side: int = TILE_SIDE, only_rows: int | None = None
 ) -> DataFrame:
     """Rows of ``CANDIDATES``: pairs from different components that the bitmaps cannot rule out.
 
@@ -166,6 +166,7 @@ def candidates(
         threshold: The similarity to reach.
         quota: How many pairs a tile gives for one component. In place of the others it gives rows marked
             ``withheld``: pairs of components which, once they are all connected, make the others needless.
+            Without a quota it gives all.
         side: About how many rows and columns a tile has.
         only_rows: For a quick first look, compare each set with about this many rows of each grid, not all.
     """

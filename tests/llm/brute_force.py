@@ -33,9 +33,20 @@ def shingles(text, width=5):
     return {tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, bool(found)))}
 
 
+def links(texts, threshold=Fraction(4, 5), width=5):
+    """For a dictionary of texts by id: the overlap and similarity of each linked pair, smaller id first."""
+    sets = {doc_id: {hash(shingle) for shingle in shingles(text, width)} for doc_id, text in texts.items()}
+    found = {}
+    for one, other in combinations(sorted(texts), 2):
+        common = len(sets[one] & sets[other])
+        either = len(sets[one]) + len(sets[other]) - common
+        if common and common >= threshold * either:
+            found[one, other] = common, common / either
+    return found
+
+
 def similar_groups(texts, threshold=Fraction(4, 5), width=5):
     """For a dictionary of texts by id: each id's number of shingles, and the smallest id connected to it."""
-    sets = {doc_id: {hash(shingle) for shingle in shingles(text, width)} for doc_id, text in texts.items()}
     parent = {doc_id: doc_id for doc_id in texts}
 
     def root(doc_id):
@@ -43,12 +54,10 @@ def similar_groups(texts, threshold=Fraction(4, 5), width=5):
             doc_id = parent[doc_id]
         return doc_id
 
-    for one, other in combinations(texts, 2):
-        common = len(sets[one] & sets[other])
-        if common and common >= threshold * (len(sets[one]) + len(sets[other]) - common):
-            low, high = sorted((root(one), root(other)))
-            parent[high] = low
-    return {doc_id: (len(sets[doc_id]), root(doc_id)) for doc_id in texts}
+    for one, other in links(texts, threshold, width):
+        low, high = sorted((root(one), root(other)))
+        parent[high] = low
+    return {doc_id: (len(shingles(text, width)), root(doc_id)) for doc_id, text in texts.items()}
 
 
 def targets(sizes, pattern=(5, 2, 1), share=Fraction(3, 2), most_epochs=2):
