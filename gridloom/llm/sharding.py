@@ -17,7 +17,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.frames import ROWS_PER_STRIPE, column, hash_stripe, with_offset
@@ -62,6 +62,12 @@ def communication_matrix(partition_sizes: Sequence[int], shards: int, seed: int)
     return matrix
 
 
+def _permuted(tickets: DataFrame, group: str, place: str, purpose: str, most_rows: int) -> DataFrame:
+    """Add each ticket's place, from 0, in a random order of its group. No task holds more than a stripe of one."""
+    drawn = tickets.withColumn("draw", F.xxhash64("ticket", F.lit(purpose)))
+    return with_offset(drawn, place, F.lit(1), [group], hash_stripe(F.col("draw"), most_rows), ["draw", "ticket"])
+
+
 def _dealt(tickets: DataFrame, shards: int, seed: int) -> DataFrame:
     """Permute each partition and cut it by its row of the matrix, which gives each ticket a ``shard``."""
     sizes = dict(sorted(tickets.groupBy("partition").count().collect()))
@@ -70,11 +76,10 @@ def _dealt(tickets: DataFrame, shards: int, seed: int) -> DataFrame:
     rows = F.from_json(F.lit(listing), "array<struct<partition: bigint, ends: array<bigint>>>")
     matrix = tickets.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
 
-    permuted = Window.partitionBy("partition").orderBy(F.xxhash64("ticket", F.lit("send")), "ticket")
-    dealt = tickets.withColumn("rank", F.row_number().over(permuted)).join(F.broadcast(matrix), "partition")
-    dealt = dealt.withColumn("shard", F.lit(0))
+    dealt = _permuted(tickets, "partition", "rank", "send", max(sizes.values(), default=0))
+    dealt = dealt.join(F.broadcast(matrix), "partition").withColumn("shard", F.lit(0))
     for step in (2**bit for bit in reversed(range((shards - 1).bit_length()))):
-        dealt = dealt.withColumn("shard", F.expr(f"shard + IF(get(ends, shard + {step - 1}) < rank, {step}, 0)"))
+        dealt = dealt.withColumn("shard", F.expr(f"shard + IF(get(ends, shard + {step - 1}) <= rank, {step}, 0)"))
     return dealt.select("row_id", "ticket", "shard")
 
 
@@ -82,7 +87,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard), replacing any columns of those names.
 
     Shard sizes are at most one apart, and every arrangement is equally likely. Only narrow tickets go through
-    the permutations, in stripes that fit a task however few the shards are; whole rows are shuffled once.
+    the permutations, in stripes that fit a task for any number of shards; whole rows are shuffled once.
     """
     if not 1 <= shards <= MOST_MATRIX_CELLS:
         raise ValueError(f"shards must be from 1 to {MOST_MATRIX_CELLS}")
@@ -100,8 +105,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
     tickets = copies.select("row_id", F.struct("key", "copy").alias("ticket"))
     tickets = materialise(tickets.withColumn("partition", F.pmod(F.xxhash64("ticket"), F.lit(partitions))))
 
-    received = materialise(_dealt(tickets, shards, seed)).withColumn("draw", F.xxhash64("ticket", F.lit("receive")))
-    places = with_offset(received, "slot", F.lit(1), ["shard"], hash_stripe(F.col("draw"), count), ["draw", "ticket"])
+    places = _permuted(materialise(_dealt(tickets, shards, seed)), "shard", "slot", "receive", count)
     return numbered.join(places.hint("merge"), "row_id").select("original.*", "shard", "slot")
 
 

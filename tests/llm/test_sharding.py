@@ -44,6 +44,13 @@ def test_the_shuffle_is_exact_even_and_repeatable(spark):
     assert not runs_python(result)
 
 
+def test_so_many_shards_that_the_matrix_has_one_partition(spark, monkeypatch):
+    monkeypatch.setattr("gridloom.llm.sharding.MOST_MATRIX_CELLS", 100)
+    found = by_id(shuffle_into_shards(spark.range(5003).toDF("doc_id"), 100))
+    assert len(found) == 5003
+    assert_exact_shards(found.values(), 100)
+
+
 def test_every_odd_and_repeated_row_gets_a_place(spark, tmp_path):
     rows = [(doc_id, text, None) for doc_id, text in enumerate(ODD_TEXTS)]
     rows += [(7, "copy", "a")] * 60 + [(None, None, None)] * 30
