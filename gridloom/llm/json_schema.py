@@ -1,13 +1,19 @@
 """Validating JSON values against JSON Schemas that differ from row to row, as one Spark SQL expression.
 
-Understood are ``type``, ``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``, ``items``,
-``pattern``, the limits in ``LIMITS``, and the schemas ``true`` and ``false``, nested to any depth. Keywords
-in ``UNSUPPORTED`` are reported rather than passed over; all others are annotations.
+The keywords of draft 2020-12 are understood, nested to any depth, and so are references into the same schema,
+recursive ones too. Keywords in ``UNSUPPORTED`` are reported rather than passed over, as are references that lead
+nowhere or only back to themselves. ``format`` and unknown keywords are annotations. Patterns are Java's, and one
+that does not compile matches nothing.
+
+SQL has no recursion, so a *node*, a part of the value with a schema for it, waits in a list and is walked level by
+level. The schemas of a *choice* such as ``anyOf`` are only tried: each starts a *branch*, and a complaint fails its
+own branch alone. The choices are then decided from the deepest up, and the complaints of the trunk are the result.
 """
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,26 +32,30 @@ LIMITS = {
     "maxProperties": ("object", operator.gt),
 }
 
+CHOICES = ("anyOf", "contains", "if", "not", "oneOf")
+
 UNSUPPORTED = (
-    "$ref",
-    "allOf",
-    "anyOf",
-    "contains",
-    "dependentRequired",
-    "if",
-    "multipleOf",
-    "not",
-    "oneOf",
-    "patternProperties",
-    "prefixItems",
-    "propertyNames",
-    "uniqueItems",
+    "$dynamicRef",
+    "$recursiveRef",
+    "additionalItems",
+    "dependencies",
+    "maxContains",
+    "minContains",
+    "unevaluatedItems",
+    "unevaluatedProperties",
 )
 
+# Spark parses no JSON that is nested more deeply.
+DEEPEST_VALUE = 1000
+
 # A JSON text's first character tells its type; anything else starts a number.
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_OBJECT, _ARRAY, _EXACT = "map<string, variant>", "array<variant>", "decimal(38, 18)"
+_TRUNK = 0
+_WALK = """struct<
+    nodes: array<struct<id: bigint, branch: bigint, path: string, value: variant, schema: variant, via: array<string>>>,
+    choices: array<struct<branch: bigint, path: string, keyword: string, options: array<bigint>>>,
+    complaints: array<struct<branch: bigint, text: string>>>"""
 
 
 def _keyword(schema: Column, name: str, data_type: str = "variant") -> Column:
@@ -61,80 +71,231 @@ def _or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
+def _record(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _case(keyword: Column, cases: Mapping[str, Column]) -> Column:
+    """Evaluate only the case of one keyword; null if it has none."""
+    return F.coalesce(*(F.when(keyword == name, case) for name, case in cases.items()))
+
+
+def _matches(text: Column, pattern: Column) -> Column:
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(compiled.isNotNull(), F.regexp_like(text, pattern)).otherwise(False)
+
+
+def _complaint(branch: Column, path: Column, name: Column) -> Column:
+    return _record(branch=branch.cast("long"), text=F.concat(path, F.lit(": "), name))
+
+
 def _breaks(value: Column, kind: Column, keyword: Column, argument: Column) -> Column:
-    """Whether a value of some JSON type breaks one keyword of a schema. Only that keyword's test is evaluated."""
+    """Whether a value of some JSON type breaks one keyword that holds no further schema."""
     number, text = value.try_cast("double"), value.try_cast("string")
-    extents = {
-        "number": number,
-        "string": F.length(text),
-        "array": F.size(value.try_cast(_ARRAY)),
-        "object": F.size(value.try_cast(_OBJECT)),
-    }
+    items, names = value.try_cast(_ARRAY), F.map_keys(value.try_cast(_OBJECT))
+    extents = {"number": number, "string": F.length(text), "array": F.size(items), "object": F.size(names)}
     allowed = F.coalesce(argument.try_cast("array<string>"), F.array(argument.try_cast("string")))
     is_integer = (kind == "number") & (F.rint(number) == number)
+    remainder = F.coalesce(*(F.try_mod(value.try_cast(form), argument.try_cast(form)) for form in (_EXACT, "double")))
+    has_repeats = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.size(items)
+
+    def lacks_companions(entry: Column) -> Column:
+        return F.array_contains(names, entry["key"]) & (F.size(F.array_except(entry["value"], names)) > 0)
+
     tests = {
         "type": ~F.exists(allowed, lambda name: (name == kind) | (name == "integer") & is_integer),
         "enum": ~F.exists(argument.try_cast(_ARRAY), lambda option: F.to_json(option) == F.to_json(value)),
         "const": F.to_json(argument) != F.to_json(value),
-        "pattern": (kind == "string") & ~F.regexp_like(text, argument.try_cast("string")),
+        "pattern": (kind == "string") & ~_matches(text, argument.try_cast("string")),
+        "multipleOf": (kind == "number") & (remainder != 0),
+        "uniqueItems": argument.try_cast("boolean") & has_repeats,
+        "dependentRequired": F.exists(F.map_entries(argument.try_cast("map<string, array<string>>")), lacks_companions),
     }
     for name, (applies_to, exceeds) in LIMITS.items():
         tests[name] = (kind == applies_to) & exceeds(extents[applies_to], argument.try_cast("double"))
-    return F.coalesce(*(F.when(keyword == name, test) for name, test in tests.items()))
+    return _case(keyword, tests)
 
 
 def _complaints(node: Column) -> Column:
-    """What a node's value breaks of its schema, without looking into its parts."""
+    """What a node's value breaks of its schema, without looking into the parts of either."""
     value, schema, keywords = node["value"], node["schema"], node["schema"].try_cast(_OBJECT)
 
     def broken(kind: Column) -> Column:
         return _or_empty(F.map_keys(F.map_filter(keywords, lambda name, given: _breaks(value, kind, name, given))))
 
     missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
-    unsupported = F.exists(F.map_keys(keywords), lambda name: name.isin(*UNSUPPORTED))
     names = F.concat(
-        F.flatten(F.transform(F.array(_json_type(value)), broken)),
+        _let(_json_type(value), broken),
         _or_empty(F.transform(missing, lambda name: F.concat(F.lit("required "), name))),
         _or_empty(F.when(~schema.try_cast("boolean"), F.array(F.lit("not_allowed")))),
-        _or_empty(F.when(unsupported, F.array(F.lit("unsupported_keyword")))),
     )
-    return F.transform(names, lambda name: F.concat(node["path"], F.lit(": "), name))
+    unsupported = F.array(_complaint(F.lit(_TRUNK), node["path"], F.lit("unsupported_keyword")))
+    return F.concat(
+        F.transform(names, lambda name: _complaint(node["branch"], node["path"], name)),
+        _or_empty(F.when(F.arrays_overlap(F.map_keys(keywords), F.lit(list(UNSUPPORTED))), unsupported)),
+    )
 
 
-def _children(node: Column) -> Column:
-    """The members or items of a node's value that its schema has a schema for."""
-    path, value, schema = node["path"], node["value"], node["schema"]
+def _referred_to(root: Column, reference: Column) -> Column:
+    """The part of a schema that a JSON pointer such as ``#/$defs/city`` names; null if there is none."""
 
-    def child(step: Column, part: Column, part_schema: Column) -> Column:
-        return F.struct(F.concat(path, step).alias("path"), part.alias("value"), part_schema.alias("schema"))
+    def enter(schema: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(schema.try_cast(_OBJECT), name)
+        return F.coalesce(member, F.get(schema.try_cast(_ARRAY), name.try_cast("int")))
 
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(schema, "properties", _OBJECT), entry["key"])
-        own_schema = F.coalesce(declared, _keyword(schema, "additionalProperties"))
-        return child(F.concat(F.lit("."), entry["key"]), entry["value"], own_schema)
+    steps = F.regexp_extract_all(F.try_url_decode(F.replace(reference, F.lit("+"), F.lit("%2B"))), F.lit("/([^/]*)"))
+    return F.when(reference.rlike("^#(/|$)"), F.aggregate(steps, root, enter))
 
-    def item(element: Column, place: Column) -> Column:
-        return child(F.format_string("[%d]", place), element, _keyword(schema, "items"))
 
-    parts = F.coalesce(
-        F.transform(F.map_entries(value.try_cast(_OBJECT)), member), F.transform(value.try_cast(_ARRAY), item)
-    )
-    return _or_empty(F.filter(parts, lambda part: part["schema"].isNotNull()))
+def _schemas_for_whole(node: Column, argument: Column, root: Column) -> dict[str, Column]:
+    """By keyword: the further schemas that it gives for a node's own value."""
+    reference, names = argument.try_cast("string"), F.map_keys(node["value"].try_cast(_OBJECT))
+    target = F.when(~F.array_contains(node["via"], reference), _referred_to(root, reference))
+    outcomes = (F.coalesce(_keyword(node["schema"], name), F.lit(True).cast("variant")) for name in ("then", "else"))
+    triggered = F.map_filter(argument.try_cast(_OBJECT), lambda name, _: F.array_contains(names, name))
+    return {
+        **dict.fromkeys(("allOf", "anyOf", "oneOf"), argument.try_cast(_ARRAY)),
+        "$ref": F.array_compact(F.array(target)),
+        "not": F.array(argument),
+        "if": F.array(argument, *outcomes),
+        "dependentSchemas": F.map_values(triggered),
+    }
+
+
+def _schemas_for_parts(node: Column, argument: Column) -> dict[str, Column]:
+    """By keyword: the members or items of a node's value that it gives a schema for, as (path, value, schema)."""
+    schema, given = node["schema"], F.map_entries(argument.try_cast(_OBJECT))
+    members, items = F.map_entries(node["value"].try_cast(_OBJECT)), node["value"].try_cast(_ARRAY)
+
+    def part(step: Column, value: Column, own_schema: Column) -> Column:
+        return _record(path=F.concat(node["path"], step), value=value, schema=own_schema)
+
+    def of_members(schema_for: Callable[[Column], Column], field: str = "value") -> Column:
+        def member(entry: Column) -> Column:
+            return part(F.concat(F.lit("."), entry["key"]), entry[field].cast("variant"), schema_for(entry["key"]))
+
+        return F.transform(members, member)
+
+    def of_items(schema_for: Callable[[Column], Column]) -> Column:
+        return F.transform(items, lambda item, place: part(F.format_string("[%d]", place), item, schema_for(place)))
+
+    def of_declared(schemas: Column) -> Column:
+        return of_members(lambda name: F.try_element_at(schemas, name))
+
+    def of_pattern(entry: Column) -> Column:
+        return of_members(lambda name: F.when(_matches(name, entry["key"]), entry["value"]))
+
+    def is_additional(name: Column) -> Column:
+        declared, patterns = (F.map_keys(_keyword(schema, key, _OBJECT)) for key in ("properties", "patternProperties"))
+        named = F.array_contains(declared, name) | F.exists(patterns, lambda pattern: _matches(name, pattern))
+        return ~named.eqNullSafe(True)
+
+    prefix_length = F.coalesce(F.array_size(_keyword(schema, "prefixItems", _ARRAY)), F.lit(0))
+    return {
+        "properties": _let(argument.try_cast(_OBJECT), of_declared),
+        "additionalProperties": of_members(lambda name: F.when(is_additional(name), argument)),
+        "patternProperties": F.flatten(F.transform(given, of_pattern)),
+        "propertyNames": of_members(lambda _: argument, "key"),
+        "items": of_items(lambda place: F.when(place >= prefix_length, argument)),
+        "prefixItems": of_items(lambda place: F.get(argument.try_cast(_ARRAY), place)),
+        "contains": of_items(lambda _: argument),
+    }
+
+
+def _steps(node: Column, root: Column) -> Column:
+    """The keywords that apply further schemas to a node's value, each with the ``nodes`` that it leads to."""
+
+    def step(entry: Column) -> Column:
+        keyword, argument = entry["key"], entry["value"]
+        for_whole, for_parts = _schemas_for_whole(node, argument, root), _schemas_for_parts(node, argument)
+        stays = keyword.isin(*for_whole)
+        same_value = {"path": node["path"], "value": node["value"]}
+        whole = F.transform(_case(keyword, for_whole), lambda own: _record(**same_value, schema=own))
+        parts = F.filter(_case(keyword, for_parts), lambda part: part["schema"].isNotNull())
+        # The references followed since the value last changed. One that comes up again goes round in a circle.
+        followed = F.array_append(node["via"], argument.try_cast("string"))
+        via = F.when(keyword == "$ref", followed).when(stays, node["via"])
+
+        def child(found: Column, place: Column) -> Column:
+            own_id = F.xxhash64(node["id"], keyword, place)
+            branch = F.when(keyword.isin(*CHOICES), own_id).otherwise(node["branch"])
+            task = {name: found[name] for name in ("path", "value", "schema")}
+            return _record(id=own_id, branch=branch, **task, via=_or_empty(via))
+
+        nodes = F.transform(F.when(stays, whole).otherwise(parts), child)
+        return _record(branch=node["branch"], path=node["path"], keyword=keyword, nodes=nodes)
+
+    steps = F.transform(F.map_entries(node["schema"].try_cast(_OBJECT)), step)
+    return _or_empty(F.filter(steps, lambda found: found["nodes"].isNotNull()))
+
+
+def _next_level(walk: Column, root: Column) -> Column:
+    """Judge the waiting nodes, and replace them by those that they lead to. A failed branch goes no further."""
+
+    def choice(step: Column) -> Column:
+        return _record(branch=step["branch"], path=step["path"], keyword=step["keyword"], options=step["nodes"]["id"])
+
+    def is_dead_end(step: Column) -> Column:
+        return (step["keyword"] == "$ref") & (F.size(step["nodes"]) == 0)
+
+    def unresolved(step: Column) -> Column:
+        return _complaint(F.lit(_TRUNK), step["path"], F.lit("unresolved_reference"))
+
+    def advance(complaints: Column) -> Column:
+        def is_open(node: Column) -> Column:
+            return (node["branch"] == _TRUNK) | ~F.array_contains(complaints["branch"], node["branch"])
+
+        def after(steps: Column) -> Column:
+            choices = F.transform(F.filter(steps, lambda step: step["keyword"].isin(*CHOICES)), choice)
+            so_far = F.concat(complaints, F.transform(F.filter(steps, is_dead_end), unresolved))
+            return F.struct(F.flatten(steps["nodes"]), F.concat(choices, walk["choices"]), so_far).cast(_WALK)
+
+        return _let(F.flatten(F.transform(F.filter(walk["nodes"], is_open), lambda node: _steps(node, root))), after)
+
+    return _let(F.concat(walk["complaints"], F.flatten(F.transform(walk["nodes"], _complaints))), advance)
+
+
+def _decide(complaints: Column, choice: Column) -> Column:
+    """Add a complaint about a choice unless the right ones of its branches are free of any."""
+
+    def holds(passed: Column) -> Column:
+        count = F.size(F.filter(passed, lambda option: option))
+        rules = {"anyOf": count > 0, "contains": count > 0, "not": count == 0, "oneOf": count == 1}
+        return _case(choice["keyword"], rules | {"if": F.when(passed[0], passed[1]).otherwise(passed[2])})
+
+    passed = F.transform(choice["options"], lambda option: ~F.array_contains(complaints["branch"], option))
+    complaint = _complaint(choice["branch"], choice["path"], choice["keyword"])
+    return F.when(_let(passed, holds), complaints).otherwise(F.concat(complaints, F.array(complaint)))
+
+
+def _most_levels(value: Column, schema: Column) -> Column:
+    """Each level enters an object of the schema. References can lead round all of those at every depth of the value."""
+    objects = F.regexp_count(F.to_json(schema), F.lit(r"\{"))
+    depth = F.least(F.regexp_count(F.to_json(value), F.lit(r"[{\[]")), F.lit(DEEPEST_VALUE))
+    return F.when(F.to_json(schema).contains('"$ref"'), 2 * objects * (depth + 1)).otherwise(objects) + 1
 
 
 def violations(value: Column, schema: Column) -> Column:
-    """What a variant value breaks of a variant schema, sorted, such as ``$.stops[1].city: type``.
+    """What a variant value breaks of a variant schema, distinct and sorted, such as ``$.stops[1].city: type``.
 
-    The value is walked level by level, for as many levels as the schema can have. If either is SQL null,
-    nothing is broken.
+    A choice that fails is named by its keyword, such as ``$.limit: anyOf``. If the value or the schema is SQL
+    null, nothing is broken.
     """
-    root = F.array(F.struct(F.lit("$"), value, schema)).cast(_NODES)
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
+    root = F.struct(F.lit(_TRUNK), F.lit(_TRUNK), F.lit("$"), value, schema, F.array())
+    start = F.struct(F.array(root), F.array(), F.array()).cast(_WALK)
+
+    def descend(walk: Column, _level: Column) -> Column:
+        return F.when(F.size(walk["nodes"]) > 0, _next_level(walk, schema)).otherwise(walk)
 
-    def descend(state: Column, _level: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _complaints)))
-        return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
+    def conclude(walk: Column) -> Column:
+        complaints = F.aggregate(walk["choices"], walk["complaints"], _decide)
+        return F.sort_array(F.array_distinct(F.filter(complaints, lambda found: found["branch"] == _TRUNK)["text"]))
 
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    walked = F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
+    walked = F.aggregate(F.sequence(F.lit(1), _most_levels(value, schema)), start, descend, conclude)
     return _or_empty(F.when(value.isNotNull() & schema.isNotNull(), walked))

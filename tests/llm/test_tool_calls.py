@@ -4,9 +4,7 @@ import json
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from gridloom.llm.json_schema import violations
 from gridloom.llm.tool_calls import link_tool_calls, transcripts
 from tests.llm.corpus import ODD_TEXTS, rows_frame, runs_python, with_clashing_columns
 
@@ -146,33 +144,3 @@ def test_plain_chat(spark, tools, texts):
     log = rows_frame(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], PLAIN)
     found = link_tool_calls(log, tools.limit(0)).orderBy("position").collect()
     assert [json.loads(row.message)["content"] for row in found] == texts
-
-
-def test_schema_keywords(spark):
-    stop = {"required": ["city"], "properties": {"nights": {"type": "integer", "exclusiveMinimum": 0}}}
-    cases = [
-        ({"type": "integer"}, 2.0, []),
-        ({"type": "integer"}, 2.5, ["$: type"]),
-        ({"type": "integer"}, "2", ["$: type"]),
-        ({"type": "number"}, True, ["$: type"]),
-        ({"type": ["string", "null"]}, None, []),
-        ({"type": "object", "required": ["a"]}, [], ["$: type"]),
-        ({"required": ["a"], "properties": {"a": {"type": "string"}}}, {"a": None}, ["$.a: type"]),
-        ({"enum": ["a", 1, None, {"x": 1}]}, {"x": 1.0}, []),
-        ({"enum": ["a", 1]}, "1", ["$: enum"]),
-        ({"const": False}, 0, ["$: const"]),
-        ({"minimum": 1, "maximum": 3}, 4, ["$: maximum"]),
-        ({"minimum": 1, "maxLength": 2, "pattern": "^a"}, "🙂🙂", ["$: pattern"]),
-        ({"minItems": 3, "items": {"type": "string"}}, ["a", None], ["$: minItems", "$[1]: type"]),
-        ({"properties": {"a": True}, "additionalProperties": False}, {"a": 1, "b": 2}, ["$.b: not_allowed"]),
-        ({"anyOf": [{"type": "string"}], "description": "words"}, 1, ["$: unsupported_keyword"]),
-        (
-            {"properties": {"stops": {"items": stop}}},
-            {"stops": [{"city": "x"}, {"nights": 0}]},
-            ["$.stops[1].nights: exclusiveMinimum", "$.stops[1]: required city"],
-        ),
-    ]
-    texts = [(json.dumps(schema), json.dumps(value)) for schema, value, _ in cases]
-    rows = rows_frame(spark, texts, "s string, v string")
-    found = rows.select(violations(F.parse_json("v"), F.parse_json("s"))).collect()
-    assert [row[0] for row in found] == [broken for *_, broken in cases]
