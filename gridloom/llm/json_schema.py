@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,13 +54,14 @@ _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "bo
 _OBJECT, _ARRAY, _EXACT = "map<string, variant>", "array<variant>", "decimal(38, 18)"
 _TRUNK = 0
 _WALK = """struct<
-    nodes: array<struct<id: bigint, branch: bigint, path: string, value: variant, schema: variant, via: array<string>>>,
+    nodes: array<struct<id: bigint, branch: bigint, via: array<string>,
+        path: string, value: variant, keywords: map<string, variant>, forbidden: boolean>>,
     choices: array<struct<branch: bigint, path: string, keyword: string, options: array<bigint>>>,
     complaints: array<struct<branch: bigint, text: string>>>"""
 
 
-def _keyword(schema: Column, name: str, data_type: str = "variant") -> Column:
-    return F.try_variant_get(schema, f"$['{name}']", data_type)
+def _keyword(node: Column, name: str, data_type: str = "variant") -> Column:
+    return F.try_element_at(node["keywords"], F.lit(name)).try_cast(data_type)
 
 
 def _json_type(value: Column) -> Column:
@@ -82,7 +84,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _case(keyword: Column, cases: Mapping[str, Column]) -> Column:
     """Evaluate only the case of one keyword; null if it has none."""
-    return F.coalesce(*(F.when(keyword == name, case) for name, case in cases.items()))
+    return reduce(lambda earlier, name: earlier.when(keyword == name, cases[name]), cases, F.when(F.lit(False), None))
 
 
 def _matches(text: Column, pattern: Column) -> Column:
@@ -90,6 +92,12 @@ def _matches(text: Column, pattern: Column) -> Column:
     return F.when(compiled.isNotNull(), F.regexp_like(text, pattern)).otherwise(False)
 
 
+def _node(own_id: Column, branch: Column, via: Column, path: Column, value: Column, schema: Column) -> Column:
+    """Taking a variant apart is slow, so a schema is taken apart once, here."""
+    opened = {"keywords": schema.try_cast(_OBJECT), "forbidden": ~schema.try_cast("boolean")}
+    return _record(id=own_id, branch=branch, via=via, path=path, value=value, **opened)
+
+
 def _complaint(branch: Column, path: Column, name: Column) -> Column:
     return _record(branch=branch.cast("long"), text=F.concat(path, F.lit(": "), name))
 
@@ -123,16 +131,16 @@ def _breaks(value: Column, kind: Column, keyword: Column, argument: Column) -> C
 
 def _complaints(node: Column) -> Column:
     """What a node's value breaks of its schema, without looking into the parts of either."""
-    value, schema, keywords = node["value"], node["schema"], node["schema"].try_cast(_OBJECT)
+    value, keywords = node["value"], node["keywords"]
 
     def broken(kind: Column) -> Column:
         return _or_empty(F.map_keys(F.map_filter(keywords, lambda name, given: _breaks(value, kind, name, given))))
 
-    missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
+    missing = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
     names = F.concat(
         _let(_json_type(value), broken),
         _or_empty(F.transform(missing, lambda name: F.concat(F.lit("required "), name))),
-        _or_empty(F.when(~schema.try_cast("boolean"), F.array(F.lit("not_allowed")))),
+        _or_empty(F.when(node["forbidden"], F.array(F.lit("not_allowed")))),
     )
     unsupported = F.array(_complaint(F.lit(_TRUNK), node["path"], F.lit("unsupported_keyword")))
     return F.concat(
@@ -157,7 +165,7 @@ def _schemas_for_whole(node: Column, argument: Column, root: Column) -> dict[str
     """By keyword: the further schemas that it gives for a node's own value."""
     reference, names = argument.try_cast("string"), F.map_keys(node["value"].try_cast(_OBJECT))
     target = F.when(~F.array_contains(node["via"], reference), _referred_to(root, reference))
-    outcomes = (F.coalesce(_keyword(node["schema"], name), F.lit(True).cast("variant")) for name in ("then", "else"))
+    outcomes = (F.coalesce(_keyword(node, name), F.lit(True).cast("variant")) for name in ("then", "else"))
     triggered = F.map_filter(argument.try_cast(_OBJECT), lambda name, _: F.array_contains(names, name))
     return {
         **dict.fromkeys(("allOf", "anyOf", "oneOf"), argument.try_cast(_ARRAY)),
@@ -170,7 +178,6 @@ def _schemas_for_whole(node: Column, argument: Column, root: Column) -> dict[str
 
 def _schemas_for_parts(node: Column, argument: Column) -> dict[str, Column]:
     """By keyword: the members or items of a node's value that it gives a schema for, as (path, value, schema)."""
-    schema, given = node["schema"], F.map_entries(argument.try_cast(_OBJECT))
     members, items = F.map_entries(node["value"].try_cast(_OBJECT)), node["value"].try_cast(_ARRAY)
 
     def part(step: Column, value: Column, own_schema: Column) -> Column:
@@ -183,7 +190,10 @@ def _schemas_for_parts(node: Column, argument: Column) -> dict[str, Column]:
         return F.transform(members, member)
 
     def of_items(schema_for: Callable[[Column], Column]) -> Column:
-        return F.transform(items, lambda item, place: part(F.format_string("[%d]", place), item, schema_for(place)))
+        def item(value: Column, place: Column) -> Column:
+            return part(F.concat(F.lit("["), place, F.lit("]")), value, schema_for(place))
+
+        return F.transform(items, item)
 
     def of_declared(schemas: Column) -> Column:
         return of_members(lambda name: F.try_element_at(schemas, name))
@@ -191,16 +201,18 @@ def _schemas_for_parts(node: Column, argument: Column) -> dict[str, Column]:
     def of_pattern(entry: Column) -> Column:
         return of_members(lambda name: F.when(_matches(name, entry["key"]), entry["value"]))
 
-    def is_additional(name: Column) -> Column:
-        declared, patterns = (F.map_keys(_keyword(schema, key, _OBJECT)) for key in ("properties", "patternProperties"))
-        named = F.array_contains(declared, name) | F.exists(patterns, lambda pattern: _matches(name, pattern))
-        return ~named.eqNullSafe(True)
+    def of_additional(declared: Column) -> Column:
+        def is_named(name: Column) -> Column:
+            patterns = _or_empty(F.map_keys(_keyword(node, "patternProperties", _OBJECT)))
+            return F.array_contains(declared, name) | F.exists(patterns, lambda pattern: _matches(name, pattern))
 
-    prefix_length = F.coalesce(F.array_size(_keyword(schema, "prefixItems", _ARRAY)), F.lit(0))
+        return of_members(lambda name: F.when(~is_named(name), argument))
+
+    prefix_length = F.coalesce(F.array_size(_keyword(node, "prefixItems", _ARRAY)), F.lit(0))
     return {
         "properties": _let(argument.try_cast(_OBJECT), of_declared),
-        "additionalProperties": of_members(lambda name: F.when(is_additional(name), argument)),
-        "patternProperties": F.flatten(F.transform(given, of_pattern)),
+        "additionalProperties": _let(_or_empty(F.map_keys(_keyword(node, "properties", _OBJECT))), of_additional),
+        "patternProperties": F.flatten(F.transform(F.map_entries(argument.try_cast(_OBJECT)), of_pattern)),
         "propertyNames": of_members(lambda _: argument, "key"),
         "items": of_items(lambda place: F.when(place >= prefix_length, argument)),
         "prefixItems": of_items(lambda place: F.get(argument.try_cast(_ARRAY), place)),
@@ -225,13 +237,12 @@ def _steps(node: Column, root: Column) -> Column:
         def child(found: Column, place: Column) -> Column:
             own_id = F.xxhash64(node["id"], keyword, place)
             branch = F.when(keyword.isin(*CHOICES), own_id).otherwise(node["branch"])
-            task = {name: found[name] for name in ("path", "value", "schema")}
-            return _record(id=own_id, branch=branch, **task, via=_or_empty(via))
+            return _node(own_id, branch, _or_empty(via), found["path"], found["value"], found["schema"])
 
-        nodes = F.transform(F.when(stays, whole).otherwise(parts), child)
+        nodes = F.transform(F.when(stays, whole).when(keyword.isin(*for_parts), parts), child)
         return _record(branch=node["branch"], path=node["path"], keyword=keyword, nodes=nodes)
 
-    steps = F.transform(F.map_entries(node["schema"].try_cast(_OBJECT)), step)
+    steps = F.transform(F.map_entries(node["keywords"]), step)
     return _or_empty(F.filter(steps, lambda found: found["nodes"].isNotNull()))
 
 
@@ -254,7 +265,8 @@ def _next_level(walk: Column, root: Column) -> Column:
         def after(steps: Column) -> Column:
             choices = F.transform(F.filter(steps, lambda step: step["keyword"].isin(*CHOICES)), choice)
             so_far = F.concat(complaints, F.transform(F.filter(steps, is_dead_end), unresolved))
-            return F.struct(F.flatten(steps["nodes"]), F.concat(choices, walk["choices"]), so_far).cast(_WALK)
+            deepest_first = F.concat(choices, walk["choices"])
+            return _record(nodes=F.flatten(steps["nodes"]), choices=deepest_first, complaints=so_far)
 
         return _let(F.flatten(F.transform(F.filter(walk["nodes"], is_open), lambda node: _steps(node, root))), after)
 
@@ -276,9 +288,12 @@ def _decide(complaints: Column, choice: Column) -> Column:
 
 def _most_levels(value: Column, schema: Column) -> Column:
     """Each level enters an object of the schema. References can lead round all of those at every depth of the value."""
-    objects = F.regexp_count(F.to_json(schema), F.lit(r"\{"))
     depth = F.least(F.regexp_count(F.to_json(value), F.lit(r"[{\[]")), F.lit(DEEPEST_VALUE))
-    return F.when(F.to_json(schema).contains('"$ref"'), 2 * objects * (depth + 1)).otherwise(objects) + 1
+
+    def levels(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(r"\{")) * F.when(text.contains('"$ref"'), 2 * (depth + 1)).otherwise(1) + 1
+
+    return _let(F.to_json(schema), levels)
 
 
 def violations(value: Column, schema: Column) -> Column:
@@ -287,7 +302,7 @@ def violations(value: Column, schema: Column) -> Column:
     A choice that fails is named by its keyword, such as ``$.limit: anyOf``. If the value or the schema is SQL
     null, nothing is broken.
     """
-    root = F.struct(F.lit(_TRUNK), F.lit(_TRUNK), F.lit("$"), value, schema, F.array())
+    root = _node(F.lit(_TRUNK), F.lit(_TRUNK), F.array(), F.lit("$"), value, schema)
     start = F.struct(F.array(root), F.array(), F.array()).cast(_WALK)
 
     def descend(walk: Column, _level: Column) -> Column:
