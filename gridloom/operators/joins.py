@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import Any
@@ -19,6 +20,8 @@ PUSHED_VALUES = 1_000
 PUSHED_RANGES = 64
 LONGEST_PREFIX = 64
 ROWS_PER_SALT = 20_000
+# Any further key has less than this part of all rows, and is joined without a salt.
+MOST_HOT_KEYS = 100_000
 
 
 def _bytes_in(value: str, data_type: T.DataType) -> str:
@@ -55,8 +58,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 def broadcast_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`broadcast_if_small`, evaluating SQL aggregates over the rows in the same pass."""
-    kept, measured = materialise_measuring(frame, total_bytes=_total_bytes(frame), **aggregates)
-    return _hinted(kept, measured["total_bytes"]), measured
+    side = Side.of(frame, **aggregates)
+    return _hinted(side.rows, side.size), side.measured
 
 
 def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
@@ -112,12 +115,13 @@ def scan_filter(wanted: DataFrame, column: str) -> Column:
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: list[str], row_id: str, how: str, rows_per_salt: int | None = None
 ) -> DataFrame:
-    """Join materialised ``rows`` to ``partners``, spreading each hot key of ``rows`` over several tasks.
+    """Join ``rows`` to ``partners``, spreading each hot key of ``rows`` over several tasks.
 
-    Only the partners of hot keys are copied, once for each share of that key's rows.
+    Only the partners of hot keys are copied, once for each share of that key's rows. The rows are read twice.
     """
     shares = F.expr(f"int(ceil(count(1) / {rows_per_salt or ROWS_PER_SALT})) AS salts")
-    hot, size = _materialise_sized(rows.groupBy(*keys).agg(shares).where("salts > 1"))
+    hottest = rows.groupBy(*keys).agg(shares).where("salts > 1").orderBy(F.desc("salts")).limit(MOST_HOT_KEYS)
+    hot, size = _materialise_sized(hottest)
     if not size:
         return rows.join(partners, keys, how)
 
@@ -129,3 +133,39 @@ def salted_join(
     spread = with_salts(rows).selectExpr("*", f"int(pmod(xxhash64({row_id}), salts)) AS salt").drop("salts")
     copied = with_salts(partners).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").drop("salts")
     return spread.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+@dataclass(frozen=True)
+class Side:
+    """A materialised side of joins with hot keys. It is broadcast if its ``size`` allows, else they are salted."""
+
+    rows: DataFrame
+    size: int
+    measured: dict[str, Any]
+
+    @classmethod
+    def of(cls, frame: DataFrame, **aggregates: str) -> Side:
+        """Materialise a frame, measuring its bytes and any SQL aggregates in the same pass."""
+        rows, measured = materialise_measuring(frame, total_bytes=_total_bytes(frame), **aggregates)
+        return cls(rows, measured["total_bytes"], measured)
+
+    def where(self, condition: str) -> Side:
+        """Some of the rows, with the measures of all."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def onto(self, many: DataFrame, keys: list[str], row_id: str, how: str = "inner") -> DataFrame:
+        """Join this side to the right of rows whose keys may be hot."""
+        if self.size <= BROADCAST_BYTES:
+            return many.join(F.broadcast(self.rows), keys, how)
+        return salted_join(many, self.rows.hint("merge"), keys, row_id, how)
+
+    def look_up(self, partners: DataFrame, keys: list[str], row_id: str) -> DataFrame:
+        """An inner join in which it is this side's keys that may be hot.
+
+        Even a small side is then salted, as a broadcast would leave all rows of a key to its partner's task.
+        """
+        if self.size <= BROADCAST_BYTES:
+            if self.rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT).isEmpty():
+                return F.broadcast(self.rows).join(partners, keys)
+            partners = partners.join(F.broadcast(self.rows), keys, "left_semi")
+        return salted_join(self.rows, partners.hint("merge"), keys, row_id, "inner")

@@ -39,14 +39,14 @@ def links_through(memberships: DataFrame, shared: list[str], node: str) -> DataF
 
 def _then(mapping: DataFrame, roots: DataFrame) -> DataFrame:
     """Follow each node's ``stand_in`` to its root."""
-    followed = mapping.join(roots.withColumnRenamed("node", "stand_in"), "stand_in", "left")
+    followed = salted_join(mapping, roots.withColumnRenamed("node", "stand_in"), ["stand_in"], "node", "left")
     return followed.selectExpr("node", "coalesce(root, stand_in) AS root")
 
 
 def _by_ranges(links: DataFrame, tasks: int, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each task resolves one range of the links. Nodes that occur in several ranges link their roots."""
     local = materialise(links.repartitionByRange(tasks, "high", "low").mapInArrow(_roots_in_partition, _ROOTS))
-    mapping = local.groupBy("node").agg(F.expr("min(root) AS stand_in"))
+    mapping = materialise(local.groupBy("node").agg(F.expr("min(root) AS stand_in")))
     return _then(mapping, resolve(links_through(local, ["node"], "root")))
 
 
@@ -56,7 +56,8 @@ def _by_contraction(links: DataFrame, seed: int, resolve: Callable[[DataFrame],
     least = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS stand_in")
     mapping = materialise(links.selectExpr(pairs).groupBy("node").agg(least))
     for end in ("low", "high"):
-        links = links.join(mapping.selectExpr(f"node AS {end}", f"stand_in AS new_{end}"), end)
+        renamed = mapping.selectExpr(f"node AS {end}", f"stand_in AS new_{end}")
+        links = salted_join(links, renamed, [end], "low, high", "inner")
     links = links.selectExpr("least(new_low, new_high) AS low", "greatest(new_low, new_high) AS high")
     labelled = materialise(_then(mapping, resolve(links.where("low != high").distinct())))
     smallest = labelled.groupBy("root").agg(F.expr("min(node) AS smallest"))
