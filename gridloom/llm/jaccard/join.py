@@ -16,7 +16,7 @@ from gridloom.llm.frames import one_per_id, with_group_facts, without_ids
 from gridloom.llm.jaccard import prefixes, tiles
 from gridloom.llm.jaccard.shingles import STORED, Sets, map_sets, run_sums, scrambled
 from gridloom.operators.groups import top_rows
-from gridloom.operators.joins import broadcast_if_small, broadcast_measuring, salted_join
+from gridloom.operators.joins import Side, broadcast_if_small, salted_join
 from gridloom.spatial.components import component_roots
 from gridloom.workspace import materialise, materialise_measuring
 
@@ -52,7 +52,7 @@ def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
     return ordered.selectExpr("*", "explode(array(low, high)) AS doc_id")
 
 
-def _similarities(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _similarities(ends: Side, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Those pairs (low, high) whose sorted arrays overlap enough, with their ``overlap`` and ``similarity``."""
 
     @once
@@ -61,7 +61,8 @@ def _similarities(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
         arrays = ([np.frombuffer(blob.as_buffer(), np.uint64) for blob in pair] for pair in zip(first, second))
         return pa.array([np.count_nonzero(find_sorted(*pair) >= 0) for pair in arrays], pa.int64())
 
-    both = sets.join(ends, "doc_id").groupBy("low", "high").agg(F.expr("collect_list(shingles) AS arrays"))
+    halves = ends.look_up(sets.select("doc_id", "shingles"), ["doc_id"], "low, high")
+    both = halves.groupBy("low", "high").agg(F.expr("collect_list(shingles) AS arrays"))
     return (
         both.withColumn("overlap", overlap(F.col("arrays")[0], F.col("arrays")[1]))
         .withColumn("either", F.expr("length(arrays[0]) DIV 8 + length(arrays[1]) DIV 8 - overlap"))
@@ -70,21 +71,21 @@ def _similarities(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     )
 
 
-def _verified(ends: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(ends: Side, sets: DataFrame, threshold: Fraction) -> DataFrame:
     return _similarities(ends, sets, threshold).select("low", "high")
 
 
-def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
-    known = rows.join(roots.withColumnRenamed("node", node), node, "left")
-    return known.withColumn("component", F.coalesce("root", node)).drop("root")
+def _with_component(rows: DataFrame, node: str, roots: Side, row_id: str = "doc_id") -> DataFrame:
+    known = roots.onto(rows.withColumn("node", F.col(node)), ["node"], row_id, "left")
+    return known.withColumn("component", F.coalesce("root", "node")).drop("root", "node")
 
 
-def _all_connected(ends: DataFrame, roots: DataFrame) -> bool:
-    low = _with_component(ends, "low", roots).withColumnRenamed("component", "low_component")
-    return not _with_component(low, "high", roots).where("component != low_component").count()
+def _all_connected(ends: Side, roots: Side) -> bool:
+    low = _with_component(ends.rows, "low", roots, "high").withColumnRenamed("component", "low_component")
+    return not _with_component(low, "high", roots, "low").where("component != low_component").count()
 
 
-def _connect(signatures: DataFrame, sets: DataFrame, threshold: Fraction, tile_side: int) -> DataFrame:
+def _connect(signatures: DataFrame, sets: DataFrame, threshold: Fraction, tile_side: int) -> Side:
     """The ``root`` of every linked ``node``.
 
     A first look links each set to a few likely partners, which is enough to connect dense groups. Full sweeps
@@ -94,17 +95,17 @@ def _connect(signatures: DataFrame, sets: DataFrame, threshold: Fraction, tile_s
     likely = tiles.candidates(alone, threshold, 1, tile_side, min(FIRST_LOOK_ROWS, tile_side)).where("NOT withheld")
     likely = likely.repartition("larger").groupBy("smaller", "larger").agg(F.expr("min(bound) AS bound"))
     likely = top_rows(likely, FIRST_LOOK_PARTNERS, "rank", ["larger"], [F.desc("bound"), F.hash("smaller", "larger")])
-    roots = broadcast_if_small(component_roots(_verified(broadcast_if_small(_ends(likely)), sets, threshold)))
+    roots = Side.of(component_roots(_verified(Side.of(_ends(likely)), sets, threshold)))
 
     quota = FIRST_QUOTA
     while True:
         found = tiles.candidates(_with_component(signatures, "doc_id", roots), threshold, quota, tile_side)
-        ends = _ends(found.drop("bound").distinct(), "withheld")
-        ends, sweep = broadcast_measuring(ends, given="count_if(NOT withheld)", withheld="count_if(withheld)")
-        if sweep["given"]:
-            links = _verified(ends.where("NOT withheld"), sets, threshold).union(roots.select("root", "node"))
-            roots = broadcast_if_small(component_roots(links))
-        if not sweep["withheld"] or _all_connected(ends.where("withheld"), roots):
+        pairs = found.drop("bound").distinct()
+        ends = Side.of(_ends(pairs, "withheld"), given="count_if(NOT withheld)", withheld="count_if(withheld)")
+        if ends.measured["given"]:
+            links = _verified(ends.where("NOT withheld"), sets, threshold).union(roots.rows.select("root", "node"))
+            roots = Side.of(component_roots(links))
+        if not ends.measured["withheld"] or _all_connected(ends.where("withheld"), roots):
             return roots
         quota *= QUOTA_GROWTH
 
@@ -170,7 +171,8 @@ class Links:
         both_ways = self.pairs.selectExpr("stack(2, low, high, high, low) AS (own, set_id)")
         partners = salted_join(both_ways, copies, ["set_id"], "own", "inner").selectExpr("own AS set_id", "copies")
         reached = copies.union(partners).groupBy("set_id").agg(F.expr("sum(copies) - 1 AS n_links"))
-        sets = _with_component(reached, "set_id", component_roots(self.pairs.select("low", "high")))
+        roots = Side.of(component_roots(self.pairs.select("low", "high")))
+        sets = _with_component(reached, "set_id", roots, "set_id")
         documents = salted_join(self.members, sets, ["set_id"], "doc_id", "inner")
         return documents.selectExpr("doc_id", "n_shingles", "component AS component_id", "n_links")
 
@@ -186,7 +188,7 @@ def similar_pairs(
     exact = _checked_threshold(threshold, shingle_words, tile_side)
     members, sets, signatures = _indexed(one_per_id(docs.select("doc_id", "text")), exact, shingle_words)
     found = tiles.candidates(signatures.withColumn("component", F.col("doc_id")), exact, None, tile_side)
-    ends = broadcast_if_small(_ends(found.select("smaller", "larger").distinct()))
+    ends = Side.of(_ends(found.select("smaller", "larger").distinct()))
     pairs = materialise(_similarities(ends, sets, exact))
     return Links(members.selectExpr("doc_id", "size AS n_shingles", "set_id"), pairs)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridloom.kernels.arrays import places_in_runs, run_starts
 from gridloom.kernels.lattice import smallest_connected
 from gridloom.operators.groups import map_groups
-from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.joins import Side
 
 TILE_SIDE = 768
 WORDS_PER_STEP = 2**16
@@ -171,8 +171,8 @@ def candidates(
         only_rows: For a quick first look, compare each set with about this many rows of each grid, not all.
     """
     postings = _postings(signatures, threshold)
-    grids = broadcast_if_small(_grids(postings, only_rows or side, side))
-    placed = postings.join(grids, ["passage", "band"]).select(
+    grids = Side.of(_grids(postings, only_rows or side, side))
+    placed = grids.onto(postings, ["passage", "band"], "doc_id").select(
         *("doc_id", "component", "size", "rest", "bitmap"),
         F.expr("component <=> crowd AS in_crowd"),
         _places(first_row_only=only_rows is not None),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.frames import column, hash_stripe, one_per_id, with_offset, with_position
 from gridloom.llm.text import text_or_empty, word_count
-from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.joins import Side
 from gridloom.workspace import materialise, materialise_measuring
 
 BLOCK_SIZE = 256
@@ -156,13 +156,14 @@ def plan_mix(
     sources = _with_targets(materialise(sources), share * (corpus["size"] or 0))
     seats = _apportion(sources, block_size).withColumn("shard", F.expr(f"seat DIV {blocks_per_shard}"))
 
-    sources = broadcast_if_small(sources.drop("weight"))
+    facts = Side.of(sources.drop("weight"))
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     stripe = hash_stripe(F.col("draw"), corpus["rows"])
-    tape = with_offset(drawn, "place", F.col("size"), ["party"], stripe, ["draw", "doc_id"]).join(sources, "party")
+    tape = with_offset(drawn, "place", F.col("size"), ["party"], stripe, ["draw", "doc_id"])
+    tape, members = (facts.onto(rows, ["party"], "doc_id") for rows in (tape, sized))
     excerpts = _blocks_of(tape, block_size, most_epochs).join(seats.hint("merge"), ["party", "block"])
     return Mix(
-        members=sized.join(sources, "party").select("doc_id", "party.source", "size", "source_size", "target"),
+        members=members.select("doc_id", "party.source", "size", "source_size", "target"),
         seats=seats.select("party.source", "block", "seat", "shard"),
         excerpts=excerpts.drop("party", "block"),
     )

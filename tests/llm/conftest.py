@@ -1,4 +1,4 @@
-"""The tokenizer that results are compared with."""
+"""The tokenizer that results are compared with, and the limits under which small tables act as large ones."""
 
 import pytest
 from tokenizers import Tokenizer
@@ -9,3 +9,10 @@ from gridloom.llm.tokenizer import default_path
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(default_path())
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch):
+    """Every measured side counts as too large to broadcast, and a key of over ten rows as hot."""
+    monkeypatch.setattr("gridloom.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("gridloom.operators.joins.ROWS_PER_SALT", 10)

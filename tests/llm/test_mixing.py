@@ -73,6 +73,10 @@ def test_only_the_seed_changes_the_selection(spark, takings):
     assert by_id(planned(docs, seed=1).takings()) != takings
 
 
+def test_a_hot_source_among_too_many_to_broadcast_gives_the_same_mix(spark, takings, no_broadcasts):
+    assert by_id(planned(rows_frame(spark, ROWS, SCHEMA)).takings()) == takings
+
+
 def test_own_sizes_missing_weights_and_too_large_a_share(spark):
     docs = frame(spark, ODD_TEXTS).withColumn("tokens", F.expr("nullif(doc_id, 3) * 10"))
     given = [("web", 1.0), ("web", 2.0), (None, None), ("absent", 9.0)]
