@@ -12,13 +12,14 @@ from gridloom.operators.zonal import rows_in_polygon
 from gridloom.resume import ResumableRun
 from gridloom.run import regrid, run_regrid
 from gridloom.session import session_builder
-from gridloom.sources.archive import fetch
+from gridloom.sources.archive import Archive, fetch
 from gridloom.sources.cell_table import CellTable
 from gridloom.sources.storage import Storage
 from gridloom.sources.tables import RasterStore, read_table
 
 __all__ = [
     "EXTENT",
+    "Archive",
     "Bounds",
     "CellTable",
     "RasterStore",

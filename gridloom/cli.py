@@ -17,7 +17,7 @@ from gridloom.resume import ResumableRun
 from gridloom.run import run_regrid
 from gridloom.session import session_builder
 from gridloom.sources import folders
-from gridloom.sources.archive import fetch
+from gridloom.sources.archive import Archive
 from gridloom.sources.cell_table import CellTable
 from gridloom.sources.shift_grid import read_shift_grid
 from gridloom.sources.stac import as_tile_index
@@ -105,11 +105,14 @@ def _regrid(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         root = options.files if "://" in options.files else folders.arrow_uri(spark, options.files)
         storage = Storage(root, options.anonymous, options.region, options.endpoint)
-        store = fetch(as_tile_index(spark.read.parquet(options.catalogue)), storage, options.config)
+        archive = Archive.for_run(as_tile_index(spark.read.parquet(options.catalogue)), storage, options.config)
+        store = archive if options.resumable else archive.fetch()
     shift_grid = read_shift_grid(spark, options.shift_grid) if options.shift_grid else None
     if options.resumable:
         run = ResumableRun(store, options.config, shift_grid)
         run.finish(options.units_per_wave)
+        if pending := run.pending_units().count():
+            raise OSError(f"files of {pending} units could not be reached; run the same command again")
         read_cells = run.cells
     else:
         read_cells = run_regrid(store, options.config, shift_grid).read

@@ -3,13 +3,15 @@
 A *unit* is a chunk and year that some stored entry serves. Units are written in waves, each to a
 partition of its own, and a wave is then recorded in a ledger. A wave that was written but not
 recorded is simply written again, while recorded waves are never touched.
+
+From an archive, a unit is any that a usable entry serves, and each wave fetches only its own tiles. A unit with a
+file that cannot be reached is *put off* until the next attempt, so an outage never passes for empty ground.
 """
 
 from __future__ import annotations
 
 import logging
 from functools import cached_property
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 
 from gridloom.config import DEFAULT_FORMAT, RegridConfig
 from gridloom.kernels.shift_grid import ShiftGrid
+from gridloom.operators.audit import entry_rejects
 from gridloom.operators.cells import UNIT_KEY, unit_summary, unpack_bands
 from gridloom.operators.regrid import Regridder
 from gridloom.run import Rasters, as_configured, sources_in
+from gridloom.sources.archive import Archive
 from gridloom.sources.tables import BAND_ENCODING, SCHEMAS, read_if_there
 from gridloom.workspace import materialise, materialise_counting, slots
 
@@ -36,16 +40,17 @@ class ResumableRun:
     """A run whose whole state lies in the folders ``settings``, ``cells`` and ``ledger`` below its output path.
 
     A later attempt may add years. Any other setting that bears on the cells must be as it was at first,
-    because the ledger would pass over units that were finished in another way.
+    because the ledger would pass over units that were finished in another way. What a run from an archive
+    skips goes to the folder ``rejects``, by wave; wave 0 has the unusable entries.
     """
 
-    def __init__(self, store: Rasters, config: RegridConfig, shift_grid: ShiftGrid | None = None):
+    def __init__(self, store: Rasters | Archive, config: RegridConfig, shift_grid: ShiftGrid | None = None):
         if config.table_name or not config.output_path:
             raise ValueError("a resumable run needs an output path and no table name")
         if config.table_format != DEFAULT_FORMAT or not config.coordinates:
             raise ValueError(f"a resumable run writes {DEFAULT_FORMAT} with coordinates")
         self._store, self._config, self._shift_grid = store, config, shift_grid
-        self._spark = store.blocks.sparkSession
+        self._spark = (store.served if isinstance(store, Archive) else store.blocks).sparkSession
         self._cells_path, self._ledger_path = f"{config.output_path}/cells", f"{config.output_path}/ledger"
         self._hold_to_first_settings(f"{config.output_path}/settings")
 
@@ -65,6 +70,8 @@ class ResumableRun:
 
     @cached_property
     def _sources(self) -> DataFrame:
+        if isinstance(self._store, Archive):
+            return self._store.served
         return materialise(sources_in(self._store, self._config))
 
     def _read_cells(self, path: str) -> DataFrame:
@@ -84,12 +91,26 @@ class ResumableRun:
         units = self._sources.selectExpr("chunk_ref", "smallint(year) AS year").distinct()
         return units.join(self.ledger(), UNIT_KEY, "left_anti").orderBy("year", "chunk_ref")
 
-    def write(self, units: DataFrame, wave: int) -> None:
-        """Make the cells of some units the content of a wave. There are at most 9,100 units a year."""
-        sources = self._sources.join(F.broadcast(units), UNIT_KEY, "left_semi")
+    def _note_rejects(self, rejects: DataFrame, wave: int) -> None:
+        rejects.write.mode("overwrite").parquet(f"{self._config.output_path}/rejects/wave={wave}")
+
+    def write(self, units: DataFrame, wave: int) -> DataFrame:
+        """Make the cells of some units the content of a wave, and return the units that were not put off.
+
+        There are at most 9,100 units a year.
+        """
+        if isinstance(self._store, Archive):
+            fetched = self._store.restricted_to(units).fetch()
+            self._note_rejects(fetched.faults(), wave)
+            units = materialise(units.join(fetched.cut_off_units(), UNIT_KEY, "left_anti"))
+            sources, blocks = fetched.sources, fetched.blocks
+        else:
+            sources, blocks = self._sources, self._store.blocks
+        sources = sources.join(F.broadcast(units), UNIT_KEY, "left_semi")
         regridder = Regridder(sources, self._config.region, self._config.resampling, self._shift_grid)
-        cells = unpack_bands(as_configured(regridder.cells(self._store.blocks), self._config))
+        cells = unpack_bands(as_configured(regridder.cells(blocks), self._config))
         cells.write.options(**BAND_ENCODING).mode("overwrite").parquet(f"{self._cells_path}/wave={wave}")
+        return units
 
     def record(self, units: DataFrame, wave: int, attempt: int) -> None:
         """Enter a wave in the ledger, with totals read back from its files. A single file makes that atomic."""
@@ -105,20 +126,28 @@ class ResumableRun:
         entries.repartition(1).write.mode("append").parquet(self._ledger_path)
 
     def finish(self, units_per_wave: int | None = None) -> int:
-        """Make an attempt at all pending units, and return how many there were. A stop loses at most one wave."""
+        """Make an attempt at all pending units, and return how many it finished. A stop loses at most one wave."""
         if units_per_wave is None:
             units_per_wave = UNITS_PER_SLOT * slots(self._spark)
         if units_per_wave < 1:
             raise ValueError("a wave needs at least one unit")
         last = self.ledger().orderBy(F.desc("wave")).first()
-        attempt, first_wave = (last.attempt + 1, last.wave + 1) if last else (1, 1)
-        finished = 0
-        for wave in count(first_wave):
-            units, unit_count = materialise_counting(self.pending_units().limit(units_per_wave))
-            if unit_count:
-                logger.info("attempt %d: wave %d has %d units", attempt, wave, unit_count)
-                self.write(units, wave)
-                self.record(units, wave, attempt)
-            finished += unit_count
-            if unit_count < units_per_wave:
-                return finished
+        attempt, wave = (last.attempt + 1, last.wave + 1) if last else (1, 1)
+        if isinstance(self._store, Archive):
+            self._note_rejects(entry_rejects(self._store.entries), 0)
+        finished, put_off, taken = 0, 0, units_per_wave
+        while taken == units_per_wave:
+            # Units that were put off are still pending, and come before all that have not been tried.
+            units, taken = materialise_counting(self.pending_units().offset(put_off).limit(units_per_wave))
+            if not taken:
+                break
+            logger.info("attempt %d: wave %d has %d units", attempt, wave, taken)
+            written = self.write(units, wave)
+            # A number that the ledger lacks is used again, so no stopped wave is ever left behind.
+            if done := written.count():
+                self.record(written, wave, attempt)
+                wave += 1
+            finished, put_off = finished + done, put_off + taken - done
+        if put_off:
+            logger.warning("%d units are still pending, as some of their files could not be reached", put_off)
+        return finished

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +37,17 @@ class Fetched:
         """The rasters that feed each chunk and year."""
         return first_paths(self.served.where("fault IS NULL"))
 
+    def faults(self) -> DataFrame:
+        """Every skipped file and window, and every entry that contradicts its file, with the reason."""
+        return self.served.where("fault IS NOT NULL").selectExpr("fault.*", "1L AS occurrences").distinct()
+
     def rejects(self) -> DataFrame:
-        """Every skipped entry, file and window, with the reason."""
-        faults = self.served.where("fault IS NOT NULL").selectExpr("fault.*", "1L AS occurrences").distinct()
-        return audit.entry_rejects(self.entries).union(faults)
+        """The :meth:`faults`, and the entries that are not usable at all."""
+        return audit.entry_rejects(self.entries).union(self.faults())
+
+    def cut_off_units(self) -> DataFrame:
+        """The chunks and years with a file that could not be reached, which another try may well read."""
+        return self.served.where("fault.reason = 'unreadable'").select(*UNIT_KEY).distinct()
 
     def paths_by_unit(self) -> DataFrame:
         """For each chunk and year: how many paths are listed, how many have no file, and how many others fail."""
@@ -58,6 +65,45 @@ def _fault(stage: str, subject: str, reason: str) -> str:
     return f"named_struct('stage', '{stage}', 'subject', {subject}, 'reason', {reason})"
 
 
+@dataclass(frozen=True)
+class Archive:
+    """What a catalogue lists for a run, before any file is opened. Attributes are as for :class:`Fetched`."""
+
+    entries: DataFrame
+    served: DataFrame
+    storage: Storage
+
+    @classmethod
+    def for_run(cls, index: DataFrame, storage: Storage, config: RegridConfig) -> Archive:
+        """Match a catalogue to the chunks and years of a run."""
+        entries = materialise(catalogue.entries_of_run(index, config.region, config.years))
+        return cls(entries, materialise(catalogue.serving(entries, config.region)), storage)
+
+    def restricted_to(self, units: DataFrame) -> Archive:
+        """The same for only some distinct chunks and years. The grid has 9,100 a year, so they are broadcast."""
+        return replace(self, served=self.served.join(F.broadcast(units), UNIT_KEY, "left_semi"))
+
+    def fetch(self, output_dir: str | None = None) -> Fetched:
+        """Read the listed files, as :func:`fetch` describes."""
+        listing = self.served.groupBy("object_key").agg(F.expr("max(published_at) AS modified_at"))
+        listed = self.served.join(geotiff.read_tags(self.storage, listing, extended=True), "object_key")
+        same_crs = "upper(crs) = 'EPSG:' || epsg"
+
+        pairs = listed.where(same_crs).drop("entry_id", "published_at", "path", "crs", "year", "reason").distinct()
+        tiles = geotiff.tiles_in(materialise(with_windows(pairs, CHUNK_BOX, READ_PADDING_M)))
+        path = output_dir or new_folder(listed.sparkSession, "fetched")
+        blocks, broken = geotiff.decode(self.storage, tiles, path, extended=True)
+
+        window = ["object_key", "chunk_ref"]
+        spoilt = tiles.join(broken, geotiff.TILE_KEY).groupBy(*window).agg(F.expr("min(reason) AS spoilt_by"))
+        fault = f"""CASE
+            WHEN reason IS NOT NULL THEN {_fault("file", "object_key", "reason")}
+            WHEN NOT {same_crs} THEN {_fault("tile", "string(entry_id)", "'crs_mismatch'")}
+            WHEN spoilt_by IS NOT NULL THEN {_fault("window", "object_key || '#' || chunk_ref", "spoilt_by")} END"""
+        judged = listed.join(spoilt, window, "left").withColumn("fault", F.expr(fault))
+        return Fetched(self.entries, materialise(judged), blocks)
+
+
 def fetch(index: DataFrame, storage: Storage, config: RegridConfig, output_dir: str | None = None) -> Fetched:
     """Read the tags of the files that serve a run's chunks, and the tiles in each chunk's padded window.
 
@@ -70,21 +116,4 @@ def fetch(index: DataFrame, storage: Storage, config: RegridConfig, output_dir:
         config: The run.
         output_dir: A new folder for the decoded tiles.
     """
-    entries = materialise(catalogue.entries_of_run(index, config.region, config.years))
-    served = materialise(catalogue.serving(entries, config.region))
-    listing = served.groupBy("object_key").agg(F.expr("max(published_at) AS modified_at"))
-    listed = served.join(geotiff.read_tags(storage, listing, extended=True), "object_key")
-    same_crs = "upper(crs) = 'EPSG:' || epsg"
-
-    pairs = listed.where(same_crs).drop("entry_id", "published_at", "path", "crs", "year", "reason").distinct()
-    tiles = geotiff.tiles_in(materialise(with_windows(pairs, CHUNK_BOX, READ_PADDING_M)))
-    path = output_dir or new_folder(index.sparkSession, "fetched")
-    blocks, broken = geotiff.decode(storage, tiles, path, extended=True)
-
-    window = ["object_key", "chunk_ref"]
-    spoilt = tiles.join(broken, geotiff.TILE_KEY).groupBy(*window).agg(F.expr("min(reason) AS spoilt_by"))
-    fault = f"""CASE
-        WHEN reason IS NOT NULL THEN {_fault("file", "object_key", "reason")}
-        WHEN NOT {same_crs} THEN {_fault("tile", "string(entry_id)", "'crs_mismatch'")}
-        WHEN spoilt_by IS NOT NULL THEN {_fault("window", "object_key || '#' || chunk_ref", "spoilt_by")} END"""
-    return Fetched(entries, materialise(listed.join(spoilt, window, "left").withColumn("fault", F.expr(fault))), blocks)
+    return Archive.for_run(index, storage, config).fetch(output_dir)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
-from gridloom import read_table, rows_in_polygon
+from gridloom import RegridConfig, ResumableRun, read_table, rows_in_polygon
 from gridloom.plans import archives
+from gridloom.sources import archive, geotiff
 from gridloom.workspace import SESSION_FOLDER_SETTING
 from tests.support import geodesy, shapes, tiff_files
 from tests.support.compare import assert_rows, plan_of, rows_of
@@ -90,6 +91,32 @@ def test_the_main_job_runs_without_a_jvm_in_another_format_and_records_what_it_s
     assert [reason for _, reason in skipped["index"] + skipped["tile"]] == ["no_year", "crs_mismatch", "crs_mismatch"]
 
 
+def test_a_resumed_run_opens_only_pending_files_and_outlasts_an_outage(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(geotiff, "RETRY_WAITS_S", ())
+    files, index = (read_table(spark, odd.folder, name) for name in ("archive_files", "archive_index"))
+    config, expected = RegridConfig(YEARS, output_path=f"{tmp_path}/run"), expected_units(odd.folder)
+
+    def restarted(name, held):
+        listed = archive.Archive.for_run(index, geotiff.export_files(held, f"{tmp_path}/{name}"), config)
+        return listed, ResumableRun(listed, config)
+
+    # A folder in a file's place cannot be read, but is not missing either.
+    cut_off = "a/spoilt strip"
+    listed, run = restarted("outage", files.where(files.object_key != cut_off))
+    (tmp_path / "outage" / listed.storage.name_of(cut_off)).mkdir()
+    waiting = set(rows_of(listed.served.where(f"object_key = '{cut_off}'").select("chunk_ref", "year")))
+    assert waiting and run.finish(units_per_wave=len(expected) - 1) == len(expected) - len(waiting)
+    assert set(rows_of(run.pending_units())) == waiting
+
+    needed = listed.restricted_to(run.pending_units()).served.select("object_key")
+    assert restarted("rest", files.join(needed, "object_key", "left_semi"))[1].finish() == len(waiting)
+    totals = [(*unit[:2], *unit[-2:]) for unit in expected]
+    assert_rows(run.ledger().select("chunk_ref", "year", "cell_count", "band_sum"), totals)
+    assert run.cells().count() == len(outcome(odd.folder)[1])
+    missing = spark.read.parquet(f"{tmp_path}/run/rejects").where("reason = 'missing'")
+    assert {row.subject for row in missing.collect()} == {"lost"}
+
+
 def test_a_region_is_loaded_and_selected_from_without_coordinates(spark, data, tmp_path):
     loaded = {
         (year, x, y): bands
