@@ -112,27 +112,38 @@ def scan_filter(wanted: DataFrame, column: str) -> Column:
     return reduce(or_, (F.col(column).between(*span) for span in _covering_ranges(values, column)))
 
 
+class Salted:
+    """Rows whose hot keys are counted once, and then spread over several tasks in every join.
+
+    Only the partners of hot keys are copied, once for each share of that key's rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: list[str], row_id: str, rows_per_salt: int | None = None):
+        self._rows, self._keys, self._row_id = rows, keys, row_id
+        shares = F.expr(f"int(ceil(count(1) / {rows_per_salt or ROWS_PER_SALT})) AS salts")
+        hottest = rows.groupBy(*keys).agg(shares).where("salts > 1").orderBy(F.desc("salts")).limit(MOST_HOT_KEYS)
+        self._hot, self._size = _materialise_sized(hottest)
+
+    def _with_salt(self, frame: DataFrame, salt: str) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"side.{key} <=> hot.{key}" for key in self._keys))
+        joined = frame.alias("side").join(_hinted(self._hot, self._size).alias("hot"), same_key, "left")
+        counted = joined.selectExpr("side.*", "coalesce(hot.salts, 1) AS salts")
+        return counted.selectExpr("*", f"{salt} AS salt").drop("salts")
+
+    def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
+        """Join partners to the right of the rows."""
+        if not self._size:
+            return self._rows.join(partners, self._keys, how)
+        spread = self._with_salt(self._rows, f"int(pmod(xxhash64({self._row_id}), salts))")
+        copied = self._with_salt(partners, "explode(sequence(0, salts - 1))")
+        return spread.join(copied.hint("merge"), [*self._keys, "salt"], how).drop("salt")
+
+
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: list[str], row_id: str, how: str, rows_per_salt: int | None = None
 ) -> DataFrame:
-    """Join ``rows`` to ``partners``, spreading each hot key of ``rows`` over several tasks.
-
-    Only the partners of hot keys are copied, once for each share of that key's rows. The rows are read twice.
-    """
-    shares = F.expr(f"int(ceil(count(1) / {rows_per_salt or ROWS_PER_SALT})) AS salts")
-    hottest = rows.groupBy(*keys).agg(shares).where("salts > 1").orderBy(F.desc("salts")).limit(MOST_HOT_KEYS)
-    hot, size = _materialise_sized(hottest)
-    if not size:
-        return rows.join(partners, keys, how)
-
-    def with_salts(frame: DataFrame) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"side.{key} <=> hot.{key}" for key in keys))
-        joined = frame.alias("side").join(_hinted(hot, size).alias("hot"), same_key, "left")
-        return joined.selectExpr("side.*", "coalesce(hot.salts, 1) AS salts")
-
-    spread = with_salts(rows).selectExpr("*", f"int(pmod(xxhash64({row_id}), salts)) AS salt").drop("salts")
-    copied = with_salts(partners).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").drop("salts")
-    return spread.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    """A single join of :class:`Salted` rows, which are read twice."""
+    return Salted(rows, keys, row_id, rows_per_salt).join(partners, how)
 
 
 @dataclass(frozen=True)
