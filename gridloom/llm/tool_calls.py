@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.frames import with_position
 from gridloom.llm.json_schema import violations
-from gridloom.operators.joins import broadcast_if_small, broadcast_measuring, salted_join
+from gridloom.operators.joins import Salted, broadcast_if_small, broadcast_measuring, salted_join
 from gridloom.workspace import materialise, materialise_measuring
 
 CALL_FIELDS = {"id": "string", "name": "string", "arguments": "string", "depends_on": "array<string>"}
@@ -96,8 +96,8 @@ def _in_dependency_order(owners: DataFrame) -> DataFrame:
     pushed by a chain in which it stands itself lies on a cycle.
     """
     needs = owners.selectExpr("key", "key.conv_id AS conv_id", "explode(depends_on) AS needed_id")
-    edges = materialise(needs.select("key", _key("needed_id").alias("needed")))
-    unknown = edges.join(owners.selectExpr("key AS needed"), "needed", "left_anti").select("key").distinct()
+    edges = Salted(materialise(needs.select("key", _key("needed_id").alias("needed"))), ["needed"], "key")
+    unknown = edges.join(owners.selectExpr("key AS needed"), "left_anti").select("key").distinct()
     ranks = owners.join(unknown.withColumn("unknown_dependency", F.lit(True)), "key", "left").selectExpr(
         "key",
         "unknown_dependency",
@@ -113,7 +113,7 @@ def _in_dependency_order(owners: DataFrame) -> DataFrame:
     while True:
         pushers = ranks.where("moved").selectExpr("key AS needed", "rank", "chain")
         furthest = F.expr(f"max(struct({after} AS rank, chain)) AS push")
-        pushes = edges.join(pushers, "needed").groupBy("key").agg(furthest)
+        pushes = edges.join(pushers).groupBy("key").agg(furthest)
         pushed = ranks.join(pushes, "key", "left").selectExpr(
             "key",
             "unknown_dependency",

@@ -107,6 +107,16 @@ def test_cycles_and_unknown_dependencies_are_named(messages):
     assert [(row.call_id, row.problems) for row in messages[3]] == [*cyclic, unknown]
 
 
+def test_very_many_calls_may_depend_on_one(spark, tools, no_broadcasts):
+    dependants = [calling(1, call(str(n), "hub", *["nowhere"][: n % 2])) for n in range(90)]
+    rows = [(1, *message) for message in (*dependants, calling(2, call("hub")), result(3, "hub"))]
+    log = rows_frame(spark, rows, f"{PLAIN}, tool_calls {CALLS}, tool_call_id string")
+    hub, answer, *others = link_tool_calls(log, tools).orderBy("position").collect()
+    assert [(row.kind, row.call_id) for row in (hub, answer)] == [("call", "hub"), ("result", "hub")]
+    flagged = sorted((int(row.call_id), "unknown_dependency" in row.problems) for row in others)
+    assert flagged == [(n, n % 2 == 1) for n in range(90)]
+
+
 def test_repeated_and_missing_ids_link_once(messages):
     assert outline(messages[4]) == "a? None? None? a! a? a! stray! None!"
     assert [row.problems for row in messages[4]] == [
