@@ -106,6 +106,9 @@ def test_a_stac_catalogue_of_files_is_regridded_without_tables(spark, tmp_path):
     expected = in_london(Dataset(odd_tables.write_tables(tmp_path, **tables.as_dict())))
     assert_cells(pack_bands(spark.read.parquet(f"{tmp_path}/out")), expected)
 
+    cli.main(["regrid", *IN_LONDON, *places[:-1], f"{tmp_path}/waves", "--resumable"], spark)
+    assert_cells(pack_bands(spark.read.parquet(f"{tmp_path}/waves/cells")), expected)
+
 
 def test_a_shift_grid_moves_the_cells_that_it_covers(spark, odd, tmp_path):
     # Made up for the test: around central London, ground lies 20 m east and 10 m south of its Helmert position.
